@@ -1,135 +1,72 @@
 """What-if rows: every play paired with each pitcher whom the fielding club could have used.
 
-There are about a dozen candidates per play, so they are never shuffled. Whatever reaches beyond one matchup (form,
-rest, a game resumed on a later date) is first settled per *slot*: one staff member on one side of one game. Plays and
-slots then meet by matchup, and the pairs are made, completed and later scored within that one partitioning.
+There are about a dozen candidates per play, so the model input is built without sorting or shuffling most of them.
+A reliever who is still waiting has the same features at every play, and comes straight from a join with their slot.
+Only the actual pitchers, and the staffs of doubleheaders, whose games affect each other, go through windows.
+
+`plays` is always the checkpointed result of `serving_plays`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quickhook.features.clubs import RELIEVER
 from quickhook.features.form import trusted_form
-from quickhook.features.plays import MATCHUP
-from quickhook.features.rest import carried_rest
-from quickhook.functions.expressions import aggregate, derive
+from quickhook.features.rest import with_carried_rest
+from quickhook.features.slots import CLUB_DAY, SIDE, Staffs, members, slots
+from quickhook.functions.expressions import aggregate, derive, project
 from quickhook.functions.scalars import denoised_difference, flag
-from quickhook.operators.carry import with_nearest_value
+from quickhook.operators.lookup import Lookup
 from quickhook.sources.schemas import CANDIDATES
-from quickhook.sources.scratch import checkpoint
-
-_SIDE = (*MATCHUP, "game_pk", "pitching_team")
-
-_AS_CANDIDATE = {"is_pitching": flag("person_id = pitcher"), "platoon": flag("stand = throws")}
-
 
-def with_staff(rows: DataFrame, staff: DataFrame) -> DataFrame:
-    """Pair each row with every member of its `pitching_team`'s staff on its `game_date`."""
-    members = staff.selectExpr("team AS pitching_team", "roster_date AS game_date", "person_id", "pos", "throws")
-    return rows.join(members, ["pitching_team", "game_date"])
+_IS_PITCHING = flag("person_id = pitcher")
+_PLATOON = flag("stand = throws")
 
 
 def expand(plays: DataFrame, staff: DataFrame) -> DataFrame:
-    """All candidates of all plays, with `is_pitching` and their own `platoon` advantage but no history."""
-    return derive(with_staff(plays, staff), **_AS_CANDIDATE)
+    """All candidates of any plays, with `is_pitching` and their own `platoon` advantage but no history."""
+    return derive(plays.join(members(staff), list(CLUB_DAY)), is_pitching=_IS_PITCHING, platoon=_PLATOON)
 
 
 def candidate_rest(plays: DataFrame, staff: DataFrame) -> DataFrame:
-    """Rest features for each person and date with a candidate among `plays`. Only outings on a staff count."""
-    workloads = aggregate(plays, ["pitching_team", "game_date", "pitcher"], n_faced="count(*)")
-    members = with_staff(workloads.select("pitching_team", "game_date").distinct(), staff)
-    worked = workloads.withColumnRenamed("pitcher", "person_id")
-    days = members.join(worked, ["pitching_team", "game_date", "person_id"], "left")
-    return carried_rest(aggregate(days, ["person_id", "game_date"], n_batters_day="coalesce(sum(n_faced), 0)"))
+    """Rest features for each person and date with a candidate among any plays. Only outings on a staff count."""
+    used = aggregate(plays, CLUB_DAY, pitchers="collect_set(pitcher)")
+    listed = used.join(members(staff), list(CLUB_DAY))
+    days = aggregate(listed, ["person_id", "game_date"], pitched="bool_or(array_contains(pitchers, person_id))")
+    return with_carried_rest(days).select("person_id", "game_date", "outing_date", "days_rest", "n_games_last_5")
 
 
-def with_matchup_bounds(plays: DataFrame) -> DataFrame:
-    """Add the first `play_index` and the season of each play's matchup, which place its slots in time."""
-    matchup = f"OVER (PARTITION BY {', '.join(MATCHUP)})"
-    return derive(plays, matchup_start=f"min(play_index) {matchup}", matchup_season=f"max(game_year) {matchup}")
+def tracked_candidates(plays: DataFrame, staffs: Staffs) -> DataFrame:
+    """All candidates, available or not, with their carried form and their load in the game."""
+    return _track(plays.join(slots(plays, staffs), list(SIDE)))
 
 
-def tracked_candidates(plays: DataFrame, staff: DataFrame) -> DataFrame:
-    """All candidates, available or not, with their carried form and their load in the game.
+def candidate_features(plays: DataFrame, staffs: Staffs) -> DataFrame:
+    """The model input for the actual pitcher and every unused reliever at each play that is `in_season`.
 
-    `plays` has form and matchup bounds and is read several times, so it should be checkpointed.
+    The other plays only supply form. A filter on `game_date` prunes the expansion to those days.
     """
-    return _track(plays, _by_matchup(_slots(plays, staff)))
-
-
-def candidate_features(plays: DataFrame, staff: DataFrame, season: int) -> DataFrame:
-    """The model input for the actual pitcher and every unused reliever at each play of `season`.
-
-    `plays` is as for `tracked_candidates`; its earlier seasons supply form but are never expanded. Filtering the
-    result by `game_date` prunes the expansion to those days.
-    """
-    in_season = f"matchup_season = {season}"
-    rest = candidate_rest(plays.where(f"game_year = {season}"), staff)
-    slots = _slots(plays, staff).where(in_season).join(rest, ["person_id", "game_date"], "left")
-    staffs = checkpoint(_by_matchup(_ever_available(slots), ["days_rest", "n_games_last_5"]))
-    candidates = derive(
-        _track(plays.where(in_season), staffs).where(f"available = 1 AND game_year = {season}"),
-        pitcher_woba=trusted_form("pitcher", "filled_woba"),
-        batter_woba=trusted_form("batter", "batter_woba"),
+    pairs = plays.join(Lookup.of(slots(plays, staffs)).sized(), list(SIDE))
+    is_waiting = f"pos = '{RELIEVER}' AND (enters_at IS NULL OR play_index < enters_at)"
+    waiting = pairs.where(f"in_season AND NOT has_several_games AND {is_waiting}")
+    tracked = _track(pairs.where("has_several_games OR person_id = pitcher")).where("in_season AND available = 1")
+    candidates = _as_input(tracked, "filled_woba").unionByName(
+        _as_input(waiting, "carried_woba", is_pitching="0", pitcher_game_woba="0D")
     )
-    complete = derive(_fill_unknown_form(candidates), woba_diff=denoised_difference("pitcher_woba", "batter_woba"))
-    return complete.selectExpr(*CANDIDATES)
-
-
-def _slots(plays: DataFrame, staff: DataFrame) -> DataFrame:
-    """Each slot with the person's `carried_woba` and `faced_before`, their plays of the game in earlier matchups."""
-    known_at = "IF(pitcher_woba IS NULL, NULL, play_index)"
+    return _with_unknown_form_filled(candidates)
 
-    def observation(end: str) -> str:
-        seen = f"struct({end}({known_at}) AS at, {end}_by(pitcher_woba, {known_at}) AS value)"
-        return f"IF(count(pitcher_woba) = 0, NULL, {seen})"
 
-    worked = aggregate(
-        plays.withColumnRenamed("pitcher", "person_id"),
-        [*_SIDE, "person_id"],
-        n_faced="count(*)",
-        first_form=observation("min"),
-        last_form=observation("max"),
-    )
-    sides = plays.selectExpr(*_SIDE, "matchup_start", "matchup_season").distinct()
-    slots = with_staff(sides, staff).join(worked, [*_SIDE, "person_id"], "left")
-    earlier = "PARTITION BY person_id, game_pk ORDER BY matchup_start RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    slots = checkpoint(derive(slots, faced_before=f"coalesce(sum(n_faced) OVER ({earlier}), 0)"))
-    return with_nearest_value(slots, "person_id", "matchup_start", "first_form", "last_form", "carried_woba")
-
-
-def _ever_available(slots: DataFrame) -> DataFrame:
-    """Leave out the starters who sit out the whole matchup: none of their candidates is available."""
-    person = f"OVER (PARTITION BY person_id, {', '.join(MATCHUP)})"
-    marked = derive(slots.repartition(*MATCHUP), usable=f"bool_or(pos = '{RELIEVER}' OR n_faced IS NOT NULL) {person}")
-    return marked.where("usable")
-
-
-def _by_matchup(slots: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """One row per matchup with its slots, which are two clubs' staffs for each of the day's games."""
-    fields = ["game_pk", "pitching_team", "person_id", "pos", "throws", "faced_before", "carried_woba", *extra]
-    return aggregate(slots, MATCHUP, slots=f"collect_list(struct({', '.join(fields)}))")
-
-
-def _track(plays: DataFrame, staffs: DataFrame) -> DataFrame:
-    """Pair plays with the slots of their side, and follow each person through the matchup."""
-    pairs = (
-        derive(plays.join(staffs.hint("merge"), list(MATCHUP)), slot="explode(slots)")
-        .where("slot.game_pk = game_pk AND slot.pitching_team = pitching_team")
-        .drop("slots", "game_pk", "pitching_team")
-        .selectExpr("*", "slot.*")
-        .drop("slot")
-    )
-    in_matchup = f"OVER (PARTITION BY person_id, {', '.join(MATCHUP)} ORDER BY play_index ROWS UNBOUNDED PRECEDING)"
-    in_game = in_matchup.replace(" ORDER BY", ", game_pk ORDER BY")
+def _track(pairs: DataFrame) -> DataFrame:
+    """Follow each person through a matchup, given its plays paired with their slots."""
+    so_far = "ORDER BY play_index ROWS UNBOUNDED PRECEDING"
+    in_matchup = f"OVER (PARTITION BY matchup_start, person_id, game_date {so_far})"
+    in_game = f"OVER (PARTITION BY matchup_start, person_id, game_date, game_pk {so_far})"
     candidates = derive(
-        derive(pairs, **_AS_CANDIDATE),
-        own_woba="IF(is_pitching = 1, pitcher_woba, NULL)",
-        n_batters_tot=f"faced_before + sum(is_pitching) {in_game}",
+        pairs.repartition("matchup_start", "person_id", "game_date"),
+        is_pitching=_IS_PITCHING,
+        own_woba="IF(person_id = pitcher, pitcher_woba, NULL)",
+        n_batters_tot=f"faced_before + count_if(person_id = pitcher) {in_game}",
     )
 
     def mean_load(is_pitching: int) -> str:
@@ -143,11 +80,24 @@ def _track(plays: DataFrame, staffs: DataFrame) -> DataFrame:
     )
 
 
-def _fill_unknown_form(candidates: DataFrame) -> DataFrame:
-    """Give a candidate without any form the mean form of the candidates of all earlier days."""
-    days = aggregate(candidates, ["game_date"], total="sum(pitcher_woba)", n_known="count(pitcher_woba)")
+def _as_input(candidates: DataFrame, own_form: str, **constants: str) -> DataFrame:
+    """The model's columns but for `woba_diff`. The actual pitcher's sample size decides for all candidates."""
+    return project(
+        candidates,
+        [name for name in CANDIDATES if name != "woba_diff"],
+        platoon=_PLATOON,
+        pitcher_woba=trusted_form("pitcher", own_form),
+        batter_woba=trusted_form("batter", "batter_woba"),
+        **constants,
+    )
+
+
+def _with_unknown_form_filled(candidates: DataFrame) -> DataFrame:
+    """Give a candidate without any form the mean form of the candidates of all earlier days, and add `woba_diff`."""
     # One row per day of a season, which bounds both the window and the broadcast.
+    days = aggregate(candidates, ["game_date"], total="sum(pitcher_woba)", n_known="count(pitcher_woba)").coalesce(1)
     earlier = "OVER (ORDER BY game_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     typical = days.selectExpr("game_date", f"try_divide(sum(total) {earlier}, sum(n_known) {earlier}) AS typical_woba")
-    filled = candidates.join(F.broadcast(typical), "game_date", "left")
-    return derive(filled, pitcher_woba="coalesce(pitcher_woba, typical_woba, 0)")
+    form = "coalesce(pitcher_woba, typical_woba, 0)"
+    filled = candidates.join(typical.hint("broadcast"), "game_date", "left")
+    return project(filled, CANDIDATES, pitcher_woba=form, woba_diff=denoised_difference(form, "batter_woba"))

@@ -6,15 +6,18 @@ game's length. Windows over a player or the whole league are not, and go through
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from quickhook.features.plays import MATCHUP, PLAY_ORDER
+from quickhook.features.plays import ENDS_PLAY, MATCHUP, PLAY_ORDER, WITHIN_MATCHUP
 from quickhook.functions.expressions import derive
 from quickhook.functions.scalars import flag
-from quickhook.operators.sequence import BLOCK_ROWS, number_rows, with_trailing_mean
-from quickhook.operators.trailing import Frame, LastDays, LastRows, Series, hot_keys
+from quickhook.operators.sequence import number_rows, with_trailing_mean
+from quickhook.operators.skew import hot_keys
+from quickhook.operators.trailing import Frame, LastDays, LastRows, Series
+from quickhook.session import concurrently
 from quickhook.sources.scratch import checkpoint
 
 ROLES = ("pitcher", "batter")
@@ -32,71 +35,93 @@ PRIOR_PLAYER_FORM = LastRows("avg(woba_value)", PLAYER_FORM_PLAYS, include_curre
 FORM_VALUE_COUNT = LastRows("count(woba_value)", PLAYER_FORM_PLAYS)
 SAMPLE_SIZE = LastDays("count(*)", SAMPLE_DAYS, combine="sum")
 
-# The columns of a play that `with_play_index` and `with_form` read.
-FORM_INPUTS = (*PLAY_ORDER, "game_year", "game_id", "pitching_team", *ROLES, "woba_value")
+# The columns of a play that `with_form` reads.
+FORM_INPUTS = (*PLAY_ORDER, "game_year", "pitching_team", *ROLES, "woba_value")
 
-# Play order, once `with_play_index` has numbered the plays.
-INDEX_ORDER = ("game_date", "play_index")
+# Play order, once the plays are numbered.
+_INDEX_ORDER = ("game_date", "play_index")
 
+_MATCHUP_WINDOW = f"PARTITION BY {', '.join(MATCHUP)} ORDER BY {', '.join(WITHIN_MATCHUP)}"
 
-def with_play_index(plays: DataFrame) -> DataFrame:
-    """Number all plays in play order as `play_index`. The result is checkpointed."""
-    return number_rows(plays, PLAY_ORDER, "play_index")
+
+def player_series(
+    pitches: DataFrame, roles: Sequence[str] = ROLES, order: Sequence[str] = PLAY_ORDER
+) -> Mapping[str, Series]:
+    """For each role, how the plays of `pitches` line up per player. A scan of the id columns finds the hot ids."""
+    hot = hot_keys(pitches.where(ENDS_PLAY), roles)
+    return {role: Series(role, order[0], order[1:], hot[role]) for role in roles}
 
 
-def with_player_frames(
-    plays: DataFrame, order: Sequence[str], block_rows: int = BLOCK_ROWS, **frames_by_role: dict[str, Frame]
-) -> DataFrame:
-    """Add trailing frames over each pitcher's or batter's own plays, as in `pitcher={"column": frame}`.
+def with_form(plays: DataFrame, pitches: DataFrame, /, **more_pitcher_frames: Frame) -> DataFrame:
+    """Add `play_index` and all trailing and running features that the models use. `plays` come from `pitches`.
 
-    `order` starts with the date. `plays` is read more than once, so it should be checkpointed.
+    The plays are shuffled once each by matchup, pitcher, batter and league block.
     """
-    hot = hot_keys(plays, list(frames_by_role), block_rows)
-    for step, (role, frames) in enumerate(frames_by_role.items()):
-        if step > 0 and hot[role]:
-            plays = checkpoint(plays)
-        plays = Series(role, order[0], order[1:], hot[role], block_rows).with_trailing(plays, **frames)
-    return plays
+    by_matchup = with_pitching_change(_with_matchup_facts(plays.repartitionByRange(*MATCHUP)))
+    plays, series = concurrently(
+        plays.sparkSession,
+        lambda: number_rows(by_matchup.sortWithinPartitions(*PLAY_ORDER).drop(*MATCHUP[1:]), "play_index"),
+        lambda: player_series(pitches, order=_INDEX_ORDER),
+    )
+    frames = {"pitcher_woba": PLAYER_FORM, "pitcher_n_app": SAMPLE_SIZE, **more_pitcher_frames}
+    plays = series["pitcher"].with_trailing(plays, partial(with_game_load, order=_INDEX_ORDER), **frames)
+    if series["batter"].hot:
+        plays = checkpoint(plays)
+    return with_league_form(series["batter"].with_trailing(plays, batter_woba=PLAYER_FORM, batter_n_app=SAMPLE_SIZE))
+
+
+def with_play_index(plays: DataFrame) -> DataFrame:
+    """Number all plays in play order as `play_index`."""
+    return number_rows(plays.orderBy(*PLAY_ORDER), "play_index")
 
 
-def with_league_form(indexed_plays: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def with_league_form(indexed_plays: DataFrame) -> DataFrame:
     """Add `avg_woba`, the form of all plays taken as one sequence. A missing value counts as 0."""
-    value = "coalesce(woba_value, 0)"
-    return with_trailing_mean(indexed_plays, "play_index", value, LEAGUE_FORM_PLAYS, "avg_woba", block_rows)
+    return with_trailing_mean(indexed_plays, "play_index", "coalesce(woba_value, 0)", LEAGUE_FORM_PLAYS, "avg_woba")
 
 
 def with_game_load(plays: DataFrame, order: Sequence[str] = PLAY_ORDER) -> DataFrame:
     """Add `n_batters` and `pitcher_game_woba`: the pitcher's plays in the game so far, and their summed worth."""
-    so_far = f"OVER (PARTITION BY pitcher, game_pk ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
+    so_far = f"OVER (PARTITION BY game_pk, pitcher ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
     return derive(plays, n_batters=f"count(*) {so_far}", pitcher_game_woba=f"sum(coalesce(woba_value, 0)) {so_far}")
 
 
-def with_pitching_change(plays: DataFrame, order: Sequence[str] = PLAY_ORDER) -> DataFrame:
+def with_pitching_change(plays: DataFrame) -> DataFrame:
     """Add the club's `previous_pitcher` in the matchup and `new_pitcher`, 1 if that was someone else."""
-    side = f"PARTITION BY {', '.join(MATCHUP)}, pitching_team ORDER BY {', '.join(order)}"
-    plays = derive(plays, previous_pitcher=f"lag(pitcher) OVER ({side})")
+    # Both clubs share one window, so that it needs no order other than play order.
+    earlier = f"OVER ({_MATCHUP_WINDOW} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    home, away = (f"last(IF(pitching_team = {club}, pitcher, NULL), true) {earlier}" for club in MATCHUP[1:])
+    plays = derive(plays, previous_pitcher=f"IF(pitching_team = home_team, {home}, {away})")
     return derive(plays, new_pitcher=f"coalesce({flag('pitcher <> previous_pitcher')}, 0)")
 
 
-def with_form(indexed_plays: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Add all trailing and running features that the models use to the result of `with_play_index`.
-
-    This takes one shuffle each by pitcher, batter, league block and matchup, and ends partitioned by matchup.
-    """
-    frames = {role: {f"{role}_woba": PLAYER_FORM, f"{role}_n_app": SAMPLE_SIZE} for role in ROLES}
-    plays = with_player_frames(indexed_plays, INDEX_ORDER, block_rows, **frames)
-    plays = with_league_form(with_game_load(plays, INDEX_ORDER), block_rows)
-    return with_pitching_change(plays.repartition(*MATCHUP), INDEX_ORDER)
+def with_sample_sizes(plays: DataFrame, pitches: DataFrame) -> DataFrame:
+    """Add `pitcher_n_app` and `batter_n_app`: each player's plays in the last days, all of the current one included."""
+    for role, series in player_series(pitches, order=["game_date"]).items():
+        plays = series.with_trailing(plays, **{f"{role}_n_app": SAMPLE_SIZE})
+    return plays
 
 
-def with_prior_form(plays: DataFrame) -> DataFrame:
+def with_prior_form(plays: DataFrame, pitches: DataFrame) -> DataFrame:
     """Add form as it was known just before each play, so that a play's outcome can't leak into its features."""
-    frames = {role: {f"prior_{role}_woba": PRIOR_PLAYER_FORM} for role in ROLES}
-    plays = with_player_frames(checkpoint(plays), PLAY_ORDER, **frames)
-    earlier = f"ORDER BY {', '.join(PLAY_ORDER)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return derive(plays, prior_game_woba=f"coalesce(sum(woba_value) OVER (PARTITION BY pitcher, game_pk {earlier}), 0)")
+    series = player_series(pitches)
+    game = f"PARTITION BY game_pk, pitcher ORDER BY {', '.join(PLAY_ORDER)}"
+    allowed = f"coalesce(sum(woba_value) OVER ({game} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+    game_so_far = partial(derive, prior_game_woba=allowed)
+    plays = series["pitcher"].with_trailing(plays, game_so_far, prior_pitcher_woba=PRIOR_PLAYER_FORM)
+    return series["batter"].with_trailing(plays, prior_batter_woba=PRIOR_PLAYER_FORM)
 
 
 def trusted_form(role: str, own_form: str) -> str:
     """`own_form`, or the league's where the play's pitcher or batter has too small a sample."""
     return f"IF({role}_n_app <= {SMALL_SAMPLE}, avg_woba, {own_form})"
+
+
+def _with_matchup_facts(plays: DataFrame) -> DataFrame:
+    """Add what the candidate expansion needs to know of a play's matchup, while its plays are together anyway."""
+    whole = f"OVER ({_MATCHUP_WINDOW} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    return derive(
+        plays,
+        place_in_matchup=f"row_number() OVER ({_MATCHUP_WINDOW})",
+        has_several_games=f"min(game_pk) {whole} < max(game_pk) {whole}",
+    )

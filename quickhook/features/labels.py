@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from quickhook.features.plays import MATCHUP
 from quickhook.functions.expressions import aggregate, derive
 from quickhook.functions.scalars import flag
 from quickhook.operators.lookup import replace_codes
 
-DATE_AND_CLUBS = ("game_date", "home_team", "away_team")
-
 
 def logged_games(game_log: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every logged game in the feed's club codes, with its `winner` and whether it `is_doubleheader`.
@@ -34,6 +33,6 @@ def game_winners(game_log: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def with_win_label(plays: DataFrame, winners: DataFrame) -> DataFrame:
     """The plays that match exactly one game of `winners`, with its `winner` and `win`, 1 if that club pitched."""
-    matchups = aggregate(winners, DATE_AND_CLUBS, winner="min(winner)", n_games="count(*)")
-    labelled = plays.join(matchups.where("n_games = 1").drop("n_games"), list(DATE_AND_CLUBS))
+    matchups = aggregate(winners, MATCHUP, winner="min(winner)", n_games="count(*)")
+    labelled = plays.join(matchups.where("n_games = 1").drop("n_games"), list(MATCHUP))
     return derive(labelled, win=flag("winner = pitching_team"))

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from quickhook.functions.expressions import project
 from quickhook.functions.scalars import flag, game_id
 from quickhook.operators.lookup import replace_codes
 from quickhook.sources.schemas import PITCH_KEY
@@ -16,11 +17,12 @@ ENDS_PLAY = "events <> ''"
 # Extra innings are rare, so they all count as this one.
 LAST_INNING = 10
 
-# The total order of all plays. Games of the same two clubs on one date, a matchup, interleave.
-PLAY_ORDER = ("game_date", "home_team", "away_team", "at_bat_number", "game_pk", "pitch_number")
+# A matchup is all games of the same two clubs on one date. They share a `game_id`, and their plays interleave.
+MATCHUP = ("game_date", "home_team", "away_team")
+WITHIN_MATCHUP = ("at_bat_number", "game_pk", "pitch_number")
 
-# Identifies a matchup. The id holds the date already; naming it lets a filter on dates pass through windows.
-MATCHUP = ("game_date", "game_id")
+# The total order of all plays.
+PLAY_ORDER = (*MATCHUP, *WITHIN_MATCHUP)
 
 PLAY_COLUMNS = (
     *PITCH_KEY,
@@ -94,5 +96,4 @@ def plate_appearances(pitches: DataFrame, columns: Iterable[str] = PLAY_COLUMNS)
     `state` is the number of outs followed by a 0 or 1 for each base. Naming few columns keeps the scan and the
     shuffle that drops repeats narrow. Pass the pitches through `with_clean_clubs` if clubs matter.
     """
-    wanted = dict.fromkeys([*PITCH_KEY, *columns])
-    return pitches.where(ENDS_PLAY).selectExpr(*[f"{_DERIVED.get(name, name)} AS {name}" for name in wanted]).distinct()
+    return project(pitches.where(ENDS_PLAY), dict.fromkeys([*PITCH_KEY, *columns]), **_DERIVED).distinct()

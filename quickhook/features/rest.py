@@ -1,7 +1,7 @@
 """How rested a pitcher is.
 
-All windows here run over one row per person and day, so the calendar bounds them even for an id that is
-shared by many pitchers.
+Unless they go through a `Series` that knows the hot ids, the windows here run over a person's days, not their plays.
+The calendar bounds those even for an id that is shared by many pitchers.
 """
 
 from __future__ import annotations
@@ -9,10 +9,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quickhook.functions.expressions import aggregate, derive
+from quickhook.operators.trailing import LastDays, Series
 
 # Rest is counted up to this many days, and recent workload looks back as far.
 FULL_REST = 5
 
+# The days since the last outing and the outings of the last days, from the columns that `rest_frames` adds.
+REST_FEATURES = {
+    "days_rest": f"coalesce(datediff(game_date, recent_outing), {FULL_REST})",
+    "n_games_last_5": "coalesce(bit_count(recent_days), 0)",
+}
+
+_PERSON_DAYS = Series("person_id", "game_date")
+
+
+def rest_frames(pitched: str = "true") -> dict[str, LastDays]:
+    """The outings in the days before a row's own, among the rows where the condition `pitched` holds."""
+    outing_date = f"IF({pitched}, game_date, NULL)"
+    # Each day of the frame has a bit of its own, so a day with several rows counts once.
+    day_bit = f"shiftleft(1, pmod(unix_date({outing_date}), {FULL_REST}))"
+    return {
+        "recent_outing": LastDays(f"max({outing_date})", FULL_REST, include_current=False, combine="max"),
+        "recent_days": LastDays(f"bit_or({day_bit})", FULL_REST, include_current=False, combine="bit_or"),
+    }
+
 
 def outings(plays: DataFrame) -> DataFrame:
     """One row per pitcher and date on which they worked, with the plays of that day as `n_batters_day`."""
@@ -21,26 +41,25 @@ def outings(plays: DataFrame) -> DataFrame:
 
 def pitcher_rest(plays: DataFrame) -> DataFrame:
     """Each outing with `days_rest` since the one before and `n_games_last_5`, the outings of the days before."""
-    return _with_morning_rest(outings(plays), "pitcher").drop("last_outing", "n_batters_last_5")
+    frames = rest_frames()
+    return derive(Series("pitcher", "game_date").with_trailing(outings(plays), **frames), **REST_FEATURES).drop(*frames)
 
 
-def carried_rest(days: DataFrame) -> DataFrame:
-    """Give each day the rest features of the person's latest outing up to then, dated `outing_date`.
+def with_carried_rest(days: DataFrame) -> DataFrame:
+    """Give each row the rest features of the person's latest outing up to its day, which is dated `outing_date`.
 
-    `days` has one row per `person_id` and `game_date`, with `n_batters_day` 0 where the person didn't pitch.
-    This is what the models are given. Someone who has yet to pitch counts as fully rested.
+    Rows have a `person_id`, a `game_date` and whether the person `pitched`; a day may have several. This is what the
+    models are given. Someone who has yet to pitch counts as fully rested.
     """
-    so_far = "OVER (PARTITION BY person_id ORDER BY unix_date(game_date) ROWS UNBOUNDED PRECEDING)"
 
-    def of_latest_outing(column: str) -> str:
-        return f"last(IF(n_batters_day > 0, {column}, NULL), true) {so_far}"
+    def of_latest_outing(value: str) -> str:
+        return f"last(IF(pitched, {value}, NULL), true) {_days_up_to('CURRENT ROW')}"
 
-    return _with_morning_rest(days, "person_id").selectExpr(
-        "person_id",
-        "game_date",
-        f"{of_latest_outing('game_date')} AS outing_date",
-        f"coalesce({of_latest_outing('days_rest')}, {FULL_REST}) AS days_rest",
-        f"coalesce({of_latest_outing('n_games_last_5')}, 0) AS n_games_last_5",
+    return derive(
+        _PERSON_DAYS.with_trailing(days, **rest_frames("pitched")),
+        outing_date=of_latest_outing("game_date"),
+        days_rest=f"coalesce({of_latest_outing(REST_FEATURES['days_rest'])}, {FULL_REST})",
+        n_games_last_5=f"coalesce({of_latest_outing(REST_FEATURES['n_games_last_5'])}, 0)",
     )
 
 
@@ -48,21 +67,20 @@ def staff_rest(staff: DataFrame, plays: DataFrame) -> DataFrame:
     """Each row of `staff` with the person's true rest and recent workload on the morning of that day."""
     listed = staff.selectExpr("person_id", "roster_date AS game_date", "0 AS n_batters")
     worked = plays.selectExpr("pitcher AS person_id", "game_date", "1 AS n_batters")
-    days = aggregate(listed.unionByName(worked), ["person_id", "game_date"], n_batters_day="sum(n_batters)")
-    rest = _with_morning_rest(days, "person_id").drop("n_batters_day").withColumnRenamed("game_date", "roster_date")
-    return staff.join(rest, ["person_id", "roster_date"])
-
+    days = _PERSON_DAYS.with_trailing(
+        aggregate(listed.unionByName(worked), ["person_id", "game_date"], n_batters="sum(n_batters)"),
+        **rest_frames("n_batters > 0"),
+        recent_batters=LastDays("sum(n_batters)", FULL_REST, include_current=False),
+    )
+    mornings = days.selectExpr(
+        "person_id",
+        "game_date AS roster_date",
+        f"max(IF(n_batters > 0, game_date, NULL)) {_days_up_to('1 PRECEDING')} AS last_outing",
+        *[f"{expression} AS {name}" for name, expression in REST_FEATURES.items()],
+        "coalesce(recent_batters, 0) AS n_batters_last_5",
+    )
+    return staff.join(mornings, ["person_id", "roster_date"])
 
-def _with_morning_rest(days: DataFrame, person: str) -> DataFrame:
-    def earlier(reach: int | str) -> str:
-        frame = f"RANGE BETWEEN {reach} PRECEDING AND 1 PRECEDING"
-        return f"OVER (PARTITION BY {person} ORDER BY unix_date(game_date) {frame})"
 
-    days = derive(
-        days,
-        last_outing=f"max(IF(n_batters_day > 0, game_date, NULL)) {earlier('UNBOUNDED')}",
-        n_games_last_5=f"CAST(count_if(n_batters_day > 0) {earlier(FULL_REST)} AS INT)",
-        n_batters_last_5=f"coalesce(sum(n_batters_day) {earlier(FULL_REST)}, 0)",
-    )
-    # `least` skips the null of someone who has no earlier outing.
-    return derive(days, days_rest=f"least(datediff(game_date, last_outing), {FULL_REST})")
+def _days_up_to(end: str) -> str:
+    return f"OVER (PARTITION BY person_id ORDER BY unix_date(game_date) RANGE BETWEEN UNBOUNDED PRECEDING AND {end})"

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from quickhook.features import clubs
-from quickhook.features.candidates import candidate_features, with_matchup_bounds
-from quickhook.features.form import FORM_INPUTS, with_form, with_play_index
+from quickhook.features.candidates import candidate_features
+from quickhook.features.form import FORM_INPUTS, with_form
 from quickhook.features.plays import plate_appearances, with_clean_clubs
+from quickhook.features.slots import Staffs
 from quickhook.seasons import form_seasons
 from quickhook.session import concurrently
 from quickhook.sources.feeds import Feeds
@@ -60,23 +61,26 @@ def schedule(feeds: Feeds) -> DataFrame:
 
 
 def serving_plays(pitches: DataFrame, season: int, situation: Sequence[str] = SITUATION_COLUMNS) -> DataFrame:
-    """The plays of `season` and its warm-up seasons with form, matchup bounds and the columns of `situation`.
+    """The plays of `season` (`in_season`) and of its warm-up seasons, with form and the columns of `situation`.
 
-    Club codes must be clean.
+    `matchup_start` counts the plays before the matchup, which identifies and orders it. Club codes must be clean.
     """
-    indexed = with_play_index(plate_appearances(pitches.where(form_seasons(season)), [*FORM_INPUTS, *situation]))
-    return with_matchup_bounds(with_form(indexed.drop("home_team", "away_team")).drop("previous_pitcher"))
+    pitches = pitches.where(form_seasons(season))
+    return with_form(plate_appearances(pitches, [*FORM_INPUTS, "game_id", *situation]), pitches).selectExpr(
+        "* EXCEPT (place_in_matchup, previous_pitcher)",
+        "play_index - place_in_matchup AS matchup_start",
+        f"game_year = {season} AS in_season",
+    )
 
 
-def plays_and_staff(pitches: DataFrame, pitching_staff: DataFrame, season: int) -> list[DataFrame]:
+def plays_and_staffs(pitches: DataFrame, pitching_staff: DataFrame, season: int) -> tuple[DataFrame, Staffs]:
     """The two inputs of the candidate expansion, computed side by side and checkpointed."""
-    return concurrently(
-        pitches.sparkSession,
-        lambda: checkpoint(serving_plays(pitches, season).drop("batter")),
-        lambda: checkpoint(pitching_staff),
+    plays, staffs = concurrently(
+        pitches.sparkSession, lambda: checkpoint(serving_plays(pitches, season)), lambda: Staffs.of(pitching_staff)
     )
+    return plays, staffs
 
 
 def season_candidates(feeds: Feeds, season: int) -> DataFrame:
     """The model input for every available candidate at every play of `season`."""
-    return candidate_features(*plays_and_staff(clean_pitches(feeds), staff(feeds), season), season)
+    return candidate_features(*plays_and_staffs(clean_pitches(feeds), staff(feeds), season))

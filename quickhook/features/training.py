@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from quickhook.features.form import trusted_form, with_form, with_play_index
+from quickhook.features.form import FORM_INPUTS, ROLES, trusted_form, with_form
 from quickhook.features.labels import game_winners, with_win_label
-from quickhook.features.plays import plate_appearances, with_clean_clubs
-from quickhook.features.rest import pitcher_rest
-from quickhook.functions.expressions import derive, is_in
+from quickhook.features.plays import PLAY_COLUMNS, plate_appearances, with_clean_clubs
+from quickhook.features.rest import REST_FEATURES, rest_frames
+from quickhook.functions.expressions import is_in, project
 from quickhook.functions.scalars import denoised_difference
 from quickhook.seasons import TRAINING_SEASONS
 from quickhook.sources.feeds import Feeds
@@ -55,11 +55,9 @@ def training_rows(feeds: Feeds, seasons: Sequence[int] | None = TRAINING_SEASONS
     pitches = with_clean_clubs(feeds["pitches"], feeds["team_aliases"])
     if seasons is not None:
         pitches = pitches.where(is_in("game_year", seasons))
-    labelled = with_win_label(plate_appearances(pitches), game_winners(feeds["game_log"], feeds["team_aliases"]))
-    indexed = with_play_index(labelled.drop("winner", "game_month", "bat_score", "fld_score"))
-    plays = derive(
-        with_form(indexed).join(pitcher_rest(indexed), ["pitcher", "game_date"]),
-        pitcher_woba=trusted_form("pitcher", "pitcher_woba"),
-        batter_woba=trusted_form("batter", "batter_woba"),
-    )
-    return derive(plays, woba_diff=denoised_difference("pitcher_woba", "batter_woba")).selectExpr(*TRAINING_COLUMNS)
+    winners = game_winners(feeds["game_log"], feeds["team_aliases"])
+    columns = [*FORM_INPUTS, *(name for name in TRAINING_COLUMNS if name in PLAY_COLUMNS)]
+    labelled = with_win_label(plate_appearances(pitches, columns), winners).drop("winner")
+    plays = with_form(labelled, pitches, **rest_frames())
+    form = {f"{role}_woba": trusted_form(role, f"{role}_woba") for role in ROLES}
+    return project(plays, TRAINING_COLUMNS, **form, woba_diff=denoised_difference(*form.values()), **REST_FEATURES)

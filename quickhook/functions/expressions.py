@@ -20,6 +20,11 @@ def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
+def project(rows: DataFrame, names: Iterable[str], /, **expressions: str) -> DataFrame:
+    """Exactly the columns `names`, each from its entry in `expressions` if it has one, and else copied."""
+    return rows.selectExpr(*[f"{expressions[name]} AS {name}" if name in expressions else name for name in names])
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """One row per value of `keys` with the named aggregates; a single row if there are no keys."""
     return rows.groupBy(*keys).agg(*[F.expr(f"{expression} AS `{name}`") for name, expression in aggregates.items()])

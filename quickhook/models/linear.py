@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quickhook.functions.expressions import derive, literal
+from quickhook.functions.expressions import derive, literal, position_in
 from quickhook.models.inputs import Levels, unless_missing
 from quickhook.sources.schemas import Schema, ddl
 from quickhook.sources.scratch import small_frame
@@ -81,21 +81,22 @@ class LinearModel:
     def prediction(self) -> str:
         """The model's value or probability; null if a feature that it names is null."""
         summands, named = ["0D"], set()
-        cases: dict[str, list[str]] = defaultdict(list)
+        by_level: dict[str, dict[str, str]] = defaultdict(dict)
         for term, estimate in self.estimates.items():
             weight = literal(estimate or 0.0)
             if term == INTERCEPT:
                 summands.append(weight)
             elif "=" in term:
                 category, level = term.split("=", 1)
-                cases[_column(category)].append(f"WHEN {literal(level)} THEN {weight}")
+                by_level[_column(category)][level] = weight
             else:
                 factors = [_column(name) for name in term.split(":")]
                 named.update(factors)
                 summands.append(" * ".join([weight, *factors]))
-        summands += [f"CASE CAST({name} AS STRING) {' '.join(whens)} ELSE 0D END" for name, whens in cases.items()]
+        for category, weights in by_level.items():
+            summands.append(f"array(0D, {', '.join(weights.values())})[{position_in(category, list(weights))}]")
         total = " + ".join(summands)
-        return unless_missing(sorted(named.union(cases)), f"1 / (1 + exp(-({total})))" if self.logistic else total)
+        return unless_missing(sorted(named.union(by_level)), f"1 / (1 + exp(-({total})))" if self.logistic else total)
 
     def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as a column."""

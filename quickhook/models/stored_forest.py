@@ -1,13 +1,15 @@
 """Applying a forest that was fitted elsewhere and is delivered as a table of nodes.
 
 Thousands of nodes are too many for generated code, and joining rows with nodes would shuffle every row once per tree
-and depth. The forest therefore travels to the tasks, which send whole Arrow batches down each tree with NumPy.
+and depth. The forest therefore travels to the tasks, which score whole Arrow batches with NumPy.
+
+They don't walk the trees. As in QuickScorer (Lucchese et al., SIGIR 2015), every leaf has a bit, and each feature's
+value selects the bits of the leaves that it allows. What all features allow is exactly one leaf per tree.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -18,15 +20,26 @@ from pyspark.sql import functions as F
 from quickhook.functions.expressions import position_in
 from quickhook.models.inputs import CATEGORIES, FEATURES, NUMBERS
 
-# The largest forest that is shipped with the tasks, a few dozen megabytes.
-MAX_NODES = 1_000_000
+# The bit tables grow with the square of the nodes. At this many they take about 50 MB.
+MAX_NODES = 40_000
+
+WORD_BITS = 64
+
+# Rows whose bits fit a processor's cache together.
+CHUNK_ROWS = 1024
+
+Node = Mapping[str, Any]
 
 
-@dataclass(frozen=True)
 class StoredForest:
-    """The rows of a node table, in the order of their trees."""
+    """A forest given by its nodes. A number's *bin* counts the thresholds below it; a level's is its position."""
 
-    nodes: Sequence[Mapping[str, Any]]
+    def __init__(self, nodes: Sequence[Node]):
+        self._nodes = {node["node_id"]: node for node in nodes}
+        self._roots = sorted((node for node in nodes if node["node_depth"] == 0), key=lambda root: root["tree_number"])
+        splits = {name: [node for node in nodes if node["feature"] == name] for name in FEATURES}
+        self._levels = {name: sorted({x for node in splits[name] for x in node["left_levels"]}) for name in CATEGORIES}
+        self._thresholds = {name: np.unique([node["threshold"] for node in splits[name]]) for name in NUMBERS}
 
     @classmethod
     def from_nodes(cls, model_trees: DataFrame) -> StoredForest:
@@ -34,50 +47,59 @@ class StoredForest:
         nodes = model_trees.limit(MAX_NODES + 1).toArrow().to_pylist()
         if not 0 < len(nodes) <= MAX_NODES:
             raise ValueError(f"a stored forest must have between 1 and {MAX_NODES} nodes")
-        return cls(sorted(nodes, key=lambda node: (node["tree_number"], node["node_id"])))
+        return cls(nodes)
 
     def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the mean of the leaves that each row reaches; null if any feature is. An unknown level goes right."""
-        levels = {category: self._named_levels(category) for category in CATEGORIES}
-        inputs = [position_in(category, levels[category]) for category in CATEGORIES]
-        inputs += [f"CAST({number} AS DOUBLE)" for number in NUMBERS]
-        return rows.withColumn(name, self._predictor(levels)(*map(F.expr, inputs)))
-
-    def _named_levels(self, category: str) -> list[str]:
-        return sorted({level for node in self.nodes if node["feature"] == category for level in node["left_levels"]})
-
-    def _predictor(self, levels: Mapping[str, Sequence[str]]):
-        """The forest as a vectorised function. It closes over plain data, so executors don't need this package."""
-
-        def rule_of(node: Mapping[str, Any]) -> float | bytes:
-            """The threshold of a number node; for a level node, whether each level position goes left."""
-            if node["kind"] == "number":
-                return node["threshold"]
-            return bytes([False, *(level in node["left_levels"] for level in levels[node["feature"]])])
-
-        roots = [node["node_id"] for node in self.nodes if node["node_depth"] == 0]
-        leaves = {node["node_id"]: node["prediction"] for node in self.nodes if node["kind"] == "leaf"}
-        splits = {
-            node["node_id"]: (FEATURES.index(node["feature"]), rule_of(node), node["left_id"], node["right_id"])
-            for node in self.nodes
-            if node["kind"] != "leaf"
-        }
+        inputs = [position_in(category, levels) for category, levels in self._levels.items()]
+        return rows.withColumn(name, self._predictor()(*map(F.expr, [*inputs, *NUMBERS])))
+
+    def _predictor(self):
+        """The forest as a vectorised function. It closes over arrays only, so executors don't need this package."""
+        allowed, values = self._tables()
+        thresholds, n_trees = [self._thresholds.get(name) for name in FEATURES], len(self._roots)
+        first_value = np.arange(len(values)) * values.shape[1]
 
         def predict(*columns: pa.Array) -> pa.Array:
             missing = np.any([column.is_null().to_numpy(zero_copy_only=False) for column in columns], axis=0)
-            features = [column.fill_null(0).to_numpy() for column in columns]
-            complete, total = np.flatnonzero(~missing), np.zeros(len(missing))
-            for root in roots:
-                pending = [(root, complete)]
-                while pending:
-                    node, arrived = pending.pop()
-                    if node in leaves:
-                        total[arrived] += leaves[node]
-                    elif arrived.size:
-                        feature, rule, left, right = splits[node]
-                        values = features[feature].take(arrived)
-                        is_left = np.frombuffer(rule, bool).take(values) if isinstance(rule, bytes) else values <= rule
-                        pending += [(left, arrived.compress(is_left)), (right, arrived.compress(~is_left))]
-            return pa.array(total / len(roots), mask=missing)
+            known = [column.fill_null(0).to_numpy() for column in columns]
+            bins = [x if cuts is None else np.searchsorted(cuts, x) for x, cuts in zip(known, thresholds)]
+            total = np.zeros(len(missing))
+            for start in range(0, len(total), CHUNK_ROWS):
+                chunk = slice(start, start + CHUNK_ROWS)
+                words = allowed[0].take(bins[0][chunk], axis=0)
+                for table, feature_bins in zip(allowed[1:], bins[1:]):
+                    words &= table.take(feature_bins[chunk], axis=0)
+                total[chunk] = values.take(first_value + np.bitwise_count(words - 1)).sum(axis=1)
+            return pa.array(total / n_trees, mask=missing)
 
         return F.arrow_udf(predict, "double")
+
+    def _tables(self) -> tuple[list[np.ndarray], np.ndarray]:
+        """Per feature, the words of leaf bits that each bin allows; per word, its leaves' values and 0 for no leaf."""
+        leaves: list[tuple[float, Mapping]] = []
+        for root in self._roots:
+            leaves += self._leaves(root, {})
+            # Unreachable leaves fill the tree's last word, so that no word has two bits set.
+            leaves += [(0.0, {FEATURES[0]: False})] * (-len(leaves) % WORD_BITS)
+        allowed = []
+        for name, cuts in (self._levels | self._thresholds).items():
+            bits = np.empty((len(cuts) + 1, len(leaves)), bool)
+            for place, (_, path) in enumerate(leaves):
+                bits[:, place] = path.get(name, True)
+            allowed.append(np.packbits(bits, axis=1, bitorder="little").view("<u8"))
+        values = np.reshape([value for value, _ in leaves], (-1, WORD_BITS))
+        return allowed, np.pad(values, ((0, 0), (0, 1)))
+
+    def _leaves(self, node: Node, path: Mapping[str, np.ndarray]) -> Iterator[tuple[float, Mapping]]:
+        """Each leaf below `node` with, for every feature tested on the way, which of its bins lead there."""
+        if node["kind"] == "leaf":
+            yield node["prediction"], path
+            return
+        name = node["feature"]
+        if node["kind"] == "number":
+            goes_left = np.append(self._thresholds[name] <= node["threshold"], False)
+        else:
+            goes_left = np.array([False, *(level in node["left_levels"] for level in self._levels[name])])
+        for child, leads_there in ((node["left_id"], goes_left), (node["right_id"], ~goes_left)):
+            yield from self._leaves(self._nodes[child], {**path, name: path.get(name, True) & leads_there})

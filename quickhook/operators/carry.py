@@ -2,30 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 
-from quickhook.functions.expressions import aggregate, derive
+def observation(end: str, value: str, position: str) -> str:
+    """Aggregate: a group's first (`min`) or last (`max`) non-null value as a struct of `at` and `value`, or null."""
+    known_at = f"IF({value} IS NULL, NULL, {position})"
+    return f"IF(count({value}) = 0, NULL, struct({end}({known_at}) AS at, {end}_by({value}, {known_at}) AS value))"
 
-# Positions per stretch. A window sees one stretch of a key's rows, or one summary row for each of its stretches.
-STRETCH = 1_000_000
 
+def latest_before(closing: str, partition: str, position: str) -> str:
+    """Window: the latest of the observations `closing` among the partition's rows at earlier positions."""
+    earlier = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"max({closing}) OVER (PARTITION BY {partition} ORDER BY {position} {earlier})"
 
-def with_nearest_value(
-    rows: DataFrame, key: str, position: str, opening: str, closing: str, name: str, stretch: int = STRETCH
-) -> DataFrame:
-    """Add the key's last value from before the row's `position`, or else its first value ever.
 
-    A row stands for a span of time. `opening` and `closing` are the first and last observation in that span,
-    as structs of `at` and `value`, or null if there is none. Rows at one position don't see each other.
+def nearest_known(opening: str, closing: str, partition: str, position: str) -> str:
+    """Window: the observation carried forward from earlier positions, or else the partition's first, carried back.
+
+    A row stands for a span of time, with its first observation in `opening` and its last in `closing`.
     """
-    rows = derive(rows, _stretch=f"{position} DIV {stretch}")
-    stretches = aggregate(rows, [key, "_stretch"], _first=f"min({opening})", _last=f"max({closing})")
-    across = f"PARTITION BY {key} ORDER BY _stretch ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    handed_on = stretches.selectExpr(
-        key,
-        "_stretch",
-        f"coalesce(max(_last) OVER ({across} 1 PRECEDING), min(_first) OVER ({across} UNBOUNDED FOLLOWING)) AS _outer",
-    )
-    within = f"PARTITION BY {key}, _stretch ORDER BY {position} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    nearest = f"coalesce(max({closing}) OVER ({within}), _outer).value"
-    return derive(rows.join(handed_on.hint("merge"), [key, "_stretch"]), **{name: nearest}).drop("_stretch", "_outer")
+    whole = "RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    first_ever = f"min({opening}) OVER (PARTITION BY {partition} ORDER BY {position} {whole})"
+    return f"coalesce({latest_before(closing, partition, position)}, {first_ever})"

@@ -11,10 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from quickhook.functions.expressions import aggregate, derive, literal
+from quickhook.operators.lookup import Lookup
 from quickhook.sources.scratch import checkpoint
 
-# A vector of up to this many effects, about 25 MB, is broadcast. A longer one is joined by shuffling.
-MAX_BROADCAST_EFFECTS = 1_000_000
 MAX_ITERATIONS = 2_000
 
 
@@ -25,7 +24,6 @@ def crossed_effects(
     value: str,
     penalty: float,
     tolerance: float = 1e-9,
-    max_broadcast: int = MAX_BROADCAST_EFFECTS,
 ) -> DataFrame:
     """Within each `group`, explain `value` as its mean plus one effect for each factor's level.
 
@@ -35,18 +33,15 @@ def crossed_effects(
     """
     renamed = rows.selectExpr(f"{group} AS grp", f"{factors[0]} AS a", f"{factors[1]} AS b", f"{value} AS value")
     pairs = checkpoint(aggregate(renamed, ["grp", "a", "b"], n_pair="count(*)", total="sum(value)"))
-    levels = checkpoint(_levels(pairs, penalty))
-    is_short = levels.count() <= max_broadcast
-    first, second = levels.where("side = 'a'"), levels.where("side = 'b'")
-
-    def attach(left: DataFrame, vector: DataFrame, on: list[str]) -> DataFrame:
-        return left.join(vector.hint("broadcast") if is_short else vector, on)
+    levels = Lookup.of(_levels(pairs, penalty))
+    first, second = levels.rows.where("side = 'a'"), levels.rows.where("side = 'b'")
 
     def across(side: str, source: DataFrame, entry: str, target: DataFrame) -> DataFrame:
         """`target` with `met`: for each of its levels, `entry` summed over the levels of `side` in all its rows."""
         vector = source.selectExpr("grp", f"level AS {side}", f"{entry} AS entry")
-        reached = attach(pairs, vector, ["grp", side]).withColumnRenamed("b" if side == "a" else "a", "level")
-        return attach(aggregate(reached, ["grp", "level"], met="sum(n_pair * entry)"), target, ["grp", "level"])
+        reached = pairs.join(levels.sized(vector), ["grp", side]).withColumnRenamed("b" if side == "a" else "a", "level")
+        sums = aggregate(reached, ["grp", "level"], met="sum(n_pair * entry)")
+        return sums.join(levels.sized(target), ["grp", "level"])
 
     def with_product(state: DataFrame) -> DataFrame:
         there = across("b", state, "direction", first)

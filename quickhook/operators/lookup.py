@@ -1,20 +1,49 @@
-"""Replacing codes by their preferred spelling."""
+"""Joining smaller tables to large ones. A table that grows with the data is broadcast only if its size allows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quickhook.functions.expressions import derive
+from quickhook.sources.scratch import checkpoint
+
+# Lookups have a dozen short columns at most, so this many rows stay within a few dozen megabytes.
+BROADCAST_ROWS_SETTING = "spark.quickhook.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 250_000
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A checkpointed table whose rows were counted on the way. Spark keeps no statistics of a checkpoint."""
+
+    rows: DataFrame
+    n_rows: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        """Compute, count and store `rows` in one pass."""
+        counted = Observation()
+        stored = checkpoint(rows.observe(counted, F.expr("count(*) AS n_rows")))
+        return cls(stored, counted.get["n_rows"])
+
+    def sized(self, derived: DataFrame | None = None) -> DataFrame:
+        """The rows, or a table `derived` from them that is no longer, marked for broadcast if they are few."""
+        side = self.rows if derived is None else derived
+        limit = int(side.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+        return side.hint("broadcast") if self.n_rows <= limit else side
 
 
 def replace_codes(rows: DataFrame, aliases: DataFrame, *columns: str) -> DataFrame:
     """Replace each value of `columns` that is a `code` of `aliases` by its `canonical`, once.
 
-    Codes must be unique. The aliases grow with the data, so Spark decides from their size whether to broadcast.
+    Codes must be unique. Spark decides from the size of the aliases' files whether to broadcast them.
     """
+    helpers = []
     for column in columns:
-        spellings = aliases.selectExpr("code AS _code", "canonical AS _canonical")
-        matched = rows.join(spellings, F.expr(f"{column} = _code"), "left")
-        rows = derive(matched, **{column: f"coalesce(_canonical, {column})"}).drop("_code", "_canonical")
-    return rows
+        helpers += [f"_{column}_code", f"_{column}_canonical"]
+        spellings = aliases.selectExpr(f"code AS _{column}_code", f"canonical AS _{column}_canonical")
+        rows = rows.join(spellings, F.expr(f"{column} = _{column}_code"), "left")
+    return derive(rows, **{column: f"coalesce(_{column}_canonical, {column})" for column in columns}).drop(*helpers)

@@ -6,27 +6,22 @@ so the sequence is cut into blocks, each of which also gets a copy of the rows t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 
 from quickhook.functions.expressions import aggregate, derive
+from quickhook.operators.skew import Step, block_rows
 from quickhook.sources.scratch import checkpoint
 
-# The most rows of one series that a window is given at once, not counting the lead-in.
-BLOCK_ROWS = 50_000
-
 BLOCK = "_block"
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add each row's place in `order`, from 1 and without gaps.
+def number_rows(sorted_rows: DataFrame, name: str) -> DataFrame:
+    """Add each row's place, from 1 and without gaps, to rows that are partitioned by range and sorted.
 
-    The sorted rows are checkpointed. That fixes the sort's partitions, and makes the result cheap to read again.
+    The rows are checkpointed. That fixes the sort's partitions, and makes the result cheap to read again.
     Only one count per partition is collected.
     """
-    stamped = derive(rows.orderBy(*order), _part="spark_partition_id()", _id="monotonically_increasing_id()")
-    stored = checkpoint(stamped)
+    stored = checkpoint(derive(sorted_rows, _part="spark_partition_id()", _id="monotonically_increasing_id()"))
     sizes = aggregate(stored, ["_part"], first_id="min(_id)", n_rows="count(*)").collect()
     shifts = [0] * (max((part for part, _, _ in sizes), default=0) + 1)
     next_place = 1
@@ -34,39 +29,26 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         shifts[part] = next_place - first_id
         next_place += n_rows
     listed = ", ".join(f"{shift}L" for shift in shifts)
-    return derive(stored, **{name: f"_id + array({listed})[_part]"}).drop("_part", "_id")
+    return stored.selectExpr("* EXCEPT (_part, _id)", f"_id + array({listed})[_part] AS {name}")
 
 
-def in_blocks(
-    rows: DataFrame,
-    index: str,
-    lead_in: int,
-    compute: Callable[[DataFrame], DataFrame],
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
+def in_blocks(rows: DataFrame, index: str, lead_in: int, compute: Step) -> DataFrame:
     """Apply windows that look back at most `lead_in` rows along the gapless `index`.
 
     `compute` must partition its windows by the column `BLOCK`. The copies that it sees are dropped afterwards.
     """
-    size = max(block_rows, lead_in)
+    size = max(block_rows(rows.sparkSession), lead_in)
     own_block = f"{index} DIV {size}"
     copied = derive(rows, **{BLOCK: f"explode(sequence({own_block}, ({index} + {lead_in}) DIV {size}))"})
     return compute(copied).where(f"{BLOCK} = {own_block}").drop(BLOCK)
 
 
-def with_trailing_mean(
-    rows: DataFrame, index: str, value: str, preceding: int, name: str, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
+def with_trailing_mean(rows: DataFrame, index: str, value: str, preceding: int, name: str) -> DataFrame:
     """Add the mean of a never-null `value` over each row and up to `preceding` rows before it.
 
     The frame's sum is the difference of two running sums, so the cost doesn't grow with the frame's width.
     """
     width = preceding + 1
-    block = f"PARTITION BY {BLOCK} ORDER BY {index}"
-
-    def compute(blocks: DataFrame) -> DataFrame:
-        summed = derive(blocks, _sum=f"sum({value}) OVER ({block} ROWS UNBOUNDED PRECEDING)")
-        mean = f"(_sum - lag(_sum, {width}, 0) OVER ({block})) / least({index}, {width})"
-        return derive(summed, **{name: mean}).drop("_sum")
-
-    return in_blocks(rows, index, width, compute, block_rows)
+    up_to = f"sum({value}) OVER (PARTITION BY {BLOCK} ORDER BY {index} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    mean = f"({up_to} CURRENT ROW) - coalesce({up_to} {width} PRECEDING), 0)) / least({index}, {width})"
+    return in_blocks(rows, index, preceding, lambda blocks: derive(blocks, **{name: mean}))

@@ -1,25 +1,26 @@
-"""Aggregates of the caller's choice over trailing frames of rows or of days, in one series per key."""
+"""Aggregates of the caller's choice over trailing frames of rows or of days, in one series per key.
+
+An aggregate is any SQL call such as `avg(x)`. An aggregating pandas UDF works too, once `spark.udf.register` names it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from quickhook.functions.expressions import aggregate, is_in, literal
-from quickhook.operators.sequence import BLOCK, BLOCK_ROWS, in_blocks, number_rows
+from pyspark.sql import DataFrame
 
-# A key that isn't among this many of the heaviest holds a negligible share of the rows, and takes a plain window.
-MAX_HOT_KEYS = 10_000
+from quickhook.functions.expressions import aggregate, derive
+from quickhook.operators.sequence import BLOCK, in_blocks, number_rows
+from quickhook.operators.skew import Step, by_heat
 
 
 @dataclass(frozen=True)
 class LastRows:
     """`function` over the `preceding` rows before a row and, unless it is left out, the row itself."""
 
-    function: str | Column
+    function: str
     preceding: int
     include_current: bool = True
 
@@ -32,7 +33,7 @@ class LastDays:
     "sum" for a count or a sum, "max" for a maximum.
     """
 
-    function: str | Column
+    function: str
     preceding: int
     include_current: bool = True
     combine: str | None = None
@@ -41,15 +42,6 @@ class LastDays:
 Frame = LastRows | LastDays
 
 
-def hot_keys(rows: DataFrame, columns: Sequence[str], block_rows: int = BLOCK_ROWS) -> dict[str, list]:
-    """For each of `columns`, which share a type, the values that hold more than `block_rows` rows. One scan."""
-    pairs = ", ".join(f"{literal(column)}, {column}" for column in columns)
-    keys = rows.selectExpr(f"stack({len(columns)}, {pairs}) AS (name, key)").where("key IS NOT NULL")
-    heavy = aggregate(keys, ["name", "key"], n_rows="count(*)").where(f"n_rows > {block_rows}")
-    found = heavy.orderBy(F.desc("n_rows")).limit(MAX_HOT_KEYS).collect()
-    return {column: [key for name, key, _ in found if name == column] for column in columns}
-
-
 @dataclass(frozen=True)
 class Series:
     """One series per value of `key`, ordered by the date column `day` and then by `order`.
@@ -61,40 +53,38 @@ class Series:
     day: str
     order: Sequence[str] = ()
     hot: Sequence = ()
-    block_rows: int = BLOCK_ROWS
 
-    def with_trailing(self, rows: DataFrame, /, **frames: Frame) -> DataFrame:
-        """Add one column per frame. With hot keys `rows` is read twice, so it should be checkpointed."""
-        if not self.hot:
-            return self._windows(rows, [self.key], frames)
-        is_hot = f"coalesce({is_in(self.key, self.hot)}, false)"
-        ordinary = self._windows(rows.where(f"NOT {is_hot}"), [self.key], frames)
-        return ordinary.unionByName(self._split(rows.where(is_hot), frames))
+    def with_trailing(self, rows: DataFrame, then: Step = lambda rows: rows, /, **frames: Frame) -> DataFrame:
+        """Add one column per frame. With hot keys `rows` is read twice.
 
-    def _windows(self, rows: DataFrame, partition: Sequence[str], frames: Mapping[str, Frame]) -> DataFrame:
-        series = Window.partitionBy(*partition)
-        day_number = F.expr(f"unix_date({self.day})")
+        `then` is a further step within each key. It runs while the ordinary keys are still partitioned by key.
+        """
+        return by_heat(
+            rows,
+            self.key,
+            self.hot,
+            lambda ordinary: then(self._windows(ordinary, [self.key], frames)),
+            lambda hot: then(self._split(hot, frames)),
+        )
 
-        def column(frame: Frame) -> Column:
-            bounds = (-frame.preceding, 0 if frame.include_current else -1)
-            if isinstance(frame, LastRows):
-                return _column(frame.function).over(series.orderBy(day_number, *self.order).rowsBetween(*bounds))
-            return _column(frame.function).over(series.orderBy(day_number).rangeBetween(*bounds))
+    def _windows(self, rows: DataFrame, partition: Sequence[str], frames: Mapping[str, Frame]) -> DataFrame:
+        def over(frame: Frame) -> str:
+            unit, finer_order = ("ROWS", self.order) if isinstance(frame, LastRows) else ("RANGE", ())
+            order = ", ".join([f"unix_date({self.day})", *finer_order])
+            bounds = f"{frame.preceding} PRECEDING AND {'CURRENT ROW' if frame.include_current else '1 PRECEDING'}"
+            return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} {unit} BETWEEN {bounds})"
 
-        return rows.withColumns({name: column(frame) for name, frame in frames.items()})
+        return derive(rows, **{name: f"{frame.function} {over(frame)}" for name, frame in frames.items()})
 
     def _split(self, rows: DataFrame, frames: Mapping[str, Frame]) -> DataFrame:
         by_rows = {name: frame for name, frame in frames.items() if isinstance(frame, LastRows)}
         by_days = {name: frame for name, frame in frames.items() if isinstance(frame, LastDays)}
         result = rows
         if by_rows:
-            result = in_blocks(
-                number_rows(rows, [self.key, self.day, *self.order], "_place"),
-                "_place",
-                max(frame.preceding for frame in by_rows.values()),
-                lambda blocks: self._windows(blocks, [BLOCK, self.key], by_rows),
-                self.block_rows,
-            ).drop("_place")
+            rows = number_rows(rows.orderBy(self.key, self.day, *self.order), "_place")
+            lead_in = max(frame.preceding for frame in by_rows.values())
+            windows = partial(self._windows, partition=[BLOCK, self.key], frames=by_rows)
+            result = in_blocks(rows, "_place", lead_in, windows).drop("_place")
         if by_days:
             result = result.join(self._by_day(rows, by_days), [self.key, self.day])
         return result
@@ -103,10 +93,6 @@ class Series:
         for name, frame in frames.items():
             if frame.combine is None:
                 raise ValueError(f"{name}: a frame of days over a hot key needs `combine`")
-        daily = rows.groupBy(self.key, self.day).agg(*[_column(f.function).alias(name) for name, f in frames.items()])
+        daily = aggregate(rows, [self.key, self.day], **{name: frame.function for name, frame in frames.items()})
         merged = {name: LastDays(f"{f.combine}({name})", f.preceding, f.include_current) for name, f in frames.items()}
         return self._windows(daily, [self.key], merged)
-
-
-def _column(function: str | Column) -> Column:
-    return F.expr(function) if isinstance(function, str) else function

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quickhook.features import candidates, labels, serving
-from quickhook.features.plays import plate_appearances
+from quickhook.features.plays import MATCHUP, plate_appearances
 from quickhook.features.training import training_rows
 from quickhook.jobs.season import season_decisions
 from quickhook.models.inputs import FEATURES
@@ -33,15 +33,15 @@ def candidate_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 def stage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The row count and latest date after each stage of preparing to score."""
     feeds = Feeds(spark, folder)
-    plays, staff = serving.plays_and_staff(serving.clean_pitches(feeds), serving.staff(feeds), CURRENT_SEASON)
+    plays, staffs = serving.plays_and_staffs(serving.clean_pitches(feeds), serving.staff(feeds), CURRENT_SEASON)
     stages = {
         "pitches": feeds["pitches"],
         "plate_appearances": plate_appearances(feeds["pitches"], ["game_date"]),
         "serving_features": plays,
         "pitcher_list_load": serving.listings(feeds),
         "roster_history_update": serving.entries(feeds),
-        "candidate_expansion": candidates.expand(plays, staff),
-        "candidate_features": candidates.candidate_features(plays, staff, CURRENT_SEASON),
+        "candidate_expansion": candidates.expand(plays, staffs.members.rows),
+        "candidate_features": candidates.candidate_features(plays, staffs),
     }
     return audits.stage_counts(stages)
 
@@ -49,7 +49,7 @@ def stage_audit(spark: SparkSession, folder: str) -> DataFrame:
 def training_label_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which matchups get a winner and can be trained on, and why the others don't."""
     feeds = Feeds(spark, folder)
-    plays = plate_appearances(serving.clean_pitches(feeds), labels.DATE_AND_CLUBS)
+    plays = plate_appearances(serving.clean_pitches(feeds), MATCHUP)
     return audits.label_coverage(plays, labels.logged_games(feeds["game_log"], feeds["team_aliases"]))
 
 

@@ -62,5 +62,5 @@ def daily_candidates(spark: SparkSession, folder: str, day: date | None = None)
 
 
 def _tracked(feeds: Feeds) -> DataFrame:
-    plays, staff = serving.plays_and_staff(serving.clean_pitches(feeds), serving.staff(feeds), CURRENT_SEASON)
-    return candidates.tracked_candidates(plays, staff)
+    plays, staffs = serving.plays_and_staffs(serving.clean_pitches(feeds), serving.staff(feeds), CURRENT_SEASON)
+    return candidates.tracked_candidates(plays, staffs)

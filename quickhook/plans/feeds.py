@@ -32,7 +32,7 @@ def game_winners(spark: SparkSession, folder: str) -> DataFrame:
 def labelled_plate_appearances(spark: SparkSession, folder: str) -> DataFrame:
     """The plays whose game has one known winner, and whether that was the pitching club."""
     shown = ["game_date", "game_year", "game_id", "pitching_team"]
-    rows = plays.plate_appearances(serving.clean_pitches(Feeds(spark, folder)), [*shown, *labels.DATE_AND_CLUBS])
+    rows = plays.plate_appearances(serving.clean_pitches(Feeds(spark, folder)), [*shown, *plays.MATCHUP])
     return labels.with_win_label(rows, game_winners(spark, folder)).select(*PITCH_KEY, *shown, "winner", "win")
 
 

@@ -10,7 +10,6 @@ from quickhook.reports import ratings, run_expectancy, workload
 from quickhook.seasons import CURRENT_SEASON
 from quickhook.sources.feeds import Feeds
 from quickhook.sources.schemas import PITCH_KEY
-from quickhook.sources.scratch import checkpoint
 
 
 def pitcher_rolling_woba(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,10 +24,8 @@ def batter_rolling_woba(spark: SparkSession, folder: str) -> DataFrame:
 
 def trailing_appearance_counts(spark: SparkSession, folder: str) -> DataFrame:
     """At every play, how many plays its pitcher and its batter have had in the last hundred days."""
-    plays = checkpoint(plate_appearances(Feeds(spark, folder)["pitches"], ["game_date", *form.ROLES]))
-    frames = {role: {f"{role}_n_app": form.SAMPLE_SIZE} for role in form.ROLES}
-    counted = form.with_player_frames(plays, ["game_date"], **frames)
-    return counted.select(*plays.columns, "pitcher_n_app", "batter_n_app")
+    pitches = Feeds(spark, folder)["pitches"]
+    return form.with_sample_sizes(plate_appearances(pitches, ["game_date", *form.ROLES]), pitches)
 
 
 def pitcher_game_running(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +63,8 @@ def serving_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def form_before_play(spark: SparkSession, folder: str) -> DataFrame:
     """Both players' form and the pitcher's game so far, as they were known just before each play."""
-    plays = form.with_prior_form(_ordered_plays(spark, folder, *form.ROLES, "woba_value"))
+    plays = _ordered_plays(spark, folder, *form.ROLES, "woba_value")
+    plays = form.with_prior_form(plays, Feeds(spark, folder)["pitches"])
     return plays.select(*PITCH_KEY, *form.ROLES, "prior_pitcher_woba", "prior_batter_woba", "prior_game_woba")
 
 
@@ -105,5 +103,6 @@ def _ordered_plays(spark: SparkSession, folder: str, *columns: str) -> DataFrame
 
 def _rolling_woba(spark: SparkSession, folder: str, role: str) -> DataFrame:
     frames = {"n_values": form.FORM_VALUE_COUNT, f"{role}_woba": form.PLAYER_FORM}
-    plays = checkpoint(_ordered_plays(spark, folder, role, "woba_value"))
-    return form.with_player_frames(plays, PLAY_ORDER, **{role: frames}).select(*PITCH_KEY, role, *frames)
+    series = form.player_series(Feeds(spark, folder)["pitches"], [role])[role]
+    plays = series.with_trailing(_ordered_plays(spark, folder, role, "woba_value"), **frames)
+    return plays.select(*PITCH_KEY, role, *frames)

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from quickhook.features.clubs import SHIRT, final_scores
-from quickhook.features.labels import DATE_AND_CLUBS
+from quickhook.features.plays import MATCHUP
 from quickhook.functions.expressions import aggregate, derive, literal
 from quickhook.models.inputs import level_counts
 
@@ -28,10 +28,10 @@ def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
 
 def label_coverage(plays: DataFrame, logged_games: DataFrame) -> DataFrame:
     """For each matchup of the feed, whether it gets a winner from the game log, and if not, why."""
-    matchups = aggregate(plays, DATE_AND_CLUBS, n_games="count(DISTINCT game_pk)", n_plate_appearances="count(*)")
+    matchups = aggregate(plays, MATCHUP, n_games="count(DISTINCT game_pk)", n_plate_appearances="count(*)")
     status = "CASE count_if(NOT is_doubleheader) WHEN 0 THEN 'doubleheader' WHEN 1 THEN 'labelled' ELSE 'ambiguous' END"
-    logged = aggregate(logged_games, DATE_AND_CLUBS, status=status)
-    return derive(matchups.join(logged, list(DATE_AND_CLUBS), "left"), status="coalesce(status, 'not_logged')")
+    logged = aggregate(logged_games, MATCHUP, status=status)
+    return derive(matchups.join(logged, list(MATCHUP), "left"), status="coalesce(status, 'not_logged')")
 
 
 def roster_matches(listings: DataFrame, entries: DataFrame) -> DataFrame:

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quickhook.features.plays import MATCHUP
 from quickhook.functions.aggregates import strict
-from quickhook.functions.expressions import aggregate, derive
+from quickhook.functions.expressions import aggregate, derive, project
 from quickhook.sources.schemas import DECISIONS, PITCH_KEY
 
-# Plays of a matchup that agree in these are one situation.
-SITUATION = ("inning_topbot", "inning", "state", "fld_score", "bat_score")
+# Plays that agree in these are one situation.
+SITUATION = ("game_id", "inning_topbot", "inning", "state", "fld_score", "bat_score")
 
 # Predictions that agree to this many decimals count as tied.
 TIE_DECIMALS = 9
@@ -21,22 +20,28 @@ def decisions(scored: DataFrame) -> DataFrame:
 
     `wp_diff` and `runs_diff` are never positive. `runs_diff_adj` weights the latter by how unexpected the choice
     was: keeping a pitcher counts by the chance of a change, and making a change by the chance of none. One missing
-    prediction makes the situation's best unknown. Candidates that are partitioned by matchup aren't shuffled.
+    prediction makes the situation's best unknown. Each task reduces its candidates to plays before any shuffle.
     """
-    situation = f"OVER (PARTITION BY {', '.join([*MATCHUP, *SITUATION])})"
-    compared = derive(
-        derive(scored, pred_runs="IF(pred_runs < 0, 0, pred_runs)"),
-        max_wp=strict("max", "pred_wp", situation),
-        min_runs=strict("min", "pred_runs", situation),
+    runs = "IF(pred_runs < 0, 0, pred_runs)"
+    actual = {"person_id": "person_id", "pred_wp": "pred_wp", "pred_runs": runs, "pred_new_pitcher": "pred_new_pitcher"}
+    plays = aggregate(
+        scored,
+        [*PITCH_KEY, *SITUATION, "game_date", "pitching_team", "n_batters", "new_pitcher", "runs_scored"],
+        max_wp=strict("max", "pred_wp"),
+        min_runs=strict("min", runs),
+        **{name: f"max(IF(is_pitching = 1, {value}, NULL))" for name, value in actual.items()},
     )
-    made = derive(
-        compared.where("is_pitching = 1"),
-        situation_id=f"concat_ws('_', game_id, {', '.join(f'CAST({part} AS STRING)' for part in SITUATION)})",
+    situation = f"OVER (PARTITION BY {', '.join(SITUATION)})"
+    compared = derive(plays, max_wp=strict("max", "max_wp", situation), min_runs=strict("min", "min_runs", situation))
+    return project(
+        compared.where("person_id IS NOT NULL"),
+        DECISIONS,
+        situation_id=f"concat_ws('_', {', '.join(f'CAST({part} AS STRING)' for part in SITUATION)})",
         wp_diff="pred_wp - max_wp",
         runs_diff="min_runs - pred_runs",
+        runs_diff_adj="IF(new_pitcher = 1, (min_runs - pred_runs) * (1 - pred_new_pitcher),"
+        " (pred_runs - min_runs) * pred_new_pitcher)",
     )
-    weighted = "IF(new_pitcher = 1, runs_diff * (1 - pred_new_pitcher), (0 - runs_diff) * pred_new_pitcher)"
-    return derive(made, runs_diff_adj=weighted).selectExpr(*DECISIONS)
 
 
 def best_alternatives(scored: DataFrame) -> DataFrame:
@@ -44,7 +49,7 @@ def best_alternatives(scored: DataFrame) -> DataFrame:
     is_alternative = "is_pitching = 0 AND pred_runs IS NOT NULL"
     plays = aggregate(
         scored,
-        [*PITCH_KEY, *MATCHUP],
+        PITCH_KEY,
         pitcher="max(person_id) FILTER (WHERE is_pitching = 1)",
         current_runs="max(pred_runs) FILTER (WHERE is_pitching = 1)",
         n_alternatives=f"count_if({is_alternative})",

@@ -7,9 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from quickhook.features.candidates import candidate_features, with_staff
+from quickhook.features.candidates import candidate_features, expand
 from quickhook.features.plays import ENDS_PLAY, PLAY_INPUTS, with_clean_clubs
 from quickhook.features.serving import serving_plays
+from quickhook.features.slots import Staffs
 from quickhook.functions.expressions import aggregate, literal
 from quickhook.models.bundle import Models
 from quickhook.scoring.figures import game_figures
@@ -34,11 +35,11 @@ class TeamGameScores(StreamJob):
     """Keeps each club's figure for each game of `season` equal to what a batch run over the pitches so far gives.
 
     A late pitch shifts the form behind every later play, so figures are restated from the first day that it can
-    reach. Every batch reads `staff` several times, so it should be checkpointed.
+    reach.
     """
 
     aliases: DataFrame
-    staff: DataFrame
+    staffs: Staffs
     models: Models
     season: int
 
@@ -50,7 +51,7 @@ class TeamGameScores(StreamJob):
             return
         plays = checkpoint(serving_plays(with_clean_clubs(pitches, self.aliases), self.season))
         affected = f"game_date >= {literal(self._first_affected_day(plays, days[0]))}"
-        candidates = candidate_features(plays, self.staff, self.season).where(affected)
+        candidates = candidate_features(plays, self.staffs).where(affected)
         # More pitches never take a decision away, so no stored day has to be emptied.
         self._table("figures", GAME_FIGURES).replace(game_figures(decisions(self.models.score(candidates))))
 
@@ -59,7 +60,8 @@ class TeamGameScores(StreamJob):
 
     def _first_affected_day(self, plays: DataFrame, first_new: date) -> date:
         """New pitches reach back in one way only: a person's first known form stands in for their earlier days."""
-        pitched = with_staff(plays, self.staff).where("person_id = pitcher AND pitcher_woba IS NOT NULL")
+        staff = self.staffs.members.rows
+        pitched = expand(plays, staff).where("person_id = pitcher AND pitcher_woba IS NOT NULL")
         debuts = aggregate(pitched, ["person_id"], debut="min(game_date)").where(f"debut >= {literal(first_new)}")
-        (first_listed,) = self.staff.join(debuts, "person_id", "left_semi").selectExpr("min(roster_date)").first()
+        (first_listed,) = staff.join(debuts, "person_id", "left_semi").selectExpr("min(game_date)").first()
         return min(first_new, first_listed or first_new)
