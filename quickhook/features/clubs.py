@@ -47,12 +47,15 @@ def pitcher_listings(roster_positions: DataFrame, aliases: DataFrame) -> DataFra
     return replace_codes(listings, aliases, "team").distinct()
 
 
-def pitching_staff(listings: DataFrame, entries: DataFrame) -> DataFrame:
+def pitching_staff(listings: DataFrame, entries: DataFrame, match_missing_jerseys: bool = False) -> DataFrame:
     """Each club's pitchers per day: the `person_id` of a roster entry with the `pos` and `throws` of its listing.
 
     Where listings disagree, the smallest position wins, then the smallest known hand. They are settled per shirt
     before the join, so that a shirt with many listings and many wearers never yields all their pairs.
+    An unreadable jersey matches nothing, unless `match_missing_jerseys` makes all of them one shirt.
     """
+    if match_missing_jerseys:
+        listings, entries = (rows.fillna(-1, ["jersey"]) for rows in (listings, entries))
     shirts = aggregate(listings, SHIRT, listing="min(struct(pos, throws IS NULL AS unknown_hand, throws))")
     staff = aggregate(entries.join(shirts, list(SHIRT)), ["team", "roster_date", "person_id"], listing="min(listing)")
     return staff.selectExpr("team", "roster_date", "person_id", "listing.pos", "listing.throws")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from quickhook.functions.expressions import derive
-from quickhook.models.inputs import CATEGORIES, FEATURES, NUMBERS, Levels, category_levels, unless_missing
+from quickhook.models.inputs import CATEGORIES, FEATURES, NUMBERS, Levels, in_level_order, unless_missing
 
 _INDEXES = [f"_{category}_index" for category in CATEGORIES]
 _VECTOR, _PREDICTION = "_features", "_prediction"
@@ -37,12 +37,12 @@ class Forest:
     @classmethod
     def fit(cls, rows: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
         """Regress `runs_scored` on all features of rows without nulls. They should be stored."""
-        levels = category_levels(rows)
-        if not all(levels.values()):
+        indexer = StringIndexer(
+            inputCols=list(CATEGORIES), outputCols=_INDEXES, stringOrderType="alphabetAsc", handleInvalid="keep"
+        ).fit(rows)
+        most_levels = max(map(len, indexer.labelsArray))
+        if not most_levels:
             raise ValueError("there are no rows to fit the forest on")
-        indexer = StringIndexerModel.from_arrays_of_labels(
-            list(levels.values()), inputCols=list(CATEGORIES), outputCols=_INDEXES, handleInvalid="keep"
-        )
         assembler = VectorAssembler(inputCols=[*_INDEXES, *NUMBERS], outputCol=_VECTOR, handleInvalid="keep")
         regressor = RandomForestRegressor(
             featuresCol=_VECTOR,
@@ -52,7 +52,7 @@ class Forest:
             featureSubsetStrategy=str(settings.features_per_split),
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=max(settings.number_bins, 1 + max(map(len, levels.values()))),
+            maxBins=max(settings.number_bins, most_levels + 1),
             seed=settings.seed,
         )
         return cls(Pipeline(stages=[indexer, assembler, regressor]).fit(rows))
@@ -69,7 +69,8 @@ class Forest:
     @property
     def levels(self) -> Levels:
         """The category levels seen in training."""
-        return dict(zip(CATEGORIES, map(list, self.pipeline.stages[0].labelsArray)))
+        indexed = zip(CATEGORIES, self.pipeline.stages[0].labelsArray)
+        return {category: in_level_order(category, levels) for category, levels in indexed}
 
     @property
     def split_importances(self) -> dict[str, float]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -54,16 +54,16 @@ def level_counts(rows: DataFrame, categories: Sequence[str] = CATEGORIES) -> Dat
 
 
 def category_levels(rows: DataFrame, categories: Sequence[str] = CATEGORIES) -> Levels:
-    """The levels of each category in `rows`: innings in numeric order, the others by code point."""
+    """The levels of each category in `rows`, in order."""
     found = level_counts(rows, categories).limit(MAX_LEVELS + 1).collect() if categories else []
     if len(found) > MAX_LEVELS:
         raise ValueError(f"{', '.join(categories)} have more than {MAX_LEVELS} levels")
-    return {
-        category: sorted(
-            (level for feature, level, _ in found if feature == category), key=int if category == "inning" else None
-        )
-        for category in categories
-    }
+    return {name: in_level_order(name, (row.level for row in found if row.feature == name)) for name in categories}
+
+
+def in_level_order(category: str, levels: Iterable[str]) -> list[str]:
+    """Innings in numeric order, other levels by code point."""
+    return sorted(levels, key=int if category == "inning" else None)
 
 
 def unless_missing(features: Sequence[str], prediction: str) -> str:

@@ -21,6 +21,15 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# On one machine the inputs are small files, and throughput matters more than short collection pauses.
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
+}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -28,11 +37,7 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """A session on the cluster that `spark-submit` names, or on `local_cores` cores of this machine."""
     builder = SparkSession.builder.appName("quickhook").config(map=SETTINGS)
     if local_cores:
-        builder = (
-            builder.master(f"local[{local_cores}]")
-            .config("spark.sql.shuffle.partitions", local_cores)
-            .config("spark.sql.files.openCostInBytes", "1m")
-        )
+        builder.master(f"local[{local_cores}]").config(map={**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": local_cores})
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

@@ -34,6 +34,7 @@ def write_csv(rows: DataFrame, path: str, folder_by: str | None = None) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, line_end: str = "\n") -> DataFrame:
     """Read all CSV files at or below `path`. A wrong header or a malformed record fails the job."""
+    typed = [f"`{name}`" for name, kind in schema.items() if kind != "string"]
     return (
         spark.read.schema(ddl(schema))
         .options(**DIALECT, lineSep=line_end, multiLine=True, recursiveFileLookup=True)
@@ -41,4 +42,6 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, line_end: str = "\n
         # An empty field is always null. Naming a marker that no file holds keeps `""` from being null too.
         .option("nullValue", uuid.uuid4().hex)
         .csv(path)
+        # Always true. It makes Spark convert, and so check, even the values that a query doesn't select.
+        .where(f"pmod(hash({', '.join(['0', *typed])}), 2) < 2")
     )
