@@ -89,7 +89,8 @@ def merge(feeds: Feeds, args: Namespace) -> None:
 
 def rescore(feeds: Feeds, args: Namespace) -> None:
     """Replace a season of a warehouse's decision history, as after a model change."""
-    rescore_season(feeds, args.season or CURRENT_SEASON, Warehouse.at(feeds.spark, args.folder).decisions, _models(feeds, args))
+    history = Warehouse.at(feeds.spark, args.folder).decisions
+    rescore_season(feeds, args.season or CURRENT_SEASON, history, _models(feeds, args), args.all_decisions)
 
 
 def stream(feeds: Feeds, args: Namespace) -> DataFrame:
@@ -162,7 +163,8 @@ def _parser() -> argparse.ArgumentParser:
     missed.add_argument("--first", type=day, required=True)
     missed.add_argument("--last", type=day, required=True)
     add(merge, stored).add_argument("--posted-since", type=day, required=True)
-    add(rescore, stored, scoring)
+    rescoring = add(rescore, stored, scoring)
+    rescoring.add_argument("--all-decisions", action="store_true", help="keep each pitcher's first batters too")
     streaming = add(stream, stored, scoring)
     streaming.add_argument("table", choices=STREAMS)
     streaming.add_argument("--landing", required=True)

@@ -4,7 +4,7 @@ There are about a dozen candidates per play, so the model input is built without
 A reliever who is still waiting has the same features at every play, and comes straight from a join with their slot.
 Only the actual pitchers, and the staffs of doubleheaders, whose games affect each other, go through windows.
 
-`plays` is always the checkpointed result of `serving_plays`.
+Where a function takes `Staffs`, its `plays` are the result of `scoring_plays`.
 """
 
 from __future__ import annotations
@@ -24,15 +24,19 @@ _IS_PITCHING = flag("person_id = pitcher")
 _PLATOON = flag("stand = throws")
 
 
+def with_staff(plays: DataFrame, staff: DataFrame) -> DataFrame:
+    """Pair each play with every member of the fielding club's staff of that day."""
+    return plays.join(members(staff), list(CLUB_DAY))
+
+
 def expand(plays: DataFrame, staff: DataFrame) -> DataFrame:
-    """All candidates of any plays, with `is_pitching` and their own `platoon` advantage but no history."""
-    return derive(plays.join(members(staff), list(CLUB_DAY)), is_pitching=_IS_PITCHING, platoon=_PLATOON)
+    """All candidates of the plays, with `is_pitching` and their own `platoon` advantage but no history."""
+    return derive(with_staff(plays, staff), is_pitching=_IS_PITCHING, platoon=_PLATOON)
 
 
 def candidate_rest(plays: DataFrame, staff: DataFrame) -> DataFrame:
-    """Rest features for each person and date with a candidate among any plays. Only outings on a staff count."""
-    used = aggregate(plays, CLUB_DAY, pitchers="collect_set(pitcher)")
-    listed = used.join(members(staff), list(CLUB_DAY))
+    """Rest features for each person and date with a candidate among the plays. Only outings on a staff count."""
+    listed = with_staff(aggregate(plays, CLUB_DAY, pitchers="collect_set(pitcher)"), staff)
     days = aggregate(listed, ["person_id", "game_date"], pitched="bool_or(array_contains(pitchers, person_id))")
     return with_carried_rest(days).select("person_id", "game_date", "outing_date", "days_rest", "n_games_last_5")
 
@@ -43,18 +47,18 @@ def tracked_candidates(plays: DataFrame, staffs: Staffs) -> DataFrame:
 
 
 def candidate_features(plays: DataFrame, staffs: Staffs) -> DataFrame:
-    """The model input for the actual pitcher and every unused reliever at each play that is `in_season`.
+    """The model input for the actual pitcher and every unused reliever at each play that has a `situation`.
 
     The other plays only supply form. A filter on `game_date` prunes the expansion to those days.
     """
-    pairs = plays.join(Lookup.of(slots(plays, staffs)).sized(), list(SIDE))
+    pairs = plays.where("matchup_in_season").join(Lookup.of(slots(plays, staffs)).sized(), list(SIDE))
     is_waiting = f"pos = '{RELIEVER}' AND (enters_at IS NULL OR play_index < enters_at)"
     waiting = pairs.where(f"in_season AND NOT has_several_games AND {is_waiting}")
     tracked = _track(pairs.where("has_several_games OR person_id = pitcher")).where("in_season AND available = 1")
     candidates = _as_input(tracked, "filled_woba").unionByName(
         _as_input(waiting, "carried_woba", is_pitching="0", pitcher_game_woba="0D")
     )
-    return _with_unknown_form_filled(candidates)
+    return _with_unknown_form_filled(candidates).where("game_id IS NOT NULL")
 
 
 def _track(pairs: DataFrame) -> DataFrame:
@@ -83,7 +87,7 @@ def _track(pairs: DataFrame) -> DataFrame:
 def _as_input(candidates: DataFrame, own_form: str, **constants: str) -> DataFrame:
     """The model's columns but for `woba_diff`. The actual pitcher's sample size decides for all candidates."""
     return project(
-        candidates,
+        candidates.selectExpr("*", "situation.*"),
         [name for name in CANDIDATES if name != "woba_diff"],
         platoon=_PLATOON,
         pitcher_woba=trusted_form("pitcher", own_form),

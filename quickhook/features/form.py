@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from quickhook.features.plays import ENDS_PLAY, MATCHUP, PLAY_ORDER, WITHIN_MATCHUP
 from quickhook.functions.expressions import derive
 from quickhook.functions.scalars import flag
-from quickhook.operators.sequence import number_rows, with_trailing_mean
+from quickhook.operators.sequence import Numbering, number_rows
 from quickhook.operators.skew import hot_keys
 from quickhook.operators.trailing import Frame, LastDays, LastRows, Series
 from quickhook.session import concurrently
@@ -58,7 +58,7 @@ def with_form(plays: DataFrame, pitches: DataFrame, /, **more_pitcher_frames: Fr
     The plays are shuffled once each by matchup, pitcher, batter and league block.
     """
     by_matchup = with_pitching_change(_with_matchup_facts(plays.repartitionByRange(*MATCHUP)))
-    plays, series = concurrently(
+    (plays, numbering), series = concurrently(
         plays.sparkSession,
         lambda: number_rows(by_matchup.sortWithinPartitions(*PLAY_ORDER).drop(*MATCHUP[1:]), "play_index"),
         lambda: player_series(pitches, order=_INDEX_ORDER),
@@ -67,17 +67,13 @@ def with_form(plays: DataFrame, pitches: DataFrame, /, **more_pitcher_frames: Fr
     plays = series["pitcher"].with_trailing(plays, partial(with_game_load, order=_INDEX_ORDER), **frames)
     if series["batter"].hot:
         plays = checkpoint(plays)
-    return with_league_form(series["batter"].with_trailing(plays, batter_woba=PLAYER_FORM, batter_n_app=SAMPLE_SIZE))
+    plays = series["batter"].with_trailing(plays, batter_woba=PLAYER_FORM, batter_n_app=SAMPLE_SIZE)
+    return _with_league_mean(plays, numbering)
 
 
-def with_play_index(plays: DataFrame) -> DataFrame:
-    """Number all plays in play order as `play_index`."""
-    return number_rows(plays.orderBy(*PLAY_ORDER), "play_index")
-
-
-def with_league_form(indexed_plays: DataFrame) -> DataFrame:
-    """Add `avg_woba`, the form of all plays taken as one sequence. A missing value counts as 0."""
-    return with_trailing_mean(indexed_plays, "play_index", "coalesce(woba_value, 0)", LEAGUE_FORM_PLAYS, "avg_woba")
+def with_league_form(plays: DataFrame) -> DataFrame:
+    """Take all plays as one sequence, and add each one's place in it, `play_index`, and its form, `avg_woba`."""
+    return _with_league_mean(*number_rows(plays.orderBy(*PLAY_ORDER), "play_index"))
 
 
 def with_game_load(plays: DataFrame, order: Sequence[str] = PLAY_ORDER) -> DataFrame:
@@ -117,11 +113,17 @@ def trusted_form(role: str, own_form: str) -> str:
     return f"IF({role}_n_app <= {SMALL_SAMPLE}, avg_woba, {own_form})"
 
 
+def _with_league_mean(plays: DataFrame, numbering: Numbering) -> DataFrame:
+    """Unlike in a player's form, a missing value counts here, as 0."""
+    return numbering.with_trailing_mean(plays, "coalesce(woba_value, 0)", LEAGUE_FORM_PLAYS, "avg_woba")
+
+
 def _with_matchup_facts(plays: DataFrame) -> DataFrame:
     """Add what the candidate expansion needs to know of a play's matchup, while its plays are together anyway."""
     whole = f"OVER ({_MATCHUP_WINDOW} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     return derive(
         plays,
         place_in_matchup=f"row_number() OVER ({_MATCHUP_WINDOW})",
+        matchup_season=f"max(game_year) {whole}",
         has_several_games=f"min(game_pk) {whole} < max(game_pk) {whole}",
     )

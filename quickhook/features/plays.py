@@ -96,4 +96,9 @@ def plate_appearances(pitches: DataFrame, columns: Iterable[str] = PLAY_COLUMNS)
     `state` is the number of outs followed by a 0 or 1 for each base. Naming few columns keeps the scan and the
     shuffle that drops repeats narrow. Pass the pitches through `with_clean_clubs` if clubs matter.
     """
-    return project(pitches.where(ENDS_PLAY), dict.fromkeys([*PITCH_KEY, *columns]), **_DERIVED).distinct()
+    return delivered_plays(pitches, columns).distinct()
+
+
+def delivered_plays(pitches: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Like `plate_appearances`, but with the feed's repeats still in."""
+    return project(pitches.where(ENDS_PLAY), dict.fromkeys([*PITCH_KEY, *columns]), **_DERIVED)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from quickhook.features import clubs
 from quickhook.features.candidates import candidate_features
 from quickhook.features.form import FORM_INPUTS, with_form
-from quickhook.features.plays import plate_appearances, with_clean_clubs
+from quickhook.features.plays import delivered_plays, plate_appearances, with_clean_clubs
 from quickhook.features.slots import Staffs
 from quickhook.seasons import form_seasons
 from quickhook.session import concurrently
@@ -18,6 +16,7 @@ from quickhook.sources.scratch import checkpoint
 
 # What scoring needs to know of a play besides form.
 SITUATION_COLUMNS = (
+    "game_id",
     "stand",
     "p_throws",
     "inning",
@@ -60,27 +59,42 @@ def schedule(feeds: Feeds) -> DataFrame:
     return clubs.schedule_scores(feeds["game_schedule"], top_clubs(feeds))
 
 
-def serving_plays(pitches: DataFrame, season: int, situation: Sequence[str] = SITUATION_COLUMNS) -> DataFrame:
-    """The plays of `season` (`in_season`) and of its warm-up seasons, with form and the columns of `situation`.
+def serving_features(pitches: DataFrame, season: int) -> DataFrame:
+    """The plays of `season` and its warm-up seasons with all trailing and running features. Clubs must be clean."""
+    pitches = pitches.where(form_seasons(season))
+    return with_form(plate_appearances(pitches, [*FORM_INPUTS, "game_id"]), pitches)
+
+
+def scoring_plays(pitches: DataFrame, season: int, days: str = "true") -> DataFrame:
+    """The same plays, checkpointed in the shape that the candidate expansion reads.
 
-    `matchup_start` counts the plays before the matchup, which identifies and orders it. Club codes must be clean.
+    Only the plays to be scored, those `in_season` that meet the condition `days`, have a `situation`. The others
+    stay narrow through all shuffles. `matchup_start` counts the plays before a matchup, which identifies and orders it.
     """
-    pitches = pitches.where(form_seasons(season))
-    return with_form(plate_appearances(pitches, [*FORM_INPUTS, "game_id", *situation]), pitches).selectExpr(
-        "* EXCEPT (place_in_matchup, previous_pitcher)",
-        "play_index - place_in_matchup AS matchup_start",
-        f"game_year = {season} AS in_season",
+    pitches, situation = pitches.where(form_seasons(season)), ", ".join(SITUATION_COLUMNS)
+    plays = delivered_plays(pitches, [*FORM_INPUTS, *SITUATION_COLUMNS]).selectExpr(
+        f"* EXCEPT ({situation})", f"IF(game_year = {season} AND ({days}), struct({situation}), NULL) AS situation"
+    )
+    return checkpoint(
+        with_form(plays.distinct(), pitches).selectExpr(
+            "* EXCEPT (game_year, batter, previous_pitcher, pitcher_game_woba, place_in_matchup, matchup_season)",
+            "play_index - place_in_matchup AS matchup_start",
+            f"game_year = {season} AS in_season",
+            f"matchup_season = {season} AS matchup_in_season",
+        )
     )
 
 
-def plays_and_staffs(pitches: DataFrame, pitching_staff: DataFrame, season: int) -> tuple[DataFrame, Staffs]:
-    """The two inputs of the candidate expansion, computed side by side and checkpointed."""
+def plays_and_staffs(
+    pitches: DataFrame, pitching_staff: DataFrame, season: int, days: str = "true"
+) -> tuple[DataFrame, Staffs]:
+    """The two inputs of the candidate expansion, computed side by side."""
     plays, staffs = concurrently(
-        pitches.sparkSession, lambda: checkpoint(serving_plays(pitches, season)), lambda: Staffs.of(pitching_staff)
+        pitches.sparkSession, lambda: scoring_plays(pitches, season, days), lambda: Staffs.of(pitching_staff)
     )
     return plays, staffs
 
 
-def season_candidates(feeds: Feeds, season: int) -> DataFrame:
-    """The model input for every available candidate at every play of `season`."""
-    return candidate_features(*plays_and_staffs(clean_pitches(feeds), staff(feeds), season))
+def season_candidates(feeds: Feeds, season: int, days: str = "true") -> DataFrame:
+    """The model input for every available candidate at the plays of `season` whose date meets the condition `days`."""
+    return candidate_features(*plays_and_staffs(clean_pitches(feeds), staff(feeds), season, days)).where(days)

@@ -18,7 +18,7 @@ def jersey_number(text: str) -> str:
 
 def game_id(day: str, home: str, away: str) -> str:
     """The id that all games of two clubs on one date share, like 20231001_NYM_ATL."""
-    return f"concat(date_format({day}, 'yyyyMMdd'), '_', {home}, '_', {away})"
+    return f"concat(replace(CAST({day} AS STRING), '-', ''), '_', {home}, '_', {away})"
 
 
 def utc_date(timestamp: str) -> str:

@@ -12,7 +12,7 @@ from quickhook.functions.expressions import aggregate, derive, literal
 from quickhook.session import concurrently
 from quickhook.sources.csv_files import write_csv
 from quickhook.sources.feeds import Feeds
-from quickhook.sources.schemas import PITCHES, ddl
+from quickhook.sources.schemas import PITCH_KEY, PITCHES, ddl
 from quickhook.sources.scratch import small_frame
 from quickhook.sources.tables import write_table
 
@@ -45,7 +45,7 @@ def pull_seasons(feeds: Feeds, seasons: Sequence[int], folder: str) -> DataFrame
     within = {season: f"game_date BETWEEN {literal(opens)} AND {literal(closes)}" for season, opens, closes in spans}
 
     def pull(season: int) -> None:
-        stored = write_table(feeds["pitches"].where(within[season]).distinct(), f"{folder}/table/season={season}")
+        stored = write_table(_tidy(feeds["pitches"].where(within[season])), f"{folder}/table/season={season}")
         write_csv(stored, f"{folder}/csv/season={season}")
 
     concurrently(spark, *[partial(pull, season) for season in within])
@@ -79,6 +79,11 @@ def validate_pitches(feeds: Feeds, folder: str) -> list[DataFrame]:
     checked = derive(feeds["pitches"], reasons=f"concat_ws(',', {broken})")
     return concurrently(
         feeds.spark,
-        lambda: write_table(checked.where("reasons = ''").drop("reasons").distinct(), f"{folder}/accepted"),
-        lambda: write_table(checked.where("reasons <> ''").distinct(), f"{folder}/quarantine"),
+        lambda: write_table(_tidy(checked.where("reasons = ''").drop("reasons")), f"{folder}/accepted"),
+        lambda: write_table(_tidy(checked.where("reasons <> ''")), f"{folder}/quarantine"),
     )
+
+
+def _tidy(pitches: DataFrame) -> DataFrame:
+    """Without repeats, and ordered within each file, which then compresses well and can be skipped by date."""
+    return pitches.distinct().sortWithinPartitions("game_date", *PITCH_KEY)

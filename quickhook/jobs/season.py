@@ -16,15 +16,25 @@ from quickhook.sources.feeds import Feeds
 from quickhook.sources.tables import DayTable
 
 
-def season_decisions(feeds: Feeds, season: int, models: Models | None = None) -> DataFrame:
-    """Every decision of `season` from the raw feeds, scored by `models` or else by the feeds' stored models."""
-    candidates, models = concurrently(
+def scored_candidates(feeds: Feeds, season: int, models: Models | None = None) -> DataFrame:
+    """Every available candidate of `season`, scored by `models` or else by the feeds' stored models."""
+    candidates, loaded = concurrently(
         feeds.spark, lambda: season_candidates(feeds, season), lambda: models or Models.from_feeds(feeds)
     )
-    return decisions(models.score(candidates))
+    return loaded.score(candidates)
+
+
+def season_decisions(feeds: Feeds, season: int, models: Models | None = None) -> DataFrame:
+    """Every decision of `season`, from the raw feeds."""
+    return decisions(scored_candidates(feeds, season, models))
+
 
+def rescore_season(
+    feeds: Feeds, season: int, history: DayTable, models: Models | None = None, all_decisions: bool = False
+) -> None:
+    """Replace the season in a decision history by its free choices as they score now. Other seasons stay.
 
-def rescore_season(feeds: Feeds, season: int, history: DayTable, models: Models | None = None) -> None:
-    """Replace the season in a decision history by its free choices as they score now. Other seasons stay."""
-    calendar = days_from(date(season, 1, 1), date(season, 12, 31))
-    history.replace(free_choices(season_decisions(feeds, season, models)), calendar)
+    The daily job ranks games against totals of `all_decisions`, so ask for those if it is to continue this history.
+    """
+    made = season_decisions(feeds, season, models)
+    history.replace(made if all_decisions else free_choices(made), days_from(date(season, 1, 1), date(season, 12, 31)))

@@ -29,7 +29,11 @@ log = logging.getLogger(__name__)
 
 LABELS = {"win": WIN.label, "runs": LINEAR_RUNS.label, "change": CHANGE.label}
 
-_FITS = {"win": partial(regression.fit, formula=WIN), "runs": Forest.fit, "change": partial(regression.fit, formula=CHANGE)}
+_FITS = {
+    "win": partial(regression.fit, formula=WIN),
+    "runs": Forest.fit,
+    "change": partial(regression.fit, formula=CHANGE),
+}
 
 
 def build_training_table(feeds: Feeds, path: str, seasons: Sequence[int] = TRAINING_SEASONS) -> DataFrame:

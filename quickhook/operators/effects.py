@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from quickhook.functions.expressions import aggregate, derive, literal
 from quickhook.operators.lookup import Lookup
-from quickhook.sources.scratch import checkpoint
+from quickhook.sources.scratch import checkpoint, measured_checkpoint
 
 MAX_ITERATIONS = 2_000
 
@@ -39,8 +39,9 @@ def crossed_effects(
     def across(side: str, source: DataFrame, entry: str, target: DataFrame) -> DataFrame:
         """`target` with `met`: for each of its levels, `entry` summed over the levels of `side` in all its rows."""
         vector = source.selectExpr("grp", f"level AS {side}", f"{entry} AS entry")
-        reached = pairs.join(levels.sized(vector), ["grp", side]).withColumnRenamed("b" if side == "a" else "a", "level")
-        sums = aggregate(reached, ["grp", "level"], met="sum(n_pair * entry)")
+        reached = pairs.join(levels.sized(vector), ["grp", side])
+        other_side = "b" if side == "a" else "a"
+        sums = aggregate(reached.withColumnRenamed(other_side, "level"), ["grp", "level"], met="sum(n_pair * entry)")
         return sums.join(levels.sized(target), ["grp", "level"])
 
     def with_product(state: DataFrame) -> DataFrame:
@@ -79,20 +80,18 @@ def _conjugate_gradients(
 ) -> DataFrame:
     """Improve `effect` until no `residual` exceeds `max_residual`, using `weight` as the preconditioner.
 
-    All inner products of an iteration, those of the next residual included, come from a single aggregation.
+    All inner products of an iteration, those of the next residual included, are added up while it is checkpointed.
     """
     state = checkpoint(derive(state, direction="residual / weight"))
     for _ in range(MAX_ITERATIONS):
-        state = checkpoint(with_product(state))
-        sums = aggregate(
-            state,
-            [],
+        state, sums = measured_checkpoint(
+            with_product(state),
             largest="coalesce(max(abs(residual)), 0)",
             norm="sum(residual * residual / weight)",
             curvature="sum(direction * product)",
             overlap="sum(residual * product / weight)",
             reach="sum(product * product / weight)",
-        ).first()
+        )
         if sums.largest <= max_residual:
             return state
         step = sums.norm / sums.curvature

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quickhook.functions.expressions import derive
-from quickhook.sources.scratch import checkpoint
+from quickhook.sources.scratch import measured_checkpoint
 
 # Lookups have a dozen short columns at most, so this many rows stay within a few dozen megabytes.
 BROADCAST_ROWS_SETTING = "spark.quickhook.broadcastRows"
@@ -25,9 +25,8 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
         """Compute, count and store `rows` in one pass."""
-        counted = Observation()
-        stored = checkpoint(rows.observe(counted, F.expr("count(*) AS n_rows")))
-        return cls(stored, counted.get["n_rows"])
+        stored, measures = measured_checkpoint(rows, n_rows="count(*)")
+        return cls(stored, measures.n_rows)
 
     def sized(self, derived: DataFrame | None = None) -> DataFrame:
         """The rows, or a table `derived` from them that is no longer, marked for broadcast if they are few."""

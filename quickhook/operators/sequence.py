@@ -6,49 +6,62 @@ so the sequence is cut into blocks, each of which also gets a copy of the rows t
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from quickhook.functions.expressions import aggregate, derive
 from quickhook.operators.skew import Step, block_rows
 from quickhook.sources.scratch import checkpoint
 
-BLOCK = "_block"
+# What the windows of `Numbering.in_blocks` must be partitioned by.
+BLOCK = ("_block", "_lane")
 
 
-def number_rows(sorted_rows: DataFrame, name: str) -> DataFrame:
-    """Add each row's place, from 1 and without gaps, to rows that are partitioned by range and sorted.
+@dataclass(frozen=True)
+class Numbering:
+    """The column `index` numbers `n_rows` rows from 1, without gaps. They are work for `n_partitions` tasks."""
 
-    The rows are checkpointed. That fixes the sort's partitions, and makes the result cheap to read again.
-    Only one count per partition is collected.
-    """
-    stored = checkpoint(derive(sorted_rows, _part="spark_partition_id()", _id="monotonically_increasing_id()"))
-    sizes = aggregate(stored, ["_part"], first_id="min(_id)", n_rows="count(*)").collect()
-    shifts = [0] * (max((part for part, _, _ in sizes), default=0) + 1)
-    next_place = 1
-    for part, first_id, n_rows in sorted(sizes):
-        shifts[part] = next_place - first_id
-        next_place += n_rows
-    listed = ", ".join(f"{shift}L" for shift in shifts)
-    return stored.selectExpr("* EXCEPT (_part, _id)", f"_id + array({listed})[_part] AS {name}")
+    index: str
+    n_rows: int
+    n_partitions: int
 
+    def in_blocks(self, rows: DataFrame, lead_in: int, compute: Step) -> DataFrame:
+        """Apply windows that look back at most `lead_in` rows. The copies that `compute` sees are dropped again.
 
-def in_blocks(rows: DataFrame, index: str, lead_in: int, compute: Step) -> DataFrame:
-    """Apply windows that look back at most `lead_in` rows along the gapless `index`.
+        Blocks are dealt out to the tasks in turn, where hashing would leave some tasks with twice their share.
+        """
+        size = max(min(block_rows(rows.sparkSession), self.n_rows // self.n_partitions + 1), lead_in)
+        own_block = f"{self.index} DIV {size}"
+        copied = derive(rows, _block=f"explode(sequence({own_block}, ({self.index} + {lead_in}) DIV {size}))")
+        dealt = derive(copied, _lane=f"int(_block % {self.n_partitions})").repartitionById(self.n_partitions, "_lane")
+        return compute(dealt).where(f"_block = {own_block}").drop(*BLOCK)
 
-    `compute` must partition its windows by the column `BLOCK`. The copies that it sees are dropped afterwards.
-    """
-    size = max(block_rows(rows.sparkSession), lead_in)
-    own_block = f"{index} DIV {size}"
-    copied = derive(rows, **{BLOCK: f"explode(sequence({own_block}, ({index} + {lead_in}) DIV {size}))"})
-    return compute(copied).where(f"{BLOCK} = {own_block}").drop(BLOCK)
+    def with_trailing_mean(self, rows: DataFrame, value: str, preceding: int, name: str) -> DataFrame:
+        """Add the mean of a never-null `value` over each row and up to `preceding` rows before it.
+
+        The frame's sum is the difference of two running sums, so the cost doesn't grow with the frame's width.
+        """
+        width = preceding + 1
+        block = f"PARTITION BY {', '.join(BLOCK)} ORDER BY {self.index}"
+        up_to = f"sum({value}) OVER ({block} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+        mean = f"({up_to} CURRENT ROW) - coalesce({up_to} {width} PRECEDING), 0)) / least({self.index}, {width})"
+        return self.in_blocks(rows, preceding, lambda blocks: derive(blocks, **{name: mean}))
 
 
-def with_trailing_mean(rows: DataFrame, index: str, value: str, preceding: int, name: str) -> DataFrame:
-    """Add the mean of a never-null `value` over each row and up to `preceding` rows before it.
+def number_rows(sorted_rows: DataFrame, index: str) -> tuple[DataFrame, Numbering]:
+    """Add each row's place as `index` to rows that are partitioned by range and sorted.
 
-    The frame's sum is the difference of two running sums, so the cost doesn't grow with the frame's width.
+    The rows are checkpointed. That fixes the sort's partitions, and makes the result cheap to read again.
+    Only one count per partition is collected.
     """
-    width = preceding + 1
-    up_to = f"sum({value}) OVER (PARTITION BY {BLOCK} ORDER BY {index} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    mean = f"({up_to} CURRENT ROW) - coalesce({up_to} {width} PRECEDING), 0)) / least({index}, {width})"
-    return in_blocks(rows, index, preceding, lambda blocks: derive(blocks, **{name: mean}))
+    stored = checkpoint(derive(sorted_rows, _part="spark_partition_id()", _id="monotonically_increasing_id()"))
+    sizes = aggregate(stored, ["_part"], first_id="min(_id)", size="count(*)").collect()
+    shifts = [0] * (max((part for part, _, _ in sizes), default=0) + 1)
+    n_rows = 0
+    for part, first_id, size in sorted(sizes):
+        shifts[part] = n_rows + 1 - first_id
+        n_rows += size
+    listed = ", ".join(f"{shift}L" for shift in shifts)
+    numbered = stored.selectExpr("* EXCEPT (_part, _id)", f"_id + array({listed})[_part] AS {index}")
+    return numbered, Numbering(index, n_rows, max(len(shifts), stored.sparkSession.sparkContext.defaultParallelism))

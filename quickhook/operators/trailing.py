@@ -12,7 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from quickhook.functions.expressions import aggregate, derive
-from quickhook.operators.sequence import BLOCK, in_blocks, number_rows
+from quickhook.operators.lookup import Lookup
+from quickhook.operators.sequence import BLOCK, number_rows
 from quickhook.operators.skew import Step, by_heat
 
 
@@ -81,12 +82,12 @@ class Series:
         by_days = {name: frame for name, frame in frames.items() if isinstance(frame, LastDays)}
         result = rows
         if by_rows:
-            rows = number_rows(rows.orderBy(self.key, self.day, *self.order), "_place")
+            rows, numbering = number_rows(rows.orderBy(self.key, self.day, *self.order), "_place")
             lead_in = max(frame.preceding for frame in by_rows.values())
-            windows = partial(self._windows, partition=[BLOCK, self.key], frames=by_rows)
-            result = in_blocks(rows, "_place", lead_in, windows).drop("_place")
+            windows = partial(self._windows, partition=[*BLOCK, self.key], frames=by_rows)
+            result = numbering.in_blocks(rows, lead_in, windows).drop("_place")
         if by_days:
-            result = result.join(self._by_day(rows, by_days), [self.key, self.day])
+            result = result.join(Lookup.of(self._by_day(rows, by_days)).sized(), [self.key, self.day])
         return result
 
     def _by_day(self, rows: DataFrame, frames: Mapping[str, LastDays]) -> DataFrame:

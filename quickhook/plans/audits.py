@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quickhook.features import candidates, labels, serving
+from quickhook.features.form import with_game_load
 from quickhook.features.plays import MATCHUP, plate_appearances
 from quickhook.features.training import training_rows
 from quickhook.jobs.season import season_decisions
@@ -12,7 +13,7 @@ from quickhook.models.inputs import FEATURES
 from quickhook.models.linear import LinearModel
 from quickhook.operators.profile import null_profile
 from quickhook.reports import audits, monitoring
-from quickhook.seasons import CURRENT_SEASON
+from quickhook.seasons import CURRENT_SEASON, form_seasons
 from quickhook.session import concurrently
 from quickhook.sources.feeds import Feeds
 
@@ -40,7 +41,7 @@ def stage_audit(spark: SparkSession, folder: str) -> DataFrame:
         "serving_features": plays,
         "pitcher_list_load": serving.listings(feeds),
         "roster_history_update": serving.entries(feeds),
-        "candidate_expansion": candidates.expand(plays, staffs.members.rows),
+        "candidate_expansion": candidates.with_staff(plays, staffs.members.rows),
         "candidate_features": candidates.candidate_features(plays, staffs),
     }
     return audits.stage_counts(stages)
@@ -65,6 +66,23 @@ def final_score_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return audits.score_reconciliation(feeds["pitches"], feeds["game_schedule"])
 
 
+def feed_delay_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season, how many days the feed takes to deliver a game in full: how long the daily job should wait."""
+    return audits.feed_delays(Feeds(spark, folder)["pitches"])
+
+
+def scorecard_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """For both sides of every scheduled game of the season, whether it can be scored or which input is missing."""
+    feeds = Feeds(spark, folder)
+    pitches = serving.clean_pitches(feeds).where(form_seasons(CURRENT_SEASON))
+    plays = plate_appearances(pitches, [*MATCHUP, "game_year", "game_id", "pitching_team", "pitcher", "woba_value"])
+    return audits.scorecard_readiness(
+        serving.schedule(feeds).where(f"year(game_date) = {CURRENT_SEASON}"),
+        with_game_load(plays).where(f"game_year = {CURRENT_SEASON}"),
+        serving.staff(feeds),
+    )
+
+
 def category_level_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The category levels seen in training, and those that only turn up in scoring."""
     feeds = Feeds(spark, folder)
@@ -81,7 +99,7 @@ def approx_season_counts(spark: SparkSession, folder: str) -> DataFrame:
 def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The spread of the trailing features in each season, to spot drift from what the models were trained on."""
     pitches = serving.clean_pitches(Feeds(spark, folder))
-    return monitoring.feature_quantiles(serving.serving_plays(pitches, CURRENT_SEASON, situation=()))
+    return monitoring.feature_quantiles(serving.serving_features(pitches, CURRENT_SEASON))
 
 
 def stored_model_monitoring(spark: SparkSession, folder: str) -> DataFrame:

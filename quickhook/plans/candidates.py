@@ -56,11 +56,11 @@ def daily_candidates(spark: SparkSession, folder: str, day: date | None = None)
     feeds = Feeds(spark, folder)
     day = day or latest_day(feeds["pitches"])
     history = Warehouse.at(spark, new_folder(spark, "warehouse")).candidates
-    history.replace(serving.season_candidates(feeds, CURRENT_SEASON).where(f"game_date = {literal(day)}"), [day])
+    history.replace(serving.season_candidates(feeds, CURRENT_SEASON, f"game_date = {literal(day)}"), [day])
     own = ["platoon", "pitcher_woba", "batter_woba", "pitcher_game_woba", "woba_diff", "days_rest", "n_games_last_5"]
     return history.read([day]).select(*CANDIDATE_KEY, "game_date", "is_pitching", *own)
 
 
 def _tracked(feeds: Feeds) -> DataFrame:
-    plays, staffs = serving.plays_and_staffs(serving.clean_pitches(feeds), serving.staff(feeds), CURRENT_SEASON)
-    return candidates.tracked_candidates(plays, staffs)
+    inputs = serving.plays_and_staffs(serving.clean_pitches(feeds), serving.staff(feeds), CURRENT_SEASON, days="false")
+    return candidates.tracked_candidates(*inputs)

@@ -6,17 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quickhook.features import labels, plays, serving
 from quickhook.functions.expressions import aggregate, literal
-from quickhook.functions.scalars import utc_date
 from quickhook.jobs import ingest
 from quickhook.jobs.warehouse import Warehouse
+from quickhook.reports.audits import IS_LATE
 from quickhook.sources.csv_files import read_csv
 from quickhook.sources.feeds import Feeds, latest_day
 from quickhook.sources.schemas import PITCH_KEY, PITCHES
 from quickhook.sources.scratch import new_folder
 
-# The feed normally publishes a pitch on the day of the game or the next.
-IS_LATE = f"datediff({utc_date('posted_at')}, game_date) > 1"
-
 
 def plate_appearances(spark: SparkSession, folder: str) -> DataFrame:
     """Every play with clean club codes, its game id, its base-out state and the other features of its own row."""

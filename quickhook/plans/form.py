@@ -36,7 +36,7 @@ def pitcher_game_running(spark: SparkSession, folder: str) -> DataFrame:
 
 def league_rolling_woba(spark: SparkSession, folder: str) -> DataFrame:
     """Every play's place among all plays, and the league's mean worth over the plays leading up to it."""
-    plays = form.with_league_form(form.with_play_index(_ordered_plays(spark, folder, "woba_value")))
+    plays = form.with_league_form(_ordered_plays(spark, folder, "woba_value"))
     return plays.select(*PITCH_KEY, "play_index", "avg_woba")
 
 
@@ -55,7 +55,7 @@ def pitcher_rest(spark: SparkSession, folder: str) -> DataFrame:
 
 def serving_features(spark: SparkSession, folder: str) -> DataFrame:
     """All trailing and running features over the current season and its warm-up seasons."""
-    plays = serving.serving_plays(serving.clean_pitches(Feeds(spark, folder)), CURRENT_SEASON, situation=())
+    plays = serving.serving_features(serving.clean_pitches(Feeds(spark, folder)), CURRENT_SEASON)
     features = ["pitcher_woba", "batter_woba", "pitcher_n_app", "batter_n_app", "n_batters", "pitcher_game_woba"]
     shown = ["game_date", "game_id", "pitching_team", *form.ROLES, *features, "avg_woba", "new_pitcher"]
     return plays.select(*PITCH_KEY, *shown)

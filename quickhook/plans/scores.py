@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quickhook.features import serving
-from quickhook.functions.expressions import derive
-from quickhook.jobs.season import season_decisions
-from quickhook.models.linear import LinearModel
-from quickhook.models.stored_forest import StoredForest
+from quickhook.jobs.season import scored_candidates, season_decisions
+from quickhook.reports import managers
 from quickhook.scoring import figures, percentiles, regret, scorecards
 from quickhook.seasons import CURRENT_SEASON
 from quickhook.sources.feeds import Feeds
@@ -23,21 +21,27 @@ _RANK = ("runs_lost", "n_history", "n_greater", "percentile")
 
 def score_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate's chance of winning the game, and the chance of a pitching change."""
-    feeds = Feeds(spark, folder)
-    win, change = (LinearModel.from_terms(feeds["model_terms"], name) for name in ("win", "change"))
-    rows = serving.season_candidates(feeds, CURRENT_SEASON)
-    scored = derive(rows, pred_wp=win.prediction(), pred_new_pitcher=change.prediction())
-    return scored.select(*_CANDIDATE, "pred_wp", "pred_new_pitcher")
+    return _scored(spark, folder).select(*_CANDIDATE, "pred_wp", "pred_new_pitcher")
 
 
 def score_expected_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The runs to expect on the play if each candidate pitched."""
-    return _expected_runs(Feeds(spark, folder)).select(*_CANDIDATE, "pred_runs")
+    return _scored(spark, folder).select(*_CANDIDATE, "pred_runs")
 
 
 def best_alternative(spark: SparkSession, folder: str) -> DataFrame:
     """At every play, the available reliever with the fewest expected runs and what the switch would have saved."""
-    return regret.best_alternatives(_expected_runs(Feeds(spark, folder)))
+    return regret.best_alternatives(_scored(spark, folder))
+
+
+def overlooked_relievers(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each reliever would have been their club's best choice without being used, and at what cost."""
+    return managers.overlooked_relievers(_scored(spark, folder))
+
+
+def hook_tendencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which clubs change pitchers more often, or less, than the stored change model expects."""
+    return managers.hook_tendencies(_scored(spark, folder))
 
 
 def situation_regret(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,9 +99,9 @@ def scorecard_messages(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(scorecards.messages(game_scorecards(spark, folder)), new_folder(spark, "messages"))
 
 
-def _expected_runs(feeds: Feeds) -> DataFrame:
-    forest = StoredForest.from_nodes(feeds["model_trees"])
-    return forest.with_prediction(serving.season_candidates(feeds, CURRENT_SEASON), "pred_runs")
+def _scored(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark evaluates only the models whose predictions a query goes on to use."""
+    return scored_candidates(Feeds(spark, folder), CURRENT_SEASON)
 
 
 def _figures_and_totals(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,7 @@
 -- uses: training_table_build, candidate_features
 WITH pooled AS (
-    SELECT true AS in_training, state, inning::VARCHAR AS inning, inning_topbot, stand, p_throws FROM training_table_build
+    SELECT true AS in_training, state, inning::VARCHAR AS inning, inning_topbot, stand, p_throws
+    FROM training_table_build
     UNION ALL SELECT false, state, inning::VARCHAR, inning_topbot, stand, p_throws FROM candidate_features
 ),
 counted AS (

@@ -9,8 +9,15 @@ from pyspark.sql import DataFrame
 
 from quickhook.features.clubs import SHIRT, final_scores
 from quickhook.features.plays import MATCHUP
+from quickhook.features.slots import CLUB_DAY, members
 from quickhook.functions.expressions import aggregate, derive, literal
+from quickhook.functions.scalars import utc_date
 from quickhook.models.inputs import level_counts
+from quickhook.scoring.figures import MANDATORY_BATTERS
+
+# Days from a game to the publication of a pitch. The feed normally takes one at most.
+DELAY = f"datediff({utc_date('posted_at')}, game_date)"
+IS_LATE = f"{DELAY} > 1"
 
 # A sketch with 2^14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -68,6 +75,42 @@ def score_reconciliation(pitches: DataFrame, schedule: DataFrame) -> DataFrame:
     return derive(final_scores(schedule).join(feed, "game_pk", "left"), status=status)
 
 
+def feed_delays(pitches: DataFrame) -> DataFrame:
+    """Per season, how many games were complete how many days after they were played, and how many came in parts."""
+    games = aggregate(pitches, ["game_year", "game_pk", "game_date"], begun=f"min({DELAY})", days=f"max({DELAY})")
+    delays = aggregate(games, ["game_year", "days"], n_games="count(*)", n_piecemeal="count_if(begun < days)")
+    season = "sum(n_games) OVER (PARTITION BY game_year"
+    return derive(delays, share_complete=f"{season} ORDER BY days) / {season})")
+
+
+def scorecard_readiness(schedule: DataFrame, plays: DataFrame, staff: DataFrame) -> DataFrame:
+    """For both sides of each listed game, whether it can be scored, or else the first input that is missing.
+
+    `plays` need `n_batters`. No model is involved, so this can explain an error notice, or predict one.
+    """
+    sides = schedule.selectExpr(
+        "game_pk", "game_date", "game_id", "stack(2, 'home', home_team, 'away', away_team) AS (side, pitching_team)"
+    )
+    side = ["game_pk", "game_id", *CLUB_DAY]
+    listed = members(staff).selectExpr(*CLUB_DAY, "person_id AS pitcher", "true AS is_listed")
+    pitched = aggregate(
+        plays.join(listed, [*CLUB_DAY, "pitcher"], "left"),
+        side,
+        n_plays="count(*)",
+        n_decisions=f"count_if(is_listed AND n_batters > {MANDATORY_BATTERS})",
+    )
+    staff_sizes = aggregate(listed, CLUB_DAY, n_staff="count(*)")
+    counted = sides.join(pitched, side, "left").join(staff_sizes, list(CLUB_DAY), "left")
+    status = """CASE
+        WHEN game_id IS NULL THEN 'unknown_club'
+        WHEN n_plays = 0 THEN 'no_plays'
+        WHEN n_staff = 0 THEN 'no_staff'
+        WHEN n_decisions = 0 THEN 'no_decisions'
+        ELSE 'ready' END AS status"""
+    counts = ["n_plays", "n_staff", "n_decisions"]
+    return counted.fillna(0, counts).selectExpr("game_pk", "game_date", "side", "pitching_team", *counts, status)
+
+
 def category_drift(training: DataFrame, scoring: DataFrame) -> DataFrame:
     """Each category level with its rows in training and in scoring. `level_index` is null if training lacks it."""
     order = "try_cast(IF(feature = 'inning', level, NULL) AS INT), level"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from quickhook.functions.aggregates import strict
@@ -44,12 +46,12 @@ def decisions(scored: DataFrame) -> DataFrame:
     )
 
 
-def best_alternatives(scored: DataFrame) -> DataFrame:
+def best_alternatives(scored: DataFrame, play_columns: Sequence[str] = ()) -> DataFrame:
     """For each play whose pitcher is a candidate, the other candidate with the fewest expected runs."""
     is_alternative = "is_pitching = 0 AND pred_runs IS NOT NULL"
     plays = aggregate(
         scored,
-        PITCH_KEY,
+        [*PITCH_KEY, *play_columns],
         pitcher="max(person_id) FILTER (WHERE is_pitching = 1)",
         current_runs="max(pred_runs) FILTER (WHERE is_pitching = 1)",
         n_alternatives=f"count_if({is_alternative})",
@@ -57,6 +59,7 @@ def best_alternatives(scored: DataFrame) -> DataFrame:
     )
     return plays.where("pitcher IS NOT NULL").selectExpr(
         *PITCH_KEY,
+        *play_columns,
         "pitcher",
         "current_runs",
         "n_alternatives",

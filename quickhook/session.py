@@ -37,7 +37,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """A session on the cluster that `spark-submit` names, or on `local_cores` cores of this machine."""
     builder = SparkSession.builder.appName("quickhook").config(map=SETTINGS)
     if local_cores:
-        builder.master(f"local[{local_cores}]").config(map={**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": local_cores})
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quickhook.session import concurrently
 from quickhook.sources.schemas import FEEDS, check_schema, ddl
 
 
@@ -30,10 +32,13 @@ class Feeds:
 
     def check(self, *names: str) -> None:
         """Compare the stored schemas with the declared ones. A plain scan would read a missing column as null."""
-        for name in names:
+
+        def check_one(name: str) -> None:
             found = self[name] if name in self.substitutes else self.spark.read.parquet(self._path(name))
             check_schema(name, found.schema, FEEDS[name])
 
+        concurrently(self.spark, *[partial(check_one, name) for name in names])
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

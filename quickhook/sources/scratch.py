@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from quickhook.sources.schemas import Schema, ddl
 
@@ -36,6 +37,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Row]:
+    """A checkpoint, and the named aggregates over its rows, which cost no pass of their own."""
+    observation = Observation()
+    observed = rows.observe(observation, *[F.expr(f"{measure} AS {name}") for name, measure in measures.items()])
+    return checkpoint(observed), Row(**observation.get)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A few rows, such as a model's coefficients, as a DataFrame that needs no Python worker to be read."""
     rows = list(rows)

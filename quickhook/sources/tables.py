@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -13,10 +14,11 @@ from quickhook.sources.schemas import Schema, ddl
 from quickhook.sources.scratch import checkpoint
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether the path is there, on whichever file system it names."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a path, which may hold wildcards, on any file system."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    matches = location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location)
+    return [match.getPath().getName() for match in matches or ()]
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -46,7 +48,7 @@ class DayTable:
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The stored rows, of `days` only if they are given. A table that was never written is empty."""
         if days is None:
-            return self._scan([self.path] if exists(self.spark, self.path) else [])
+            return self._scan([self.path] if find(self.spark, self.path) else [])
         days = list(days)
         return self._scan(self._stored_months(days)).where(is_in(self.day, days))
 
@@ -71,7 +73,9 @@ class DayTable:
         unseen = rows.select(*self.schema).distinct()
         if self._stored_months(days):
             unseen = unseen.join(self.read(days).select(*key), list(key), "left_anti")
-        self._writer(unseen).mode("append").parquet(self.path)
+        # With an attempt id of its own, the write can't commit what the tasks of a killed one have left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        self._writer(unseen).mode("append").options(**attempt).parquet(self.path)
         return days
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -89,35 +93,39 @@ class DayTable:
         return f"{self.path}/month={day.isoformat()[:7]}"
 
     def _stored_months(self, days: Iterable[date]) -> list[str]:
-        return [folder for folder in sorted(set(map(self._month, days))) if exists(self.spark, folder)]
+        return [folder for folder in sorted(set(map(self._month, days))) if find(self.spark, folder)]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Current records, one per `key`, partitioned by a hash of the key's first column.
+    """Current records, one per `key`, in two copies that take turns: `a/version=7` and `b/version=8`, say.
 
-    An upsert rewrites only the buckets that it touches. `buckets` must stay the same for the table's life.
+    An upsert overwrites the older copy, so a stop at any moment leaves the newer one whole.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     key: Sequence[str]
-    buckets: int = 16
 
     def read(self) -> DataFrame:
-        """The stored records. A table that was never written is empty."""
-        return self._scan().drop("bucket")
+        """The records of the newest complete copy. A table that was never written is empty."""
+        version, copy = self._newest()
+        return self.spark.read.schema(ddl(self.schema)).parquet(*[f"{copy}/version={version}"] if version else [])
 
     def upsert(self, records: DataFrame) -> None:
         """Insert the records, each in place of the stored one with its key. They may derive from `read()`."""
-        bucket = f"CAST(pmod(xxhash64({self.key[0]}), {self.buckets}) AS INT) AS bucket"
-        records = checkpoint(records.selectExpr(*self.schema, bucket))
-        touched = [found for (found,) in records.select("bucket").distinct().collect()]
-        kept = self._scan().where(is_in("bucket", touched)).join(records, list(self.key), "left_anti")
-        writer = kept.unionByName(records).hint("rebalance", "bucket").write.partitionBy("bucket")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-    def _scan(self) -> DataFrame:
-        folders = [self.path] if exists(self.spark, self.path) else []
-        return self.spark.read.schema(ddl({**self.schema, "bucket": "int"})).parquet(*folders)
+        version, copy = self._newest()
+        records = checkpoint(records.selectExpr(*self.schema))
+        merged = self.read().join(records, list(self.key), "left_anti").unionByName(records)
+        writer = derive(merged, version=f"{version + 1}L").hint("rebalance").write.partitionBy("version")
+        spare = next(other for other in self._copies() if other != copy)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(spare)
+
+    def _copies(self) -> list[str]:
+        return [f"{self.path}/a", f"{self.path}/b"]
+
+    def _newest(self) -> tuple[int, str | None]:
+        complete = [copy for copy in self._copies() if find(self.spark, f"{copy}/_SUCCESS")]
+        stored = [(name, copy) for copy in complete for name in find(self.spark, f"{copy}/version=*")]
+        return max(((int(name.removeprefix("version=")), copy) for name, copy in stored), default=(0, None))

@@ -7,9 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from quickhook.features.candidates import candidate_features, expand
+from quickhook.features.candidates import candidate_features, with_staff
 from quickhook.features.plays import ENDS_PLAY, PLAY_INPUTS, with_clean_clubs
-from quickhook.features.serving import serving_plays
+from quickhook.features.serving import scoring_plays
 from quickhook.features.slots import Staffs
 from quickhook.functions.expressions import aggregate, literal
 from quickhook.models.bundle import Models
@@ -17,7 +17,6 @@ from quickhook.scoring.figures import game_figures
 from quickhook.scoring.regret import decisions
 from quickhook.seasons import form_seasons
 from quickhook.sources.schemas import PITCH_KEY, Schema
-from quickhook.sources.scratch import checkpoint
 from quickhook.streaming.job import StreamJob
 
 GAME_FIGURES: Schema = {
@@ -49,7 +48,7 @@ class TeamGameScores(StreamJob):
         pitches = seen.read()
         if not days or pitches.where(f"game_year = {self.season}").isEmpty():
             return
-        plays = checkpoint(serving_plays(with_clean_clubs(pitches, self.aliases), self.season))
+        plays = scoring_plays(with_clean_clubs(pitches, self.aliases), self.season)
         affected = f"game_date >= {literal(self._first_affected_day(plays, days[0]))}"
         candidates = candidate_features(plays, self.staffs).where(affected)
         # More pitches never take a decision away, so no stored day has to be emptied.
@@ -61,7 +60,7 @@ class TeamGameScores(StreamJob):
     def _first_affected_day(self, plays: DataFrame, first_new: date) -> date:
         """New pitches reach back in one way only: a person's first known form stands in for their earlier days."""
         staff = self.staffs.members.rows
-        pitched = expand(plays, staff).where("person_id = pitcher AND pitcher_woba IS NOT NULL")
+        pitched = with_staff(plays, staff).where("person_id = pitcher AND pitcher_woba IS NOT NULL")
         debuts = aggregate(pitched, ["person_id"], debut="min(game_date)").where(f"debut >= {literal(first_new)}")
         (first_listed,) = staff.join(debuts, "person_id", "left_semi").selectExpr("min(game_date)").first()
         return min(first_new, first_listed or first_new)

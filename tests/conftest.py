@@ -5,23 +5,25 @@ from pathlib import Path
 
 import pytest
 
-from quickhook.operators.lookup import BROADCAST_ROWS_SETTING
-from quickhook.operators.skew import BLOCK_ROWS_SETTING
 from quickhook.session import LOCAL_JVM_OPTIONS, build_session
 from quickhook.sources.feeds import Feeds
 from tests.league import write_league
-from tests.support import Sql, settings
+from tests.support import AS_IF_LARGE, Sql, settings
+
+# Code that runs over a few thousand rows is gone before the optimising compiler is done with it.
+QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone far from UTC, which no result may depend on. Small plans gain nothing from C2."""
+    """A session in a time zone far from UTC, which no result may depend on."""
     session = build_session(
-        local_cores=4,
+        local_cores=8,
         settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} {QUICK_COMPILER_ONLY}",
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
+            "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -31,9 +33,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes small inputs take the plans for large ones: split hot keys, many blocks and no broadcasts."""
-    large = {BLOCK_ROWS_SETTING: 100, BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

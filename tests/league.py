@@ -36,7 +36,7 @@ RESUMED_ON = {date(2020, 7, 25): date(2020, 7, 27), date(2023, 6, 24): date(2023
 WITHOUT_VALUES = {date(2021, 6, 9), date(2023, 4, 12)}
 MIXED_SEASONS = date(2023, 1, 2)
 
-AWKWARD_TEXTS = (None, "", "NA", " padded ", 'say "hi", \\ twice\\', "line\nfeed", "cr\rand\r\nboth", '"', "#ünï😀", "\\N")
+AWKWARD_TEXTS = (None, "", "NA", " pad ", 'say "hi", \\ twice\\', "line\nfeed", "cr\rand\r\nboth", '"', "#ünï😀", "\\N")
 STATES = [f"{outs}{bases:03b}" for outs in range(3) for bases in range(8)]
 LEVELS = {"state": STATES, "inning": list("23456"), "inning_topbot": ["Top"], "stand": ["R"], "p_throws": ["R"]}
 RANGES = {
@@ -127,7 +127,8 @@ class _League:
             is_listed = (club, day) != ("BEE", date(2023, 6, 22))
             for shirt, person in enumerate(_staff(club, day), 1):
                 jersey = self._mostly(self.random.choice((f"{shirt}", f"0{shirt}", f" {shirt} ")), None, "", "4")
-                self._add("active_rosters", person, self._mostly(f"P {person}", None), jersey, team_id, day, may_repeat=True)
+                name = self._mostly(f"P {person}", None)
+                self._add("active_rosters", person, name, jersey, team_id, day, may_repeat=True)
                 for _ in range(self._mostly(1, 2, probability=0.2) if is_listed else 0):
                     self._add(
                         "roster_positions",

@@ -8,10 +8,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from quickhook.operators.lookup import BROADCAST_ROWS_SETTING
+from quickhook.operators.skew import BLOCK_ROWS_SETTING
 from quickhook.plans.definitions import steps
 from quickhook.sources.schemas import FEEDS
 from quickhook.sources.scratch import small_frame
 
+# Makes small inputs take the plans for large ones: split hot keys, many blocks and no broadcasts.
+AS_IF_LARGE = {BLOCK_ROWS_SETTING: 100, BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 class Sql:
     """DuckDB over a folder of feeds, optionally with only the pitches that meet a condition."""

@@ -1,11 +1,13 @@
 """Every query that is also stated in SQL gives exactly the rows of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quickhook.cli import QUERIES
 from quickhook.features import serving
 from quickhook.plans.definitions import defined_names, definition
-from tests.support import Sql, assert_same_rows
+from tests.support import AS_IF_LARGE, Sql, assert_same_rows, settings
 
 DEFINED = [name for name in QUERIES if name in defined_names()]
 
@@ -21,24 +23,56 @@ SIZE_DEPENDENT = [
     "candidate_features",
 ]
 
-END_TO_END = ["league_rolling_woba", "training_table_build", "candidate_features", "situation_regret", "scorecard_messages"]
+END_TO_END = [
+    "league_rolling_woba",
+    "training_table_build",
+    "candidate_features",
+    "situation_regret",
+    "scorecard_messages",
+]
+
+
+def run_side_by_side(request, feeds):
+    """Futures of the selected queries of a fixture's tests. On small feeds a single query leaves Spark mostly idle."""
+
+    def run(name):
+        return QUERIES[name](feeds.spark, feeds.folder).toArrow()
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in reversed(names)}
+
+
+@pytest.fixture(scope="module")
+def on_dirty_feeds(request, league):
+    return run_side_by_side(request, league)
+
+
+@pytest.fixture(scope="module")
+def with_large_plans(request, league):
+    with settings(league.spark, AS_IF_LARGE):
+        return run_side_by_side(request, league)
+
+
+@pytest.fixture(scope="module")
+def on_sample_feeds(request, sample):
+    return run_side_by_side(request, sample)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_sql_on_dirty_feeds(league, league_sql, name):
-    expected = league_sql.defined(name)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](league.spark, league.folder), expected)
+def test_query_matches_sql_on_dirty_feeds(on_dirty_feeds, league_sql, name):
+    assert league_sql.defined(name).num_rows > 0
+    assert_same_rows(on_dirty_feeds[name].result(), league_sql.defined(name))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_plans_for_large_inputs_give_the_same_rows(league, league_sql, as_if_large, name):
-    assert_same_rows(QUERIES[name](league.spark, league.folder), league_sql.defined(name))
+def test_plans_for_large_inputs_give_the_same_rows(with_large_plans, league_sql, name):
+    assert_same_rows(with_large_plans[name].result(), league_sql.defined(name))
 
 
 @pytest.mark.parametrize("name", END_TO_END)
-def test_query_matches_sql_on_sample_feeds(sample, sample_sql, name):
-    assert_same_rows(QUERIES[name](sample.spark, sample.folder), sample_sql.defined(name))
+def test_query_matches_sql_on_sample_feeds(on_sample_feeds, sample_sql, name):
+    assert_same_rows(on_sample_feeds[name].result(), sample_sql.defined(name))
 
 
 def test_listings_match_sql(league, league_sql):

@@ -63,7 +63,8 @@ def test_least_squares_matches_a_dense_solution(sample, complete):
 
 
 def test_redundant_terms_are_left_out_by_name(table):
-    rows = derive(table, days_rest="5", n_games_last_5="0", platoon="2 * n_batters - score_diff", p_throws="stand").dropna()
+    redundant = {"days_rest": "5", "n_games_last_5": "0", "platoon": "2 * n_batters - score_diff", "p_throws": "stand"}
+    rows = derive(table, **redundant).dropna()
     model = regression.fit(rows, LINEAR_RUNS)
     left_out = [term for term, estimate in model.estimates.items() if estimate is None]
     assert left_out == ["days_rest", "n_games_last_5", "score_diff", "stand=R"]
@@ -107,7 +108,8 @@ def test_a_separated_label_reaches_the_least_loss(spark, labels, least_loss):
 
 @pytest.mark.parametrize(("query", "formula"), [(queries.win_model_fit, WIN), (queries.change_model_fit, CHANGE)])
 def test_fits_to_few_and_dirty_rows_leave_no_gradient(league, league_sql, query, formula):
-    rows = league_sql.defined("training_table_build").to_pandas().dropna(subset=None if formula is WIN else "batter_woba")
+    rows = league_sql.defined("training_table_build").to_pandas()
+    rows = rows.dropna(subset=None if formula is WIN else "batter_woba")
     design, found = dense(rows, formula), query(league.spark, league.folder).toPandas().set_index("term")
     assert (list(found.index), set(found.n_rows)) == (list(design), {len(rows)})
     probabilities = np.exp(-np.logaddexp(0, -design @ found.estimate.fillna(0)))
@@ -189,7 +191,8 @@ def test_the_backtest_fits_each_season_on_earlier_ones_only(table):
     found = {season: measures for season, *measures in evaluation.walk_forward(seasons).collect()}
     assert sorted(found) == [2021, 2025]
     for season, measures in found.items():
-        assert measures == pytest.approx(dense_runs_errors(rows[rows.game_year < season], rows[rows.game_year == season]))
+        earlier, tested = rows[rows.game_year < season], rows[rows.game_year == season]
+        assert measures == pytest.approx(dense_runs_errors(earlier, tested))
 
 
 def test_the_backtest_covers_every_season_but_the_first(league):
@@ -200,8 +203,8 @@ def test_the_backtest_covers_every_season_but_the_first(league):
 
 def test_importance_finds_the_features_that_make_the_label(table):
     rows = derive(table.dropna(), runs_scored="3 * int(stand = 'L') + int(score_diff > 0)")
-    ranked = evaluation.feature_importance(Forest.fit(rows, ForestSettings(5, features_per_split=14, max_depth=3)), rows)
-    ranked = ranked.toPandas().sort_values("rank")
+    forest = Forest.fit(rows, ForestSettings(n_trees=5, features_per_split=14, max_depth=3))
+    ranked = evaluation.feature_importance(forest, rows).toPandas().sort_values("rank")
     assert (list(ranked.feature[:2]), set(ranked.feature)) == (["stand", "score_diff"], set(FEATURES))
     assert (ranked.prediction_shift[2:] < 1e-9).all()
     assert ranked.split_share.sum() == pytest.approx(1)
@@ -210,7 +213,8 @@ def test_importance_finds_the_features_that_make_the_label(table):
 def test_the_training_job_publishes_models_that_beat_the_mean(league, league_sql, tmp_path):
     report = {row.model_name: row for row in train.train_and_publish(league, str(tmp_path)).collect()}
     rows = league_sql.defined("training_table_build").to_pandas()
-    for name, fitted_on in (("win", rows.dropna()), ("runs", rows.dropna()), ("change", rows.dropna(subset="batter_woba"))):
+    for name, needed in (("win", None), ("runs", None), ("change", "batter_woba")):
+        fitted_on = rows.dropna(subset=needed)
         assert report[name].n_rows == len(fitted_on)
         assert report[name].label_mean == pytest.approx(fitted_on[train.LABELS[name]].mean())
         assert report[name].train_loss < report[name].baseline_loss

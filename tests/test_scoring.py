@@ -16,7 +16,7 @@ GAME_ID = "20231001_NYM_ATL"
 
 def scored(spark, *candidates):
     schema = {**CANDIDATES, "pred_wp": "double", "pred_runs": "double", "pred_new_pitcher": "double"}
-    situation = {"game_id": GAME_ID, "inning_topbot": "Top", "inning": 7, "state": "1100", "fld_score": 2, "bat_score": 1}
+    situation = dict(zip(regret.SITUATION, (GAME_ID, "Top", 7, "1100", 2, 1)))
     defaults = {**situation, "at_bat_number": 1, "new_pitcher": 0, "pred_wp": 0.5, "pred_new_pitcher": 0.2}
     rows = [{**defaults, "person_id": number, **candidate} for number, candidate in enumerate(candidates)]
     return frame(spark, [[row.get(name) for name in schema] for row in rows], **schema)
@@ -40,7 +40,8 @@ def test_a_situation_spans_plays_and_one_missing_prediction_hides_its_best(spark
 
 def test_alternatives_that_differ_by_noise_tie_to_the_smaller_id(spark):
     options = [(1, 0.1), (0, 0.25 + 1e-12), (0, 0.25), (0, None)]
-    (play,) = regret.best_alternatives(scored(spark, *[{"is_pitching": u, "pred_runs": r} for u, r in options])).collect()
+    candidates = [{"is_pitching": used, "pred_runs": runs} for used, runs in options]
+    (play,) = regret.best_alternatives(scored(spark, *candidates)).collect()
     assert (play.n_alternatives, play.best_person_id, play.runs_saved) == pytest.approx((2, 1, -0.15))
 
 
@@ -67,11 +68,20 @@ def test_later_days_merge_into_a_stored_summary(spark, tmp_path):
 
 
 def test_messages_name_each_side_by_club_and_report_missing_sides(spark):
-    games = [(1, DAY, GAME_ID, "NYM", "ATL", 2, 10), (2, DAY, GAME_ID, "NYM", "ATL", 0, 1), (3, DAY, None, None, "😀" * 300, None, None)]
+    games = [
+        (1, DAY, GAME_ID, "NYM", "ATL", 2, 10),
+        (2, DAY, GAME_ID, "NYM", "ATL", 0, 1),
+        (3, DAY, None, None, "😀" * 300, None, None),
+    ]
     clubs = {"home_team": "string", "away_team": "string", "home_score": "int", "away_score": "int"}
     schedule = frame(spark, games, game_pk="bigint", game_date="date", game_id="string", **clubs)
-    sides = [(GAME_ID, 1, "NYM", Decimal("-0.10"), 88), (GAME_ID, 1, "ATL", Decimal("0.30"), 4), (GAME_ID, 2, "NYM", Decimal("0.00"), 50)]
-    figures = frame(spark, sides, game_id="string", game_pk="bigint", pitching_team="string", runs_lost="decimal(18,2)", percentile="int")
+    sides = [
+        (GAME_ID, 1, "NYM", Decimal("-0.10"), 88),
+        (GAME_ID, 1, "ATL", Decimal("0.30"), 4),
+        (GAME_ID, 2, "NYM", Decimal("0.00"), 50),
+    ]
+    measures = {"runs_lost": "decimal(18,2)", "percentile": "int"}
+    figures = frame(spark, sides, game_id="string", game_pk="bigint", pitching_team="string", **measures)
     assert column(scorecards.messages(scorecards.scorecards(schedule, figures)), "message", "game_pk") == [
         "Oct 1, 2023\nATL @ NYM\n\nFinal Score: 10 - 2\n\n\n"
         "ATL xRuns Lost: 0.3 (Percentile: 4%)\nNYM xRuns Lost: -0.1 (Percentile: 88%)",
@@ -83,7 +93,8 @@ def test_messages_name_each_side_by_club_and_report_missing_sides(spark):
 @pytest.mark.parametrize(("match_missing", "persons"), [(False, [1, 2]), (True, [1, 2, 3])])
 def test_a_shared_shirt_gives_each_wearer_its_best_listing(spark, match_missing, persons):
     shirt = {"team": "string", "roster_date": "date", "jersey": "int"}
-    listed = [("NYM", DAY, *listing) for listing in ((7, "SP", "L"), (7, "RP", None), (7, "RP", "R"), (None, "RP", "R"))]
+    listings = [(7, "SP", "L"), (7, "RP", None), (7, "RP", "R"), (None, "RP", "R")]
+    listed = [("NYM", DAY, *listing) for listing in listings]
     entries = frame(spark, [("NYM", DAY, 7, 1), ("NYM", DAY, 7, 2), ("NYM", DAY, None, 3)], **shirt, person_id="bigint")
     staff = pitching_staff(frame(spark, listed, **shirt, pos="string", throws="string"), entries, match_missing)
     assert sorted(staff.select("person_id", "pos", "throws").collect()) == [(person, "RP", "R") for person in persons]

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from quickhook.functions.expressions import derive
 from quickhook.jobs import ingest
 from quickhook.jobs.train import build_training_table
 from quickhook.sources import scratch
@@ -58,17 +59,27 @@ def test_a_failed_write_leaves_the_stored_day(history):
     assert column(history.read(), "note", "id") == ["a", "b", "c"]
 
 
-def test_an_upsert_keeps_the_other_records_of_a_bucket(spark, tmp_path):
-    table = KeyedTable(spark, f"{tmp_path}/notes", NOTES, ["id"], buckets=2)
+def test_merging_ignores_what_a_killed_write_left_behind(spark, history):
+    delivery = frame(spark, [(5, MONDAY, "late")], **NOTES)
+    leftover = f"{history.path}/_temporary/0/task_202308010000_0000_m_000000/month=2023-07/game_date={MONDAY}"
+    delivery.drop("game_date").write.parquet(leftover)
+    history.merge(delivery, ["id"])
+    assert column(history.read(), "id", "id") == [1, 2, 3, 5]
+
+
+def test_an_upsert_keeps_other_records_even_if_it_is_stopped(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/notes", NOTES, ["id"])
     table.upsert(frame(spark, [(number, MONDAY, "old") for number in range(5)], **NOTES))
-    table.upsert(table.read().where("id = 4").selectExpr("explode(array(id, id + 1)) AS id", "game_date", "'new' AS note"))
+    frame(spark, [(9, MONDAY, "half written")], **NOTES).write.parquet(f"{table.path}/b/version=2")
+    table.upsert(derive(table.read().where("id = 4"), id="explode(array(id, id + 1))", note="'new'"))
     table.upsert(frame(spark, [], **NOTES))
     assert column(table.read(), "note", "id") == ["old"] * 4 + ["new"] * 2
 
 
 def test_csv_gives_back_every_text(spark, tmp_path):
     # Made-up texts that tend to break CSV.
-    texts = [*AWKWARD_TEXTS, '""', '\\"', "\r", "\n", "\r\n", "ends\r", "\t", " ", "﻿mark", "nul\0byte", ",", "x" * 100_000]
+    texts = [*AWKWARD_TEXTS, '""', '\\"', "\r", "\n", "\r\n", "ends\r", "\t", " ", ","]
+    texts += ["\ufeffmark", "nul\0byte", "x" * 100_000]
     schema = {"first": "string", "id": "int", "last": "string"}
     rows = frame(spark, [(text, number, text) for number, text in enumerate(texts)], **schema)
     write_csv(rows, f"{tmp_path}/texts")
@@ -95,7 +106,7 @@ def test_snapshots_combine_by_column_name(spark, tmp_path):
 
 
 def test_a_job_names_every_missing_or_mistyped_column(league, tmp_path):
-    league["pitches"].drop("stand").withColumnRenamed("des", "x").selectExpr("*", "1 AS des").write.parquet(f"{tmp_path}/pitches.parquet")
+    derive(league["pitches"].drop("stand"), des="1").write.parquet(f"{tmp_path}/pitches.parquet")
     with pytest.raises(SchemaError, match="pitches: column stand is missing; column des is int, not string"):
         build_training_table(Feeds(league.spark, str(tmp_path)), f"{tmp_path}/table")
 
