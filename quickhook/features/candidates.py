@@ -20,6 +20,8 @@ from quickhook.functions.scalars import denoised_difference, flag
 from quickhook.operators.lookup import Lookup
 from quickhook.sources.schemas import CANDIDATES
 
+_MATCHUP_KEY = ("matchup_start", "game_date")
+
 _IS_PITCHING = flag("person_id = pitcher")
 _PLATOON = flag("stand = throws")
 
@@ -43,7 +45,7 @@ def candidate_rest(plays: DataFrame, staff: DataFrame) -> DataFrame:
 
 def tracked_candidates(plays: DataFrame, staffs: Staffs) -> DataFrame:
     """All candidates, available or not, with their carried form and their load in the game."""
-    return _track(plays.join(slots(plays, staffs), list(SIDE)))
+    return _track(_pairs_by_matchup(plays, slots(plays, staffs)))
 
 
 def candidate_features(plays: DataFrame, staffs: Staffs) -> DataFrame:
@@ -51,23 +53,32 @@ def candidate_features(plays: DataFrame, staffs: Staffs) -> DataFrame:
 
     The other plays only supply form. A filter on `game_date` prunes the expansion to those days.
     """
-    pairs = plays.where("matchup_in_season").join(Lookup.of(slots(plays, staffs)).sized(), list(SIDE))
+    season_plays, all_slots = plays.where("matchup_in_season"), Lookup.of(slots(plays, staffs)).sized()
     is_waiting = f"pos = '{RELIEVER}' AND (enters_at IS NULL OR play_index < enters_at)"
-    waiting = pairs.where(f"in_season AND NOT has_several_games AND {is_waiting}")
-    tracked = _track(pairs.where("has_several_games OR person_id = pitcher")).where("in_season AND available = 1")
-    candidates = _as_input(tracked, "filled_woba").unionByName(
+    waiting = season_plays.join(all_slots, list(SIDE)).where(f"NOT has_several_games AND {is_waiting}")
+    tracked = _track(_pairs_by_matchup(season_plays, all_slots).where("has_several_games OR person_id = pitcher"))
+    candidates = _as_input(tracked.where("available = 1"), "filled_woba").unionByName(
         _as_input(waiting, "carried_woba", is_pitching="0", pitcher_game_woba="0D")
     )
     return _with_unknown_form_filled(candidates).where("game_id IS NOT NULL")
 
 
+def _pairs_by_matchup(plays: DataFrame, their_slots: DataFrame) -> DataFrame:
+    """Each play with the slots of its side, partitioned by matchup without the pairs having been shuffled."""
+    own_names = {name: f"slot_{name}" for name in SIDE if name not in _MATCHUP_KEY}
+    # Stated as equalities, these would become join keys, and Spark would partition by them too.
+    same_side = " AND ".join(f"{name} BETWEEN {own} AND {own}" for name, own in own_names.items())
+    pairs = plays.repartition(*_MATCHUP_KEY).join(their_slots.withColumnsRenamed(own_names), list(_MATCHUP_KEY))
+    return pairs.where(same_side)
+
+
 def _track(pairs: DataFrame) -> DataFrame:
     """Follow each person through a matchup, given its plays paired with their slots."""
     so_far = "ORDER BY play_index ROWS UNBOUNDED PRECEDING"
-    in_matchup = f"OVER (PARTITION BY matchup_start, person_id, game_date {so_far})"
-    in_game = f"OVER (PARTITION BY matchup_start, person_id, game_date, game_pk {so_far})"
+    in_matchup = f"OVER (PARTITION BY person_id, {', '.join(_MATCHUP_KEY)} {so_far})"
+    in_game = f"OVER (PARTITION BY person_id, {', '.join(_MATCHUP_KEY)}, game_pk {so_far})"
     candidates = derive(
-        pairs.repartition("matchup_start", "person_id", "game_date"),
+        pairs,
         is_pitching=_IS_PITCHING,
         own_woba="IF(person_id = pitcher, pitcher_woba, NULL)",
         n_batters_tot=f"faced_before + count_if(person_id = pitcher) {in_game}",
@@ -87,7 +98,7 @@ def _track(pairs: DataFrame) -> DataFrame:
 def _as_input(candidates: DataFrame, own_form: str, **constants: str) -> DataFrame:
     """The model's columns but for `woba_diff`. The actual pitcher's sample size decides for all candidates."""
     return project(
-        candidates.selectExpr("*", "situation.*"),
+        candidates.where("in_season").selectExpr("*", "situation.*"),
         [name for name in CANDIDATES if name != "woba_diff"],
         platoon=_PLATOON,
         pitcher_woba=trusted_form("pitcher", own_form),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quickhook.functions.expressions import aggregate, is_in
-from quickhook.functions.scalars import game_id, jersey_number
+from quickhook.functions.scalars import game_id, jersey_number, upper_case
 from quickhook.operators.lookup import replace_codes
 
 # League codes of the two top leagues; all other clubs are farm clubs.
@@ -35,7 +35,7 @@ def roster_entries(active_rosters: DataFrame, clubs: DataFrame) -> DataFrame:
 def pitcher_listings(roster_positions: DataFrame, aliases: DataFrame) -> DataFrame:
     """The distinct starters and relievers of the sports site's lists, with clean club codes and numeric jerseys."""
     listings = roster_positions.where(is_in("pos", (STARTER, RELIEVER))).selectExpr(
-        "upper(team_abbr) AS team",
+        f"{upper_case('team_abbr')} AS team",
         "roster_date",
         "nullif(player_id, '') AS player_id",
         "nullif(player_name, '') AS player_name",

@@ -1,5 +1,7 @@
 """Row-level expressions. Each takes and returns SQL, and gives null for null unless it says otherwise."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 SECONDS_PER_DAY = 86_400
 
 # Two means closer than this differ only by the order in which their terms were added.
@@ -16,6 +18,12 @@ def jersey_number(text: str) -> str:
     return rf"try_cast(regexp_extract({text}, r'\A *([0-9]{{1,9}}) *\z', 1) AS INT)"
 
 
+def upper_case(text: str) -> str:
+    """`upper`, except that ASCII text doesn't make each executor spend seconds on loading the Unicode case tables."""
+    in_ascii = f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
+    return f"IF(octet_length({text}) = length({text}), {in_ascii}, upper({text}))"
+
+
 def game_id(day: str, home: str, away: str) -> str:
     """The id that all games of two clubs on one date share, like 20231001_NYM_ATL."""
     return f"concat(replace(CAST({day} AS STRING), '-', ''), '_', {home}, '_', {away})"

@@ -8,8 +8,10 @@ was ever relieved) still reaches the least loss, and the fits for every cut-off
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,15 @@ from quickhook.models.inputs import Formula, category_levels
 from quickhook.models.linear import INTERCEPT, LinearModel
 from quickhook.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 # A term is redundant if earlier terms explain all but this share of its sum of squares.
 REDUNDANCY = 1e-10
 
 # Multiples of the Newton step that one pass tries. The long ones hurry along a separating direction.
 STEP_LENGTHS = (0.25, 1.0, 2.0, 8.0)
-MAX_PASSES = 100
+MAX_PASSES = 200
+LEAST_EXTRA_WEIGHT = 1e-12
 
 # Newton's method stops once the summed loss can fall by no more than this, or than its own rounding error.
 LOSS_TOLERANCE = 1e-8
@@ -47,10 +52,14 @@ class Sums:
 def fit(rows: DataFrame, formula: Formula) -> LinearModel:
     """Fit `formula` to rows that have no null in its columns. They are read twice, so they should be stored."""
     design = _Design(rows, formula)
-    if formula.logistic:
-        return _newton(design, checkpoint(design.encode(rows)))
-    (sums,) = design.sums(design.encode(rows), [design.origin])
-    return _least_squares(design, sums)
+    encoded = checkpoint(design.encode(rows)) if formula.logistic else design.encode(rows)
+    (start,) = design.sums(encoded, [design.origin])
+    if not formula.logistic:
+        return _least_squares(design, start)
+    # At the origin every row has the weight 1/4.
+    unweighted = 4 * start.gram
+    kept = design.independent_places(unweighted)
+    return design.model(unweighted, kept, *_newton(partial(design.sums, encoded), start, kept))
 
 
 def fit_on_earlier(rows: DataFrame, formula: Formula, period: str) -> dict[int, LinearModel]:
@@ -95,8 +104,8 @@ class _Design:
         """One pass: each group's sums at each of `points`."""
         width = len(self.places)
         task = _summing_task(width, len(self.formula.numbers), self.formula.logistic, points)
-        partial = encoded.mapInArrow(task, "grp int, cell int, value double")
-        cells = aggregate(partial, ["grp", "cell"], value="sum(value)").toArrow()
+        by_task = encoded.mapInArrow(task, "grp int, cell int, value double")
+        cells = aggregate(by_task, ["grp", "cell"], value="sum(value)").toArrow()
         groups, places, values = (column.to_numpy() for column in cells.columns)
         result = {}
         for group in np.unique(groups):
@@ -151,35 +160,38 @@ def _least_squares(design: _Design, sums: Sums) -> LinearModel:
     return design.model(sums.gram, kept, estimates, noise * inverse.diagonal())
 
 
-def _newton(design: _Design, encoded: DataFrame) -> LinearModel:
-    point = design.origin
-    (sums,) = design.sums(encoded, [point])
-    # At the origin every row has the weight 1/4.
-    unweighted = 4 * sums.gram
-    kept = design.independent_places(unweighted)
-    damping = 1.0
+def _newton(sums_at: Callable[..., list[Sums]], start: Sums, kept: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The logistic estimates of the `kept` places and their variances, given the sums at the origin.
+
+    Rows that are fitted almost perfectly have almost no weight, which would allow boundless steps. Every row
+    therefore gets an extra weight, which grows after a pass that gains nothing and shrinks after one that does.
+    """
+    point, sums, extra_weight = np.zeros_like(start.score), start, LEAST_EXTRA_WEIGHT
+
+    def covariance(extra: float) -> np.ndarray:
+        return _inverse((sums.gram + extra * start.gram)[np.ix_(kept, kept)])
+
     for _ in range(MAX_PASSES):
-        covariance = _inverse(sums.gram[np.ix_(kept, kept)])
+        score = sums.score[kept]
+        if score @ covariance(LEAST_EXTRA_WEIGHT) @ score <= max(LOSS_TOLERANCE, LOSS_PRECISION * sums.loss):
+            break
         step = np.zeros_like(point)
-        step[kept] = covariance @ sums.score[kept]
-        if step @ sums.score <= max(LOSS_TOLERANCE, LOSS_PRECISION * sums.loss):
-            return design.model(unweighted, kept, point[kept], covariance.diagonal())
-        trials = [point + damping * length * step for length in STEP_LENGTHS]
-        best_point, best = min(zip(trials, design.sums(encoded, trials)), key=lambda trial: trial[1].loss)
+        step[kept] = covariance(extra_weight) @ score
+        trials = [point + length * step for length in STEP_LENGTHS]
+        best_point, best = min(zip(trials, sums_at(trials)), key=lambda trial: trial[1].loss)
         if best.loss < sums.loss:
-            point, sums, damping = best_point, best, 1.0
+            point, sums, extra_weight = best_point, best, max(extra_weight / 10, LEAST_EXTRA_WEIGHT)
         else:
-            damping *= min(STEP_LENGTHS) / max(STEP_LENGTHS) / 2
-    raise RuntimeError(f"the model of {design.formula.label} didn't converge in {MAX_PASSES} passes")
+            extra_weight *= 100
+    else:
+        log.warning("a logistic fit stopped after %d passes; too few rows may separate its label", MAX_PASSES)
+    return point[kept], covariance(LEAST_EXTRA_WEIGHT).diagonal()
 
 
 def _inverse(gram: np.ndarray) -> np.ndarray:
-    """Inverse by way of a unit diagonal. It ignores directions that separation has left without any weight."""
-    if not gram.size:
-        return gram
-    norms = np.sqrt(np.maximum(gram.diagonal(), 1e-100))
-    scale = np.outer(norms, norms)
-    return np.linalg.pinv(gram / scale, rcond=1e-14, hermitian=True) / scale
+    """By way of a unit diagonal, so that terms of very different sizes cost no precision."""
+    scale = np.sqrt(np.outer(gram.diagonal(), gram.diagonal()))
+    return np.linalg.inv(gram / scale) / scale
 
 
 def _summing_task(width: int, n_numbers: int, logistic: bool, points: Sequence[np.ndarray]):

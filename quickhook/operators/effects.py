@@ -1,29 +1,23 @@
 """Ridge regression on two crossed factors, such as pitchers and batters, whose levels grow with the data.
 
-The first factor's effects follow from the second's in closed form. The second's are found by conjugate gradients,
-in which a matrix-vector product is two joins with the table of pairs. No vector ever leaves the cluster.
+The effects of the first factor, `a`, follow from those of the second, `b`, in closed form. The latter are found by
+conjugate gradients, in which a matrix-vector product is two joins with the table of pairs. No vector is collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from quickhook.functions.expressions import aggregate, derive, literal
 from quickhook.operators.lookup import Lookup
+from quickhook.operators.skew import Step
 from quickhook.sources.scratch import checkpoint, measured_checkpoint
 
 MAX_ITERATIONS = 2_000
 
 
 def crossed_effects(
-    rows: DataFrame,
-    group: str,
-    factors: tuple[str, str],
-    value: str,
-    penalty: float,
-    tolerance: float = 1e-9,
+    rows: DataFrame, group: str, factors: tuple[str, str], value: str, penalty: float, tolerance: float = 1e-9
 ) -> DataFrame:
     """Within each `group`, explain `value` as its mean plus one effect for each factor's level.
 
@@ -34,25 +28,26 @@ def crossed_effects(
     renamed = rows.selectExpr(f"{group} AS grp", f"{factors[0]} AS a", f"{factors[1]} AS b", f"{value} AS value")
     pairs = checkpoint(aggregate(renamed, ["grp", "a", "b"], n_pair="count(*)", total="sum(value)"))
     levels = Lookup.of(_levels(pairs, penalty))
-    first, second = levels.rows.where("side = 'a'"), levels.rows.where("side = 'b'")
+    first, second = (levels.rows.where(f"side = '{side}'").withColumnRenamed("id", side) for side in "ab")
+    for side, of_side in (("a", first), ("b", second)):
+        ids = of_side.selectExpr("grp", "level", side, f"weight AS {side}_weight")
+        pairs = pairs.withColumnRenamed(side, "level").join(levels.sized(ids), ["grp", "level"]).drop("level")
+    links = checkpoint(pairs.selectExpr("a", "b", "n_pair / a_weight AS to_a", "n_pair AS to_b"))
 
-    def across(side: str, source: DataFrame, entry: str, target: DataFrame) -> DataFrame:
-        """`target` with `met`: for each of its levels, `entry` summed over the levels of `side` in all its rows."""
-        vector = source.selectExpr("grp", f"level AS {side}", f"{entry} AS entry")
-        reached = pairs.join(levels.sized(vector), ["grp", side])
-        other_side = "b" if side == "a" else "a"
-        sums = aggregate(reached.withColumnRenamed(other_side, "level"), ["grp", "level"], met="sum(n_pair * entry)")
-        return sums.join(levels.sized(target), ["grp", "level"])
+    def send(vector: DataFrame, entry: str, source: str, target: str) -> DataFrame:
+        """For each `target` level, the weighted sum of the column `entry` over the levels it has `met`."""
+        return aggregate(links.join(levels.sized(vector), source), [target], met=f"sum(to_{target} * {entry})")
 
     def with_product(state: DataFrame) -> DataFrame:
-        there = across("b", state, "direction", first)
-        return derive(across("a", there, "met / weight", state), product="weight * direction - met").drop("met")
+        back = send(send(state, "direction", "b", "a"), "met", "a", "b")
+        return back.join(levels.sized(state), "b").selectExpr("* EXCEPT (met)", "weight * direction - met AS product")
 
-    start = derive(across("a", first, "excess / weight", second), effect="0D", residual="excess - met").drop("met")
+    explained = send(first, "excess / weight", "a", "b").join(levels.sized(second), "b")
+    start = explained.selectExpr("b", "weight", "0D AS effect", "excess - met AS residual")
     # The system is diagonally dominant by `penalty`, so no effect is off by more than the largest residual over that.
-    solved = _conjugate_gradients(start, with_product, tolerance * penalty)
-    implied = derive(across("b", solved, "effect", first), effect="(excess - met) / weight")
-    return implied.unionByName(solved, allowMissingColumns=True).selectExpr(
+    solved = _conjugate_gradients(start, with_product, tolerance * penalty).select("b", "effect")
+    implied = derive(first.join(send(solved, "effect", "b", "a"), "a"), effect="excess / weight - met")
+    return implied.unionByName(second.join(solved, "b"), allowMissingColumns=True).selectExpr(
         f"grp AS {group}",
         f"IF(side = 'a', {literal(factors[0])}, {literal(factors[1])}) AS factor",
         "level",
@@ -64,20 +59,21 @@ def crossed_effects(
 
 
 def _levels(pairs: DataFrame, penalty: float) -> DataFrame:
-    """Each level of either side with its diagonal entry (`weight`) and right-hand side (`excess`)."""
+    """Each level of either side with a short `id`, its diagonal entry (`weight`) and its right-hand side (`excess`)."""
     ends = pairs.selectExpr("grp", "stack(2, 'a', a, 'b', b) AS (side, level)", "n_pair", "total")
-    levels = aggregate(ends, ["grp", "side", "level"], n_rows="sum(n_pair)", level_mean="sum(total) / sum(n_pair)")
+    key = ["grp", "side", "level"]
+    levels = aggregate(ends, key, n_rows="sum(n_pair)", level_mean="sum(total) / sum(n_pair)")
     means = aggregate(pairs, ["grp"], group_mean="sum(total) / sum(n_pair)")
+    # In a fixed order, a task that has to be run again hands out the same ids.
     return derive(
-        levels.join(means, "grp"),
+        levels.join(means, "grp").repartition(*key).sortWithinPartitions(*key),
+        id="monotonically_increasing_id()",
         weight=f"n_rows + {literal(float(penalty))}",
         excess="n_rows * (level_mean - group_mean)",
     )
 
 
-def _conjugate_gradients(
-    state: DataFrame, with_product: Callable[[DataFrame], DataFrame], max_residual: float
-) -> DataFrame:
+def _conjugate_gradients(state: DataFrame, with_product: Step, max_residual: float) -> DataFrame:
     """Improve `effect` until no `residual` exceeds `max_residual`, using `weight` as the preconditioner.
 
     All inner products of an iteration, those of the next residual included, are added up while it is checkpointed.
@@ -97,10 +93,10 @@ def _conjugate_gradients(
         step = sums.norm / sums.curvature
         momentum = max(1 - (2 * step * sums.overlap - step**2 * sums.reach) / sums.norm, 0.0)
         residual = f"(residual - {literal(step)} * product)"
-        state = derive(
-            state,
-            effect=f"effect + {literal(step)} * direction",
-            residual=residual,
-            direction=f"{residual} / weight + {literal(momentum)} * direction",
+        state = state.selectExpr(
+            "* EXCEPT (effect, residual, direction, product)",
+            f"effect + {literal(step)} * direction AS effect",
+            f"{residual} AS residual",
+            f"{residual} / weight + {literal(momentum)} * direction AS direction",
         )
     raise RuntimeError(f"the effects didn't converge in {MAX_ITERATIONS} iterations")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from quickhook.functions.expressions import derive
 from quickhook.sources.scratch import measured_checkpoint
 
-# Lookups have a dozen short columns at most, so this many rows stay within a few dozen megabytes.
+# Lookups have a dozen short columns at most, so this many rows take about 60 MB.
 BROADCAST_ROWS_SETTING = "spark.quickhook.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 250_000
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 @dataclass(frozen=True)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -18,11 +20,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="quickhook-"))
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if in_use and (not configured or posixpath.normpath(urlsplit(configured).path) + "/" in in_use):
+        return in_use
+    if not configured and not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="quickhook-"))
     return context.getCheckpointDir()
 
 

@@ -1,4 +1,7 @@
-"""Stored Parquet tables whose writes can be repeated without losing or doubling a row."""
+"""Stored Parquet tables whose writes can be repeated without losing or doubling a row.
+
+A table has one writer at a time.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +10,14 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quickhook.functions.expressions import derive, is_in
 from quickhook.sources.schemas import Schema, ddl
-from quickhook.sources.scratch import checkpoint
+from quickhook.sources.scratch import checkpoint, measured_checkpoint
+
+# Up to this many rows, opening the days' files costs more than filling them, and every core should help with it.
+FEW_ROWS = 500_000
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
@@ -27,73 +33,81 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def days_of(rows: DataFrame, day: str = "game_date") -> list[date]:
-    """The dates that occur in a column, oldest first. The calendar bounds their number."""
-    return sorted(found for (found,) in rows.select(day).distinct().collect())
-
-
 @dataclass(frozen=True)
-class DayTable:
-    """A history with one partition per day, laid out as `month=2023-10/game_date=2023-10-01`.
-
-    A write touches only the days it is about, and reading a few days lists only their months. A table
-    has one writer at a time.
-    """
+class _DatedTable:
+    """Rows in one folder per month, such as `month=2023-10`. Reading a few days lists only their months."""
 
     spark: SparkSession
     path: str
     schema: Schema
     day: str = "game_date"
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The stored rows, of `days` only if they are given. A table that was never written is empty."""
         if days is None:
             return self._scan([self.path] if find(self.spark, self.path) else [])
-        days = list(days)
         return self._scan(self._stored_months(days)).where(is_in(self.day, days))
 
-    def replace(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
-        """Make `rows` the content of the days they fall on. Any other of `days` is left without rows."""
-        days = list(days)
-        stale = set(days_of(self.read(days), self.day)) if self._stored_months(days) else set()
-        if stale:
-            rows = checkpoint(rows)
-            stale -= set(days_of(rows, self.day))
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for day in stale:
-            self._scan([]).drop(self.day).write.mode("overwrite").parquet(f"{self._month(day)}/{self.day}={day}")
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(ddl({**self.schema, "month": "string"}))
+        if folders:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*folders).selectExpr(*self.schema)
+
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        return derive(rows, month=f"substring(CAST({self.day} AS STRING), 1, 7)")
+
+    def _month(self, day: date) -> str:
+        return f"{self.path}/month={day.isoformat()[:7]}"
+
+    def _stored_months(self, days: Iterable[date]) -> list[str]:
+        return [folder for folder in sorted(set(map(self._month, days))) if find(self.spark, folder)]
+
+
+class Archive(_DatedTable):
+    """Rows that never change once they have arrived. Files are only ever added, each sorted by date for skipping."""
 
     def merge(self, rows: DataFrame, key: Sequence[str], days: Sequence[date] | None = None) -> Sequence[date]:
-        """Add, once each, the rows whose `key` their day doesn't hold yet. Stored files are never rewritten.
+        """Add, once each, the rows whose `key` their day doesn't hold yet. Rows with one key must be copies.
 
-        Rows with the same key must be copies of each other. Returns the days of `rows`, which a caller who
-        knows them can pass to save a scan.
+        Returns the days of `rows`, whose number the calendar bounds. A caller who knows them can save that scan.
         """
-        days = days_of(rows, self.day) if days is None else days
-        unseen = rows.select(*self.schema).distinct()
+        if days is None:
+            days = sorted(day for (day,) in rows.select(self.day).distinct().collect())
+        unseen = rows.selectExpr(*self.schema).distinct()
         if self._stored_months(days):
-            unseen = unseen.join(self.read(days).select(*key), list(key), "left_anti")
+            unseen = unseen.join(self.read(days), list(key), "left_anti")
+        # Rebalancing gives a quiet month one file and splits a busy one over as many tasks as it needs.
+        files = self._with_month(unseen).hint("rebalance", "month").sortWithinPartitions("month", self.day, *key)
         # With an attempt id of its own, the write can't commit what the tasks of a killed one have left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        self._writer(unseen).mode("append").options(**attempt).parquet(self.path)
+        files.write.mode("append").partitionBy("month").options(**attempt).parquet(self.path)
         return days
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a quiet day one file and splits a busy day over as many tasks as it needs.
-        dated = derive(rows.selectExpr(*self.schema), month=f"substring(CAST({self.day} AS STRING), 1, 7)")
-        return dated.hint("rebalance", self.day).write.partitionBy("month", self.day)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**self.schema, "month": "string"}))
-        if folders:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*self.schema)
+class DayTable(_DatedTable):
+    """Rows that are replaced a day at a time, with one partition per day: `month=2023-10/game_date=2023-10-01`."""
 
-    def _month(self, day: date) -> str:
-        return f"{self.path}/month={day.isoformat()[:7]}"
+    def replace(self, rows: DataFrame, days: Iterable[date] = ()) -> DataFrame:
+        """Make `rows` the content of the days they fall on, and leave any other of `days` without rows.
 
-    def _stored_months(self, days: Iterable[date]) -> list[str]:
-        return [folder for folder in sorted(set(map(self._month, days))) if find(self.spark, folder)]
+        The rows are complete before the table is touched. They are returned as that checkpoint.
+        """
+        rows, found = measured_checkpoint(rows.selectExpr(*self.schema), n="count(*)", days=f"collect_set({self.day})")
+        if found.n <= FEW_ROWS:
+            files = rows.repartition(min(len(found.days), self.spark.sparkContext.defaultParallelism) or 1, self.day)
+        else:
+            files = rows.hint("rebalance", self.day)
+        writer = self._with_month(files).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("month", self.day).parquet(self.path)
+        for folder in self._stored_days(set(days).difference(found.days)):
+            self._scan([]).drop(self.day).write.mode("overwrite").parquet(folder)
+        return rows
+
+    def _stored_days(self, days: set[date]) -> list[str]:
+        names = {f"{self.day}={day}" for day in days}
+        months = self._stored_months(days)
+        return [f"{month}/{name}" for month in months for name in find(self.spark, f"{month}/*") if name in names]
 
 
 @dataclass(frozen=True)

@@ -107,7 +107,7 @@ class ResultJoin(StreamJob):
         return plays.unionByName(results.dropna(), allowMissingColumns=True)
 
     def update(self, batch: DataFrame) -> None:
-        plays, results = self._seen_pitches(["inning_topbot"]), self._table("results", RESULTS)
+        plays, results = self._seen_pitches(["inning_topbot"]), self._archive("results", RESULTS)
         play_days, result_days = concurrently(
             self.spark,
             lambda: plays.merge(batch.where("final_home_score IS NULL"), PITCH_KEY),
@@ -117,7 +117,7 @@ class ResultJoin(StreamJob):
         matched = plays.read(days).join(results.read(days), ["game_pk", "game_date"])
         # The home side pitches in the top half, and a tie goes to the visitor.
         labelled = derive(matched, win=flag("(inning_topbot = 'Top') = (final_home_score > final_away_score)"))
-        self._table("labelled", LABELLED_PLAYS).merge(labelled, PITCH_KEY, days)
+        self._archive("labelled", LABELLED_PLAYS).merge(labelled, PITCH_KEY, days)
 
     def current(self) -> DataFrame:
-        return self._table("labelled", LABELLED_PLAYS).read()
+        return self._archive("labelled", LABELLED_PLAYS).read()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quickhook.sources.schemas import FEEDS, PITCH_KEY, PITCHES, Schema, ddl
-from quickhook.sources.tables import DayTable
+from quickhook.sources.tables import Archive, DayTable
 
 
 @dataclass(frozen=True)
@@ -63,6 +63,9 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: Schema) -> DayTable:
         return DayTable(self.spark, f"{self.folder}/{name}", schema)
 
-    def _seen_pitches(self, columns: Iterable[str]) -> DayTable:
+    def _archive(self, name: str, schema: Schema) -> Archive:
+        return Archive(self.spark, f"{self.folder}/{name}", schema)
+
+    def _seen_pitches(self, columns: Iterable[str]) -> Archive:
         """The job's record of the pitches so far, with only the columns that it needs."""
-        return self._table("pitches", {name: PITCHES[name] for name in (*PITCH_KEY, "game_date", *columns)})
+        return self._archive("pitches", {name: PITCHES[name] for name in (*PITCH_KEY, "game_date", *columns)})

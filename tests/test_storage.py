@@ -9,23 +9,31 @@ import pytest
 from quickhook.functions.expressions import derive
 from quickhook.jobs import ingest
 from quickhook.jobs.train import build_training_table
-from quickhook.sources import scratch
+from quickhook.sources import scratch, tables
 from quickhook.sources.csv_files import read_csv, write_csv
 from quickhook.sources.feeds import Feeds
 from quickhook.sources.schemas import PITCHES, SchemaError
 from quickhook.sources.snapshots import combine_snapshots
-from quickhook.sources.tables import DayTable, KeyedTable
+from quickhook.sources.tables import Archive, DayTable, KeyedTable
 from tests.league import AWKWARD_TEXTS
 from tests.support import assert_same_rows, column, data_files, frame
 
 MONDAY, TUESDAY, WEDNESDAY = date(2023, 7, 31), date(2023, 8, 1), date(2023, 8, 2)
 NOTES = {"id": "int", "game_date": "date", "note": "string"}
+THREE_DAYS = [(1, MONDAY, "a"), (2, TUESDAY, "b"), (3, WEDNESDAY, "c")]
 
 
 @pytest.fixture
 def history(spark, tmp_path):
     table = DayTable(spark, f"{tmp_path}/notes", NOTES)
-    table.replace(frame(spark, [(1, MONDAY, "a"), (2, TUESDAY, "b"), (3, WEDNESDAY, "c")], **NOTES))
+    table.replace(frame(spark, THREE_DAYS, **NOTES))
+    return table
+
+
+@pytest.fixture
+def archive(spark, tmp_path):
+    table = Archive(spark, f"{tmp_path}/notes", NOTES)
+    table.merge(frame(spark, THREE_DAYS, **NOTES), ["id"])
     return table
 
 
@@ -34,7 +42,9 @@ def test_a_table_that_was_never_written_is_empty(spark, tmp_path):
     assert (table.read().dtypes, table.read().count(), table.read([MONDAY]).count()) == (list(NOTES.items()), 0, 0)
 
 
-def test_replacing_days_leaves_other_days_alone_and_can_empty_a_day(spark, history):
+@pytest.mark.parametrize("few_rows", [tables.FEW_ROWS, 0])
+def test_replacing_days_leaves_other_days_alone_and_can_empty_a_day(spark, history, monkeypatch, few_rows):
+    monkeypatch.setattr(tables, "FEW_ROWS", few_rows)
     untouched = data_files(f"{history.path}/month=2023-07")
     for _ in range(2):
         history.replace(frame(spark, [(4, TUESDAY, "d")], **NOTES), [TUESDAY, WEDNESDAY])
@@ -42,14 +52,14 @@ def test_replacing_days_leaves_other_days_alone_and_can_empty_a_day(spark, histo
     assert untouched and data_files(f"{history.path}/month=2023-07") == untouched
 
 
-def test_merging_adds_each_new_row_once_and_rewrites_nothing(spark, history):
-    before = data_files(history.path)
+def test_merging_adds_each_new_row_once_and_rewrites_nothing(spark, archive):
+    before = data_files(archive.path)
     delivery = frame(spark, [(1, MONDAY, "a"), (5, MONDAY, None), (5, MONDAY, None)], **NOTES)
-    assert history.merge(delivery, ["id"]) == [MONDAY]
-    after = data_files(history.path)
-    history.merge(delivery, ["id"])
-    assert column(history.read(), "id", "id") == [1, 2, 3, 5]
-    assert before.items() < after.items() == data_files(history.path).items()
+    assert archive.merge(delivery, ["id"]) == [MONDAY]
+    after = data_files(archive.path)
+    archive.merge(delivery, ["id"])
+    assert column(archive.read(), "id", "id") == [1, 2, 3, 5]
+    assert before.items() < after.items() == data_files(archive.path).items()
 
 
 def test_a_failed_write_leaves_the_stored_day(history):
@@ -59,12 +69,12 @@ def test_a_failed_write_leaves_the_stored_day(history):
     assert column(history.read(), "note", "id") == ["a", "b", "c"]
 
 
-def test_merging_ignores_what_a_killed_write_left_behind(spark, history):
+def test_merging_ignores_what_a_killed_write_left_behind(spark, archive):
     delivery = frame(spark, [(5, MONDAY, "late")], **NOTES)
-    leftover = f"{history.path}/_temporary/0/task_202308010000_0000_m_000000/month=2023-07/game_date={MONDAY}"
+    leftover = f"{archive.path}/_temporary/0/task_202308010000_0000_m_000000/month=2023-07"
     delivery.drop("game_date").write.parquet(leftover)
-    history.merge(delivery, ["id"])
-    assert column(history.read(), "id", "id") == [1, 2, 3, 5]
+    archive.merge(delivery, ["id"])
+    assert column(archive.read(), "id", "id") == [1, 2, 3, 5]
 
 
 def test_an_upsert_keeps_other_records_even_if_it_is_stopped(spark, tmp_path):
