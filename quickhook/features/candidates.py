@@ -2,7 +2,7 @@
 
 There are about a dozen candidates per play, so the model input is built without sorting or shuffling most of them.
 A reliever who is still waiting has the same features at every play, and comes straight from a join with their slot.
-Only the actual pitchers, and the staffs of doubleheaders, whose games affect each other, go through windows.
+Only the actual pitchers, and the idle turns of those who pitch in a doubleheader, go through windows.
 
 Where a function takes `Staffs`, its `plays` are the result of `scoring_plays`.
 """
@@ -54,9 +54,12 @@ def candidate_features(plays: DataFrame, staffs: Staffs) -> DataFrame:
     The other plays only supply form. A filter on `game_date` prunes the expansion to those days.
     """
     season_plays, all_slots = plays.where("matchup_in_season"), Lookup.of(slots(plays, staffs)).sized()
+    # Pitching in one game of a doubleheader changes a person's features in the other as well.
+    in_flux = "(is_used AND in_several_games)"
     is_waiting = f"pos = '{RELIEVER}' AND (enters_at IS NULL OR play_index < enters_at)"
-    waiting = season_plays.join(all_slots, list(SIDE)).where(f"NOT has_several_games AND {is_waiting}")
-    tracked = _track(_pairs_by_matchup(season_plays, all_slots).where("has_several_games OR person_id = pitcher"))
+    waiting = season_plays.join(all_slots, list(SIDE)).where(f"{is_waiting} AND NOT {in_flux}")
+    used = _pairs_by_matchup(season_plays, all_slots.where("is_used"))
+    tracked = _track(used.where(f"person_id = pitcher OR {in_flux}"))
     candidates = _as_input(tracked.where("available = 1"), "filled_woba").unionByName(
         _as_input(waiting, "carried_woba", is_pitching="0", pitcher_game_woba="0D")
     )

@@ -15,7 +15,7 @@ from quickhook.features.plays import ENDS_PLAY, MATCHUP, PLAY_ORDER, WITHIN_MATC
 from quickhook.functions.expressions import derive
 from quickhook.functions.scalars import flag
 from quickhook.operators.sequence import Numbering, number_rows
-from quickhook.operators.skew import hot_keys
+from quickhook.operators.skew import Step, hot_keys
 from quickhook.operators.trailing import Frame, LastDays, LastRows, Series
 from quickhook.session import concurrently
 from quickhook.sources.scratch import checkpoint
@@ -63,11 +63,9 @@ def with_form(plays: DataFrame, pitches: DataFrame, /, **more_pitcher_frames: Fr
         lambda: number_rows(by_matchup.sortWithinPartitions(*PLAY_ORDER).drop(*MATCHUP[1:]), "play_index"),
         lambda: player_series(pitches, order=_INDEX_ORDER),
     )
-    frames = {"pitcher_woba": PLAYER_FORM, "pitcher_n_app": SAMPLE_SIZE, **more_pitcher_frames}
-    plays = series["pitcher"].with_trailing(plays, partial(with_game_load, order=_INDEX_ORDER), **frames)
-    if series["batter"].hot:
-        plays = checkpoint(plays)
-    plays = series["batter"].with_trailing(plays, batter_woba=PLAYER_FORM, batter_n_app=SAMPLE_SIZE)
+    frames = {role: {f"{role}_woba": PLAYER_FORM, f"{role}_n_app": SAMPLE_SIZE} for role in ROLES}
+    frames["pitcher"] |= more_pitcher_frames
+    plays = _with_player_frames(plays, series, frames, per_pitcher=partial(with_game_load, order=_INDEX_ORDER))
     return _with_league_mean(plays, numbering)
 
 
@@ -93,19 +91,17 @@ def with_pitching_change(plays: DataFrame) -> DataFrame:
 
 def with_sample_sizes(plays: DataFrame, pitches: DataFrame) -> DataFrame:
     """Add `pitcher_n_app` and `batter_n_app`: each player's plays in the last days, all of the current one included."""
-    for role, series in player_series(pitches, order=["game_date"]).items():
-        plays = series.with_trailing(plays, **{f"{role}_n_app": SAMPLE_SIZE})
-    return plays
+    frames = {role: {f"{role}_n_app": SAMPLE_SIZE} for role in ROLES}
+    return _with_player_frames(plays, player_series(pitches, order=["game_date"]), frames)
 
 
 def with_prior_form(plays: DataFrame, pitches: DataFrame) -> DataFrame:
     """Add form as it was known just before each play, so that a play's outcome can't leak into its features."""
-    series = player_series(pitches)
+    frames = {role: {f"prior_{role}_woba": PRIOR_PLAYER_FORM} for role in ROLES}
     game = f"PARTITION BY game_pk, pitcher ORDER BY {', '.join(PLAY_ORDER)}"
     allowed = f"coalesce(sum(woba_value) OVER ({game} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
     game_so_far = partial(derive, prior_game_woba=allowed)
-    plays = series["pitcher"].with_trailing(plays, game_so_far, prior_pitcher_woba=PRIOR_PLAYER_FORM)
-    return series["batter"].with_trailing(plays, prior_batter_woba=PRIOR_PLAYER_FORM)
+    return _with_player_frames(plays, player_series(pitches), frames, per_pitcher=game_so_far)
 
 
 def trusted_form(role: str, own_form: str) -> str:
@@ -113,6 +109,17 @@ def trusted_form(role: str, own_form: str) -> str:
     return f"IF({role}_n_app <= {SMALL_SAMPLE}, avg_woba, {own_form})"
 
 
+def _with_player_frames(
+    plays: DataFrame,
+    series: Mapping[str, Series],
+    frames: Mapping[str, Mapping[str, Frame]],
+    per_pitcher: Step = lambda plays: plays,
+) -> DataFrame:
+    """Add each role's frames. The further step `per_pitcher` shares the shuffle by pitcher."""
+    plays = series["pitcher"].with_trailing(plays, per_pitcher, **frames["pitcher"])
+    return series["batter"].with_trailing(checkpoint(plays) if series["batter"].hot else plays, **frames["batter"])
+
+
 def _with_league_mean(plays: DataFrame, numbering: Numbering) -> DataFrame:
     """Unlike in a player's form, a missing value counts here, as 0."""
     return numbering.with_trailing_mean(plays, "coalesce(woba_value, 0)", LEAGUE_FORM_PLAYS, "avg_woba")
@@ -121,9 +128,5 @@ def _with_league_mean(plays: DataFrame, numbering: Numbering) -> DataFrame:
 def _with_matchup_facts(plays: DataFrame) -> DataFrame:
     """Add what the candidate expansion needs to know of a play's matchup, while its plays are together anyway."""
     whole = f"OVER ({_MATCHUP_WINDOW} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    return derive(
-        plays,
-        place_in_matchup=f"row_number() OVER ({_MATCHUP_WINDOW})",
-        matchup_season=f"max(game_year) {whole}",
-        has_several_games=f"min(game_pk) {whole} < max(game_pk) {whole}",
-    )
+    place = f"row_number() OVER ({_MATCHUP_WINDOW})"
+    return derive(plays, place_in_matchup=place, matchup_season=f"max(game_year) {whole}")

@@ -31,6 +31,8 @@ _SLOT_COLUMNS = (
     "throws",
     "enters_at",
     "faced_before",
+    "is_used",
+    "in_several_games",
     "carried.value AS carried_woba",
     "days_rest",
     "n_games_last_5",
@@ -60,10 +62,11 @@ class Staffs:
 def slots(plays: DataFrame, staffs: Staffs) -> DataFrame:
     """The slots of all games in `plays`.
 
-    `enters_at` is the `play_index` of the person's first play in the game, and `faced_before` counts their plays of
-    it in earlier matchups, should it have been resumed on another date.
-    `carried_woba` is their last form from before the matchup, or else their first ever. `days_rest` and
-    `n_games_last_5` are those of their latest outing among the plays that are `in_season`.
+    - `is_used`: the person pitches in the matchup; `in_several_games`: they have slots in more than one of its games.
+    - `enters_at`: the `play_index` of their first play in this game.
+    - `faced_before`: their plays of this game in earlier matchups, should it have been resumed on another date.
+    - `carried_woba`: their last form from before the matchup, or else their first ever.
+    - `days_rest`, `n_games_last_5`: those of their latest outing among the plays that are `in_season`.
     """
     listed = plays.selectExpr(*SIDE).distinct().join(staffs.members.sized(), list(CLUB_DAY))
     worked = aggregate(
@@ -80,7 +83,8 @@ def slots(plays: DataFrame, staffs: Staffs) -> DataFrame:
 
 def _plain(records: DataFrame) -> DataFrame:
     """One shuffle by person serves every step."""
-    return _with_history(_in_games(records.repartition("person_id"))).selectExpr(*_SLOT_COLUMNS)
+    rows = derive(_in_games(records.repartition("person_id")), **_in_matchup("person_id"))
+    return _with_history(rows).selectExpr(*_SLOT_COLUMNS)
 
 
 def _split(records: DataFrame) -> DataFrame:
@@ -97,8 +101,9 @@ def _split(records: DataFrame) -> DataFrame:
         last_form="max(last_form)",
     )
     handed_on = _with_history(summaries).select(*cell, "carried", "days_rest", "n_games_last_5")
-    within = latest_before("last_form", ", ".join(cell), "matchup_start")
-    continued = derive(rows.join(handed_on, cell), carried=f"coalesce({within}, carried)")
+    within = ", ".join(cell)
+    carried = f"coalesce({latest_before('last_form', within, 'matchup_start')}, carried)"
+    continued = derive(rows.join(handed_on, cell), carried=carried, **_in_matchup(within))
     return continued.selectExpr(*_SLOT_COLUMNS)
 
 
@@ -114,6 +119,14 @@ def _in_games(records: DataFrame) -> DataFrame:
     )
 
 
+def _in_matchup(person: str) -> dict[str, str]:
+    matchup = f"OVER (PARTITION BY {person} ORDER BY matchup_start RANGE CURRENT ROW)"
+    return {
+        "is_used": f"count(n_faced) {matchup} > 0",
+        "in_several_games": f"min(game_pk) {matchup} < max(game_pk) {matchup}",
+    }
+
+
 def _with_history(rows: DataFrame) -> DataFrame:
     carried = nearest_known("first_form", "last_form", "person_id", "matchup_start")
     return with_carried_rest(derive(rows, carried=carried))

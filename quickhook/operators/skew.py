@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quickhook.functions.expressions import aggregate, is_in, literal
 
 BLOCK_ROWS_SETTING = "spark.quickhook.blockRows"
-DEFAULT_BLOCK_ROWS = 50_000
+DEFAULT_BLOCK_ROWS = 25_000
 
 # A key that isn't among this many of the heaviest holds a negligible share of the rows, and takes the plain plan.
 MAX_HOT_KEYS = 10_000
