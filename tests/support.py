@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -72,6 +73,18 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
             assert found.to_pylist() == wanted.to_pylist(), name
 
 
+def side_by_side(run, cases):
+    """A finished future of `run(case)` for each case. On small feeds a single query leaves Spark mostly idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, case) for case in reversed(cases)}
+
+
+def selected(request, parameter):
+    """The values of a parameter in those tests of a fixture that are going to run."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    return [test.callspec.params[parameter] for test in tests]
+
+
 def data_files(folder):
     """The data files below a folder, each with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}

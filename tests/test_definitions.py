@@ -1,13 +1,11 @@
 """Every query that is also stated in SQL gives exactly the rows of that statement."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from quickhook.cli import QUERIES
 from quickhook.features import serving
 from quickhook.plans.definitions import defined_names, definition
-from tests.support import AS_IF_LARGE, Sql, assert_same_rows, settings
+from tests.support import AS_IF_LARGE, Sql, assert_same_rows, selected, settings, side_by_side
 
 DEFINED = [name for name in QUERIES if name in defined_names()]
 
@@ -33,14 +31,7 @@ END_TO_END = [
 
 
 def run_side_by_side(request, feeds):
-    """Futures of the selected queries of a fixture's tests. On small feeds a single query leaves Spark mostly idle."""
-
-    def run(name):
-        return QUERIES[name](feeds.spark, feeds.folder).toArrow()
-
-    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(run, name) for name in reversed(names)}
+    return side_by_side(lambda name: QUERIES[name](feeds.spark, feeds.folder).toArrow(), selected(request, "name"))
 
 
 @pytest.fixture(scope="module")
