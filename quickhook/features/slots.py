@@ -62,7 +62,8 @@ class Staffs:
 def slots(plays: DataFrame, staffs: Staffs) -> DataFrame:
     """The slots of all games in `plays`.
 
-    - `is_used`: the person pitches in the matchup; `in_several_games`: they have slots in more than one of its games.
+    - `is_used`: the person has entered one of the matchup's games by its end.
+    - `in_several_games`: they have slots in more than one of those games.
     - `enters_at`: the `play_index` of their first play in this game.
     - `faced_before`: their plays of this game in earlier matchups, should it have been resumed on another date.
     - `carried_woba`: their last form from before the matchup, or else their first ever.
@@ -122,7 +123,7 @@ def _in_games(records: DataFrame) -> DataFrame:
 def _in_matchup(person: str) -> dict[str, str]:
     matchup = f"OVER (PARTITION BY {person} ORDER BY matchup_start RANGE CURRENT ROW)"
     return {
-        "is_used": f"count(n_faced) {matchup} > 0",
+        "is_used": f"count(enters_at) {matchup} > 0",
         "in_several_games": f"min(game_pk) {matchup} < max(game_pk) {matchup}",
     }
 

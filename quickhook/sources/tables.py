@@ -134,7 +134,8 @@ class KeyedTable:
         merged = self.read().join(records, list(self.key), "left_anti").unionByName(records)
         writer = derive(merged, version=f"{version + 1}L").hint("rebalance").write.partitionBy("version")
         spare = next(other for other in self._copies() if other != copy)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(spare)
+        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        writer.mode("overwrite").options(**options).parquet(spare)
 
     def _copies(self) -> list[str]:
         return [f"{self.path}/a", f"{self.path}/b"]

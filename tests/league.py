@@ -1,7 +1,7 @@
 """Feeds of a tiny league. Every club, player, game and damaged value here is made up for the tests.
 
-Beside the usual dirt it has what real feeds show only rarely: a game resumed on a later date, a game whose rows
-disagree about the season, a chain of aliases, two clubs with one code, and a day off just before the last day.
+Beside the usual dirt it has what real feeds show only rarely: a game that is resumed before the clubs' next one, a
+game whose rows disagree about the season, a chain of aliases, two clubs with one code, and a day off near the end.
 """
 
 import random
@@ -34,6 +34,7 @@ GAME_DAYS = [
 GAMES_PER_MATCHUP = {date(2020, 7, 26): 2, date(2021, 6, 4): 3, date(2023, 6, 23): 2, date(2023, 6, 29): 3, LAST_DAY: 2}
 RESUMED_ON = {date(2020, 7, 25): date(2020, 7, 27), date(2023, 6, 24): date(2023, 6, 25)}
 WITHOUT_VALUES = {date(2021, 6, 9), date(2023, 4, 12)}
+HANDS_UNKNOWN = ("cow", date(2023, 6, 29))
 MIXED_SEASONS = date(2023, 1, 2)
 
 AWKWARD_TEXTS = (None, "", "NA", " pad ", 'say "hi", \\ twice\\', "line\nfeed", "cr\rand\r\nboth", '"', "#ünï😀", "\\N")
@@ -79,7 +80,7 @@ def write_feed(rows, name, path):
 
 
 def _staff(club, day):
-    """Two starters, then the relievers. One never pitches, and one makes a debut on the last day."""
+    """Two starters, then the relievers. The last two pitch only on the last day and just before a suspension."""
     first = 100 * (CLUBS.index(club) + 1)
     return [first, first + 1, SHARED_ID, *range(first + 2, first + (8 if day >= date(2023, 6, 23) else 6))]
 
@@ -98,6 +99,8 @@ class _League:
                 for number in range(1, n_games + 1):
                     game_pk += 1
                     self._add_game(game_pk, day, *matchup, number if n_games > 1 else 0, is_odd=place == 0)
+            if day in RESUMED_ON:
+                self._add_game(800 + game_pk, RESUMED_ON[day], *clubs[:2], number=0, is_odd=False)
         self._add("game_schedule", 900, DAY_OFF, "Cancelled", "ANT club", None, "BEE club", None)
         self._add("game_schedule", 901, LAST_DAY, "Final", "Visitors", 10, None, 0)
         for day in sorted({*GAME_DAYS, *RESUMED_ON.values(), *(LAST_DAY - timedelta(n) for n in range(-1, 30))}):
@@ -137,7 +140,7 @@ class _League:
                         self._mostly("SP" if shirt <= 2 else "RP", "SP", "RP", "rp", None, probability=0.1),
                         self._mostly(str(shirt), None, "--", "4a", "+4", "4\n", "\t4", "٤", "0000000004", "4.0", "5"),
                         self._mostly("R", None, ""),
-                        self._mostly("LR"[person % 2], None, "", "L", probability=0.02),
+                        self._mostly(None if (club, day) == HANDS_UNKNOWN else "LR"[person % 2], "", "L", "L", "R"),
                         self.random.choice(SPELLINGS[club]).lower(),
                         day,
                     )
@@ -156,15 +159,18 @@ class _League:
                     at_bat += 1
                     if self._chance(0.12):
                         pitchers[fielding] = self.random.choice(_staff(fielding, day)[2:7])
-                    if day == LAST_DAY and inning == 6:
-                        pitchers[fielding] = _staff(fielding, day)[7]
+                    pitcher = pitchers[fielding]
+                    if (day, inning) == (LAST_DAY, 6):
+                        pitcher = _staff(fielding, day)[-2]
+                    elif is_odd and day in RESUMED_ON and inning == 4:
+                        pitcher = _staff(fielding, day)[-1]
                     scored = self._mostly(0, 1, 1, 1, 2, 3, -1, probability=0.15)
                     play = {
                         "game_pk": game_pk,
                         "at_bat_number": at_bat,
                         "game_date": played_on,
                         "game_year": day.year - (is_odd and day == MIXED_SEASONS and inning % 3 == 0),
-                        "pitcher": pitchers[fielding],
+                        "pitcher": pitcher,
                         "batter": 100 * CLUBS.index(batting) + self.random.randrange(3) if has_values else -game_pk,
                         "home_team": self.random.choice(SPELLINGS[home]),
                         "away_team": self.random.choice(SPELLINGS[away]),
