@@ -11,8 +11,6 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quickhook.features import serving
-from quickhook.features.slots import Staffs
 from quickhook.functions.expressions import literal
 from quickhook.functions.scalars import utc_date
 from quickhook.jobs import ingest
@@ -96,10 +94,10 @@ def rescore(feeds: Feeds, args: Namespace) -> None:
 def stream(feeds: Feeds, args: Namespace) -> DataFrame:
     """Keep a table current from the files that arrive in LANDING/<feed name>."""
     kind, inputs = STREAMS[args.table], []
-    if kind in (PitchingChanges, PitcherForm, TeamGameScores):
-        inputs.append(feeds["team_aliases"])
-    if kind is TeamGameScores:
-        inputs += [Staffs.of(serving.staff(feeds)), _models(feeds, args), args.season or CURRENT_SEASON]
+    if kind in (PitchingChanges, PitcherForm):
+        inputs = [feeds["team_aliases"]]
+    elif kind is TeamGameScores:
+        inputs = [feeds, _models(feeds, args), args.season or CURRENT_SEASON]
     job = kind(feeds.spark, args.landing, args.folder, *inputs, files_per_batch=args.files_per_batch)
     job.start(args.every).awaitTermination()
     return job.current()

@@ -53,8 +53,9 @@ def player_series(
 
 
 def with_form(plays: DataFrame, pitches: DataFrame, /, **more_pitcher_frames: Frame) -> DataFrame:
-    """Add `play_index` and all trailing and running features that the models use. `plays` come from `pitches`.
+    """Add `play_index` and all trailing and running features that the models use.
 
+    `pitches`, the raw feed behind `plays`, is only scanned for hot players.
     The plays are shuffled once each by matchup, pitcher, batter and league block.
     """
     by_matchup = with_pitching_change(_with_matchup_facts(plays.repartitionByRange(*MATCHUP)))

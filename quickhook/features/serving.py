@@ -49,9 +49,9 @@ def listings(feeds: Feeds) -> DataFrame:
     return clubs.pitcher_listings(feeds["roster_positions"], feeds["team_aliases"])
 
 
-def staff(feeds: Feeds) -> DataFrame:
-    """Each club's pitchers per day."""
-    return clubs.pitching_staff(listings(feeds), entries(feeds))
+def staff(feeds: Feeds, roster_history: DataFrame | None = None) -> DataFrame:
+    """Each club's pitchers per day, linked to a stored roster history or else to the feed's `entries`."""
+    return clubs.pitching_staff(listings(feeds), entries(feeds) if roster_history is None else roster_history)
 
 
 def schedule(feeds: Feeds) -> DataFrame:
@@ -59,24 +59,24 @@ def schedule(feeds: Feeds) -> DataFrame:
     return clubs.schedule_scores(feeds["game_schedule"], top_clubs(feeds))
 
 
-def serving_features(pitches: DataFrame, season: int) -> DataFrame:
-    """The plays of `season` and its warm-up seasons with all trailing and running features. Clubs must be clean."""
-    pitches = pitches.where(form_seasons(season))
-    return with_form(plate_appearances(pitches, [*FORM_INPUTS, "game_id"]), pitches)
+def serving_features(feeds: Feeds, season: int) -> DataFrame:
+    """The plays of `season` and its warm-up seasons with all trailing and running features."""
+    feeds = feeds.with_pitches(form_seasons(season))
+    return with_form(plate_appearances(clean_pitches(feeds), [*FORM_INPUTS, "game_id"]), feeds["pitches"])
 
 
-def scoring_plays(pitches: DataFrame, season: int, days: str = "true") -> DataFrame:
+def scoring_plays(feeds: Feeds, season: int, days: str = "true") -> DataFrame:
     """The same plays, checkpointed in the shape that the candidate expansion reads.
 
     Only the plays to be scored, those `in_season` that meet the condition `days`, have a `situation`. The others
     stay narrow through all shuffles. `matchup_start` counts the plays before a matchup, which identifies and orders it.
     """
-    pitches, situation = pitches.where(form_seasons(season)), ", ".join(SITUATION_COLUMNS)
-    plays = delivered_plays(pitches, [*FORM_INPUTS, *SITUATION_COLUMNS]).selectExpr(
+    feeds, situation = feeds.with_pitches(form_seasons(season)), ", ".join(SITUATION_COLUMNS)
+    plays = delivered_plays(clean_pitches(feeds), [*FORM_INPUTS, *SITUATION_COLUMNS]).selectExpr(
         f"* EXCEPT ({situation})", f"IF(game_year = {season} AND ({days}), struct({situation}), NULL) AS situation"
     )
     return checkpoint(
-        with_form(plays.distinct(), pitches).selectExpr(
+        with_form(plays.distinct(), feeds["pitches"]).selectExpr(
             "* EXCEPT (game_year, batter, previous_pitcher, pitcher_game_woba, place_in_matchup, matchup_season)",
             "play_index - place_in_matchup AS matchup_start",
             f"game_year = {season} AS in_season",
@@ -86,15 +86,17 @@ def scoring_plays(pitches: DataFrame, season: int, days: str = "true") -> DataFr
 
 
 def plays_and_staffs(
-    pitches: DataFrame, pitching_staff: DataFrame, season: int, days: str = "true"
+    feeds: Feeds, season: int, days: str = "true", roster_history: DataFrame | None = None
 ) -> tuple[DataFrame, Staffs]:
     """The two inputs of the candidate expansion, computed side by side."""
     plays, staffs = concurrently(
-        pitches.sparkSession, lambda: scoring_plays(pitches, season, days), lambda: Staffs.of(pitching_staff)
+        feeds.spark, lambda: scoring_plays(feeds, season, days), lambda: Staffs.of(staff(feeds, roster_history))
     )
     return plays, staffs
 
 
-def season_candidates(feeds: Feeds, season: int, days: str = "true") -> DataFrame:
+def season_candidates(
+    feeds: Feeds, season: int, days: str = "true", roster_history: DataFrame | None = None
+) -> DataFrame:
     """The model input for every available candidate at the plays of `season` whose date meets the condition `days`."""
-    return candidate_features(*plays_and_staffs(clean_pitches(feeds), staff(feeds), season, days)).where(days)
+    return candidate_features(*plays_and_staffs(feeds, season, days, roster_history)).where(days)

@@ -40,7 +40,7 @@ _SLOT_COLUMNS = (
 
 
 def members(staff: DataFrame) -> DataFrame:
-    """The pitching staffs, with their club and date named as in plays."""
+    """The pitching staffs, with their club and date named as in plays if they aren't already."""
     return staff.withColumnsRenamed({"team": "pitching_team", "roster_date": "game_date"})
 
 

@@ -52,12 +52,10 @@ def training_rows(feeds: Feeds, seasons: Sequence[int] | None = TRAINING_SEASONS
 
     Features are computed over these plays alone: other seasons and games without a winner give no history.
     """
-    pitches = with_clean_clubs(feeds["pitches"], feeds["team_aliases"])
-    if seasons is not None:
-        pitches = pitches.where(is_in("game_year", seasons))
+    pitches = feeds["pitches"] if seasons is None else feeds["pitches"].where(is_in("game_year", seasons))
     winners = game_winners(feeds["game_log"], feeds["team_aliases"])
     columns = [*FORM_INPUTS, *(name for name in TRAINING_COLUMNS if name in PLAY_COLUMNS)]
-    labelled = with_win_label(plate_appearances(pitches, columns), winners).drop("winner")
-    plays = with_form(labelled, pitches, **rest_frames())
+    plays = plate_appearances(with_clean_clubs(pitches, feeds["team_aliases"]), columns)
+    plays = with_form(with_win_label(plays, winners).drop("winner"), pitches, **rest_frames())
     form = {f"{role}_woba": trusted_form(role, f"{role}_woba") for role in ROLES}
     return project(plays, TRAINING_COLUMNS, **form, woba_diff=denoised_difference(*form.values()), **REST_FEATURES)

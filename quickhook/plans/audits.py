@@ -34,7 +34,7 @@ def candidate_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 def stage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The row count and latest date after each stage of preparing to score."""
     feeds = Feeds(spark, folder)
-    plays, staffs = serving.plays_and_staffs(serving.clean_pitches(feeds), serving.staff(feeds), CURRENT_SEASON)
+    plays, staffs = serving.plays_and_staffs(feeds, CURRENT_SEASON)
     stages = {
         "pitches": feeds["pitches"],
         "plate_appearances": plate_appearances(feeds["pitches"], ["game_date"]),
@@ -98,8 +98,7 @@ def approx_season_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The spread of the trailing features in each season, to spot drift from what the models were trained on."""
-    pitches = serving.clean_pitches(Feeds(spark, folder))
-    return monitoring.feature_quantiles(serving.serving_features(pitches, CURRENT_SEASON))
+    return monitoring.feature_quantiles(serving.serving_features(Feeds(spark, folder), CURRENT_SEASON))
 
 
 def stored_model_monitoring(spark: SparkSession, folder: str) -> DataFrame:

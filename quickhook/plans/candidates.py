@@ -62,5 +62,5 @@ def daily_candidates(spark: SparkSession, folder: str, day: date | None = None)
 
 
 def _tracked(feeds: Feeds) -> DataFrame:
-    inputs = serving.plays_and_staffs(serving.clean_pitches(feeds), serving.staff(feeds), CURRENT_SEASON, days="false")
-    return candidates.tracked_candidates(*inputs)
+    """No day is scored here, so no play has to carry its situation."""
+    return candidates.tracked_candidates(*serving.plays_and_staffs(feeds, CURRENT_SEASON, days="false"))

@@ -55,7 +55,7 @@ def pitcher_rest(spark: SparkSession, folder: str) -> DataFrame:
 
 def serving_features(spark: SparkSession, folder: str) -> DataFrame:
     """All trailing and running features over the current season and its warm-up seasons."""
-    plays = serving.serving_features(serving.clean_pitches(Feeds(spark, folder)), CURRENT_SEASON)
+    plays = serving.serving_features(Feeds(spark, folder), CURRENT_SEASON)
     features = ["pitcher_woba", "batter_woba", "pitcher_n_app", "batter_n_app", "n_batters", "pitcher_game_woba"]
     shown = ["game_date", "game_id", "pitching_team", *form.ROLES, *features, "avg_woba", "new_pitcher"]
     return plays.select(*PITCH_KEY, *shown)

@@ -27,9 +27,13 @@ class Feeds:
         return self.spark.read.schema(ddl(FEEDS[name])).parquet(self._path(name))
 
     def using(self, **substitutes: DataFrame) -> Feeds:
-        """These feeds, with some taken from elsewhere: a CSV delivery, say, or only the pitches up to a day."""
+        """These feeds, with some taken from elsewhere: a CSV delivery, say, or a stored history."""
         return replace(self, substitutes={**self.substitutes, **substitutes})
 
+    def with_pitches(self, condition: str) -> Feeds:
+        """These feeds with only the pitches that meet a condition."""
+        return self.using(pitches=self["pitches"].where(condition))
+
     def check(self, *names: str) -> None:
         """Compare the stored schemas with the declared ones. A plain scan would read a missing column as null."""
 

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from quickhook.features import serving
 from quickhook.features.candidates import candidate_features, with_staff
-from quickhook.features.plays import ENDS_PLAY, PLAY_INPUTS, with_clean_clubs
-from quickhook.features.serving import scoring_plays
+from quickhook.features.plays import ENDS_PLAY, PLAY_INPUTS
 from quickhook.features.slots import Staffs
 from quickhook.functions.expressions import aggregate, literal
 from quickhook.models.bundle import Models
 from quickhook.scoring.figures import game_figures
 from quickhook.scoring.regret import decisions
 from quickhook.seasons import form_seasons
+from quickhook.session import concurrently
+from quickhook.sources.feeds import Feeds
 from quickhook.sources.schemas import PITCH_KEY, Schema
 from quickhook.streaming.job import StreamJob
 
@@ -34,23 +37,31 @@ class TeamGameScores(StreamJob):
     """Keeps each club's figure for each game of `season` equal to what a batch run over the pitches so far gives.
 
     A late pitch shifts the form behind every later play, so figures are restated from the first day that it can
-    reach.
+    reach. Rosters, clubs and aliases come from `feeds` and are taken to be static.
     """
 
-    aliases: DataFrame
-    staffs: Staffs
+    feeds: Feeds
     models: Models
     season: int
 
+    @cached_property
+    def staffs(self) -> Staffs:
+        """The pitching staffs, which all batches share."""
+        return Staffs.of(serving.staff(self.feeds))
+
     def update(self, batch: DataFrame) -> None:
         seen = self._seen_pitches(PLAY_INPUTS)
         days = seen.merge(batch.where(f"{ENDS_PLAY} AND {form_seasons(self.season)}"), PITCH_KEY)
         pitches = seen.read()
         if not days or pitches.where(f"game_year = {self.season}").isEmpty():
             return
-        plays = scoring_plays(with_clean_clubs(pitches, self.aliases), self.season)
+        plays, staffs = concurrently(
+            self.spark,
+            lambda: serving.scoring_plays(self.feeds.using(pitches=pitches), self.season),
+            lambda: self.staffs,
+        )
         affected = f"game_date >= {literal(self._first_affected_day(plays, days[0]))}"
-        candidates = candidate_features(plays, self.staffs).where(affected)
+        candidates = candidate_features(plays, staffs).where(affected)
         # More pitches never take a decision away, so no stored day has to be emptied.
         self._table("figures", GAME_FIGURES).replace(game_figures(decisions(self.models.score(candidates))))
 

@@ -48,7 +48,7 @@ def test_tables_that_grow_with_the_data_are_not_forced_into_broadcasts(league, a
 
 
 def test_one_days_candidates_broadcast_only_daily_means_and_expand_only_that_day(league, as_if_large, plan_of):
-    inputs = serving.plays_and_staffs(serving.clean_pitches(league), serving.staff(league), 2023)
+    inputs = serving.plays_and_staffs(league, 2023)
     plan = plan_of(candidate_features(*inputs).where(f"game_date = '{LAST_DAY}'"))
     expansion, daily_means = plan.split("BroadcastExchange")
     filters = re.findall(r"(.*)\n.*Scan ExistingRDD", expansion)
