@@ -58,6 +58,7 @@ def _in_hundredths(figures: DataFrame, figure: str) -> DataFrame:
 
 
 def _ranks(grid: DataFrame, partition: str) -> DataFrame:
+    """The window runs over cells, a hundred for each unit that the totals span, never over the totals themselves."""
     from_the_top = f"{partition} ORDER BY hundredths DESC ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return derive(
         grid,

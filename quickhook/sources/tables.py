@@ -19,6 +19,9 @@ from quickhook.sources.scratch import checkpoint, measured_checkpoint
 # Up to this many rows, opening the days' files costs more than filling them, and every core should help with it.
 FEW_ROWS = 500_000
 
+# A delivery within this many months fills its files well enough without a second shuffle.
+FEW_MONTHS = 2
+
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that match a path, which may hold wildcards, on any file system."""
@@ -77,8 +80,11 @@ class Archive(_DatedTable):
         unseen = rows.selectExpr(*self.schema).distinct()
         if self._stored_months(days):
             unseen = unseen.join(self.read(days), list(key), "left_anti")
-        # Rebalancing gives a quiet month one file and splits a busy one over as many tasks as it needs.
-        files = self._with_month(unseen).hint("rebalance", "month").sortWithinPartitions("month", self.day, *key)
+        files = self._with_month(unseen)
+        if len(set(map(self._month, days))) > FEW_MONTHS:
+            # Rebalancing gives a quiet month one file and splits a busy one over as many tasks as it needs.
+            files = files.hint("rebalance", "month")
+        files = files.sortWithinPartitions("month", self.day, *key)
         # With an attempt id of its own, the write can't commit what the tasks of a killed one have left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
         files.write.mode("append").partitionBy("month").options(**attempt).parquet(self.path)
