@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quickhook.functions.expressions import derive
@@ -15,6 +16,11 @@ BROADCAST_ROWS_SETTING = "spark.quickhook.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most rows of a table that is broadcast. It changes plans, never results."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A checkpointed table whose rows were counted on the way. Spark keeps no statistics of a checkpoint."""
@@ -28,11 +34,28 @@ class Lookup:
         stored, measures = measured_checkpoint(rows, n_rows="count(*)")
         return cls(stored, measures.n_rows)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows are few enough to be broadcast."""
+        return self.n_rows <= broadcast_rows(self.rows.sparkSession)
+
     def sized(self, derived: DataFrame | None = None) -> DataFrame:
         """The rows, or a table `derived` from them that is no longer, marked for broadcast if they are few."""
         side = self.rows if derived is None else derived
-        limit = int(side.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-        return side.hint("broadcast") if self.n_rows <= limit else side
+        return side.hint("broadcast") if self.is_small else side
+
+    def attach(self, rows: DataFrame, keys: Sequence[str], spread: str) -> DataFrame:
+        """Left-join this table, which has one row per value of `keys`, to `rows`, however many of them share a key.
+
+        Unless it is broadcast, a key's rows are salted by the expression `spread`, and its one row here is copied
+        to just those lanes that they fall in.
+        """
+        if self.is_small:
+            return rows.join(self.sized(), list(keys), "left")
+        n_lanes = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+        salted = derive(rows, _lane=f"pmod(xxhash64({spread}), {n_lanes})")
+        copies = salted.select(*keys, "_lane").distinct().join(self.rows, list(keys))
+        return salted.join(copies, [*keys, "_lane"], "left").drop("_lane")
 
 
 def replace_codes(rows: DataFrame, aliases: DataFrame, *columns: str) -> DataFrame:
