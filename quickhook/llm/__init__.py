@@ -4,10 +4,3 @@ Operators take documents with the columns `doc_id` and `text`. Unless one says o
 one, a null id is an id like any other and sorts last, repeated rows each get their own result, and no rows give no
 rows. Further columns are never looked at, so their names can't clash; filters hand them on unchanged.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The array kernels travel with their tasks, so executors don't need this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
