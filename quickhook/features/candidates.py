@@ -9,6 +9,8 @@ Where a function takes `Staffs`, its `plays` are the result of `scoring_plays`.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from quickhook.features.clubs import RELIEVER
@@ -19,12 +21,19 @@ from quickhook.functions.expressions import aggregate, derive, project
 from quickhook.functions.scalars import denoised_difference, flag
 from quickhook.operators.lookup import Lookup
 from quickhook.sources.schemas import CANDIDATES
+from quickhook.sources.scratch import checkpoint
 
 _MATCHUP_KEY = ("matchup_start", "game_date")
 
 _IS_PITCHING = flag("person_id = pitcher")
 _PLATOON = flag("stand = throws")
 
+# Pitching in one game of a doubleheader changes a person's features in the other as well.
+_IN_FLUX = "(is_used AND in_several_games)"
+_JUST_WAITS = f"pos = '{RELIEVER}' AND NOT {_IN_FLUX}"
+
+_PERSON_DAY = ("person_id", "game_date", "debut", "debut_woba")
+
 
 def with_staff(plays: DataFrame, staff: DataFrame) -> DataFrame:
     """Pair each play with every member of the fielding club's staff of that day."""
@@ -45,7 +54,8 @@ def candidate_rest(plays: DataFrame, staff: DataFrame) -> DataFrame:
 
 def tracked_candidates(plays: DataFrame, staffs: Staffs) -> DataFrame:
     """All candidates, available or not, with their carried form and their load in the game."""
-    return _track(_pairs_by_matchup(plays, slots(plays, staffs)))
+    tracked = _track(_pairs_by_matchup(plays, slots(plays, staffs)))
+    return derive(tracked, filled_woba="coalesce(filled_woba, debut_woba)")
 
 
 def candidate_features(plays: DataFrame, staffs: Staffs) -> DataFrame:
@@ -53,17 +63,73 @@ def candidate_features(plays: DataFrame, staffs: Staffs) -> DataFrame:
 
     The other plays only supply form. A filter on `game_date` prunes the expansion to those days.
     """
-    season_plays, all_slots = plays.where("matchup_in_season"), Lookup.of(slots(plays, staffs)).sized()
-    # Pitching in one game of a doubleheader changes a person's features in the other as well.
-    in_flux = "(is_used AND in_several_games)"
-    is_waiting = f"pos = '{RELIEVER}' AND (enters_at IS NULL OR play_index < enters_at)"
-    waiting = season_plays.join(all_slots, list(SIDE)).where(f"{is_waiting} AND NOT {in_flux}")
-    used = _pairs_by_matchup(season_plays, all_slots.where("is_used"))
-    tracked = _track(used.where(f"person_id = pitcher OR {in_flux}"))
-    candidates = _as_input(tracked.where("available = 1"), "filled_woba").unionByName(
-        _as_input(waiting, "carried_woba", is_pitching="0", pitcher_game_woba="0D")
-    )
-    return _with_unknown_form_filled(candidates).where("game_id IS NOT NULL")
+    expansion = Expansion.of(plays, staffs)
+    return expansion.candidates(expansion.form_sums(), hindsight=True)
+
+
+@dataclass(frozen=True)
+class Expansion:
+    """What candidates are made from: the season's `plays`, the `slots`, and the `tracked` ones, about one a play."""
+
+    plays: DataFrame
+    slots: Lookup
+    tracked: DataFrame
+
+    @classmethod
+    def of(cls, plays: DataFrame, staffs: Staffs, earlier_slots: DataFrame | None = None) -> Expansion:
+        """Settle and store all but the waiting relievers' rows."""
+        all_slots = Lookup.of(slots(plays, staffs, earlier_slots))
+        used = _pairs_by_matchup(plays.where("matchup_in_season"), all_slots.sized().where("is_used"))
+        tracked = _track(used.where(f"person_id = pitcher OR {_IN_FLUX}")).where("available = 1 AND in_season")
+        return cls(plays.where("in_season"), all_slots, checkpoint(_as_input(tracked, "filled_woba")))
+
+    def form_sums(self) -> DataFrame:
+        """The forms of all candidates, whether their plays have a `situation` or not, without making their rows.
+
+        Several rows for each `person_id` and `game_date` add up to the `total` of the `n_known` forms, and to the
+        `n_lacking` candidates who would need the person's `debut_woba` from a later date, their `debut`.
+        """
+        tracked = self.tracked.selectExpr(
+            *_PERSON_DAY,
+            "coalesce(pitcher_woba, 0) AS total",
+            "bigint(pitcher_woba IS NOT NULL) AS n_known",
+            "bigint(pitcher_woba IS NULL) AS n_lacking",
+        )
+        return tracked.union(self._sums_while_waiting())
+
+    def candidates(self, form_sums: DataFrame, hindsight: bool) -> DataFrame:
+        """The model input at the plays that have a `situation`.
+
+        With `hindsight`, a person's first form also stands in for their days before it. Without, every day is as it
+        would be if the plays ended there. Who still has no form gets the mean of the earlier days' `form_sums`.
+        """
+        pairs = self.plays.where("situation IS NOT NULL").join(self.slots.sized().where(_JUST_WAITS), list(SIDE))
+        waiting = pairs.where("enters_at IS NULL OR play_index < enters_at")
+        candidates = self.tracked.where("game_id IS NOT NULL").unionByName(
+            _as_input(waiting, "carried_woba", is_pitching="0", pitcher_game_woba="0D")
+        )
+        form = f"coalesce(pitcher_woba, {'debut_woba, ' if hindsight else ''}typical_woba, 0)"
+        filled = candidates.join(_typical_forms(form_sums, hindsight).hint("broadcast"), "game_date", "left")
+        return project(filled, CANDIDATES, pitcher_woba=form, woba_diff=denoised_difference(form, "batter_woba"))
+
+    def _sums_while_waiting(self) -> DataFrame:
+        """A reliever waits through their side's plays until they enter, so running sums at that point cover them."""
+        league = trusted_form("pitcher", "NULL")
+        steps = self.plays.selectExpr(*SIDE, "play_index AS at", f"{league} AS league_woba", "1 AS play")
+        entries = self.slots.rows.where(_JUST_WAITS).withColumnRenamed("enters_at", "at")
+        before = f"OVER (PARTITION BY {', '.join(SIDE)} ORDER BY at NULLS LAST, play ROWS UNBOUNDED PRECEDING)"
+        waits = derive(
+            steps.unionByName(entries, allowMissingColumns=True),
+            league_total=f"coalesce(sum(league_woba) {before}, 0)",
+            n_league=f"count(league_woba) {before}",
+            n_own=f"count(play) {before} - count(league_woba) {before}",
+        )
+        return waits.where("play IS NULL").selectExpr(
+            *_PERSON_DAY,
+            "league_total + coalesce(n_own * carried_woba, 0) AS total",
+            "n_league + IF(carried_woba IS NULL, 0, n_own) AS n_known",
+            "IF(carried_woba IS NULL, n_own, 0) AS n_lacking",
+        )
 
 
 def _pairs_by_matchup(plays: DataFrame, their_slots: DataFrame) -> DataFrame:
@@ -101,8 +167,8 @@ def _track(pairs: DataFrame) -> DataFrame:
 def _as_input(candidates: DataFrame, own_form: str, **constants: str) -> DataFrame:
     """The model's columns but for `woba_diff`. The actual pitcher's sample size decides for all candidates."""
     return project(
-        candidates.where("in_season").selectExpr("*", "situation.*"),
-        [name for name in CANDIDATES if name != "woba_diff"],
+        candidates.selectExpr("*", "situation.*"),
+        [*(name for name in CANDIDATES if name != "woba_diff"), "debut", "debut_woba"],
         platoon=_PLATOON,
         pitcher_woba=trusted_form("pitcher", own_form),
         batter_woba=trusted_form("batter", "batter_woba"),
@@ -110,12 +176,12 @@ def _as_input(candidates: DataFrame, own_form: str, **constants: str) -> DataFra
     )
 
 
-def _with_unknown_form_filled(candidates: DataFrame) -> DataFrame:
-    """Give a candidate without any form the mean form of the candidates of all earlier days, and add `woba_diff`."""
-    # One row per day of a season, which bounds both the window and the broadcast.
-    days = aggregate(candidates, ["game_date"], total="sum(pitcher_woba)", n_known="count(pitcher_woba)").coalesce(1)
-    earlier = "OVER (ORDER BY game_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    typical = days.selectExpr("game_date", f"try_divide(sum(total) {earlier}, sum(n_known) {earlier}) AS typical_woba")
-    form = "coalesce(pitcher_woba, typical_woba, 0)"
-    filled = candidates.join(typical.hint("broadcast"), "game_date", "left")
-    return project(filled, CANDIDATES, pitcher_woba=form, woba_diff=denoised_difference(form, "batter_woba"))
+def _typical_forms(form_sums: DataFrame, hindsight: bool) -> DataFrame:
+    """For each day, the mean of the forms that count by then. One row a day bounds the window and the broadcast."""
+    next_day = "date_add(game_date, 1)"
+    settled = next_day if hindsight else "coalesce(debut, game_date)"
+    lacking = f"{settled}, n_lacking * debut_woba, IF(debut IS NULL, 0, n_lacking)"
+    counted = form_sums.selectExpr(f"stack(3, game_date, 0D, 0L, {next_day}, total, n_known, {lacking})")
+    days = aggregate(counted.toDF("game_date", "total", "n"), ["game_date"], total="sum(total)", n="sum(n)").coalesce(1)
+    so_far = "OVER (ORDER BY game_date ROWS UNBOUNDED PRECEDING)"
+    return days.selectExpr("game_date", f"try_divide(sum(total) {so_far}, sum(n) {so_far}) AS typical_woba")

@@ -6,14 +6,13 @@ of every shuffle by person.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from quickhook.features.rest import with_carried_rest
 from quickhook.functions.expressions import aggregate, derive
-from quickhook.operators.carry import latest_before, nearest_known, observation
+from quickhook.operators.carry import latest_before, least_of_all, nearest_known, observation
 from quickhook.operators.lookup import Lookup
 from quickhook.operators.skew import block_rows, by_heat, hot_keys
 from quickhook.sources.scratch import checkpoint
@@ -33,9 +32,14 @@ _SLOT_COLUMNS = (
     "faced_before",
     "is_used",
     "in_several_games",
-    "carried.value AS carried_woba",
+    "IF(debut <= game_date, carried.value, NULL) AS carried_woba",
+    "debut",
+    "debut_woba",
     "days_rest",
     "n_games_last_5",
+    "n_faced",
+    "pitched",
+    "last_form",
 )
 
 
@@ -49,25 +53,27 @@ class Staffs:
     """The stored pitching staffs, and the ids that are on too many of them for one task."""
 
     members: Lookup
-    hot: Sequence[int]
+    hot: Lookup | None
 
     @classmethod
     def of(cls, staff: DataFrame) -> Staffs:
         """Compute and store the result of `pitching_staff`."""
         stored = Lookup.of(members(staff))
         may_be_hot = stored.n_rows > block_rows(staff.sparkSession)
-        return cls(stored, hot_keys(stored.rows, ["person_id"])["person_id"] if may_be_hot else [])
+        return cls(stored, hot_keys(stored.rows, ["person_id"])["person_id"] if may_be_hot else None)
 
 
-def slots(plays: DataFrame, staffs: Staffs) -> DataFrame:
-    """The slots of all games in `plays`.
+def slots(plays: DataFrame, staffs: Staffs, earlier: DataFrame | None = None) -> DataFrame:
+    """The slots of all games in `plays`, after any `earlier` ones that sum up the work before these.
 
     - `is_used`: the person has entered one of the matchup's games by its end.
     - `in_several_games`: they have slots in more than one of those games.
     - `enters_at`: the `play_index` of their first play in this game.
     - `faced_before`: their plays of this game in earlier matchups, should it have been resumed on another date.
-    - `carried_woba`: their last form from before the matchup, or else their first ever.
+    - `debut`, `debut_woba`: the date and the value of their first form ever.
+    - `carried_woba`: their last form from before the matchup, or else, on the day of their debut, their first.
     - `days_rest`, `n_games_last_5`: those of their latest outing among the plays that are `in_season`.
+    - `n_faced`, `pitched`, `last_form`: their own work in this slot, if any.
     """
     listed = plays.selectExpr(*SIDE).distinct().join(staffs.members.sized(), list(CLUB_DAY))
     worked = aggregate(
@@ -79,7 +85,12 @@ def slots(plays: DataFrame, staffs: Staffs) -> DataFrame:
         first_form=observation("min", "pitcher_woba", "play_index"),
         last_form=observation("max", "pitcher_woba", "play_index"),
     )
-    return by_heat(listed.unionByName(worked, allowMissingColumns=True), "person_id", staffs.hot, _plain, _split)
+    # Work without a listing doesn't count. Without it, nobody has more records than the staffs let one expect.
+    counted = worked.join(staffs.members.sized(), [*CLUB_DAY, "person_id"], "left_semi")
+    records = listed.unionByName(counted, allowMissingColumns=True)
+    if earlier is not None:
+        records = records.unionByName(earlier, allowMissingColumns=True)
+    return by_heat(records, "person_id", staffs.hot, _plain, _split)
 
 
 def _plain(records: DataFrame) -> DataFrame:
@@ -101,7 +112,7 @@ def _split(records: DataFrame) -> DataFrame:
         first_form="min(first_form)",
         last_form="max(last_form)",
     )
-    handed_on = _with_history(summaries).select(*cell, "carried", "days_rest", "n_games_last_5")
+    handed_on = _with_history(summaries).select(*cell, "carried", "debut", "debut_woba", "days_rest", "n_games_last_5")
     within = ", ".join(cell)
     carried = f"coalesce({latest_before('last_form', within, 'matchup_start')}, carried)"
     continued = derive(rows.join(handed_on, cell), carried=carried, **_in_matchup(within))
@@ -109,12 +120,12 @@ def _split(records: DataFrame) -> DataFrame:
 
 
 def _in_games(records: DataFrame) -> DataFrame:
-    """Merge each listing with the person's work for that side. Work without a listing doesn't count."""
+    """Merge each listing with the person's work for that side."""
     key = [*SIDE, "person_id"]
     merged = aggregate(records, key, **{name: f"max({name})" for name in records.columns if name not in key})
     game = "PARTITION BY game_pk, person_id ORDER BY matchup_start RANGE BETWEEN UNBOUNDED PRECEDING AND"
     return derive(
-        merged.where("pos IS NOT NULL"),
+        merged,
         enters_at=f"min(first_play) OVER ({game} CURRENT ROW)",
         faced_before=f"coalesce(sum(n_faced) OVER ({game} 1 PRECEDING), 0)",
     )
@@ -129,5 +140,11 @@ def _in_matchup(person: str) -> dict[str, str]:
 
 
 def _with_history(rows: DataFrame) -> DataFrame:
-    carried = nearest_known("first_form", "last_form", "person_id", "matchup_start")
-    return with_carried_rest(derive(rows, carried=carried))
+    person = ("person_id", "matchup_start")
+    history = derive(
+        rows,
+        carried=nearest_known("first_form", "last_form", *person),
+        debut=least_of_all("IF(first_form IS NULL, NULL, game_date)", *person),
+        debut_woba=f"({least_of_all('first_form', *person)}).value",
+    )
+    return with_carried_rest(history)

@@ -15,11 +15,15 @@ def latest_before(closing: str, partition: str, position: str) -> str:
     return f"max({closing}) OVER (PARTITION BY {partition} ORDER BY {position} {earlier})"
 
 
+def least_of_all(value: str, partition: str, position: str) -> str:
+    """Window: the partition's least `value`. It is ordered like the other windows here, so that they share a sort."""
+    whole = "RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return f"min({value}) OVER (PARTITION BY {partition} ORDER BY {position} {whole})"
+
+
 def nearest_known(opening: str, closing: str, partition: str, position: str) -> str:
     """Window: the observation carried forward from earlier positions, or else the partition's first, carried back.
 
     A row stands for a span of time, with its first observation in `opening` and its last in `closing`.
     """
-    whole = "RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    first_ever = f"min({opening}) OVER (PARTITION BY {partition} ORDER BY {position} {whole})"
-    return f"coalesce({latest_before(closing, partition, position)}, {first_ever})"
+    return f"coalesce({latest_before(closing, partition, position)}, {least_of_all(opening, partition, position)})"

@@ -2,15 +2,22 @@
 
 The effects of the first factor, `a`, follow from those of the second, `b`, in closed form. The latter are found by
 conjugate gradients, in which a matrix-vector product is two joins with the table of pairs. No vector is collected.
+
+Vectors too long to be broadcast meet the pairs where these lie: the pairs are cached once by each factor, with a
+frequent level's pairs dealt out over several lanes, and only the vector and the partial sums are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from quickhook.functions.expressions import aggregate, derive, literal
 from quickhook.operators.lookup import Lookup
-from quickhook.operators.skew import Step
+from quickhook.operators.skew import Step, block_rows
 from quickhook.sources.scratch import checkpoint, measured_checkpoint
 
 MAX_ITERATIONS = 2_000
@@ -30,23 +37,22 @@ def crossed_effects(
     levels = Lookup.of(_levels(pairs, penalty))
     first, second = (levels.rows.where(f"side = '{side}'").withColumnRenamed("id", side) for side in "ab")
     for side, of_side in (("a", first), ("b", second)):
-        ids = of_side.selectExpr("grp", "level", side, f"weight AS {side}_weight")
+        ids = of_side.selectExpr("grp", "level", side, f"weight AS {side}_weight", f"n_lanes AS {side}_lanes")
         pairs = pairs.withColumnRenamed(side, "level").join(levels.sized(ids), ["grp", "level"]).drop("level")
-    links = checkpoint(pairs.selectExpr("a", "b", "n_pair / a_weight AS to_a", "n_pair AS to_b"))
+    weights = checkpoint(pairs.selectExpr("a", "b", "a_lanes", "b_lanes", "n_pair / a_weight to_a", "n_pair to_b"))
 
-    def send(vector: DataFrame, entry: str, source: str, target: str) -> DataFrame:
-        """For each `target` level, the weighted sum of the column `entry` over the levels it has `met`."""
-        return aggregate(links.join(levels.sized(vector), source), [target], met=f"sum(to_{target} * {entry})")
+    with _Links.laid_out(weights, levels) as links:
 
-    def with_product(state: DataFrame) -> DataFrame:
-        back = send(send(state, "direction", "b", "a"), "met", "a", "b")
-        return back.join(levels.sized(state), "b").selectExpr("* EXCEPT (met)", "weight * direction - met AS product")
+        def with_product(state: DataFrame) -> DataFrame:
+            back = links.send(links.send(state, "direction", "b", "a"), "met", "a", "b").select("b", "met")
+            return back.join(levels.sized(state), "b").selectExpr("* EXCEPT (met)", "weight * direction - met product")
 
-    explained = send(first, "excess / weight", "a", "b").join(levels.sized(second), "b")
-    start = explained.selectExpr("b", "weight", "0D AS effect", "excess - met AS residual")
-    # The system is diagonally dominant by `penalty`, so no effect is off by more than the largest residual over that.
-    solved = _conjugate_gradients(start, with_product, tolerance * penalty).select("b", "effect")
-    implied = derive(first.join(send(solved, "effect", "b", "a"), "a"), effect="excess / weight - met")
+        explained = links.send(first, "excess / weight", "a", "b").select("b", "met").join(levels.sized(second), "b")
+        start = explained.selectExpr("b", "n_lanes", "weight", "0D AS effect", "excess - met AS residual")
+        # The system is diagonally dominant by `penalty`, so no effect is off by more than a residual over that.
+        solved = _conjugate_gradients(start, with_product, tolerance * penalty)
+        offsets = checkpoint(links.send(solved, "effect", "b", "a").select("a", "met"))
+    implied, solved = derive(first.join(offsets, "a"), effect="excess / weight - met"), solved.select("b", "effect")
     return implied.unionByName(second.join(solved, "b"), allowMissingColumns=True).selectExpr(
         f"grp AS {group}",
         f"IF(side = 'a', {literal(factors[0])}, {literal(factors[1])}) AS factor",
@@ -58,6 +64,41 @@ def crossed_effects(
     )
 
 
+@dataclass(frozen=True)
+class _Links:
+    """The pairs with their weights, `by_source`: as they lie ready for a vector over the levels of `a`, and of `b`."""
+
+    by_source: Mapping[str, DataFrame]
+    levels: Lookup
+
+    @classmethod
+    @contextmanager
+    def laid_out(cls, weights: DataFrame, levels: Lookup) -> Iterator[_Links]:
+        in_lanes = {one: derive(weights, lane=f"pmod(xxhash64({other}), {one}_lanes)") for one, other in ("ab", "ba")}
+        if levels.is_small:
+            yield cls(in_lanes, levels)
+            return
+        n_partitions = int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        cached = {
+            side: rows.repartition(n_partitions, side, "lane").sortWithinPartitions(side, "lane").persist()
+            for side, rows in in_lanes.items()
+        }
+        try:
+            # Spark relies on the layout of a cache only once it is filled.
+            for rows in cached.values():
+                rows.count()
+            yield cls(cached, levels)
+        finally:
+            for rows in cached.values():
+                rows.unpersist()
+
+    def send(self, vector: DataFrame, entry: str, source: str, target: str) -> DataFrame:
+        """For each `target` level, the weighted sum of the expression `entry` over the levels it has `met`."""
+        copies = vector.selectExpr(source, f"{entry} AS entry", "explode(sequence(0, n_lanes - 1)) AS lane")
+        products = self.by_source[source].join(self.levels.sized(copies), [source, "lane"])
+        return aggregate(products, [target], n_lanes=f"max({target}_lanes)", met=f"sum(to_{target} * entry)")
+
+
 def _levels(pairs: DataFrame, penalty: float) -> DataFrame:
     """Each level of either side with a short `id`, its diagonal entry (`weight`) and its right-hand side (`excess`)."""
     ends = pairs.selectExpr("grp", "stack(2, 'a', a, 'b', b) AS (side, level)", "n_pair", "total")
@@ -70,6 +111,7 @@ def _levels(pairs: DataFrame, penalty: float) -> DataFrame:
         id="monotonically_increasing_id()",
         weight=f"n_rows + {literal(float(penalty))}",
         excess="n_rows * (level_mean - group_mean)",
+        n_lanes=f"n_rows DIV {block_rows(pairs.sparkSession)} + 1",
     )
 
 

@@ -37,15 +37,19 @@ class Numbering:
         dealt = derive(copied, _lane=f"int(_block % {self.n_partitions})").repartitionById(self.n_partitions, "_lane")
         return compute(dealt).where(f"_block = {own_block}").drop(*BLOCK)
 
-    def with_trailing_mean(self, rows: DataFrame, value: str, preceding: int, name: str) -> DataFrame:
-        """Add the mean of a never-null `value` over each row and up to `preceding` rows before it.
+    def with_trailing_mean(
+        self, rows: DataFrame, value: str, preceding: int, name: str, include_current: bool = True
+    ) -> DataFrame:
+        """Add the mean of a never-null `value` over up to `preceding` rows before each row, and over the row itself.
 
         The frame's sum is the difference of two running sums, so the cost doesn't grow with the frame's width.
+        If the row itself is left out, the first one has no mean.
         """
-        width = preceding + 1
         block = f"PARTITION BY {', '.join(BLOCK)} ORDER BY {self.index}"
         up_to = f"sum({value}) OVER ({block} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-        mean = f"({up_to} CURRENT ROW) - coalesce({up_to} {width} PRECEDING), 0)) / least({self.index}, {width})"
+        end = "CURRENT ROW" if include_current else "1 PRECEDING"
+        total = f"{up_to} {end}) - coalesce({up_to} {preceding + 1} PRECEDING), 0)"
+        mean = f"try_divide({total}, least({self.index} - 1, {preceding}) + {int(include_current)})"
         return self.in_blocks(rows, preceding, lambda blocks: derive(blocks, **{name: mean}))
 
 

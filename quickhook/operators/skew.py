@@ -1,20 +1,18 @@
-"""Finding the few keys that hold too many rows for one task, and giving their rows a plan of their own."""
+"""Finding the keys that hold too many rows for one task, and giving their rows a plan of their own."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quickhook.functions.expressions import aggregate, is_in, literal
+from quickhook.functions.expressions import aggregate, literal
+from quickhook.operators.lookup import Lookup
+from quickhook.sources.scratch import measured_checkpoint
 
 BLOCK_ROWS_SETTING = "spark.quickhook.blockRows"
 DEFAULT_BLOCK_ROWS = 25_000
 
-# A key that isn't among this many of the heaviest holds a negligible share of the rows, and takes the plain plan.
-MAX_HOT_KEYS = 10_000
-
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -23,18 +21,24 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
-def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
-    """For each of `columns`, which share a type, the values that hold more than a block of rows. One scan."""
+def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, Lookup | None]:
+    """For each of `columns`, which share a type, all values that hold more than a block of rows, if any. One scan."""
     pairs = ", ".join(f"{literal(column)}, {column}" for column in columns)
     keys = rows.selectExpr(f"stack({len(columns)}, {pairs}) AS (name, key)")
     heavy = aggregate(keys, ["name", "key"], n_rows="count(key)").where(f"n_rows > {block_rows(rows.sparkSession)}")
-    found = heavy.orderBy(F.expr("-n_rows")).limit(MAX_HOT_KEYS).collect()
-    return {column: [key for name, key, _ in found if name == column] for column in columns}
+    found, counts = measured_checkpoint(heavy, **{column: f"count_if(name = {literal(column)})" for column in columns})
+
+    def of_column(column: str) -> Lookup:
+        values = found.where(f"name = {literal(column)}").selectExpr(f"key AS {column}", "true AS _is_hot")
+        return Lookup(values, counts[column])
+
+    return {column: of_column(column) if counts[column] else None for column in columns}
 
 
-def by_heat(rows: DataFrame, key: str, hot: Sequence, plain: Step, split: Step) -> DataFrame:
+def by_heat(rows: DataFrame, key: str, hot: Lookup | None, plain: Step, split: Step) -> DataFrame:
     """Apply `split` to the rows of the `hot` keys and the cheaper `plain` to all others. Both must agree."""
-    if not hot:
+    if hot is None:
         return plain(rows)
-    is_hot = is_in(key, hot)
-    return plain(rows.where(f"{key} IS NULL OR NOT {is_hot}")).unionByName(split(rows.where(is_hot)))
+    marked = hot.attach(rows, [key], spread="*")
+    ordinary, heavy = (marked.where(f"_is_hot IS {heat}").select(*rows.columns) for heat in ("NULL", "NOT NULL"))
+    return plain(ordinary).unionByName(split(heavy))

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quickhook.functions.expressions import aggregate, derive
 from quickhook.operators.lookup import Lookup
@@ -30,8 +31,8 @@ class LastRows:
 class LastDays:
     """`function` over the `preceding` days before a row's date and, unless it is left out, all of that date.
 
-    A hot key is first reduced to one value per day. `combine` names the aggregate that merges such values:
-    "sum" for a count or a sum, "max" for a maximum.
+    `combine` may name the aggregate that merges the function's values for single days: "sum" for a count or a sum,
+    "max" for a maximum. A hot key's rows are then visited once, instead of once for each frame that they are in.
     """
 
     function: str
@@ -47,13 +48,13 @@ Frame = LastRows | LastDays
 class Series:
     """One series per value of `key`, ordered by the date column `day` and then by `order`.
 
-    Keys listed in `hot` (see `hot_keys`) are spread over many tasks. That changes the plan, never the result.
+    The keys in `hot` (see `hot_keys`) are spread over many tasks. That changes the plan, never the result.
     """
 
     key: str
     day: str
     order: Sequence[str] = ()
-    hot: Sequence = ()
+    hot: Lookup | None = None
 
     def with_trailing(self, rows: DataFrame, then: Step = lambda rows: rows, /, **frames: Frame) -> DataFrame:
         """Add one column per frame. With hot keys `rows` is read twice.
@@ -86,14 +87,27 @@ class Series:
             lead_in = max(frame.preceding for frame in by_rows.values())
             windows = partial(self._windows, partition=[*BLOCK, self.key], frames=by_rows)
             result = numbering.in_blocks(rows, lead_in, windows).drop("_place")
-        if by_days:
-            result = result.join(Lookup.of(self._by_day(rows, by_days)).sized(), [self.key, self.day])
+        if combinable := {name: frame for name, frame in by_days.items() if frame.combine}:
+            result = self._joined(result, self._from_daily_values(rows, combinable))
+        for name in [name for name in by_days if name not in combinable]:
+            result = self._joined(result, self._frame_by_frame(rows, name, by_days[name]))
         return result
 
-    def _by_day(self, rows: DataFrame, frames: Mapping[str, LastDays]) -> DataFrame:
-        for name, frame in frames.items():
-            if frame.combine is None:
-                raise ValueError(f"{name}: a frame of days over a hot key needs `combine`")
+    def _joined(self, rows: DataFrame, per_day: DataFrame) -> DataFrame:
+        return rows.join(Lookup.of(per_day).sized(), [self.key, self.day])
+
+    def _from_daily_values(self, rows: DataFrame, frames: Mapping[str, LastDays]) -> DataFrame:
         daily = aggregate(rows, [self.key, self.day], **{name: frame.function for name, frame in frames.items()})
         merged = {name: LastDays(f"{f.combine}({name})", f.preceding, f.include_current) for name, f in frames.items()}
         return self._windows(daily, [self.key], merged)
+
+    def _frame_by_frame(self, rows: DataFrame, name: str, frame: LastDays) -> DataFrame:
+        """Make each day's frame a group of its own. Built-in aggregates shrink its rows before they are shuffled."""
+        days = rows.selectExpr(self.key, f"{self.day} AS _frame_day").distinct()
+        copies = derive(rows, _frame_day=f"explode(sequence({self.day}, date_add({self.day}, {frame.preceding})))")
+        members = copies if frame.include_current else copies.where(f"_frame_day > {self.day}")
+        values = derive(aggregate(members, days.columns, **{name: frame.function}), _has_rows="true")
+        # The frame of a lone row is empty if it leaves out the row's own day, and only such frames can be.
+        lone = self._windows(rows.limit(1), [self.key], {name: frame}).first()
+        value = F.when(F.col("_has_rows"), F.col(name)).otherwise(F.lit(lone and lone[name]))
+        return days.join(values, days.columns, "left").select(*days.columns, value).toDF(self.key, self.day, name)

@@ -73,6 +73,11 @@ def sliding_workload_summary(spark: SparkSession, folder: str) -> DataFrame:
     return workload.daily_workload(Feeds(spark, folder)["pitches"])
 
 
+def pitch_speed_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pitcher's daily speed per pitch type beside that of their last hundred days, to spot tiring arms."""
+    return workload.speed_trend(Feeds(spark, folder)["pitches"])
+
+
 def pitching_stints(spark: SparkSession, folder: str) -> DataFrame:
     """Each unbroken spell of a pitcher in a game, with the situation on entry and the runs allowed."""
     columns = ["pitching_team", "pitcher", "inning", "state", "score_diff", "runs_scored", "woba_value"]

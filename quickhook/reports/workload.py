@@ -1,13 +1,15 @@
-"""How much pitchers work: per day, per game and per stint."""
+"""How much and how hard pitchers work: per day, per game and per stint."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from quickhook.features.plays import ENDS_PLAY, PLAY_ORDER
 from quickhook.functions.expressions import aggregate, derive
+from quickhook.operators import day_frames
 from quickhook.operators.trailing import Frame, LastDays, LastRows, Series
 from quickhook.sources.schemas import PITCH_KEY
 
@@ -18,6 +20,30 @@ WORKLOAD_FRAMES: Mapping[str, Frame] = {
 }
 
 
+def trimmed_mean(values: np.ndarray, counts: np.ndarray) -> float:
+    """The mean without the lowest and the highest tenth, rounded down, which misread pitches end up in."""
+    return day_frames.mean_of_ranks(values, counts, counts.sum() // 10)
+
+
+SPEED_SUMMARIES: Mapping[str, day_frames.Summary] = {
+    "mean_speed": day_frames.mean,
+    "median_speed": day_frames.median,
+    "trimmed_speed": trimmed_mean,
+}
+
+
+def speed_trend(
+    pitches: DataFrame,
+    summaries: Mapping[str, day_frames.Summary] = SPEED_SUMMARIES,
+    key: Sequence[str] = ("pitcher", "pitch_type"),
+    n_days: int = 100,
+) -> DataFrame:
+    """Each day's mean speed per `key`, beside `summaries` of all its readings since `n_days` before."""
+    readings = pitches.select(*dict.fromkeys([*PITCH_KEY, *key, "game_date", "release_speed"])).distinct()
+    trend = day_frames.summarise_last_days(readings, key, "game_date", "release_speed", n_days, summaries)
+    return trend.withColumnRenamed("day_mean", "day_speed")
+
+
 def daily_workload(pitches: DataFrame, frames: Mapping[str, Frame] = WORKLOAD_FRAMES) -> DataFrame:
     """Each pitcher's distinct pitches per day as `n_pitches`, with any trailing aggregates of that count.
 

@@ -6,9 +6,12 @@ import pytest
 
 from quickhook.features import serving
 from quickhook.features.candidates import candidate_features
+from quickhook.features.form import player_series
+from quickhook.features.slots import slots
+from quickhook.operators import effects
 from quickhook.plans import feeds, form
 from tests.league import LAST_DAY, SHARED_ID
-from tests.support import settings
+from tests.support import column, settings
 
 
 @pytest.fixture
@@ -37,7 +40,8 @@ def test_numbered_plays_take_three_more_shuffles_and_no_python(league, plan_of):
 
 def test_a_hot_pitcher_is_kept_out_of_the_window_by_pitcher(league, as_if_large, plan_of):
     plan = plan_of(form.pitcher_rolling_woba(league.spark, league.folder))
-    assert re.search(rf"NOT .*pitcher.*{SHARED_ID}", plan)
+    assert "Filter isnull(_is_hot)" in plan
+    assert SHARED_ID in column(player_series(league["pitches"])["pitcher"].hot.rows, "pitcher")
     assert "windowspecdefinition(_block, _lane, pitcher" in plan
 
 
@@ -52,5 +56,26 @@ def test_one_days_candidates_broadcast_only_daily_means_and_expand_only_that_day
     plan = plan_of(candidate_features(*inputs).where(f"game_date = '{LAST_DAY}'"))
     expansion, daily_means = plan.split("BroadcastExchange")
     filters = re.findall(r"(.*)\n.*Scan ExistingRDD", expansion)
-    assert len(filters) == 4 and all(f"game_date = {LAST_DAY}" in condition for condition in filters)
-    assert "typical_woba" in daily_means and "NestedLoop" not in expansion
+    assert len(filters) == 3 and all(f"game_date = {LAST_DAY}" in condition for condition in filters)
+    assert expansion.count("SortMergeJoin") == 1 and "NestedLoop" not in expansion
+    assert "typical_woba" in daily_means and "Join" not in daily_means
+
+
+def test_work_without_a_listing_is_dropped_before_the_shuffle_by_person(league, plan_of):
+    plan = plan_of(slots(*serving.plays_and_staffs(league, 2023)))
+    assert "LeftSemi" in plan.partition("Exchange hashpartitioning(person_id, 4)")[2]
+
+
+def test_an_iteration_of_the_ratings_leaves_the_salted_pairs_where_they_are(league, as_if_large, plan_of, monkeypatch):
+    seen = {}
+
+    def inspect(state, with_product, _):
+        seen["lanes"] = column(state, "n_lanes")
+        seen["plan"] = plan_of(with_product(state.withColumn("direction", state.residual).checkpoint()))
+        return state
+
+    monkeypatch.setattr(effects, "_conjugate_gradients", inspect)
+    effects.crossed_effects(league["pitches"].fillna(0), "game_year", ("batter", "pitcher"), "woba_value", penalty=15)
+    above_pairs = re.findall(r"Join \[\w, lane\]((?:.*\n)*?.*InMemoryTableScan)", seen["plan"])
+    assert len(above_pairs) == 2 and not any("Exchange" in steps for steps in above_pairs)
+    assert max(seen["lanes"]) > 1
