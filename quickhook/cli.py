@@ -7,25 +7,26 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quickhook.functions.expressions import literal
 from quickhook.functions.scalars import utc_date
-from quickhook.jobs import ingest
+from quickhook.jobs import ingest, promotion, restatement, roster_deliveries, tuning
 from quickhook.jobs.daily import DailyJob
 from quickhook.jobs.season import rescore_season
-from quickhook.jobs.train import train_and_publish
+from quickhook.jobs.train import build_training_table, train_and_publish
 from quickhook.jobs.warehouse import Warehouse
 from quickhook.models.bundle import Models
+from quickhook.models.forest import ForestSettings
 from quickhook.plans import audits, candidates, form, models, runs, scores
 from quickhook.plans import feeds as feed_queries
 from quickhook.seasons import CURRENT_SEASON, TRAINING_SEASONS
 from quickhook.session import build_session
 from quickhook.sources.csv_files import read_csv
 from quickhook.sources.feeds import Feeds
-from quickhook.sources.schemas import PITCH_KEY, ROSTER_POSITIONS
+from quickhook.sources.schemas import ROSTER_POSITIONS
 from quickhook.streaming.games import PitcherLines, PitchIngest, PitchingChanges, ResultJoin
 from quickhook.streaming.players import PitcherForm, RosterUpsert
 from quickhook.streaming.scores import TeamGameScores
@@ -61,34 +62,56 @@ def validate(feeds: Feeds, args: Namespace) -> DataFrame:
 
 def train(feeds: Feeds, args: Namespace) -> DataFrame:
     """Build the training table, test on the last season, and publish the models in FOLDER/models."""
-    return train_and_publish(feeds, args.folder, args.seasons)
+    return train_and_publish(feeds, args.folder, args.seasons, _forest_settings(args))
+
+
+def tune(feeds: Feeds, args: Namespace) -> DataFrame:
+    """Test depths and leaf sizes of the forest on the last season, and save the best as FOLDER/runs."""
+    table = build_training_table(feeds, f"{args.folder}/training_table", args.seasons)
+    choices = tuning.settings_grid(_forest_settings(args), args.depths, args.leaf_rows)
+    return tuning.search_settings(table, choices, args.folder, args.seasons)
+
+
+def promote(feeds: Feeds, args: Namespace) -> DataFrame:
+    """Train fresh models, and release in FOLDER/models those that beat the live ones on the season's plays."""
+    season = args.season or CURRENT_SEASON
+    return promotion.promote(feeds, args.folder, season, _models(feeds, args), _forest_settings(args))
+
+
+def load_rosters(feeds: Feeds, args: Namespace) -> DataFrame:
+    """Take a folder of the sports site's CSV deliveries into a history, and set faulty ones aside."""
+    return roster_deliveries.load_deliveries(args.deliveries, feeds["team_aliases"], args.folder, not args.single_line)
 
 
 def backfill(feeds: Feeds, args: Namespace) -> None:
-    """Fill a warehouse with all days before a date."""
-    _daily_job(feeds, args, args.before - timedelta(days=1)).backfill(args.before)
+    """Fill a warehouse with a season's days before a date."""
+    _daily_job(feeds, args).backfill(args.before, args.hindsight)
 
 
 def daily(feeds: Feeds, args: Namespace) -> DataFrame:
     """Score the day before the run date and write its messages."""
-    return _daily_job(feeds, args, args.run_date - timedelta(days=1)).run(args.run_date, args.resume)
+    return _daily_job(feeds, args).run(args.run_date, args.resume)
 
 
 def catch_up(feeds: Feeds, args: Namespace) -> DataFrame:
-    """Score a range of missed days in order."""
-    return _daily_job(feeds, args, args.last).catch_up(args.first, args.last, args.resume)
+    """Score a range of missed days in order, each in its own season."""
+    return _daily_job(feeds, args).catch_up(args.first, args.last, args.resume)
 
 
 def merge(feeds: Feeds, args: Namespace) -> None:
     """Add the pitches published since a date to a warehouse's history, whichever days they belong to."""
-    delivered = feeds["pitches"].where(f"{utc_date('posted_at')} >= {literal(args.posted_since)}")
-    Warehouse.at(feeds.spark, args.folder).pitches.merge(delivered, PITCH_KEY)
+    restatement.merge_late(Warehouse.at(feeds.spark, args.folder), _delivered(feeds, args))
+
+
+def restate(feeds: Feeds, args: Namespace) -> DataFrame:
+    """Merge likewise, score the stored days that late pitches reach again, and list the corrected messages."""
+    return restatement.restate(_daily_job(feeds, args), _delivered(feeds, args))
 
 
 def rescore(feeds: Feeds, args: Namespace) -> None:
     """Replace a season of a warehouse's decision history, as after a model change."""
     history = Warehouse.at(feeds.spark, args.folder).decisions
-    rescore_season(feeds, args.season or CURRENT_SEASON, history, _models(feeds, args), args.all_decisions)
+    rescore_season(feeds, args.season or CURRENT_SEASON, history, _models(feeds, args), not args.free_choices_only)
 
 
 def stream(feeds: Feeds, args: Namespace) -> DataFrame:
@@ -115,7 +138,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("quickhook").setLevel(logging.INFO)
     feeds = Feeds(build_session(args.local), args.feeds)
     if getattr(args, "roster_csv", None):
-        feeds = feeds.using(roster_positions=read_csv(feeds.spark, args.roster_csv, ROSTER_POSITIONS))
+        lists = read_csv(feeds.spark, args.roster_csv, ROSTER_POSITIONS, multi_line=not args.single_line)
+        feeds = feeds.using(roster_positions=lists)
     report = args.command(feeds, args)
     if report is not None and args.save:
         report.write.parquet(args.save)
@@ -127,12 +151,20 @@ def _models(feeds: Feeds, args: Namespace) -> Models:
     return Models.load(feeds.spark, args.models) if args.models else Models.from_feeds(feeds)
 
 
-def _daily_job(feeds: Feeds, args: Namespace, last_day: date) -> DailyJob:
-    return DailyJob(feeds, Warehouse.at(feeds.spark, args.folder), _models(feeds, args), args.season or last_day.year)
+def _daily_job(feeds: Feeds, args: Namespace) -> DailyJob:
+    return DailyJob(feeds, Warehouse.at(feeds.spark, args.folder), _models(feeds, args), args.season)
+
+
+def _delivered(feeds: Feeds, args: Namespace) -> DataFrame:
+    return feeds["pitches"].where(f"{utc_date('posted_at')} >= {literal(args.posted_since)}")
+
+
+def _forest_settings(args: Namespace) -> ForestSettings:
+    return ForestSettings(**{name: getattr(args, name) for name in vars(ForestSettings())})
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, stored, scoring, resumable = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    common, stored, scoring, resumable, forest, late = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     common.add_argument("--feeds", required=True, help="folder with one NAME.parquet per feed")
     common.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
     common.add_argument("--save", metavar="PATH", help="write the whole result to a new folder instead of showing it")
@@ -140,6 +172,11 @@ def _parser() -> argparse.ArgumentParser:
     scoring.add_argument("--models", metavar="PATH", help="models published by `train`; default: those in the feeds")
     scoring.add_argument("--season", type=int, help="the season to score")
     scoring.add_argument("--roster-csv", metavar="PATH", help="read the sports site's lists from CSV")
+    single_line = {"action": "store_true", "help": "no CSV value has a line break, so tasks can share a large file"}
+    scoring.add_argument("--single-line", **single_line)
+    late.add_argument("--posted-since", type=date.fromisoformat, required=True)
+    for name, default in vars(ForestSettings()).items():
+        forest.add_argument(f"--{name.replace('_', '-')}", type=int, default=default, help="default: %(default)s")
     resumable.add_argument("--resume", action="store_true", help="keep the candidates that a stopped run has stored")
 
     parser = argparse.ArgumentParser(prog="quickhook", description=__doc__)
@@ -154,15 +191,26 @@ def _parser() -> argparse.ArgumentParser:
     day = date.fromisoformat
     add(pull, stored).add_argument("--seasons", type=int, nargs="+", help="default: all in the feed")
     add(validate, stored)
-    add(train, stored).add_argument("--seasons", type=int, nargs="+", default=TRAINING_SEASONS)
-    add(backfill, stored, scoring).add_argument("--before", type=day, required=True)
+    loading = add(load_rosters, stored)
+    loading.add_argument("--deliveries", required=True, help="folder with one CSV file or sub-folder per delivery")
+    loading.add_argument("--single-line", **single_line)
+    add(train, stored, forest).add_argument("--seasons", type=int, nargs="+", default=TRAINING_SEASONS)
+    search = add(tune, stored, forest)
+    search.add_argument("--seasons", type=int, nargs="+", default=TRAINING_SEASONS)
+    search.add_argument("--depths", type=int, nargs="+", default=tuning.DEPTHS)
+    search.add_argument("--leaf-rows", type=int, nargs="+", default=tuning.LEAF_ROWS)
+    add(promote, stored, scoring, forest)
+    filling = add(backfill, stored, scoring)
+    filling.add_argument("--before", type=day, required=True)
+    filling.add_argument("--hindsight", action="store_true", help="let later pitches give a newcomer's first form")
     add(daily, stored, scoring, resumable).add_argument("--run-date", type=day, default=date.today())
     missed = add(catch_up, stored, scoring, resumable)
     missed.add_argument("--first", type=day, required=True)
     missed.add_argument("--last", type=day, required=True)
-    add(merge, stored).add_argument("--posted-since", type=day, required=True)
+    add(merge, stored, late)
+    add(restate, stored, scoring, late)
     rescoring = add(rescore, stored, scoring)
-    rescoring.add_argument("--all-decisions", action="store_true", help="keep each pitcher's first batters too")
+    rescoring.add_argument("--free-choices-only", action="store_true", help="drop each pitcher's first batters")
     streaming = add(stream, stored, scoring)
     streaming.add_argument("table", choices=STREAMS)
     streaming.add_argument("--landing", required=True)

@@ -70,9 +70,9 @@ def with_form(plays: DataFrame, pitches: DataFrame, /, **more_pitcher_frames: Fr
     return _with_league_mean(plays, numbering)
 
 
-def with_league_form(plays: DataFrame) -> DataFrame:
+def with_league_form(plays: DataFrame, include_current: bool = True) -> DataFrame:
     """Take all plays as one sequence, and add each one's place in it, `play_index`, and its form, `avg_woba`."""
-    return _with_league_mean(*number_rows(plays.orderBy(*PLAY_ORDER), "play_index"))
+    return _with_league_mean(*number_rows(plays.orderBy(*PLAY_ORDER), "play_index"), include_current)
 
 
 def with_game_load(plays: DataFrame, order: Sequence[str] = PLAY_ORDER) -> DataFrame:
@@ -105,9 +105,9 @@ def with_prior_form(plays: DataFrame, pitches: DataFrame) -> DataFrame:
     return _with_player_frames(plays, player_series(pitches), frames, per_pitcher=game_so_far)
 
 
-def trusted_form(role: str, own_form: str) -> str:
+def trusted_form(role: str, own_form: str, league_form: str = "avg_woba") -> str:
     """`own_form`, or the league's where the play's pitcher or batter has too small a sample."""
-    return f"IF({role}_n_app <= {SMALL_SAMPLE}, avg_woba, {own_form})"
+    return f"IF({role}_n_app <= {SMALL_SAMPLE}, {league_form}, {own_form})"
 
 
 def _with_player_frames(
@@ -121,9 +121,10 @@ def _with_player_frames(
     return series["batter"].with_trailing(checkpoint(plays) if series["batter"].hot else plays, **frames["batter"])
 
 
-def _with_league_mean(plays: DataFrame, numbering: Numbering) -> DataFrame:
+def _with_league_mean(plays: DataFrame, numbering: Numbering, include_current: bool = True) -> DataFrame:
     """Unlike in a player's form, a missing value counts here, as 0."""
-    return numbering.with_trailing_mean(plays, "coalesce(woba_value, 0)", LEAGUE_FORM_PLAYS, "avg_woba")
+    worth = "coalesce(woba_value, 0)"
+    return numbering.with_trailing_mean(plays, worth, LEAGUE_FORM_PLAYS, "avg_woba", include_current)
 
 
 def _with_matchup_facts(plays: DataFrame) -> DataFrame:

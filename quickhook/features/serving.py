@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from quickhook.features import clubs
@@ -65,7 +67,9 @@ def serving_features(feeds: Feeds, season: int) -> DataFrame:
     return with_form(plate_appearances(clean_pitches(feeds), [*FORM_INPUTS, "game_id"]), feeds["pitches"])
 
 
-def scoring_plays(feeds: Feeds, season: int, days: str = "true") -> DataFrame:
+def scoring_plays(
+    feeds: Feeds, season: int, days: str = "true", add_form: Callable[[DataFrame, DataFrame], DataFrame] = with_form
+) -> DataFrame:
     """The same plays, checkpointed in the shape that the candidate expansion reads.
 
     Only the plays to be scored, those `in_season` that meet the condition `days`, have a `situation`. The others
@@ -76,7 +80,7 @@ def scoring_plays(feeds: Feeds, season: int, days: str = "true") -> DataFrame:
         f"* EXCEPT ({situation})", f"IF(game_year = {season} AND ({days}), struct({situation}), NULL) AS situation"
     )
     return checkpoint(
-        with_form(plays.distinct(), feeds["pitches"]).selectExpr(
+        add_form(plays.distinct(), feeds["pitches"]).selectExpr(
             "* EXCEPT (game_year, batter, previous_pitcher, pitcher_game_woba, place_in_matchup, matchup_season)",
             "play_index - place_in_matchup AS matchup_start",
             f"game_year = {season} AS in_season",
@@ -85,18 +89,14 @@ def scoring_plays(feeds: Feeds, season: int, days: str = "true") -> DataFrame:
     )
 
 
-def plays_and_staffs(
-    feeds: Feeds, season: int, days: str = "true", roster_history: DataFrame | None = None
-) -> tuple[DataFrame, Staffs]:
+def plays_and_staffs(feeds: Feeds, season: int, days: str = "true") -> tuple[DataFrame, Staffs]:
     """The two inputs of the candidate expansion, computed side by side."""
     plays, staffs = concurrently(
-        feeds.spark, lambda: scoring_plays(feeds, season, days), lambda: Staffs.of(staff(feeds, roster_history))
+        feeds.spark, lambda: scoring_plays(feeds, season, days), lambda: Staffs.of(staff(feeds))
     )
     return plays, staffs
 
 
-def season_candidates(
-    feeds: Feeds, season: int, days: str = "true", roster_history: DataFrame | None = None
-) -> DataFrame:
+def season_candidates(feeds: Feeds, season: int, days: str = "true") -> DataFrame:
     """The model input for every available candidate at the plays of `season` whose date meets the condition `days`."""
-    return candidate_features(*plays_and_staffs(feeds, season, days, roster_history)).where(days)
+    return candidate_features(*plays_and_staffs(feeds, season, days)).where(days)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from quickhook.features.form import FORM_INPUTS, ROLES, trusted_form, with_form
+from quickhook.features.form import FORM_INPUTS, ROLES, trusted_form, with_form, with_league_form, with_prior_form
 from quickhook.features.labels import game_winners, with_win_label
 from quickhook.features.plays import PLAY_COLUMNS, plate_appearances, with_clean_clubs
 from quickhook.features.rest import REST_FEATURES, rest_frames
@@ -15,6 +15,7 @@ from quickhook.functions.scalars import denoised_difference
 from quickhook.seasons import TRAINING_SEASONS
 from quickhook.sources.feeds import Feeds
 from quickhook.sources.schemas import PITCH_KEY
+from quickhook.sources.scratch import checkpoint
 
 TRAINING_COLUMNS = (
     *PITCH_KEY,
@@ -52,10 +53,41 @@ def training_rows(feeds: Feeds, seasons: Sequence[int] | None = TRAINING_SEASONS
 
     Features are computed over these plays alone: other seasons and games without a winner give no history.
     """
-    pitches = feeds["pitches"] if seasons is None else feeds["pitches"].where(is_in("game_year", seasons))
-    winners = game_winners(feeds["game_log"], feeds["team_aliases"])
+    feeds = feeds if seasons is None else feeds.with_pitches(is_in("game_year", seasons))
+    return with_training_features(labelled_plays(feeds), feeds["pitches"])
+
+
+def unlabelled_plays(feeds: Feeds) -> DataFrame:
+    """All plays, with the columns that their training features are made from."""
     columns = [*FORM_INPUTS, *(name for name in TRAINING_COLUMNS if name in PLAY_COLUMNS)]
-    plays = plate_appearances(with_clean_clubs(pitches, feeds["team_aliases"]), columns)
-    plays = with_form(with_win_label(plays, winners).drop("winner"), pitches, **rest_frames())
+    return plate_appearances(with_clean_clubs(feeds["pitches"], feeds["team_aliases"]), columns)
+
+
+def labelled_plays(feeds: Feeds) -> DataFrame:
+    """Those of the same plays whose winner is known, with the label `win`."""
+    winners = game_winners(feeds["game_log"], feeds["team_aliases"])
+    return with_win_label(unlabelled_plays(feeds), winners).drop("winner")
+
+
+def with_training_features(plays: DataFrame, pitches: DataFrame) -> DataFrame:
+    """The `TRAINING_COLUMNS` of plays that have a column `win`, computed over these plays alone."""
     form = {f"{role}_woba": trusted_form(role, f"{role}_woba") for role in ROLES}
-    return project(plays, TRAINING_COLUMNS, **form, woba_diff=denoised_difference(*form.values()), **REST_FEATURES)
+    formed = with_form(plays, pitches, **rest_frames())
+    return project(formed, TRAINING_COLUMNS, **form, woba_diff=denoised_difference(*form.values()), **REST_FEATURES)
+
+
+def leak_free_versions(feeds: Feeds, seasons: Sequence[int] = TRAINING_SEASONS) -> dict[str, DataFrame]:
+    """The training rows as `published`, and as `leak_free`: with only the form that was known before each play.
+
+    Both are stored, and have the same plays, those without a null in either.
+    """
+    feeds = feeds.with_pitches(is_in("game_year", seasons))
+    plays = checkpoint(labelled_plays(feeds))
+    before = with_prior_form(with_league_form(plays.select(*FORM_INPUTS), include_current=False), feeds["pitches"])
+    prior = before.selectExpr(*PITCH_KEY, "avg_woba AS prior_avg", *[f"prior_{name}_woba" for name in (*ROLES, "game")])
+    form = {f"{role}_woba": trusted_form(role, f"prior_{role}_woba", "prior_avg") for role in ROLES}
+    difference = denoised_difference(*form.values())
+    changed = {**form, "pitcher_game_woba": "prior_game_woba", "avg_woba": "prior_avg", "woba_diff": difference}
+    published = with_training_features(plays, feeds["pitches"]).dropna()
+    both = checkpoint(published.join(prior, list(PITCH_KEY)).where(f"{difference} IS NOT NULL"))
+    return {"published": both.select(*TRAINING_COLUMNS), "leak_free": project(both, TRAINING_COLUMNS, **changed)}

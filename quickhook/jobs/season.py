@@ -30,11 +30,12 @@ def season_decisions(feeds: Feeds, season: int, models: Models | None = None) ->
 
 
 def rescore_season(
-    feeds: Feeds, season: int, history: DayTable, models: Models | None = None, all_decisions: bool = False
+    feeds: Feeds, season: int, history: DayTable, models: Models | None = None, all_decisions: bool = True
 ) -> None:
-    """Replace the season in a decision history by its free choices as they score now. Other seasons stay.
+    """Replace the season in a decision history by its decisions as they score now. Other seasons stay.
 
-    The daily job ranks games against totals of `all_decisions`, so ask for those if it is to continue this history.
+    Without `all_decisions` only the free choices are stored. That shifts the percentiles of a daily job that continues
+    this history, because it ranks games against the totals of whatever is there.
     """
     made = season_decisions(feeds, season, models)
     history.replace(made if all_decisions else free_choices(made), days_from(date(season, 1, 1), date(season, 12, 31)))

@@ -1,6 +1,6 @@
 """The training job: from raw feeds to three published models.
 
-A job folder holds `training_table`, the held-out measures under `holdout`, and the models under `models`.
+A job folder holds `training_table`, the held-out measures under `holdout`, and the released models under `models`.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from quickhook.functions.expressions import aggregate, literal
 from quickhook.models import regression
 from quickhook.models.bundle import Models
 from quickhook.models.evaluation import Holdout
-from quickhook.models.forest import Forest
+from quickhook.models.forest import Forest, ForestSettings
 from quickhook.models.inputs import CHANGE, LINEAR_RUNS, WIN
 from quickhook.models.linear import LinearModel
 from quickhook.seasons import TRAINING_SEASONS
@@ -29,11 +29,7 @@ log = logging.getLogger(__name__)
 
 LABELS = {"win": WIN.label, "runs": LINEAR_RUNS.label, "change": CHANGE.label}
 
-_FITS = {
-    "win": partial(regression.fit, formula=WIN),
-    "runs": Forest.fit,
-    "change": partial(regression.fit, formula=CHANGE),
-}
+_FORMULAS = {"win": WIN, "change": CHANGE}
 
 
 def build_training_table(feeds: Feeds, path: str, seasons: Sequence[int] = TRAINING_SEASONS) -> DataFrame:
@@ -47,48 +43,61 @@ def fitting_rows(table: DataFrame, model_name: str) -> DataFrame:
     return table.dropna(subset=["batter_woba"]) if model_name == "change" else table.dropna()
 
 
+def fit_model(table: DataFrame, model_name: str, settings: ForestSettings = ForestSettings()) -> LinearModel | Forest:
+    """Fit `win`, `runs` or `change` on a stored training table."""
+    rows = fitting_rows(table, model_name)
+    return Forest.fit(rows, settings) if model_name == "runs" else regression.fit(rows, _FORMULAS[model_name])
+
+
 def publish_model(table: DataFrame, model_name: str, folder: str) -> LinearModel | Forest:
-    """Fit `win`, `runs` or `change` on a stored training table, and save it under that name in `folder`."""
-    model = _FITS[model_name](fitting_rows(table, model_name))
+    """Fit one model, and save it under its name in `folder`."""
+    model = fit_model(table, model_name)
     model.save(table.sparkSession, f"{folder}/{model_name}")
     return model
 
 
-def publish_models(table: DataFrame, folder: str) -> None:
-    """Fit and save all three models, for `Models.load` to pick up."""
-    concurrently(table.sparkSession, *[partial(publish_model, table, name, folder) for name in LABELS])
+def fit_models(table: DataFrame, settings: ForestSettings = ForestSettings()) -> Models:
+    """Fit all three models side by side."""
+    return Models(*concurrently(table.sparkSession, *[partial(fit_model, table, name, settings) for name in LABELS]))
+
 
+def train_and_publish(
+    feeds: Feeds, folder: str, seasons: Sequence[int] = TRAINING_SEASONS, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Run the whole job. Returns, per model as it was loaded again, its loss beside that of the mean label.
 
-def train_and_publish(feeds: Feeds, folder: str, seasons: Sequence[int] = TRAINING_SEASONS) -> DataFrame:
-    """Run the whole job. Returns, per model as it was loaded again, its loss beside that of the mean label."""
+    If any fit fails, no model is published.
+    """
     table = build_training_table(feeds, f"{folder}/training_table", seasons)
     holdout = Holdout.by_season(table, seasons)
 
     def report(name: str, measures: DataFrame) -> None:
         log.info("held-out %s: %s", name, write_table(measures, f"{folder}/holdout/{name}").first().asDict())
 
-    concurrently(
+    *_, fitted = concurrently(
         feeds.spark,
         lambda: report("win", holdout.test_classifier(WIN)),
         lambda: report("linear_runs", holdout.test_runs(regression.fit(holdout.train, LINEAR_RUNS))),
-        lambda: publish_models(table, f"{folder}/models"),
+        lambda: fit_models(table, settings),
     )
+    fitted.release(feeds.spark, f"{folder}/models")
     models = Models.load(feeds.spark, f"{folder}/models")
     return reduce(DataFrame.unionByName, [_training_loss(table, name, getattr(models, name)) for name in LABELS])
 
 
+def loss(model_name: str, prediction: str) -> str:
+    """The aggregate by which a model is judged: the root mean squared error of runs, or else the log loss."""
+    return (metrics.rmse if model_name == "runs" else metrics.log_loss)(LABELS[model_name], prediction)
+
+
 def _training_loss(table: DataFrame, model_name: str, model: LinearModel | Forest) -> DataFrame:
     label = LABELS[model_name]
-    if isinstance(model, Forest):
-        baseline, loss = f"stddev_pop({label})", metrics.rmse(label, "prediction")
-    else:
-        baseline, loss = metrics.log_loss_of_mean(label), metrics.log_loss(label, "prediction")
     return aggregate(
         model.with_prediction(fitting_rows(table, model_name), "prediction"),
         [],
         model_name=literal(model_name),
         n_rows="count(*)",
         label_mean=f"avg({label})",
-        baseline_loss=baseline,
-        train_loss=loss,
+        baseline_loss=f"stddev_pop({label})" if model_name == "runs" else metrics.log_loss_of_mean(label),
+        train_loss=loss(model_name, "prediction"),
     )

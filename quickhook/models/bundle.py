@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from quickhook.models.linear import LinearModel
 from quickhook.models.stored_forest import StoredForest
 from quickhook.session import concurrently
 from quickhook.sources.feeds import Feeds
+from quickhook.sources.journal import Journal
+from quickhook.sources.tables import find
 
 
 @dataclass(frozen=True)
@@ -33,16 +36,33 @@ class Models:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Models:
-        """The models that the training job published in `folder`."""
+        """The models that were saved in `folder`, or the latest ones that were released there."""
+        folder = next(iter(releases(spark, folder)), folder)
+        forest = Forest if find(spark, f"{folder}/runs/stages") else StoredForest
         win, runs, change = concurrently(
             spark,
             lambda: LinearModel.load(spark, f"{folder}/win"),
-            lambda: Forest.load(spark, f"{folder}/runs"),
+            lambda: forest.load(spark, f"{folder}/runs"),
             lambda: LinearModel.load(spark, f"{folder}/change"),
         )
         return cls(win, runs, change)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store each model under its name in `folder`."""
+        concurrently(spark, *[partial(model.save, spark, f"{folder}/{name}") for name, model in vars(self).items()])
+
+    def release(self, spark: SparkSession, folder: str) -> None:
+        """Save the models as a new release in `folder`. `load` sees all three or none, and earlier releases stay."""
+        with Journal(spark, folder).filing("release") as release:
+            self.save(spark, release)
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `pred_wp`, `pred_runs` and `pred_new_pitcher`. Nothing is shuffled, and no row is dropped."""
         rows = derive(rows, pred_wp=self.win.prediction(), pred_new_pitcher=self.change.prediction())
         return self.runs.with_prediction(rows, "pred_runs")
+
+
+def releases(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the complete releases in `folder`, the latest first. Each can be loaded by itself."""
+    journal = Journal(spark, folder)
+    return [entry.path for entry in journal.latest_first() if journal.is_complete(entry)]

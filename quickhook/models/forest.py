@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from quickhook.functions.expressions import derive
+from quickhook.functions.expressions import derive, literal, project
 from quickhook.models.inputs import CATEGORIES, FEATURES, NUMBERS, Levels, in_level_order, unless_missing
+from quickhook.sources.schemas import MODEL_TREES
+from quickhook.sources.scratch import new_folder
 
 _INDEXES = [f"_{category}_index" for category in CATEGORIES]
 _VECTOR, _PREDICTION = "_features", "_prediction"
@@ -28,6 +32,10 @@ class ForestSettings:
     seed: int = 42
 
 
+# Splits until leaves are too small, down to the deepest level that `pyspark.ml` allows.
+FULL_GROWTH = ForestSettings(max_depth=30)
+
+
 @dataclass(frozen=True)
 class Forest:
     """A fitted forest together with its category levels. A level that training lacked is scored, not dropped."""
@@ -72,6 +80,23 @@ class Forest:
         indexed = zip(CATEGORIES, self.pipeline.stages[0].labelsArray)
         return {category: in_level_order(category, levels) for category, levels in indexed}
 
+    @property
+    def settings(self) -> ForestSettings:
+        """How the forest was grown. It is saved with the trees."""
+        trees = self.pipeline.stages[-1]
+        names = ("numTrees", "featureSubsetStrategy", "maxDepth", "minInstancesPerNode", "maxBins", "seed")
+        return ForestSettings(*[int(trees.getOrDefault(name)) for name in names])
+
+    @property
+    def n_nodes(self) -> int:
+        """The nodes of all trees, leaves included."""
+        return self.pipeline.stages[-1].totalNumNodes
+
+    @property
+    def depth(self) -> int:
+        """The greatest depth of any node, a root's being 0."""
+        return max(tree.depth for tree in self.pipeline.stages[-1].trees)
+
     @property
     def split_importances(self) -> dict[str, float]:
         """Each feature's share of the variance that the forest's splits remove."""
@@ -81,3 +106,37 @@ class Forest:
         """Add the mean prediction of the trees; null if any feature is."""
         scored = derive(self.pipeline.transform(rows), **{name: unless_missing(FEATURES, _PREDICTION)})
         return scored.drop(*_INDEXES, _VECTOR, _PREDICTION)
+
+    def node_table(self, spark: SparkSession) -> DataFrame:
+        """The forest as `StoredForest` takes it. There a level that training lacked always goes right."""
+        path = new_folder(spark, "trees")
+        self.pipeline.stages[-1].write().session(spark).save(path)
+        saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+        nodes = saved.selectExpr("treeID", "id", "prediction", "leftChild", "rightChild", "split.*")
+        nodes = nodes.groupBy("treeID").applyInArrow(_with_depths, derive(nodes, node_depth="int(NULL)").schema)
+        labels = ", ".join(f"array({', '.join(map(literal, each))})" for each in self.pipeline.stages[0].labelsArray)
+        levels = f"transform(leftCategoriesOrThreshold, index -> get(array({labels})[featureIndex], int(index)))"
+        kind = "CASE WHEN leftChild < 0 THEN 'leaf' WHEN numCategories < 0 THEN 'number' ELSE 'level' END"
+        first_id = "shiftleft(bigint(treeID), 32)"
+        return project(
+            derive(nodes, kind=kind),
+            MODEL_TREES,
+            node_id=f"{first_id} + id",
+            tree_number="treeID + 1",
+            feature=f"IF(kind = 'leaf', '', array({', '.join(map(literal, FEATURES))})[featureIndex])",
+            threshold="IF(kind = 'number', leftCategoriesOrThreshold[0], 0)",
+            left_levels=f"IF(kind = 'level', array_compact({levels}), array())",
+            left_id=f"{first_id} + IF(kind = 'leaf', id, leftChild)",
+            right_id=f"{first_id} + IF(kind = 'leaf', id, rightChild)",
+        )
+
+
+def _with_depths(tree: pa.Table) -> pa.Table:
+    """A saved tree's nodes are numbered from its root, 0, and a leaf's children are -1."""
+    tree = tree.sort_by("id")
+    children, depths = np.column_stack([tree["leftChild"], tree["rightChild"]]), np.zeros(len(tree), np.int32)
+    level, depth = np.array([0]), 0
+    while len(level):
+        depths[level], below = depth, children[level].ravel()
+        level, depth = below[below >= 0], depth + 1
+    return tree.append_column("node_depth", pa.array(depths))

@@ -8,7 +8,6 @@ was ever relieved) still reaches the least loss, and the fits for every cut-off
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -22,8 +21,6 @@ from quickhook.models.inputs import Formula, category_levels
 from quickhook.models.linear import INTERCEPT, LinearModel
 from quickhook.sources.scratch import checkpoint
 
-log = logging.getLogger(__name__)
-
 # A term is redundant if earlier terms explain all but this share of its sum of squares.
 REDUNDANCY = 1e-10
 
@@ -36,6 +33,13 @@ LEAST_EXTRA_WEIGHT = 1e-12
 LOSS_TOLERANCE = 1e-8
 LOSS_PRECISION = 1e-13
 
+# A fit that has used up its passes stands only if its mean loss can fall by no more than this.
+MEAN_LOSS_BOUND = 1e-5
+
+
+class ConvergenceError(RuntimeError):
+    """A fit that is still too far from the least loss to be used."""
+
 
 @dataclass(frozen=True)
 class Sums:
@@ -50,7 +54,10 @@ class Sums:
 
 
 def fit(rows: DataFrame, formula: Formula) -> LinearModel:
-    """Fit `formula` to rows that have no null in its columns. They are read twice, so they should be stored."""
+    """Fit `formula` to rows that have no null in its columns. They are read twice, so they should be stored.
+
+    A logistic fit that doesn't come close to the least loss raises a `ConvergenceError`.
+    """
     design = _Design(rows, formula)
     encoded = checkpoint(design.encode(rows)) if formula.logistic else design.encode(rows)
     (start,) = design.sums(encoded, [design.origin])
@@ -171,20 +178,23 @@ def _newton(sums_at: Callable[..., list[Sums]], start: Sums, kept: list[int]) ->
     def covariance(extra: float) -> np.ndarray:
         return _inverse((sums.gram + extra * start.gram)[np.ix_(kept, kept)])
 
+    def possible_gain() -> float:
+        return sums.score[kept] @ covariance(LEAST_EXTRA_WEIGHT) @ sums.score[kept]
+
     for _ in range(MAX_PASSES):
-        score = sums.score[kept]
-        if score @ covariance(LEAST_EXTRA_WEIGHT) @ score <= max(LOSS_TOLERANCE, LOSS_PRECISION * sums.loss):
+        if possible_gain() <= max(LOSS_TOLERANCE, LOSS_PRECISION * sums.loss):
             break
         step = np.zeros_like(point)
-        step[kept] = covariance(extra_weight) @ score
+        step[kept] = covariance(extra_weight) @ sums.score[kept]
         trials = [point + length * step for length in STEP_LENGTHS]
         best_point, best = min(zip(trials, sums_at(trials)), key=lambda trial: trial[1].loss)
         if best.loss < sums.loss:
             point, sums, extra_weight = best_point, best, max(extra_weight / 10, LEAST_EXTRA_WEIGHT)
         else:
             extra_weight *= 100
-    else:
-        log.warning("a logistic fit stopped after %d passes; too few rows may separate its label", MAX_PASSES)
+    n_rows = 4 * start.gram[0, 0]
+    if not possible_gain() <= MEAN_LOSS_BOUND * n_rows:
+        raise ConvergenceError(f"a logistic fit didn't converge in {MAX_PASSES} passes")
     return point[kept], covariance(LEAST_EXTRA_WEIGHT).diagonal()
 
 

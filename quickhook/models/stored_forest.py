@@ -1,105 +1,93 @@
-"""Applying a forest that was fitted elsewhere and is delivered as a table of nodes.
+"""Applying a forest that is given as a table of nodes, however many they are.
 
-Thousands of nodes are too many for generated code, and joining rows with nodes would shuffle every row once per tree
-and depth. The forest therefore travels to the tasks, which score whole Arrow batches with NumPy.
-
-They don't walk the trees. As in QuickScorer (Lucchese et al., SIGIR 2015), every leaf has a bit, and each feature's
-value selects the bits of the leaves that it allows. What all features allow is exactly one leaf per tree.
+Thousands of nodes are too many for generated code. If they may be broadcast, the forest travels to the tasks, which
+score whole Arrow batches with NumPy. A larger one stays a table, and is joined with the rows once for each depth.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from typing import Any
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quickhook.functions.expressions import position_in
+from quickhook.functions.expressions import aggregate, derive, literal, position_in
+from quickhook.models import tree_scorers
 from quickhook.models.inputs import CATEGORIES, FEATURES, NUMBERS
+from quickhook.operators.lookup import Lookup, broadcast_rows
+from quickhook.sources.schemas import MODEL_TREES, ddl
+from quickhook.sources.scratch import checkpoint
 
-# The bit tables grow with the square of the nodes. At this many they take about 50 MB.
-MAX_NODES = 40_000
-
-WORD_BITS = 64
-
-# Rows whose bits fit a processor's cache together.
-CHUNK_ROWS = 1024
+# Up to this many nodes, bit tables take at most about 50 MB.
+BIT_TABLE_NODES = 40_000
 
-Node = Mapping[str, Any]
+# A node is much narrower than the rows that the limit for broadcasts is meant for.
+NODES_PER_ROW = 4
 
 
+@dataclass(frozen=True)
 class StoredForest:
-    """A forest given by its nodes. A number's *bin* counts the thresholds below it; a level's is its position."""
+    """A table of `nodes`, and a copy of it `in_memory` if it is small enough. That changes plans, never results."""
 
-    def __init__(self, nodes: Sequence[Node]):
-        self._nodes = {node["node_id"]: node for node in nodes}
-        self._roots = sorted((node for node in nodes if node["node_depth"] == 0), key=lambda root: root["tree_number"])
-        splits = {name: [node for node in nodes if node["feature"] == name] for name in FEATURES}
-        self._levels = {name: sorted({x for node in splits[name] for x in node["left_levels"]}) for name in CATEGORIES}
-        self._thresholds = {name: np.unique([node["threshold"] for node in splits[name]]) for name in NUMBERS}
+    nodes: DataFrame
+    in_memory: pa.Table | None
 
     @classmethod
     def from_nodes(cls, model_trees: DataFrame) -> StoredForest:
-        """Load a table with one row per node. A model doesn't grow with the data, and its size is checked."""
-        nodes = model_trees.limit(MAX_NODES + 1).toArrow().to_pylist()
-        if not 0 < len(nodes) <= MAX_NODES:
-            raise ValueError(f"a stored forest must have between 1 and {MAX_NODES} nodes")
-        return cls(nodes)
+        """The forest in a table with one row per node."""
+        most = max(BIT_TABLE_NODES, NODES_PER_ROW * broadcast_rows(model_trees.sparkSession))
+        n_nodes = model_trees.count()
+        if not n_nodes:
+            raise ValueError("a stored forest must have nodes")
+        return cls(model_trees, model_trees.toArrow().combine_chunks() if n_nodes <= most else None)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> StoredForest:
+        """The forest in the Parquet table at `path`."""
+        return cls.from_nodes(spark.read.schema(ddl(MODEL_TREES)).parquet(path))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the nodes in place of an earlier forest."""
+        self.nodes.write.mode("overwrite").parquet(path)
 
     def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the mean of the leaves that each row reaches; null if any feature is. An unknown level goes right."""
-        inputs = [position_in(category, levels) for category, levels in self._levels.items()]
-        return rows.withColumn(name, self._predictor()(*map(F.expr, [*inputs, *NUMBERS])))
-
-    def _predictor(self):
-        """The forest as a vectorised function. It closes over arrays only, so executors don't need this package."""
-        allowed, values = self._tables()
-        thresholds, n_trees = [self._thresholds.get(name) for name in FEATURES], len(self._roots)
-        first_value = np.arange(len(values)) * values.shape[1]
+        if self.in_memory is None:
+            return self._by_joins(rows, name)
+        nodes, levels = self.in_memory, tree_scorers.tested_levels(self.in_memory)
+        n_trees = np.count_nonzero(nodes["node_depth"].to_numpy() == 0)
+        if len(nodes) <= BIT_TABLE_NODES:
+            score = tree_scorers.by_bit_tables(nodes, levels)
+        else:
+            score = tree_scorers.by_walking(rows.sparkSession.sparkContext, nodes, levels)
 
         def predict(*columns: pa.Array) -> pa.Array:
             missing = np.any([column.is_null().to_numpy(zero_copy_only=False) for column in columns], axis=0)
-            known = [column.fill_null(0).to_numpy() for column in columns]
-            bins = [x if cuts is None else np.searchsorted(cuts, x) for x, cuts in zip(known, thresholds)]
-            total = np.zeros(len(missing))
-            for start in range(0, len(total), CHUNK_ROWS):
-                chunk = slice(start, start + CHUNK_ROWS)
-                words = allowed[0].take(bins[0][chunk], axis=0)
-                for table, feature_bins in zip(allowed[1:], bins[1:]):
-                    words &= table.take(feature_bins[chunk], axis=0)
-                total[chunk] = values.take(first_value + np.bitwise_count(words - 1)).sum(axis=1)
-            return pa.array(total / n_trees, mask=missing)
-
-        return F.arrow_udf(predict, "double")
-
-    def _tables(self) -> tuple[list[np.ndarray], np.ndarray]:
-        """Per feature, the words of leaf bits that each bin allows; per word, its leaves' values and 0 for no leaf."""
-        leaves: list[tuple[float, Mapping]] = []
-        for root in self._roots:
-            leaves += self._leaves(root, {})
-            # Unreachable leaves fill the tree's last word, so that no word has two bits set.
-            leaves += [(0.0, {FEATURES[0]: False})] * (-len(leaves) % WORD_BITS)
-        allowed = []
-        for name, cuts in (self._levels | self._thresholds).items():
-            bits = np.empty((len(cuts) + 1, len(leaves)), bool)
-            for place, (_, path) in enumerate(leaves):
-                bits[:, place] = path.get(name, True)
-            allowed.append(np.packbits(bits, axis=1, bitorder="little").view("<u8"))
-        values = np.reshape([value for value, _ in leaves], (-1, WORD_BITS))
-        return allowed, np.pad(values, ((0, 0), (0, 1)))
-
-    def _leaves(self, node: Node, path: Mapping[str, np.ndarray]) -> Iterator[tuple[float, Mapping]]:
-        """Each leaf below `node` with, for every feature tested on the way, which of its bins lead there."""
-        if node["kind"] == "leaf":
-            yield node["prediction"], path
-            return
-        name = node["feature"]
-        if node["kind"] == "number":
-            goes_left = np.append(self._thresholds[name] <= node["threshold"], False)
-        else:
-            goes_left = np.array([False, *(level in node["left_levels"] for level in self._levels[name])])
-        for child, leads_there in ((node["left_id"], goes_left), (node["right_id"], ~goes_left)):
-            yield from self._leaves(self._nodes[child], {**path, name: path.get(name, True) & leads_there})
+            return pa.array(score([column.fill_null(0).to_numpy() for column in columns]) / n_trees, mask=missing)
+
+        inputs = [*(position_in(category, known) for category, known in levels.items()), *NUMBERS]
+        return rows.withColumn(name, F.arrow_udf(predict, "double")(*map(F.expr, inputs)))
+
+    def _by_joins(self, rows: DataFrame, name: str) -> DataFrame:
+        """Each different set of features walks each tree. The upper levels, whose nodes are hot, are broadcast."""
+        rows, nodes = checkpoint(rows), checkpoint(self.nodes)
+        roots = [literal(root) + "L" for (root,) in nodes.where("node_depth = 0").select("node_id").collect()]
+        walkers = derive(rows.select(*FEATURES).dropna().distinct(), node_id=f"explode(array({', '.join(roots)}))")
+        walkers = derive(walkers, reached="double(NULL)")
+        tests = {number: f"{number} <= threshold" for number in NUMBERS}
+        tests |= {category: f"array_contains(left_levels, string({category}))" for category in CATEGORIES}
+        goes_left = " ".join(f"WHEN {literal(feature)} THEN {test}" for feature, test in tests.items())
+        for depth, n_nodes in sorted(aggregate(nodes, ["node_depth"], n="count(*)").collect()):
+            at_depth = Lookup(nodes.where(f"node_depth = {depth}"), n_nodes)
+            moved = at_depth.attach(walkers, ["node_id"], spread=", ".join(FEATURES)).selectExpr(
+                *FEATURES,
+                f"coalesce(IF(CASE feature {goes_left} END, left_id, right_id), node_id) AS node_id",
+                "coalesce(prediction, reached) AS reached",
+            )
+            walkers = checkpoint(moved)
+        # Added in a fixed order, equal leaves give exactly equal means.
+        mean = "aggregate(sort_array(collect_list(reached)), 0D, (total, leaf) -> total + leaf) / count(*)"
+        means = Lookup.of(aggregate(walkers, FEATURES, **{name: mean}))
+        return means.attach(rows, FEATURES, spread="*").select(*rows.columns, name)

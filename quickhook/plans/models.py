@@ -6,16 +6,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quickhook.features.serving import season_candidates
 from quickhook.features.training import training_rows
-from quickhook.jobs import train
+from quickhook.jobs import promotion, train, tuning
 from quickhook.models import evaluation, regression
+from quickhook.models.bundle import Models
 from quickhook.models.evaluation import Holdout
-from quickhook.models.forest import Forest
+from quickhook.models.forest import FULL_GROWTH, Forest
 from quickhook.models.inputs import CHANGE, FEATURES, LINEAR_RUNS, WIN
-from quickhook.seasons import TRAINING_SEASONS
+from quickhook.models.stored_forest import StoredForest
+from quickhook.reports.serving_skew import serving_skew
+from quickhook.seasons import CURRENT_SEASON, TRAINING_SEASONS
+from quickhook.session import concurrently
 from quickhook.sources.feeds import Feeds
 from quickhook.sources.schemas import PITCH_KEY
 from quickhook.sources.scratch import checkpoint, new_folder
+from quickhook.sources.tables import write_table
 
 
 def training_table_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,6 +90,40 @@ def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.walk_forward(_model_rows(spark, folder, seasons=None))
 
 
+def full_forest_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Grow the forest to its full size, store it as a table of nodes, and score the season's candidates from that."""
+
+    def grow() -> DataFrame:
+        forest = train.fit_model(_model_rows(spark, folder), "runs", FULL_GROWTH)
+        return write_table(forest.node_table(spark), new_folder(spark, "nodes"))
+
+    nodes, candidates = concurrently(spark, grow, lambda: season_candidates(Feeds(spark, folder), CURRENT_SEASON))
+    scored = StoredForest.from_nodes(nodes).with_prediction(candidates, "pred_runs")
+    return scored.selectExpr(*PITCH_KEY, "person_id", "is_pitching", "pred_runs", f"{nodes.count()}L AS n_nodes")
+
+
+def forest_settings_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Test several depths and leaf sizes of the forest on a held-out season, and fit and save the best."""
+    return tuning.search_settings(_model_rows(spark, folder), tuning.settings_grid(), new_folder(spark, "search"))
+
+
+def leak_free_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs models' held-out errors with and without the features that contain the play's own outcome."""
+    return tuning.measure_leak(Feeds(spark, folder), new_folder(spark, "predictions"))
+
+
+def model_promotion(spark: SparkSession, folder: str) -> DataFrame:
+    """Test fresh models against the stored ones on the current season's plays, and release those that do better."""
+    feeds = Feeds(spark, folder)
+    return promotion.promote(feeds, new_folder(spark, "promotion"), CURRENT_SEASON, Models.from_feeds(feeds))
+
+
+def training_serving_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """How the actual pitcher's features differ between scoring and training, and how far that moves expected runs."""
+    feeds = Feeds(spark, folder)
+    return serving_skew(feeds, CURRENT_SEASON, StoredForest.from_nodes(feeds["model_trees"]))
+
+
 def _model_rows(spark: SparkSession, folder: str, seasons: Sequence[int] | None = TRAINING_SEASONS) -> DataFrame:
     rows = training_rows(Feeds(spark, folder), seasons)
     return checkpoint(rows.selectExpr(*PITCH_KEY, "game_year", *FEATURES, *train.LABELS.values()))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quickhook.features import serving
+from quickhook.features.plays import PLAY_ORDER, plate_appearances
 from quickhook.jobs.season import scored_candidates, season_decisions
 from quickhook.reports import managers
 from quickhook.scoring import figures, percentiles, regret, scorecards
-from quickhook.seasons import CURRENT_SEASON
+from quickhook.seasons import CURRENT_SEASON, form_seasons
 from quickhook.sources.feeds import Feeds
 from quickhook.sources.schemas import PITCH_KEY
 from quickhook.sources.scratch import checkpoint, new_folder
@@ -41,7 +42,9 @@ def overlooked_relievers(spark: SparkSession, folder: str) -> DataFrame:
 
 def hook_tendencies(spark: SparkSession, folder: str) -> DataFrame:
     """Which clubs change pitchers more often, or less, than the stored change model expects."""
-    return managers.hook_tendencies(_scored(spark, folder))
+    pitches = serving.clean_pitches(Feeds(spark, folder)).where(form_seasons(CURRENT_SEASON))
+    plays = plate_appearances(pitches, [*PLAY_ORDER, "pitching_team", "pitcher"])
+    return managers.hook_tendencies(_scored(spark, folder), plays)
 
 
 def situation_regret(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +80,8 @@ def score_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_percentiles_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Every club's game figure, ranked against only the history that existed on its day."""
-    ranked = percentiles.with_percentile_as_of(*_figures_and_totals(spark, folder))
+    published, totals = _figures_and_totals(spark, folder)
+    ranked = percentiles.with_percentile_as_of(published, percentiles.summarise_by_day(totals))
     return ranked.select(*_CLUB_IN_GAME, "game_date", *_RANK)
 
 

@@ -4,24 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from quickhook.features.plays import PLAY_ORDER
 from quickhook.functions.expressions import aggregate
+from quickhook.functions.scalars import flag
 from quickhook.scoring.figures import free_choices
 from quickhook.scoring.regret import best_alternatives
+from quickhook.sources.schemas import PITCH_KEY
 
 
-def hook_tendencies(scored: DataFrame) -> DataFrame:
-    """Each club's pitching changes against the number that the change model expected of it.
+def hook_tendencies(scored: DataFrame, plays: DataFrame) -> DataFrame:
+    """Each club's pitching changes at the scored plays, against the number that the change model expected of it.
 
     `z_score` is the difference in standard deviations: high for a quick hook, low for a club that leaves pitchers in.
+    Changes are found within each game among all `plays`. The feature `new_pitcher` won't do, since it compares the
+    interleaved plays of a doubleheader's games.
     """
+    side = f"OVER (PARTITION BY game_pk, pitching_team ORDER BY {', '.join(PLAY_ORDER)})"
+    changes = plays.selectExpr(*PITCH_KEY, f"coalesce({flag(f'pitcher <> lag(pitcher) {side}')}, 0) AS changed")
     actual, p = scored.where("is_pitching = 1 AND pred_new_pitcher IS NOT NULL"), "pred_new_pitcher"
     return aggregate(
-        actual,
+        actual.join(changes, list(PITCH_KEY)),
         ["pitching_team"],
         n_decisions="count(*)",
-        n_changes="sum(new_pitcher)",
+        n_changes="sum(changed)",
         expected_changes=f"sum({p})",
-        z_score=f"try_divide(sum(new_pitcher - {p}), sqrt(sum({p} * (1 - {p}))))",
+        z_score=f"try_divide(sum(changed - {p}), sqrt(sum({p} * (1 - {p}))))",
     )
 
 

@@ -20,6 +20,11 @@ def summarise(totals: DataFrame) -> DataFrame:
     return histogram(totals, "total")
 
 
+def summarise_by_day(totals: DataFrame) -> DataFrame:
+    """One such summary for each `game_date`."""
+    return histogram(totals, "total", ["game_date"])
+
+
 def store_summary(totals: DataFrame, path: str, earlier_path: str | None = None) -> DataFrame:
     """Write the summary of `totals`, merged with the one of earlier days at `earlier_path`, which stays as it is."""
     summary = summarise(totals)
@@ -33,7 +38,6 @@ def with_percentile(figures: DataFrame, summary: DataFrame) -> DataFrame:
     return derive(with_rank(figures, "runs_lost", summary), share_greater=_SHARE, percentile=_PERCENTILE)
 
 
-def with_percentile_as_of(figures: DataFrame, totals: DataFrame) -> DataFrame:
+def with_percentile_as_of(figures: DataFrame, daily_summaries: DataFrame) -> DataFrame:
     """Add the `percentile` that each figure had on its own day, among the totals dated up to then."""
-    ranked = with_rank_as_of(figures, "runs_lost", histogram(totals, "total", ["game_date"]), "game_date")
-    return derive(ranked, percentile=_PERCENTILE)
+    return derive(with_rank_as_of(figures, "runs_lost", daily_summaries, "game_date"), percentile=_PERCENTILE)

@@ -1,15 +1,21 @@
 """CSV with a header, in a dialect that gives back every value unchanged.
 
 Quoting follows RFC 4180. Null is an empty field and empty text is `""`, so no word is reserved for null.
+Readers find their columns by name in each file's own header, ignore all others, and take LF or CRLF line ends.
 """
 
 from __future__ import annotations
 
+import csv
 import uuid
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quickhook.sources.schemas import Schema, ddl
+from quickhook.functions.expressions import aggregate, is_in, literal
+from quickhook.sources.schemas import Schema, SchemaError, ddl
+from quickhook.sources.scratch import small_frame
 
 DIALECT = {
     "header": True,
@@ -23,6 +29,8 @@ DIALECT = {
 # A file whose values may hold line breaks can't be split among tasks, so files are kept moderate.
 ROWS_PER_FILE = 1_000_000
 
+MISSING_COLUMN, MALFORMED = "missing_column", "malformed"
+
 
 def write_csv(rows: DataFrame, path: str, folder_by: str | None = None) -> None:
     """Write `rows` in place of the files at `path`, or in place of the sub-folders for their `folder_by` values."""
@@ -32,16 +40,64 @@ def write_csv(rows: DataFrame, path: str, folder_by: str | None = None) -> None:
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, line_end: str = "\n") -> DataFrame:
-    """Read all CSV files at or below `path`. A wrong header or a malformed record fails the job."""
+def read_csv(spark: SparkSession, path: str, schema: Schema, multi_line: bool = True) -> DataFrame:
+    """Read all CSV files at or below `path`. A missing column or a malformed record fails the job.
+
+    If no value holds a line break, turn `multi_line` off, and several tasks can share a large file.
+    """
+    parts = [small_frame(spark, [], schema)]
     typed = [f"`{name}`" for name, kind in schema.items() if kind != "string"]
-    return (
-        spark.read.schema(ddl(schema))
-        .options(**DIALECT, lineSep=line_end, multiLine=True, recursiveFileLookup=True)
-        .options(mode="FAILFAST", enforceSchema=False)
-        # An empty field is always null. Naming a marker that no file holds keeps `""` from being null too.
-        .option("nullValue", uuid.uuid4().hex)
-        .csv(path)
+    for layout in _layouts(spark, path):
+        if missing := [name for name in schema if name not in layout.names]:
+            raise SchemaError(f"{layout.files[0]}: no column {', '.join(missing)}")
+        rows = layout.read(spark, path, schema, multiLine=multi_line, mode="FAILFAST")
         # Always true. It makes Spark convert, and so check, even the values that a query doesn't select.
-        .where(f"pmod(hash({', '.join(['0', *typed])}), 2) < 2")
-    )
+        parts.append(rows.where(f"pmod(hash({', '.join(['0', *typed])}), 2) < 2").select(*schema))
+    return reduce(DataFrame.union, parts)
+
+
+def inspect_csv(spark: SparkSession, path: str, schema: Schema, multi_line: bool = True) -> DataFrame:
+    """Like `read_csv`, but nothing fails. Each record comes with its `file` and any `fault`, and what can be read."""
+    parts = [small_frame(spark, [], {**schema, "file": "string", "fault": "string"})]
+    for layout in _layouts(spark, path):
+        columns = [f"`{name}`" if name in layout.names else f"CAST(NULL AS {kind})" for name, kind in schema.items()]
+        is_complete = all(name in layout.names for name in schema)
+        fault = f"IF(_unreadable IS NULL, NULL, {literal(MALFORMED)})" if is_complete else literal(MISSING_COLUMN)
+        rows = layout.read(spark, path, schema, multiLine=multi_line, mode="PERMISSIVE")
+        parts.append(rows.selectExpr(*columns, "_metadata.file_path", fault))
+    return reduce(DataFrame.union, parts)
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """The `files` that begin with the same line."""
+
+    first_line: str
+    files: list[str]
+
+    @property
+    def names(self) -> list[str]:
+        return [name.strip() for name in next(csv.reader([self.first_line.rstrip("\r")]), [])]
+
+    def read(self, spark: SparkSession, path: str, schema: Schema, **options: object) -> DataFrame:
+        """Every field by its place, so that a record with too few or too many is noticed. A name counts once."""
+        places = {self.names.index(name): name for name in schema if name in self.names}
+        fields = [places.get(place, f"_ignored_{place}") for place in range(len(self.names))]
+        reader = spark.read.schema(ddl({name: schema.get(name, "string") for name in [*fields, "_unreadable"]}))
+        if options["multiLine"]:
+            reader = reader.option("lineSep", "\r\n" if self.first_line.endswith("\r") else "\n")
+        return (
+            reader.options(**DIALECT, **options, recursiveFileLookup=True, columnPruning=False)
+            # An empty field is always null. Naming a marker that no file holds keeps `""` from being null too.
+            .options(nullValue=uuid.uuid4().hex, columnNameOfCorruptRecord="_unreadable")
+            .csv(path)
+            .where(is_in("_metadata.file_path", self.files))
+        )
+
+
+def _layouts(spark: SparkSession, path: str) -> list[_Layout]:
+    """Only each file's first split is scanned. Its name is collected, as it is by Spark to plan any scan."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    numbered = lines.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS place")
+    firsts = aggregate(numbered, ["file"], first_line="min_by(value, place)")
+    return [_Layout(*row) for row in sorted(aggregate(firsts, ["first_line"], files="collect_list(file)").collect())]

@@ -53,3 +53,8 @@ def latest_day(rows: DataFrame, day: str = "game_date") -> date:
     if latest is None:
         raise ValueError(f"there is no latest {day}: the table is empty")
     return latest
+
+
+def days_of(rows: DataFrame, day: str = "game_date") -> list[date]:
+    """The different dates in a column, in order. The calendar bounds their number."""
+    return sorted(found for (found,) in rows.select(day).dropna().distinct().collect())

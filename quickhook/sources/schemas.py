@@ -171,6 +171,28 @@ DECISIONS: Schema = {
 
 MESSAGES: Schema = {"game_date": "date", "game_pk": "bigint", "status": "string", "message": "string"}
 
+CORRECTIONS: Schema = {
+    "game_date": "date",
+    "game_pk": "bigint",
+    "old_status": "string",
+    "old_message": "string",
+    "new_status": "string",
+    "new_message": "string",
+}
+
+LISTINGS: Schema = {
+    "team": "string",
+    "roster_date": "date",
+    "player_id": "string",
+    "player_name": "string",
+    "pos": "string",
+    "jersey": "int",
+    "bats": "string",
+    "throws": "string",
+}
+
+REFUSED_DELIVERIES: Schema = {"roster_date": "date", "delivery": "string", "reason": "string"}
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column, or holds it with another type."""

@@ -12,7 +12,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quickhook.functions.expressions import derive, is_in
+from quickhook.functions.expressions import aggregate, derive, is_in, literal
+from quickhook.sources.feeds import days_of
 from quickhook.sources.schemas import Schema, ddl
 from quickhook.sources.scratch import checkpoint, measured_checkpoint
 
@@ -22,6 +23,11 @@ FEW_ROWS = 500_000
 # A delivery within this many months fills its files well enough without a second shuffle.
 FEW_MONTHS = 2
 
+# A keyed table takes this many sets of changes before it is written anew.
+CHANGES_PER_COPY = 24
+
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that match a path, which may hold wildcards, on any file system."""
@@ -51,6 +57,14 @@ class _DatedTable:
             return self._scan([self.path] if find(self.spark, self.path) else [])
         return self._scan(self._stored_months(days)).where(is_in(self.day, days))
 
+    def read_after(self, day: date | None) -> DataFrame:
+        """The rows of later days than `day`, without a look at earlier months; all rows for None."""
+        if day is None:
+            return self.read()
+        months = [f"{self.path}/{name}" for name in find(self.spark, f"{self.path}/month=*")]
+        later = self._scan([month for month in months if month >= self._month(day)])
+        return later.where(f"{self.day} > {literal(day)}")
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(ddl({**self.schema, "month": "string"}))
         if folders:
@@ -76,7 +90,7 @@ class Archive(_DatedTable):
         Returns the days of `rows`, whose number the calendar bounds. A caller who knows them can save that scan.
         """
         if days is None:
-            days = sorted(day for (day,) in rows.select(self.day).distinct().collect())
+            days = days_of(rows, self.day)
         unseen = rows.selectExpr(*self.schema).distinct()
         if self._stored_months(days):
             unseen = unseen.join(self.read(days), list(key), "left_anti")
@@ -118,9 +132,10 @@ class DayTable(_DatedTable):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Current records, one per `key`, in two copies that take turns: `a/version=7` and `b/version=8`, say.
+    """Current records, one per `key`: a whole copy such as `a/version=7`, and the changes since, such as `a/change=1`.
 
-    An upsert overwrites the older copy, so a stop at any moment leaves the newer one whole.
+    An upsert only adds its own records. Once in a while they are all folded into the other of two copies, so a stop
+    at any moment leaves the newer one whole.
     """
 
     spark: SparkSession
@@ -129,19 +144,33 @@ class KeyedTable:
     key: Sequence[str]
 
     def read(self) -> DataFrame:
-        """The records of the newest complete copy. A table that was never written is empty."""
+        """The records of the newest complete copy, with its complete changes. A table never written is empty."""
         version, copy = self._newest()
-        return self.spark.read.schema(ddl(self.schema)).parquet(*[f"{copy}/version={version}"] if version else [])
+        whole = self.spark.read.schema(ddl(self.schema)).parquet(*[f"{copy}/version={version}"] if version else [])
+        if not (changes := self._changes(copy)):
+            return whole
+        reader = self.spark.read.schema(ddl({**self.schema, "change": "int"})).option("basePath", copy)
+        record = f"max_by(struct({', '.join(self.schema)}), change)"
+        return self._overlaid(whole, aggregate(reader.parquet(*changes), self.key, record=record).select("record.*"))
 
     def upsert(self, records: DataFrame) -> None:
         """Insert the records, each in place of the stored one with its key. They may derive from `read()`."""
         version, copy = self._newest()
-        records = checkpoint(records.selectExpr(*self.schema))
-        merged = self.read().join(records, list(self.key), "left_anti").unionByName(records)
+        records, n_changes = records.selectExpr(*self.schema), len(self._changes(copy))
+        if copy and n_changes < CHANGES_PER_COPY:
+            records.write.mode("overwrite").options(**_MARK_SUCCESS).parquet(f"{copy}/change={n_changes + 1}")
+            return
+        merged = self._overlaid(self.read(), checkpoint(records))
         writer = derive(merged, version=f"{version + 1}L").hint("rebalance").write.partitionBy("version")
         spare = next(other for other in self._copies() if other != copy)
-        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-        writer.mode("overwrite").options(**options).parquet(spare)
+        writer.mode("overwrite").options(partitionOverwriteMode="static", **_MARK_SUCCESS).parquet(spare)
+
+    def _overlaid(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        return older.join(newer, list(self.key), "left_anti").unionByName(newer).select(*self.schema)
+
+    def _changes(self, copy: str | None) -> list[str]:
+        folders = [f"{copy}/{name}" for name in find(self.spark, f"{copy}/change=*")] if copy else []
+        return [folder for folder in folders if find(self.spark, f"{folder}/_SUCCESS")]
 
     def _copies(self) -> list[str]:
         return [f"{self.path}/a", f"{self.path}/b"]

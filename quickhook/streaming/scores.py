@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from quickhook.features import serving
-from quickhook.features.candidates import candidate_features, with_staff
+from quickhook.features.handover import Continuation
 from quickhook.features.plays import ENDS_PLAY, PLAY_INPUTS
 from quickhook.features.slots import Staffs
-from quickhook.functions.expressions import aggregate, literal
+from quickhook.functions.expressions import literal
+from quickhook.jobs.handovers import Handovers
 from quickhook.models.bundle import Models
 from quickhook.scoring.figures import game_figures
 from quickhook.scoring.regret import decisions
 from quickhook.seasons import form_seasons
 from quickhook.session import concurrently
-from quickhook.sources.feeds import Feeds
+from quickhook.sources.feeds import Feeds, latest_day
+from quickhook.sources.journal import Journal
 from quickhook.sources.schemas import PITCH_KEY, Schema
 from quickhook.streaming.job import StreamJob
 
@@ -37,7 +39,7 @@ class TeamGameScores(StreamJob):
     """Keeps each club's figure for each game of `season` equal to what a batch run over the pitches so far gives.
 
     A late pitch shifts the form behind every later play, so figures are restated from the first day that it can
-    reach. Rosters, clubs and aliases come from `feeds` and are taken to be static.
+    reach, starting from the latest handover before that. Rosters, clubs and aliases come from `feeds` and are static.
     """
 
     feeds: Feeds
@@ -52,26 +54,33 @@ class TeamGameScores(StreamJob):
     def update(self, batch: DataFrame) -> None:
         seen = self._seen_pitches(PLAY_INPUTS)
         days = seen.merge(batch.where(f"{ENDS_PLAY} AND {form_seasons(self.season)}"), PITCH_KEY)
-        pitches = seen.read()
-        if not days or pitches.where(f"game_year = {self.season}").isEmpty():
+        if not days:
             return
-        plays, staffs = concurrently(
+        self._handovers().discard_from(days[0])
+        in_season = seen.read_after(days[0] - timedelta(days=1)).where(f"game_year = {self.season}")
+        if in_season.isEmpty() and self.current().isEmpty():
+            return
+        features = self._features_from(days[0])
+        # New pitches reach back in one way only: a person's first known form stands in for their earlier days.
+        first = min(days[0], features.first_day_awaiting_debuts(since=days[0]) or days[0])
+        if features.earlier and first <= features.earlier.day:
+            features = self._features_from(first)
+        candidates = features.candidates(hindsight=True).where(f"game_date >= {literal(first)}")
+        # More pitches never take a decision away, so no stored day has to be emptied.
+        figures = game_figures(decisions(self.models.score(candidates)))
+        concurrently(
             self.spark,
-            lambda: serving.scoring_plays(self.feeds.using(pitches=pitches), self.season),
-            lambda: self.staffs,
+            lambda: self._table("figures", GAME_FIGURES).replace(figures),
+            lambda: self._handovers().save(self.season, features.hand_over(latest_day(features.plays))),
         )
-        affected = f"game_date >= {literal(self._first_affected_day(plays, days[0]))}"
-        candidates = candidate_features(plays, staffs).where(affected)
-        # More pitches never take a decision away, so no stored day has to be emptied.
-        self._table("figures", GAME_FIGURES).replace(game_figures(decisions(self.models.score(candidates))))
 
     def current(self) -> DataFrame:
         return self._table("figures", GAME_FIGURES).read()
 
-    def _first_affected_day(self, plays: DataFrame, first_new: date) -> date:
-        """New pitches reach back in one way only: a person's first known form stands in for their earlier days."""
-        staff = self.staffs.members.rows
-        pitched = with_staff(plays, staff).where("person_id = pitcher AND pitcher_woba IS NOT NULL")
-        debuts = aggregate(pitched, ["person_id"], debut="min(game_date)").where(f"debut >= {literal(first_new)}")
-        (first_listed,) = staff.join(debuts, "person_id", "left_semi").selectExpr("min(game_date)").first()
-        return min(first_new, first_listed or first_new)
+    def _handovers(self) -> Handovers:
+        return Handovers(Journal(self.spark, f"{self.folder}/handovers"))
+
+    def _features_from(self, day: date) -> Continuation:
+        earlier = self._handovers().latest(self.season, before=day)
+        pitches = self._seen_pitches(PLAY_INPUTS).read_after(earlier.day if earlier else None)
+        return Continuation.of(earlier, self.feeds.using(pitches=pitches), self.season, "true", lambda: self.staffs)

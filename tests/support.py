@@ -90,6 +90,20 @@ def data_files(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+@contextmanager
+def unreadable(folder):
+    """For the length of a block, the data files below a folder are damaged, so that reading any of them fails."""
+    contents = {path: path.read_bytes() for path in data_files(folder)}
+    assert contents
+    try:
+        for path in contents:
+            path.write_text("damaged on purpose")
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 @contextmanager
 def settings(spark, values):
     """Session settings for the length of a block."""

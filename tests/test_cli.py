@@ -5,10 +5,12 @@ import pytest
 
 from quickhook import cli
 from quickhook.jobs.warehouse import Warehouse
+from quickhook.models.bundle import Models
+from quickhook.models.forest import ForestSettings
 from quickhook.sources.csv_files import write_csv
 from quickhook.streaming.definitions import PITCHING_CHANGES_SQL
 from tests.league import LAST_DAY
-from tests.support import assert_same_rows
+from tests.support import Sql, assert_same_rows
 
 
 @pytest.fixture
@@ -31,7 +33,7 @@ def test_an_unknown_query_is_refused(run, capsys):
 def test_a_warehouse_is_filled_and_then_run_from_a_roster_csv(run, league, league_sql, tmp_path):
     write_csv(league["roster_positions"], f"{tmp_path}/lists")
     shared = f"--folder {tmp_path}/warehouse --roster-csv {tmp_path}/lists"
-    run(f"backfill {shared} --before {LAST_DAY}")
+    run(f"backfill {shared} --before {LAST_DAY} --hindsight")
     run(f"daily {shared} --run-date 2023-07-03 --save {tmp_path}/messages")
     assert_same_rows(pq.read_table(tmp_path / "messages"), league_sql.defined("daily_scorecard_run"))
 
@@ -42,10 +44,32 @@ def test_late_deliveries_are_merged_into_their_own_days(run, league, league_sql,
     assert_same_rows(Warehouse.at(league.spark, str(tmp_path)).pitches.read(), expected)
 
 
-def test_a_rescore_can_keep_all_decisions(run, league, league_sql, tmp_path):
-    run(f"rescore --folder {tmp_path} --all-decisions")
-    stored = Warehouse.at(league.spark, str(tmp_path)).decisions.read()
-    assert_same_rows(stored.drop("runs_scored"), league_sql.defined("situation_regret"))
+def test_a_rescore_keeps_all_decisions_and_so_the_yardstick_for_percentiles(run, league, league_sql, tmp_path):
+    run(f"rescore --folder {tmp_path}")
+    history = Warehouse.at(league.spark, str(tmp_path)).decisions
+    assert_same_rows(history.read().drop("runs_scored"), league_sql.defined("situation_regret"))
+    n_totals = len(league_sql.defined("score_distribution").drop_null())
+    assert history.summaries.read().selectExpr("sum(n_totals)").first()[0] == n_totals
+
+
+def test_a_catch_up_scores_each_day_in_its_own_season_or_writes_nothing(run, league, tmp_path):
+    days = f"--folder {tmp_path} --first 2022-12-31 --last 2023-01-02"
+    with pytest.raises(ValueError, match="2022-12-31 is no day of the season 2023"):
+        run(f"catch-up {days} --season 2023")
+    assert not list(tmp_path.iterdir())
+    run(f"backfill --folder {tmp_path} --before 2022-12-31")
+    run(f"catch-up {days}")
+    tables = Warehouse.at(league.spark, str(tmp_path))
+    statuses = {(str(row.game_date), row.status) for row in tables.messages.read().collect()}
+    assert statuses >= {("2022-12-31", "ok"), ("2023-01-01", "no_games"), ("2023-01-02", "ok")}
+    expected = Sql(league.folder, "game_date <= '2023-01-02'").defined("situation_regret")
+    assert_same_rows(tables.decisions.read().where("year(game_date) = 2023").drop("runs_scored"), expected)
+
+
+def test_the_forest_is_trained_with_the_given_settings(run, league, tmp_path):
+    run(f"train --folder {tmp_path} --n-trees 2 --max-depth 3 --seed 9 --number-bins 40")
+    expected = ForestSettings(n_trees=2, max_depth=3, seed=9, number_bins=40)
+    assert Models.load(league.spark, f"{tmp_path}/models").runs.settings == expected
 
 
 def test_a_stream_catches_up_and_stops(run, league, league_sql, tmp_path):

@@ -116,6 +116,13 @@ def test_fits_to_few_and_dirty_rows_leave_no_gradient(league, league_sql, query,
     assert np.abs(design.T @ (rows[formula.label] - probabilities)).max() / len(rows) < 1e-5
 
 
+def test_a_fit_that_does_not_converge_raises_and_nothing_is_published(league, tmp_path, monkeypatch):
+    monkeypatch.setattr(regression, "MAX_PASSES", 1)
+    with pytest.raises(regression.ConvergenceError):
+        train.train_and_publish(league, str(tmp_path), settings=ForestSettings(n_trees=1, max_depth=1))
+    assert not (tmp_path / "models").exists()
+
+
 def test_a_linear_model_survives_storage_and_ignores_unknown_levels(spark, tmp_path):
     estimates = {"intercept": 1.0, "x": 2.0, "x:z": -1.0, "z": None, "hand=it's=a:b": 10.0}
     model = LinearModel(estimates, False, dict.fromkeys(estimates, 0.5), {"hand": ["L", "it's=a:b"]}, n_rows=9)
@@ -210,6 +217,11 @@ def test_importance_finds_the_features_that_make_the_label(table):
     assert ranked.split_share.sum() == pytest.approx(1)
 
 
+def test_the_importance_query_ranks_every_feature_and_the_base_out_state_near_the_top(sample):
+    ranked = column(queries.forest_feature_importance(sample.spark, sample.folder), "feature", "rank")
+    assert sorted(ranked) == sorted(FEATURES) and "state" in ranked[:3]
+
+
 def test_the_training_job_publishes_models_that_beat_the_mean(league, league_sql, tmp_path):
     report = {row.model_name: row for row in train.train_and_publish(league, str(tmp_path)).collect()}
     rows = league_sql.defined("training_table_build").to_pandas()

@@ -7,12 +7,12 @@ from types import SimpleNamespace
 import pytest
 
 from quickhook.functions.expressions import derive
-from quickhook.jobs import ingest
+from quickhook.jobs import ingest, roster_deliveries
 from quickhook.jobs.train import build_training_table
 from quickhook.sources import scratch, tables
 from quickhook.sources.csv_files import read_csv, write_csv
 from quickhook.sources.feeds import Feeds
-from quickhook.sources.schemas import PITCHES, SchemaError
+from quickhook.sources.schemas import PITCHES, ROSTER_POSITIONS, SchemaError
 from quickhook.sources.snapshots import combine_snapshots
 from quickhook.sources.tables import Archive, DayTable, KeyedTable
 from tests.league import AWKWARD_TEXTS
@@ -77,10 +77,24 @@ def test_merging_ignores_what_a_killed_write_left_behind(spark, archive):
     assert column(archive.read(), "id", "id") == [1, 2, 3, 5]
 
 
-def test_an_upsert_keeps_other_records_even_if_it_is_stopped(spark, tmp_path):
+def test_an_upsert_of_one_key_rewrites_no_file(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/notes", NOTES, ["id"])
+    table.upsert(frame(spark, THREE_DAYS, **NOTES))
+    before = data_files(table.path)
+    for note in "yz":
+        table.upsert(frame(spark, [(2, TUESDAY, note)], **NOTES))
+    assert before.items() < data_files(table.path).items()
+    assert column(table.read(), "note", "id") == ["a", "z", "c"]
+
+
+@pytest.mark.parametrize("changes_per_copy", [0, 1, 9])
+def test_an_upsert_keeps_other_records_even_if_it_is_stopped(spark, tmp_path, monkeypatch, changes_per_copy):
+    monkeypatch.setattr(tables, "CHANGES_PER_COPY", changes_per_copy)
     table = KeyedTable(spark, f"{tmp_path}/notes", NOTES, ["id"])
     table.upsert(frame(spark, [(number, MONDAY, "old") for number in range(5)], **NOTES))
     frame(spark, [(9, MONDAY, "half written")], **NOTES).write.parquet(f"{table.path}/b/version=2")
+    frame(spark, [(9, MONDAY, "half written")], **NOTES).write.parquet(f"{table.path}/a/change=1/unfinished")
+    assert table.read().count() == 5
     table.upsert(derive(table.read().where("id = 4"), id="explode(array(id, id + 1))", note="'new'"))
     table.upsert(frame(spark, [], **NOTES))
     assert column(table.read(), "note", "id") == ["old"] * 4 + ["new"] * 2
@@ -99,8 +113,8 @@ def test_csv_gives_back_every_text(spark, tmp_path):
 # Files that are damaged on purpose.
 @pytest.mark.parametrize(
     "content",
-    ["id,game_date,note\n1,not a date,x\n", "id,game_date,note\n1,2023-08-01\n", "id,note,game_date\n1,,\n"],
-    ids=["value", "length", "header"],
+    ["id,game_date,note\n1,not a date,x\n", "id,game_date,note\n1,2023-08-01\n", "id,note,game_date\r\n1,,,\r\n"],
+    ids=["value", "too few", "too many"],
 )
 def test_a_malformed_csv_fails_even_where_the_damage_is_not_selected(spark, tmp_path, content):
     (tmp_path / "notes.csv").write_text(content)
@@ -108,6 +122,40 @@ def test_a_malformed_csv_fails_even_where_the_damage_is_not_selected(spark, tmp_
         read_csv(spark, str(tmp_path), NOTES).select("id").collect()
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_csv_columns_are_found_by_name_in_each_file_whatever_its_line_ends(spark, tmp_path, multi_line):
+    (tmp_path / "plain.csv").write_bytes(b"id,game_date,note\n1,2023-07-31,a\n")
+    (tmp_path / "other system.csv").write_bytes(b'\xef\xbb\xbf"note",game_date,id\r\nb,2023-08-01,2\r\n')
+    (tmp_path / "wide.csv").write_bytes(b'"x,y",id,ID,game_date,note\r\n"""1"",2",3,no,2023-08-02,"c"')
+    assert sorted(read_csv(spark, str(tmp_path), NOTES, multi_line).collect()) == THREE_DAYS
+
+
+def test_a_csv_without_a_declared_column_is_refused(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("id,remark,game_date\n1,,\n")
+    with pytest.raises(SchemaError, match="notes.csv: no column note"):
+        read_csv(spark, str(tmp_path), NOTES)
+
+
+def test_a_faulty_roster_delivery_is_refused_whole_until_it_is_mended(spark, league, tmp_path):
+    def deliver(name, day, extra=""):
+        path = tmp_path / "in box" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"{','.join(ROSTER_POSITIONS)}\n{name},Made Up,RP,07,R,L,an,{day}\n{extra}")
+
+    def load():
+        report = roster_deliveries.load_deliveries(f"{tmp_path}/in box", league["team_aliases"], f"{tmp_path}/out")
+        return sorted(report.collect()), roster_deliveries.quarantine(spark, f"{tmp_path}/out").read().collect()
+
+    deliver("monday.csv", MONDAY)
+    deliver("tuesday/1.csv", TUESDAY)
+    deliver("tuesday/2.csv", TUESDAY, extra="cut off\n")
+    report, (refused,) = load()
+    assert report == [(MONDAY, "loaded", 1, 1, 1, 1, 0), (TUESDAY, "malformed", 0, 0, 0, 0, 0)]
+    assert refused.delivery.endswith("/tuesday") and refused.reason == "malformed"
+    deliver("tuesday/2.csv", TUESDAY)
+    assert load() == ([report[0], (TUESDAY, "loaded", 2, 1, 2, 2, 0)], [])
+
+
 def test_snapshots_combine_by_column_name(spark, tmp_path):
     frame(spark, [(1, "a"), (2, None)], id="int", old="string").write.parquet(f"{tmp_path}/then")
     frame(spark, [(None, 2), (0.5, 3)], new="double", id="int").write.parquet(f"{tmp_path}/now")
