@@ -37,9 +37,10 @@ SHAPES = (
 KINDS = (*[kind for kind, _, _ in SHAPES], NOVEL)
 
 SENSITIVE_NAME = "pass|pwd|secret|token|key|credential|auth|bearer|signature|session|cookie"
+SENSITIVE_IDENTIFIER = rf"""(?:{SENSITIVE_NAME})[\w.-]{{0,32}}["'\]]{{0,2}}"""
 VALUE = r"[A-Za-z0-9+/_=.~!#$%^&*-]{12,}"
 CANDIDATE = (
-    rf"""(?i)(?:{SENSITIVE_NAME})[\w.-]{{0,32}}["'\]]{{0,2}}(?:[ \t]{{0,8}}[:=>]{{1,2}}| is| )[ \t]{{0,8}}["'`]?"""
+    rf"""(?i){SENSITIVE_IDENTIFIER}(?:[ \t]{{0,8}}[:=>]{{1,2}}| is| )[ \t]{{0,8}}["'`]?"""
     rf"(?:(?:bearer|basic|token) )?({VALUE})|://[\w.%-]{{1,64}}:({VALUE})@"
 )
 WORTH_A_LOOK = rf"(?i:{SENSITIVE_NAME})|AKIA|[0-9a-f]{{24}}|://[\w.%-]+:"
@@ -64,11 +65,12 @@ Span = tuple[str, int, int, float | None]
 
 
 def identifier_dictionary(docs: DataFrame, size: int = 4000) -> bytes:
-    """The `size` words that most often follow a sensitive name on its line, in all of `docs`.
+    """The `size` words that most often follow, on its line, a sensitive name that is assigned or called in `docs`.
 
     Candidate values are left out, equal lines count once and a word needs three, so no secret vouches for itself.
     """
-    stretch, word = literal(rf"(?i)(?:{SENSITIVE_NAME})[^\n]{{0,{REACH}}}"), literal("[A-Z]?[a-z]{3,24}|[A-Z]{4,24}")
+    stretch = literal(rf"(?i){SENSITIVE_IDENTIFIER}[ \t]{{0,8}}[:=(][^\n]{{0,{REACH}}}")
+    word = literal("[A-Z]?[a-z]{3,24}|[A-Z]{4,24}")
     stretches = docs.selectExpr(f"explode(regexp_extract_all({TEXT}, {stretch}, 0)) AS stretch").distinct()
     outside_values = f"regexp_replace(stretch, {literal(CANDIDATE)}, ' ')"
     words = stretches.selectExpr(f"explode(array_distinct(regexp_extract_all({outside_values}, {word}, 0))) AS word")
