@@ -24,6 +24,9 @@ from quickhook.sources.scratch import checkpoint
 # By default the scarcest domain is used up but for this share, which leaves the rates room to move.
 HEADROOM = 0.02
 
+# Lengths of a step that each pass tries. The longer ones help where most rates are held at a bound.
+STEP_LENGTHS = (1, 2, 4, 8, 16, 64, 256)
+
 # Targets are out of reach once a step removes less than this share of the squared error.
 STALLED = 0.005
 
@@ -68,19 +71,17 @@ class Mixture:
         shares = _target_shares(supply, np.array([weights.get(name, np.nan) for name in classifier.domains]), led > 0)
         if total_tokens is None:
             most = np.min(supply[shares > 0] / shares[shares > 0])
-            total_tokens = max_rate * max((1 - HEADROOM) * most, 2 * most - supply.sum())
+            # A corpus that already has its shares needs no room, and stays whole.
+            total_tokens = max_rate * (most - min(HEADROOM * most, supply.sum() - most))
         first_rate = min(total_tokens / supply.sum(), max_rate)
         mixture = cls(classifier, shares * total_tokens, first_rate * supply, max_rate, first_rate)
         # Measuring the error against the domains' overlaps makes a step of 1 safe, and exact if no bound is met.
-        metric, error = np.linalg.pinv(np.array(overlaps), rcond=1e-12, hermitian=True), np.inf
+        metric, before = np.linalg.pinv(np.array(overlaps), rcond=1e-12, hermitian=True), np.inf
         while True:
-            shortfall = mixture.targets - mixture.expected
-            error, before = shortfall @ metric @ shortfall, error
+            shortfall, error = mixture.targets - mixture.expected, mixture._error(metric)
             if np.abs(shortfall).max() <= tolerance * total_tokens or not 0 < error < (1 - STALLED) * before:
                 return mixture
-            mixture = replace(mixture, steps=(*mixture.steps, metric @ shortfall))
-            rated = derive(alike, rate=mixture._rate())
-            mixture = replace(mixture, expected=_token_sums(rated, [f"rate * {chance}" for chance in chances]))
+            mixture, before = mixture._descend(alike, metric), error
 
     def rates(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """For every document `doc_id`, `n_tokens`, its likeliest `domain`, the `posterior`, `rate` and `n_copies`.
@@ -96,6 +97,18 @@ class Mixture:
         """Each document, with all its columns, as often as `rates` says. Nothing is shuffled."""
         return self._drawn(docs, seed).selectExpr("whole", "explode(array_repeat(0, n_copies))").select("whole.*")
 
+    def _error(self, metric: np.ndarray) -> float:
+        return (self.targets - self.expected) @ metric @ (self.targets - self.expected)
+
+    def _descend(self, alike: DataFrame, metric: np.ndarray) -> Mixture:
+        """One projected step along the gradient, as long as gives the least error. All lengths share one pass."""
+        direction, places = metric @ (self.targets - self.expected), range(len(self.targets))
+        trials = [replace(self, steps=(*self.steps, length * direction)) for length in STEP_LENGTHS]
+        rated = derive(alike, rates=f"array({', '.join(trial._rate() for trial in trials)})")
+        sums = _token_sums(rated, [f"rates[{n}] * posterior[{place}]" for n in range(len(trials)) for place in places])
+        reached = [replace(trial, expected=tokens) for trial, tokens in zip(trials, np.split(sums, len(trials)))]
+        return min(reached, key=lambda trial: trial._error(metric))
+
     def _drawn(self, docs: DataFrame, seed: int) -> DataFrame:
         classified = docs.select("doc_id", F.struct("*").alias("whole"), self.classifier.classify().alias("found"))
         rated = derive(classified.select("doc_id", "whole", "found.*"), rate=self._rate())
