@@ -57,7 +57,7 @@ def _odd_rows():
         *ordinary,
         *(None, "", " \t\r\n\v\f", "x", "Two words", "ONE two Three", "no\xa0break or\x85blank \0 😀 İß"),
         *(ordinary[0], ordinary[0] + " ", ordinary[1].replace(" ", "\t"), ordinary[2] + "tail", ordinary[2] + "tale"),
-        *("a b c d e f g h " * 3, "same line\n\nsame line\n \n \nsame line \nsame line", "ha " * 9, "#1 <b>| & $5 * 7%"),
+        *("a b c d e f g h " * 3, "same line\n\nsame line\n \n \nsame line \nsame line", "ha " * 9, "#1 <b>| &$5 *7%"),
         # Longer than two of the blocks that kernels work in.
         prose(draw, 500) * 800,
     ]

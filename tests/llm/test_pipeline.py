@@ -51,6 +51,6 @@ def test_every_stage_takes_effect_on_the_sample_corpus(spark, corpus_folder):
 
 def test_the_mixing_report_gives_the_weights(spark, corpus_folder):
     rates = queries.mixing_rates(spark, corpus_folder)
-    expected = rates.selectExpr("posexplode(posterior)", "n_tokens * rate AS tokens").selectExpr("pos", "col * tokens t")
-    _, *tokens = column(expected.groupBy("pos").sum("t"), "sum(t)", "pos")
+    expected = rates.selectExpr("posexplode(transform(posterior, chance -> chance * n_tokens * rate))")
+    _, *tokens = column(expected.groupBy("pos").sum("col"), "sum(col)", "pos")
     assert [part / sum(tokens) for part in tokens] == pytest.approx(list(queries.DOMAIN_WEIGHTS.values()), abs=1e-3)
