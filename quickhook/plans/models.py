@@ -12,7 +12,8 @@ from quickhook.jobs import promotion, train, tuning
 from quickhook.models import evaluation, regression
 from quickhook.models.bundle import Models
 from quickhook.models.evaluation import Holdout
-from quickhook.models.forest import FULL_GROWTH, Forest
+from quickhook.models.forest import Forest
+from quickhook.models.full_forest import grow_forest
 from quickhook.models.inputs import CHANGE, FEATURES, LINEAR_RUNS, WIN
 from quickhook.models.stored_forest import StoredForest
 from quickhook.reports.serving_skew import serving_skew
@@ -94,8 +95,8 @@ def full_forest_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Grow the forest to its full size, store it as a table of nodes, and score the season's candidates from that."""
 
     def grow() -> DataFrame:
-        forest = train.fit_model(_model_rows(spark, folder), "runs", FULL_GROWTH)
-        return write_table(forest.node_table(spark), new_folder(spark, "nodes"))
+        rows = train.fitting_rows(_model_rows(spark, folder), "runs")
+        return write_table(grow_forest(rows), new_folder(spark, "nodes"))
 
     nodes, candidates = concurrently(spark, grow, lambda: season_candidates(Feeds(spark, folder), CURRENT_SEASON))
     scored = StoredForest.from_nodes(nodes).with_prediction(candidates, "pred_runs")

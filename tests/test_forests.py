@@ -13,15 +13,17 @@ from quickhook.jobs import promotion, train, tuning
 from quickhook.models import stored_forest
 from quickhook.models.bundle import Models, releases
 from quickhook.models.forest import Forest, ForestSettings
+from quickhook.models.full_forest import FULL_GROWTH, grow_forest
 from quickhook.models.inputs import FEATURES, NUMBERS
 from quickhook.models.linear import LinearModel
 from quickhook.models.stored_forest import StoredForest
+from quickhook.operators.skew import BLOCK_ROWS_SETTING
 from quickhook.plans import models as queries
 from quickhook.reports.serving_skew import COMPARED
 from quickhook.sources.journal import Journal
 from quickhook.sources.schemas import MODEL_TREES, PITCH_KEY
 from tests.league import LEVELS, RANGES, write_feed
-from tests.support import Sql, assert_same_rows
+from tests.support import Sql, assert_same_rows, settings
 
 SMALL = ForestSettings(n_trees=3, max_depth=3)
 KEY = list(PITCH_KEY)
@@ -80,12 +82,22 @@ def test_a_forest_too_large_to_broadcast_gives_the_same_by_joins(league, table,
     assert_same_rows(forest.with_prediction(table, "runs"), expected)
 
 
-def test_a_fitted_forest_predicts_the_same_from_its_node_table(spark, table):
-    forest = Forest.fit(table.dropna(), ForestSettings(n_trees=3, max_depth=9))
-    nodes = forest.node_table(spark).checkpoint()
+def test_a_grown_tree_splits_until_it_has_learnt_a_rule_and_no_further(table):
+    rows = derive(table.dropna(), runs_scored="3 * int(inning IN (2, 5)) + int(score_diff > 0)").where("inning < 7")
+    nodes = grow_forest(rows, ForestSettings(n_trees=3, features_per_split=14, max_depth=30)).checkpoint()
     assert nodes.dtypes == list(MODEL_TREES.items())
-    assert nodes.selectExpr("count(DISTINCT node_id)", "max(node_depth)").first() == (forest.n_nodes, forest.depth)
-    assert_same_rows(StoredForest.from_nodes(nodes).with_prediction(table, "y"), forest.with_prediction(table, "y"))
+    levels = nodes.groupBy("node_depth", "kind", "feature").count().collect()
+    assert sorted(levels) == [(0, "level", "inning", 3), (1, "number", "score_diff", 6), (2, "leaf", "", 12)]
+    assert StoredForest.from_nodes(nodes).with_prediction(rows, "runs").where("runs != runs_scored").isEmpty()
+
+
+def test_splitting_large_nodes_in_spark_grows_the_same_forest(spark, table):
+    few_trees = replace(FULL_GROWTH, n_trees=2)
+    in_tasks = grow_forest(table.dropna(), few_trees).toArrow()
+    with settings(spark, {BLOCK_ROWS_SETTING: 300}):
+        assert_same_rows(grow_forest(table.dropna(), few_trees).drop("left_levels"), in_tasks.drop("left_levels"), 0)
+    n_leaves = in_tasks["kind"].to_pylist().count("leaf")
+    assert 100 < n_leaves < 2 * table.count() / FULL_GROWTH.min_leaf_rows
 
 
 def test_the_full_forest_scores_every_complete_candidate(league, league_sql):
