@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quickhook.functions.expressions import derive
 from quickhook.models.inputs import CATEGORIES, FEATURES, NUMBERS, Levels, in_level_order, unless_missing
+from quickhook.operators.skew import block_rows
 
 _INDEXES = [f"_{category}_index" for category in CATEGORIES]
 _VECTOR, _PREDICTION = "_features", "_prediction"
@@ -22,7 +23,7 @@ class ForestSettings:
 
     n_trees: int = 40
     features_per_split: int = 10
-    max_depth: int = 7
+    max_depth: int = 12
     min_leaf_rows: int = 5
     number_bins: int = 32
     seed: int = 42
@@ -55,7 +56,9 @@ class Forest:
             maxBins=max(settings.number_bins, most_levels + 1),
             seed=settings.seed,
         )
-        return cls(Pipeline(stages=[indexer, assembler, regressor]).fit(rows))
+        # Every task sends a histogram for each open node, which in deep trees outweighs a small task's rows.
+        few_tasks = rows.coalesce(rows.count() // block_rows(rows.sparkSession) + 1)
+        return cls(Pipeline(stages=[indexer, assembler, regressor]).fit(few_tasks))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forest:
