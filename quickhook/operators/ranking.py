@@ -32,7 +32,8 @@ def with_rank(figures: DataFrame, figure: str, cells: DataFrame) -> DataFrame:
     """Add `n_history`, the number of totals in the histogram `cells`, and `n_greater`, those above the figure."""
     figures = _in_hundredths(figures, figure)
     grid = merge_histograms(cells, figures.selectExpr("hundredths", "0L AS n_totals"))
-    return figures.join(_ranks(grid, ""), "hundredths").drop("hundredths")
+    # The figures crowd into few hundredths, and the grid has one row for each, so it goes to them.
+    return figures.join(_ranks(grid, "").hint("broadcast"), "hundredths").drop("hundredths")
 
 
 def with_rank_as_of(figures: DataFrame, figure: str, daily_cells: DataFrame, day: str) -> DataFrame:
