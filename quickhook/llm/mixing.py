@@ -24,6 +24,9 @@ from quickhook.sources.scratch import checkpoint
 # By default the scarcest domain is used up but for this share, which leaves the rates room to move.
 HEADROOM = 0.02
 
+# However scarce a domain is, the others get their shares of at least this much of the corpus.
+LEAST_SCALE = 0.5
+
 # Lengths of a step that each pass tries. The longer ones help where most rates are held at a bound.
 STEP_LENGTHS = (1, 2, 4, 8, 16, 64, 256)
 
@@ -55,8 +58,9 @@ class Mixture:
         """Fit rates from 0 to `max_rate` to all of `docs`, until no domain misses its share by over `tolerance`.
 
         A domain without a weight keeps its present share, and the others divide the rest by their weights. One that
-        is no document's likeliest counts as absent. `total_tokens` defaults to the most that allows these shares. If
-        no rates reach the targets, the least-squares ones are returned, and `expected` shows what they give.
+        is no document's likeliest counts as absent. `total_tokens` defaults to the most that allows these shares,
+        except that a domain too scarce for its share of half the corpus just gives what it has. If no rates reach the
+        targets, the least-squares ones are returned, and `expected` shows what they give.
         """
         if min(weights.values(), default=0) < 0 or max_rate <= 0:
             raise ValueError("weights can't be negative, and the greatest rate must be positive")
@@ -69,17 +73,14 @@ class Mixture:
         if not supply.any():
             return cls(classifier, supply, supply, max_rate, min(1.0, max_rate))
         shares = _target_shares(supply, np.array([weights.get(name, np.nan) for name in classifier.domains]), led > 0)
-        if total_tokens is None:
-            most = np.min(supply[shares > 0] / shares[shares > 0])
-            # A corpus that already has its shares needs no room, and stays whole.
-            total_tokens = max_rate * (most - min(HEADROOM * most, supply.sum() - most))
-        first_rate = min(total_tokens / supply.sum(), max_rate)
-        mixture = cls(classifier, shares * total_tokens, first_rate * supply, max_rate, first_rate)
+        targets = max_rate * _largest_targets(supply, shares) if total_tokens is None else shares * total_tokens
+        first_rate = min(targets.sum() / supply.sum(), max_rate)
+        mixture = cls(classifier, targets, first_rate * supply, max_rate, first_rate)
         # Measuring the error against the domains' overlaps makes a step of 1 safe, and exact if no bound is met.
         metric, before = np.linalg.pinv(np.array(overlaps), rcond=1e-12, hermitian=True), np.inf
         while True:
             shortfall, error = mixture.targets - mixture.expected, mixture._error(metric)
-            if np.abs(shortfall).max() <= tolerance * total_tokens or not 0 < error < (1 - STALLED) * before:
+            if np.abs(shortfall).max() <= tolerance * targets.sum() or not 0 < error < (1 - STALLED) * before:
                 return mixture
             mixture, before = mixture._descend(alike, metric), error
 
@@ -129,6 +130,13 @@ def _token_sums(rows: DataFrame, factors: list[str]) -> np.ndarray:
     return np.array(rows.selectExpr(*[f"coalesce(sum(n_tokens * {factor}), 0D)" for factor in factors]).first())
 
 
+def _largest_targets(supply: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    most = np.min(supply[shares > 0] / shares[shares > 0])
+    # A corpus that already has its shares needs no room, and stays whole.
+    room = min(HEADROOM, supply.sum() / most - 1)
+    return (1 - room) * np.minimum(shares * max(most, LEAST_SCALE * supply.sum()), supply)
+
+
 def _target_shares(supply: np.ndarray, weights: np.ndarray, present: np.ndarray) -> np.ndarray:
     shares, steered = supply / supply.sum(), present & ~np.isnan(weights)
     if weights[steered].any():

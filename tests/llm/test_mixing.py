@@ -60,6 +60,12 @@ def test_targets_out_of_reach_leave_rates_at_their_bounds(docs, classifier):
     assert mixture.expected[2] < mixture.targets[2]
 
 
+def test_a_domain_with_one_document_does_not_shrink_the_corpus_to_its_size(docs, classifier):
+    nearly_pure = docs.where("doc_id = 3 OR (doc_id < 400 AND doc_id % 4 != 3)")
+    _, _, rates, _ = as_arrays(Mixture.fit(nearly_pure, classifier, {"north": 0.8, "south": 0.2}).rates(nearly_pure))
+    assert rates[3] > 0.9 and np.delete(rates, 3) == pytest.approx(0.4, abs=0.02)
+
+
 def test_odd_rows_keep_their_columns_and_an_unweighted_domain_its_share(odd, classifier):
     mixture = Mixture.fit(odd, classifier, {"north": 1})
     assert bag(mixture.rates(odd).select("doc_id", "n_copies")) == bag((doc_id, 1) for doc_id, _ in ODD_ROWS)
