@@ -7,6 +7,7 @@ import pytest
 
 from quickhook.session import LOCAL_JVM_OPTIONS, build_session
 from quickhook.sources.feeds import Feeds
+from tests import processes
 from tests.league import write_league
 from tests.support import AS_IF_LARGE, Sql, settings
 
@@ -14,6 +15,10 @@ from tests.support import AS_IF_LARGE, Sql, settings
 QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
+def pytest_configure(config):
+    config.pluginmanager.register(processes.SharedRun(config))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a time zone far from UTC, which no result may depend on."""
@@ -22,6 +27,7 @@ def spark(tmp_path_factory):
         settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} {QUICK_COMPILER_ONLY}",
+            "spark.driver.memory": "5g",
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
