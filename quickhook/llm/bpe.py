@@ -6,7 +6,7 @@ import base64
 import heapq
 import os
 import struct
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from pathlib import Path
 
@@ -35,20 +35,11 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     There are no special tokens. An empty text has no tokens. Each different piece of a block of texts is merged
     once, and workers remember the pieces they have seen.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("byte-level BPE needs a rank for each of the 256 bytes")
-    tables = docs.sparkSession.sparkContext.broadcast((dict(ranks), code_point_kinds(), _vocabulary(ranks)))
-    memo = Memo()
+    encoder, lengths = _encoder(ranks), np.diff(Texts.of(_vocabulary(ranks)).bounds)
 
     def encode_block(texts: Texts) -> pa.StructArray:
-        ranks, kinds, vocabulary = tables.value
-        pieces, piece_bounds = split_pieces(texts, kinds)
-        different, places = pieces.distinct()
-        merged = pa.array(memo.map(partial(merge_pairs, ranks), different.to_list()), pa.large_binary())
-        packed = Texts.of(merged.take(places))
-        ids, bounds = packed.data.view("<i4"), packed.bounds[piece_bounds] // 4
-        starts = bounds_of(np.diff(Texts.of(vocabulary).bounds).take(ids))[:-1]
-        offsets = starts - np.repeat(texts.bounds[:-1], np.diff(bounds))
+        ids, bounds = encoder(texts)
+        offsets = bounds_of(lengths.take(ids))[:-1] - np.repeat(texts.bounds[:-1], np.diff(bounds))
         return as_struct(token_ids=as_lists(ids, bounds), offsets=as_lists(offsets.astype(np.int32), bounds))
 
     tokens = over_texts(encode_block, "token_ids array<int>, offsets array<int>")
@@ -57,25 +48,28 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
 
 def decode(token_ids: Column | str, ranks: Ranks) -> Column:
     """The bytes that arrays of ids stand for; none for a null array. An id that is no token fails the job."""
-    vocabulary = SparkSession.active().sparkContext.broadcast(_vocabulary(ranks))
+    decoder = _decoder(ranks)
 
     def decode_batch(lists: pa.Array) -> pa.Array:
-        tokens = vocabulary.value.take(lists.flatten())
-        if tokens.null_count:
-            raise ValueError("some ids are not in the vocabulary")
-        tokens = Texts.of(tokens)
-        return Texts(tokens.data, tokens.bounds[_list_bounds(lists)]).to_arrow()
+        return decoder(lists.flatten(), bounds_of(lists.value_lengths().fill_null(0).to_numpy()))
 
     return F.arrow_udf(decode_batch, "binary")(token_ids)
 
 
-def pack(token_ids: Column | str) -> Column:
-    """Arrays of ids as little-endian unsigned 32-bit integers, the form in which trainers map them into memory."""
+def round_trip(docs: DataFrame, ranks: Ranks) -> DataFrame:
+    """Encode and decode in one worker: for every document `doc_id`, `token_ids`, `packed_ids` and the `decoded` bytes.
+
+    Packed ids are little-endian unsigned 32-bit integers, the form in which trainers map them into memory.
+    """
+    encoder, decoder = _encoder(ranks), _decoder(ranks)
 
-    def pack_batch(lists: pa.Array) -> pa.Array:
-        return Texts(lists.flatten().to_numpy().astype("<u4").view(np.uint8), 4 * _list_bounds(lists)).to_arrow()
+    def there_and_back(texts: Texts) -> pa.StructArray:
+        ids, bounds = encoder(texts)
+        packed = Texts(ids.view(np.uint8), 4 * bounds).to_arrow()
+        return as_struct(token_ids=as_lists(ids, bounds), packed_ids=packed, decoded=decoder(ids, bounds))
 
-    return F.arrow_udf(pack_batch, "binary")(token_ids)
+    tokens = over_texts(there_and_back, "token_ids array<int>, packed_ids binary, decoded binary")
+    return docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
 
 
 def merge_pairs(ranks: Ranks, piece: bytes) -> bytes:
@@ -102,10 +96,37 @@ def merge_pairs(ranks: Ranks, piece: bytes) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _encoder(ranks: Ranks) -> Callable[[Texts], tuple[np.ndarray, np.ndarray]]:
+    """A kernel that gives the ids of all texts, and the bounds of each text's run of them."""
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("byte-level BPE needs a rank for each of the 256 bytes")
+    tables, memo = SparkSession.active().sparkContext.broadcast((dict(ranks), code_point_kinds())), Memo()
+
+    def encoder(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        ranks, kinds = tables.value
+        pieces, piece_bounds = split_pieces(texts, kinds)
+        different, places = pieces.distinct()
+        merged = pa.array(memo.map(partial(merge_pairs, ranks), different.to_list()), pa.large_binary())
+        packed = Texts.of(merged.take(places))
+        return packed.data.view("<i4"), packed.bounds[piece_bounds] // 4
+
+    return encoder
+
+
+def _decoder(ranks: Ranks) -> Callable[[np.ndarray | pa.Array, np.ndarray], pa.Array]:
+    """The kernel for the way back."""
+    vocabulary = SparkSession.active().sparkContext.broadcast(_vocabulary(ranks))
+
+    def decoder(ids: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
+        tokens = vocabulary.value.take(ids)
+        if tokens.null_count:
+            raise ValueError("some ids are not in the vocabulary")
+        tokens = Texts.of(tokens)
+        return Texts(tokens.data, tokens.bounds[bounds]).to_arrow()
+
+    return decoder
+
+
 def _vocabulary(ranks: Ranks) -> pa.LargeBinaryArray:
     tokens = {rank: token for token, rank in ranks.items()}
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.large_binary())
-
-
-def _list_bounds(lists: pa.Array) -> np.ndarray:
-    return bounds_of(lists.value_lengths().fill_null(0).to_numpy())

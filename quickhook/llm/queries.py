@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quickhook.functions.expressions import derive
 from quickhook.llm import bpe, exact_dedup, quality, secret_scan, sharding, simhash, toxicity, warc
@@ -135,12 +134,11 @@ def fit_mixture(spark: SparkSession, folder: str, docs: DataFrame) -> Mixture:
 
 def verified_tokens(docs: DataFrame) -> DataFrame:
     """Each document's `token_ids`, with their number, their digest and the digest of what they decode to."""
-    ranks = bpe.read_ranks(RANKS_FILE)
-    return bpe.encode(docs, ranks).select(
+    return bpe.round_trip(docs, bpe.read_ranks(RANKS_FILE)).selectExpr(
         "doc_id",
-        F.expr("bigint(size(token_ids)) AS n_tokens"),
-        F.sha2(bpe.pack("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", ranks), 256).alias("decoded_sha256"),
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
         "token_ids",
     )
 

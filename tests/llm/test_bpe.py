@@ -41,7 +41,8 @@ def test_pieces_are_the_matches_of_the_pattern(texts):
 
 def test_ids_offsets_and_decoding_match_tiktoken(spark, ranks, library):
     code_points = [chr(point) for point in range(1, sys.maxunicode, 97) if not 0xD800 <= point < 0xE000]
-    texts = ["I'll've 'said' it's  so\r\n\r\n ", "a".join(code_points), "ab" * 5000, " " * 999 + "x", "<|endoftext|>\x1c"]
+    texts = ["I'll've 'said' it's  so\r\n\r\n ", "<|endoftext|>\x1c", "a".join(code_points)]
+    texts += ["ab" * 5000, " " * 999 + "x"]
     encoded = bpe.encode(documents(spark, list(enumerate(texts))), ranks)
     rows = encoded.withColumn("decoded", bpe.decode("token_ids", ranks)).orderBy("doc_id").collect()
     for row, text in zip(rows, texts, strict=True):
