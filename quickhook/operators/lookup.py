@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quickhook.functions.expressions import derive
+from quickhook.operators.salting import salted_join
 from quickhook.sources.scratch import measured_checkpoint
 
 # Lookups have a dozen short columns at most, so this many rows take about 60 MB.
@@ -47,15 +48,11 @@ class Lookup:
     def attach(self, rows: DataFrame, keys: Sequence[str], spread: str) -> DataFrame:
         """Left-join this table, which has one row per value of `keys`, to `rows`, however many of them share a key.
 
-        Unless it is broadcast, a key's rows are salted by the expression `spread`, and its one row here is copied
-        to just those lanes that they fall in.
+        Unless it is broadcast, the rows of crowded keys are salted by the expression `spread`.
         """
         if self.is_small:
             return rows.join(self.sized(), list(keys), "left")
-        n_lanes = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-        salted = derive(rows, _lane=f"pmod(xxhash64({spread}), {n_lanes})")
-        copies = salted.select(*keys, "_lane").distinct().join(self.rows, list(keys))
-        return salted.join(copies, [*keys, "_lane"], "left").drop("_lane")
+        return salted_join(rows, self.rows, keys, spread)
 
 
 def replace_codes(rows: DataFrame, aliases: DataFrame, *columns: str) -> DataFrame:
