@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from quickhook.functions.expressions import aggregate, derive
 from quickhook.llm.texts import TEXT, Texts, as_lists, as_struct, bound_batches, bounds_of, over_texts, sum_runs
 from quickhook.operators.lookup import broadcast_rows
+from quickhook.operators.salting import salted_join
 from quickhook.sources.scratch import checkpoint
 
 # A task adds up its counts whenever it holds this many, and hands them to Spark if half of them remain.
@@ -134,11 +135,11 @@ class _Frequent:
 
 
 def _value_rare(rows: DataFrame, name: str, valuation: Valuation) -> DataFrame:
-    """An event that is frequent only in the scored texts makes this join uneven; adaptive execution then splits it."""
-    occurrences = rows.selectExpr("place", f"explode({name}.rare) AS event")
+    """An event that training rarely saw may still fill the scored texts, so the join is salted where it is crowded."""
+    occurrences = rows.selectExpr("place", f"posexplode({name}.rare) AS (nth, event)")
     values = valuation.known.select("event", "value")
     if valuation.estimate:
         unseen = checkpoint(occurrences.select("event").distinct().join(values, "event", "left_anti"))
         values = values.unionByName(valuation.estimate(unseen))
-    valued = occurrences.join(values, "event")
+    valued = salted_join(occurrences, values, ["event"], spread="place, nth").where("value IS NOT NULL")
     return aggregate(valued, ["place"], **{f"{name}_valued": "count(value)", f"{name}_total": "sum(value)"})

@@ -69,6 +69,15 @@ def test_odd_rows_score_as_by_brute_force_however_much_is_broadcast(spark, odd,
         assert_scores(scores, expected_scores(ODD_ROWS, texts, order))
 
 
+def test_words_that_are_frequent_only_outside_training_count_in_full(spark):
+    training = ["seldom " + "often " * 50, "often seen"]
+    rows = [(doc_id, "seldom never " * 200 + "often") for doc_id in range(30)] + [(30, "seldom " * 5000), (31, "seen")]
+    learnt = documents(spark, list(enumerate(training)))
+    models = PartialMatchModel.fit(learnt), UnigramModel.fit(learnt)
+    with settings(spark, {BROADCAST_ROWS_SETTING: 1}):
+        assert_scores(score_language(documents(spark, rows), *models), expected_scores(rows, training, 4))
+
+
 def test_probabilities_add_up_to_one_in_seen_and_unseen_contexts(spark):
     model = PartialMatchModel.fit(documents(spark, [(1, "abracadabra"), (2, "cadaver")]), order=2)
     contexts = [(first + 1) << SYMBOL_BITS | (second + 1) for first, second in (b"da", b"xa", b"xy")]
