@@ -18,6 +18,7 @@ from quickhook.llm import warc_format
 from quickhook.llm.selection import bounded_sample
 from quickhook.llm.texts import BATCH_BYTES, bound_batches
 from quickhook.llm.warc_format import Damage
+from quickhook.llm.warc_stretches import Stretch, cut_archives
 from quickhook.operators.lookup import Lookup
 
 SUFFIX = ".warc.zst"
@@ -77,33 +78,35 @@ def write_archives(
     _write_files(records.mapInArrow(to_archives, "content binary"), folder)
 
 
-def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """One row of `RECORDS` for each record of the `.warc.zst` files at `path`. A task holds one archive in memory.
+def read_archives(spark: SparkSession, path: str, strict: bool = True, task_bytes: int = 64 << 20) -> DataFrame:
+    """One row of `RECORDS` for each record of the `.warc.zst` files at `path`.
 
     `offset` is where the record's frame starts. The payload of an HTTP record is its body, and else the whole block.
     `payload_digest` is its SHA-256. A revisit has no payload, but the length and digest that it declares.
 
     Headers, lengths, checksums and digests are verified. Damage fails the job, or, unless `strict`, gives a row with
     only a path, an offset and a `problem`. Reading then goes on with the next frame if that can be found.
+
+    An archive of over `task_bytes` is shared among tasks, with the same result. It must lie on a file system that
+    PyArrow can open as well.
     """
 
-    def to_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, n_bytes = [], 0
-        for name, content in (file for batch in batches for file in zip(*batch.columns)):
-            for row in _records(memoryview(content.as_buffer()).cast("B")):
-                if strict and "problem" in row:
-                    raise ValueError(f"{name}, offset {row['offset']}: {row['problem']}")
-                rows.append({"path": name.as_py(), **row})
-                n_bytes += len(row.get("payload", b"")) + TYPICAL_HEADER_BYTES
-                if n_bytes >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, RECORDS)
-                    rows, n_bytes = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, RECORDS)
+    def of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded = (file for batch in batches for file in zip(*batch.columns))
+        return _decode(((name.as_py(), memoryview(data.as_buffer()).cast("B"), 0) for name, data in loaded), strict)
+
+    def of_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = (Stretch(**row) for batch in batches for row in batch.to_pylist())
+        return _decode(((stretch.path, *stretch.as_archive()) for stretch in places), strict)
 
     bound_batches(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
-    return files.select("path", "content").mapInArrow(to_records, from_arrow_schema(RECORDS))
+    small, large = (files.where(f"length {comparison} {task_bytes}L") for comparison in ("<=", ">"))
+    records = small.select("path", "content").mapInArrow(of_files, from_arrow_schema(RECORDS))
+    (n_tasks,) = large.selectExpr(f"sum(length DIV {task_bytes}L + 1)").first()
+    if not n_tasks:
+        return records
+    return records.union(cut_archives(large, task_bytes).repartition(n_tasks).mapInArrow(of_stretches, records.schema))
 
 
 def _format_page(
@@ -170,8 +173,24 @@ def _write_files(archives: DataFrame, folder: str) -> None:
             raise OSError(f"can't give {written.toString()} its name")
 
 
-def _records(archive: memoryview) -> Iterator[dict]:
-    decoder, offset = zstandard.ZstdDecompressor(), 0
+def _decode(archives: Iterable[tuple[str, memoryview, int]], strict: bool) -> Iterator[pa.RecordBatch]:
+    """The records of archives, each given by its path, its bytes and the offset of the first of these."""
+    rows, n_bytes = [], 0
+    for path, content, offset in archives:
+        for row in _records(content, offset):
+            if strict and "problem" in row:
+                raise ValueError(f"{path}, offset {row['offset']}: {row['problem']}")
+            rows.append({"path": path, **row})
+            n_bytes += len(row.get("payload", b"")) + TYPICAL_HEADER_BYTES
+            if n_bytes >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, RECORDS)
+                rows, n_bytes = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, RECORDS)
+
+
+def _records(archive: memoryview, offset: int) -> Iterator[dict]:
+    decoder = zstandard.ZstdDecompressor()
     try:
         for magic, frame in warc_format.frames(archive):
             if magic == warc_format.FRAME_MAGIC:

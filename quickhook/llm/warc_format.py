@@ -29,6 +29,10 @@ class Damage(ValueError):
     """Bytes that break the format."""
 
 
+class Truncation(Damage):
+    """Bytes that end too early."""
+
+
 def skippable_frame(magic: int, content: bytes) -> bytes:
     """A frame that a plain zstandard decoder ignores."""
     return struct.pack("<II", magic, len(content)) + content
@@ -45,7 +49,7 @@ def frames(archive: memoryview) -> Iterator[tuple[int, memoryview]]:
         else:
             raise Damage("not a zstandard frame")
         if size > len(archive):
-            raise Damage("the archive ends within a frame")
+            raise Truncation("the archive ends within a frame")
         yield magic, archive[:size]
         archive = archive[size:]
 

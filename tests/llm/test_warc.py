@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import random
 import struct
 
 import pytest
@@ -10,6 +11,7 @@ import zstandard
 from quickhook.llm import queries
 from quickhook.llm.definitions import ARCHIVED_PAGES_SQL
 from quickhook.llm.warc import read_archives, write_archives
+from quickhook.llm.warc_stretches import stretches
 from tests.llm.corpus import ODD_ROWS, bag
 from tests.support import assert_same_rows, column, frame
 
@@ -25,6 +27,11 @@ def record(block=b"hello", head=HEAD, length=None):
     return zstandard.compress(head + f"Content-Length: {declared}\r\n\r\n".encode() + block + b"\r\n\r\n")
 
 
+def stored_frame(content):
+    """A frame whose only block holds `content` as it is."""
+    return zstandard.FRAME_HEADER + b"\x00\x58" + (len(content) << 3 | 1).to_bytes(3, "little") + content
+
+
 def read(spark, tmp_path, archive, **options):
     (tmp_path / "one.warc.zst").write_bytes(archive)
     return read_archives(spark, str(tmp_path), **options).orderBy("offset").collect()
@@ -90,5 +97,37 @@ def test_damage_fails_a_strict_read(spark, tmp_path):
         read(spark, tmp_path, record() + b"rubbish")
 
 
+def test_large_archives_are_shared_among_tasks_with_the_same_result(spark, tmp_path):
+    draw, folder = random.Random(8), f"{tmp_path}/100% of é"
+    pages = [(number, None, draw.randbytes(20_000 if number == 7 else 300).hex()) for number in range(60)]
+    write_archives(frame(spark, pages, page_id="bigint", url="string", html="string").coalesce(1), folder)
+    (tmp_path / folder / "small.warc.zst").write_bytes(record())
+    whole = read_archives(spark, folder).orderBy("path", "offset").collect()
+    shared = read_archives(spark, folder, task_bytes=8000).selectExpr("struct(*) AS row", "spark_partition_id() task")
+    rows, tasks = zip(*sorted(shared.collect()))
+    assert len(whole) == 61 and list(rows) == whole
+    assert len(set(tasks)) > 3
+
+
+@pytest.mark.parametrize("ending", [b"", b"rubbish" * 99 + record(), record()[:-5], record()[:5], b"("], ids=len)
+def test_stretches_keep_damage_and_payloads_that_look_like_frames(spark, tmp_path, ending):
+    nested = stored_frame(zstandard.decompress(record(bytes(3000) + record())))
+    archive = record() + nested + record(length=4) + record() + ending
+    assert record() in nested
+    whole = read(spark, tmp_path, archive, strict=False)
+    assert len(whole) == 4 + bool(ending)
+    assert read(spark, tmp_path, archive, strict=False, task_bytes=1000) == whole
+
+
+def test_stretches_of_any_size_cover_an_archive_and_end_with_frames(tmp_path):
+    frames = [record(bytes(range(size))) for size in range(0, 100, 9)]
+    (tmp_path / "one").write_bytes(b"".join(frames))
+    ends = {len(b"".join(frames[: n + 1])) for n in range(len(frames))}
+    for size in range(1, 600):
+        found = list(stretches(f"file:{tmp_path}/one", size))
+        assert [one.start for one in found] + [max(ends)] == [0] + [one.start + one.size for one in found]
+        assert all(one.start + one.size in ends and one.size <= max(size, *map(len, frames)) for one in found)
+
+
 def test_the_report_matches_sql(spark, corpus_folder, corpus_sql):
     assert_same_rows(queries.archived_pages(spark, corpus_folder), corpus_sql(ARCHIVED_PAGES_SQL))
