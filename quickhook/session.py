@@ -19,10 +19,15 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One scoring run has more generated classes than the default cache of 100 keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Checkpointed rows and the forest's histograms go through this serializer. Its buffer must hold a stored forest.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryo.classesToRegister": "org.apache.spark.sql.catalyst.expressions.UnsafeRow",
+    "spark.kryoserializer.buffer.max": "1g",
 }
 
 # On one machine the inputs are small files, and throughput matters more than short collection pauses.
-LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+# Starting with room for objects and classes saves the full collections by which the JVM would grow to that size.
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=10 -XX:MetaspaceSize=512m"
 LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
