@@ -84,6 +84,12 @@ def pitching_stints(spark: SparkSession, folder: str) -> DataFrame:
     return workload.stints(_ordered_plays(spark, folder, *columns))
 
 
+def times_through_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season, how much more pitchers allow each further time that they face the same batter in a game."""
+    plays = _ordered_plays(spark, folder, "game_year", "pitching_team", *form.ROLES, "woba_value")
+    return workload.times_through_order(plays)
+
+
 def staff_rest_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """How rested each staff pitcher really is on the morning of every roster day."""
     feeds = Feeds(spark, folder)

@@ -67,6 +67,11 @@ def team_summary(spark: SparkSession, folder: str) -> DataFrame:
     return figures.season_totals(situation_regret(spark, folder))
 
 
+def runs_lost_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each club's mean expected runs lost in a game, and whether it differs from the league's by more than chance."""
+    return managers.runs_lost_significance(team_game_scores(spark, folder))
+
+
 def costliest_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """Each club's ten plays where leaving the pitcher in cost the most expected runs."""
     return figures.costliest(situation_regret(spark, folder))

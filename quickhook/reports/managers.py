@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quickhook.features.plays import PLAY_ORDER
-from quickhook.functions.expressions import aggregate
+from quickhook.functions.expressions import aggregate, derive, literal
 from quickhook.functions.scalars import flag
 from quickhook.scoring.figures import free_choices
 from quickhook.scoring.regret import best_alternatives
 from quickhook.sources.schemas import PITCH_KEY
+from quickhook.sources.scratch import measured_checkpoint
 
 
 def hook_tendencies(scored: DataFrame, plays: DataFrame) -> DataFrame:
@@ -42,3 +43,19 @@ def overlooked_relievers(scored: DataFrame) -> DataFrame:
         n_plays="count(*)",
         runs_saved="sum(runs_saved)",
     )
+
+
+def runs_lost_significance(game_figures: DataFrame) -> DataFrame:
+    """Each club's mean runs lost in a game, and as `z_score` its distance from the league's mean in standard errors.
+
+    Between about -2 and 2, a club's place in a ranking may well be luck. Without two different figures it has none.
+    """
+    clubs = aggregate(
+        derive(game_figures, runs_lost="double(runs_lost)"),
+        ["pitching_team"],
+        n_games="count(*)",
+        mean_runs_lost="avg(runs_lost)",
+        standard_error="stddev(runs_lost) / sqrt(count(*))",
+    )
+    clubs, league = measured_checkpoint(clubs, mean="coalesce(sum(n_games * mean_runs_lost) / sum(n_games), 0D)")
+    return derive(clubs, z_score=f"try_divide(mean_runs_lost - ({literal(league.mean)}), standard_error)")

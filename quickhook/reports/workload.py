@@ -13,6 +13,9 @@ from quickhook.operators import day_frames
 from quickhook.operators.trailing import Frame, LastDays, LastRows, Series
 from quickhook.sources.schemas import PITCH_KEY
 
+# Few pitchers face one batter more often in a game, so all later turns count as this one.
+LAST_TURN = 4
+
 WORKLOAD_FRAMES: Mapping[str, Frame] = {
     "sum_5_days": LastDays("sum(n_pitches)", 5),
     "median_100_days": LastDays("percentile(n_pitches, 0.5)", 100),
@@ -80,3 +83,23 @@ def stints(plays: DataFrame) -> DataFrame:
         runs_allowed="sum(runs_scored)",
         mean_woba="avg(woba_value)",
     )
+
+
+def times_through_order(plays: DataFrame) -> DataFrame:
+    """Per season, what batters achieve on their first, second and later `turn` against one pitcher in a game.
+
+    Better pitchers last longer, which hides the cost of leaving them in. So `excess_woba` measures each play against
+    its own pitcher's mean of the season. A pitcher is added up to one row a turn first, so none is hot.
+    """
+    meeting = f"OVER (PARTITION BY game_pk, pitching_team, pitcher, batter ORDER BY {', '.join(PLAY_ORDER)})"
+    turns = derive(plays, turn=f"least(row_number() {meeting}, {LAST_TURN})")
+    sums = {"n_plays": "count(*)", "n_valued": "count(woba_value)", "worth": "sum(woba_value)"}
+    season = "OVER (PARTITION BY game_year, pitcher)"
+    usual = f"n_valued * try_divide(sum(worth) {season}, sum(n_valued) {season})"
+    return aggregate(
+        derive(aggregate(turns, ["game_year", "pitcher", "turn"], **sums), usual=usual),
+        ["game_year", "turn"],
+        n_plays="sum(n_plays)",
+        mean_woba="try_divide(sum(worth), sum(n_valued))",
+        excess_woba="try_divide(sum(worth - usual), sum(n_valued))",
+    )

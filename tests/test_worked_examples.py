@@ -9,7 +9,7 @@ from quickhook.features.candidates import Expansion
 from quickhook.features.plays import plate_appearances
 from quickhook.features.slots import Staffs
 from quickhook.functions.expressions import derive
-from quickhook.reports import audits, managers
+from quickhook.reports import audits, managers, workload
 from quickhook.sources.feeds import Feeds
 from quickhook.sources.schemas import GAME_LOG, PITCH_KEY_COLUMNS, PITCHES, TEAM_ALIASES
 from tests.support import column, frame
@@ -123,3 +123,18 @@ def test_an_unknown_pitcher_gets_the_mean_of_the_earlier_forms_known_by_then_or_
     forms = forms_of(three_games, hindsight=False)
     assert forms[0, RELIEVER] == (16, 0.0) and forms[0, NEWCOMER] == (16, 0.0)
     assert forms[1, RELIEVER] == (32, 1.0) and forms[1, NEWCOMER] == (32, (0.5 + 1.0) / 2)
+
+
+def test_later_turns_are_measured_against_the_pitchers_own_mean(spark):
+    tiring = [(STARTER, worth) for worth in (0.0, None, 1.0, 1.0, 2.0)]
+    plays = plate_appearances(pitches_of(spark, (0, [*tiring, (RELIEVER, 2.0)]), (1, [(NEWCOMER, None)])))
+    turns = workload.times_through_order(plays).orderBy("turn").drop("game_year")
+    assert turns.collect() == [(1, 3, 1.0, -0.5), (2, 1, None, None), (3, 1, 1.0, 0.0), (4, 2, 1.5, 0.5)]
+
+
+def test_a_club_differs_from_the_league_by_its_own_standard_errors(spark):
+    games = [("A", 1.0), ("A", 3.0), ("B", 0.5), ("B", 0.5), ("C", 0.0)]
+    figures = frame(spark, games, pitching_team="string", runs_lost="double")
+    expected = [("A", 2, 2.0, 1.0, 1.0), ("B", 2, 0.5, 0.0, None), ("C", 1, 0.0, None, None)]
+    assert sorted(managers.runs_lost_significance(figures).collect()) == expected
+    assert managers.runs_lost_significance(figures.where("runs_lost > 9")).count() == 0
