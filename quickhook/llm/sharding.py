@@ -3,8 +3,9 @@
 Equal texts form a group, and a group's load is a vector of the three. Groups are placed, largest first, in the shard
 where the dot product of their load with the remaining capacity is highest (Panigrahy and others, 2011).
 
-That rule is sequential, so it is used twice. The heavy groups, whose number the shards bound, are placed first. The
-others are dealt out to lanes, and each lane fills its own slice of the capacity that is left.
+That rule is sequential, so the groups are dealt out to lanes, each of which fills its own slice of the capacity. A lane
+can only do that evenly if no group outweighs a slice. So it serves a small band of shards, with hundreds of groups for
+each, and groups go in a few tiers of similar weight. Each tier fills the room that the heavier ones left.
 """
 
 from __future__ import annotations
@@ -13,14 +14,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quickhook.functions.expressions import aggregate, derive, literal
-from quickhook.llm.texts import TEXT, WORD_PATTERN
+from quickhook.llm.texts import TEXT, WORD_PATTERN, bounds_of
 from quickhook.operators.lookup import Lookup
 from quickhook.operators.sequence import number_rows
-from quickhook.operators.skew import block_rows
 from quickhook.sources.scratch import checkpoint, measured_checkpoint
 
 RECORD_OVERHEAD_BYTES = 16
@@ -29,8 +30,13 @@ RECORD_OVERHEAD_BYTES = 16
 LOAD = ("size", "n_tokens", "n_rows")
 IMPORTANCE = (100.0, 30.0, 1.0)
 
-# A group is heavy if it fills more than this share of a shard in any respect.
-HEAVY_SHARE = 1 / 256
+# The groups of a tier differ in weight by this factor at most, and a full lane has more than that for each shard.
+TIER_RATIO = 256
+GROUPS_PER_SLICE = 400
+BAND_SHARDS = 64
+
+# The golden ratio's fraction in 64 bits. Any run of its multiples lies evenly between 0 and 1.
+GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 # A group that overfills a shard is cut into pieces of about this share of one, unless it has only so few rows.
 PIECE_SHARE = 1 / 16
@@ -61,8 +67,8 @@ def assign_shards(docs: DataFrame, n_shards: int, carry: Sequence[str] = ()) ->
     rows, corpus = measured_checkpoint(measured, **measures)
     fair = {part: max(corpus[f"sum_{part}"], 1) / n_shards for part in LOAD}
     rows = _with_pieces(rows, fair, corpus)
-    items = Lookup.of(aggregate(rows, ITEM, **{part: f"sum({part}) / {literal(fair[part])}" for part in LOAD}))
-    placed = Lookup.of(_place(items, n_shards)).attach(rows, ITEM, spread="doc_id")
+    items = aggregate(rows, ITEM, **{part: f"sum({part}) / {literal(fair[part])}" for part in LOAD})
+    placed = Lookup.of(place_groups(items, n_shards)).attach(rows, ITEM, spread="doc_id")
     return _with_slots(placed).select("doc_id", "digest", "size", "n_tokens", "shard", "slot", "carried.*")
 
 
@@ -75,6 +81,20 @@ def write_shards(docs: DataFrame, n_shards: int, path: str) -> None:
     rows.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def place_groups(items: DataFrame, n_shards: int) -> DataFrame:
+    """The `shard` of each `ITEM`, whose `LOAD` is given in shares of a shard. Only the shards' loads are collected."""
+    weighed = derive(items, weight=f"greatest({', '.join(LOAD)})")
+    ranked, _ = number_rows(weighed.orderBy(F.desc("size"), *ITEM), "rank")
+    ranked = derive(ranked, tier=f"greatest(floor(-log({TIER_RATIO}, weight)), 0)")
+    room, placed = np.ones((n_shards, len(LOAD))), ranked.where("false").selectExpr(*ITEM, "0 AS shard")
+    for tier, n_items in sorted(aggregate(ranked, ["tier"], n="count(*)").collect()):
+        packed = checkpoint(_pack_tier(ranked.where(f"tier = {tier}"), n_items, room.round(9).clip(min=1e-9)))
+        for shard, *load in aggregate(packed, ["shard"], **{part: f"sum({part})" for part in LOAD}).collect():
+            room[shard] -= load
+        placed = placed.union(packed.select(*ITEM, "shard"))
+    return placed
+
+
 def pack(loads: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     """The bin of each of `loads`, for bins with one row of `capacity` each."""
     weighted, remaining, bins = loads * IMPORTANCE, capacity.copy(), np.empty(len(loads), np.int32)
@@ -95,28 +115,28 @@ def _with_pieces(rows: DataFrame, fair: dict[str, float], corpus: Row) -> DataFr
     return derive(joined, piece="pmod(xxhash64(doc_id), coalesce(n_pieces, 1))").drop("n_pieces")
 
 
-def _place(items: Lookup, n_shards: int) -> DataFrame:
-    is_heavy = f"greatest({', '.join(LOAD)}) > {literal(HEAVY_SHARE)}"
-    room = np.ones((n_shards, len(LOAD)))
-    heavy = checkpoint(_pack_lanes(items.rows.where(is_heavy), 1, room))
-    for shard, *load in aggregate(heavy, ["shard"], **{part: f"sum({part})" for part in LOAD}).collect():
-        room[shard] -= load
-    n_lanes = items.n_rows // block_rows(heavy.sparkSession) + 1
-    light = _pack_lanes(items.rows.where(f"NOT {is_heavy}"), n_lanes, room.round(9).clip(min=1e-9))
-    return heavy.union(light).select(*ITEM, "shard")
+def _pack_tier(items: DataFrame, n_items: int, room: np.ndarray) -> DataFrame:
+    """Each item with its load and `shard`. Bands, and shards within them, are filled in proportion to their `room`.
 
-
-def _pack_lanes(items: DataFrame, n_lanes: int, room: np.ndarray) -> DataFrame:
-    """Add each item's `shard`. A lane's load is its capacity, divided among the shards in proportion to `room`."""
-    proportions = room / room.sum(0)
-
-    def pack_lane(lane: pd.DataFrame) -> pd.DataFrame:
-        lane = lane.sort_values(ITEM)
+    Items are dealt out by their `rank` in size, so that all lanes get the same mix of large and small ones.
+    """
+    bands = np.array_split(np.arange(len(room)), -(-len(room) // BAND_SHARDS))
+    shares = np.array([room[band, 0].sum() for band in bands]) / room[:, 0].sum()
+    first_lanes = bounds_of(np.maximum(n_items * shares // (GROUPS_PER_SLICE * len(bands[0])), 1).astype(int))
+    first_tickets = np.append(0, shares.cumsum())
+
+    def lane_of(ranks: pa.Array) -> pa.Array:
+        tickets = ranks.to_numpy().astype(np.uint64) * GOLDEN_STEP / 2.0**64
+        return pa.array(np.interp(tickets, first_tickets, first_lanes).astype(int).clip(max=first_lanes[-1] - 1))
+
+    def pack_lane(key: tuple[int], lane: pd.DataFrame) -> pd.DataFrame:
+        band = bands[np.searchsorted(first_lanes, key[0], side="right") - 1]
+        lane = lane.sort_values("rank")[[*ITEM, *LOAD]]
         loads = lane[list(LOAD)].to_numpy()
-        return lane.drop(columns="lane").assign(shard=pack(loads, proportions * loads.sum(0)))
+        return lane.assign(shard=band[pack(loads, room[band] / room[band].sum(0) * loads.sum(0))])
 
-    dealt = derive(items, lane=f"pmod(xxhash64({', '.join(ITEM)}), {n_lanes})")
-    return dealt.groupBy("lane").applyInPandas(pack_lane, derive(items, shard="int(NULL)").schema)
+    dealt = items.select(*ITEM, *LOAD, "rank", F.arrow_udf(lane_of, "long")("rank").alias("lane"))
+    return dealt.groupBy("lane").applyInPandas(pack_lane, items.selectExpr(*ITEM, *LOAD, "int(NULL) AS shard").schema)
 
 
 def _with_slots(rows: DataFrame) -> DataFrame:

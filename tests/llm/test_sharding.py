@@ -4,10 +4,12 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 
 from quickhook.llm import queries
-from quickhook.llm.sharding import assign_shards, pack, write_shards
+from quickhook.llm.sharding import LOAD, assign_shards, pack, place_groups, write_shards
 from tests.llm.corpus import ODD_ROWS, assert_documents, bag, documents, prose, words_of
+from tests.support import AS_IF_LARGE, column, settings
 
 
 def assert_gapless(rows):
@@ -39,6 +41,29 @@ def test_lanes_balance_all_three_loads_and_a_group_with_a_third_of_the_rows_is_s
     assert_gapless(rows)
 
 
+@pytest.mark.parametrize("n_docs", [12_000, 150_000])
+def test_many_shards_are_as_even_as_few(spark, as_if_large, n_docs):
+    text = "id || repeat(' word', int(exp(pmod(hash(id), 400) / 100)))"
+    placed = assign_shards(spark.range(n_docs).selectExpr("id AS doc_id", f"{text} AS text"), 150)
+    sizes = column(placed.groupBy("shard").sum("size"), "sum(size)")
+    assert len(sizes) == 150 and max(sizes) < 1.02 * min(sizes)
+
+
+def test_groups_that_outweigh_thousands_of_others_do_not_gather_in_one_shard(spark):
+    load = "IF(id % 2000 = 0, 1 / 300, 1 / 6e7) AS {}"
+    items = spark.range(120_000).selectExpr("binary(string(id)) AS digest", "0L AS piece", *map(load.format, LOAD))
+    placed = place_groups(items, 20).join(items, ["digest", "piece"])
+    sizes = column(placed.groupBy("shard").sum("size"), "sum(size)")
+    assert len(sizes) == 20 and max(sizes) < 1.01 * min(sizes)
+
+
+def test_places_do_not_depend_on_partitions_or_plans(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "repeat('a ', pmod(hash(id), 50)) || id % 3500 AS text")
+    places = bag(assign_shards(docs, 3).select("doc_id", "shard", "slot"))
+    with settings(spark, AS_IF_LARGE):
+        assert bag(assign_shards(docs.repartition(5), 3).select("doc_id", "shard", "slot")) == places
+
+
 def test_written_shards_hold_every_row(spark, odd, tmp_path):
     write_shards(odd, 3, f"{tmp_path}/shards")
     written = spark.read.parquet(f"{tmp_path}/shards")
