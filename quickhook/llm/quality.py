@@ -7,22 +7,23 @@ posterior probability that it is good, so one unreliable rule can be outvoted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from quickhook.functions.expressions import aggregate, derive, literal
 from quickhook.llm.text_signals import text_signals
+from quickhook.operators.lookup import Lookup
 from quickhook.sources.scratch import checkpoint
 
 # Too short or too repetitive to be worth a vote.
 BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 
-# The fit sees one count per pattern of votes, of which there are at most 3 to the power of this.
-MAX_RULES = 13
-
 # What is believed beforehand, with the weight of this many documents: most are good, a rule seldom faults a good one,
 # and a bad one shows only some of the faults.
 PRIOR_DOCUMENTS = 10.0
@@ -71,23 +72,21 @@ class LabelModel:
     def fit(cls, signals: DataFrame, rules: Sequence[Rule] = RULES, tolerance: float = 1e-10) -> LabelModel:
         """Estimate from the votes on all rows of `signals`, until a step gains under `tolerance` nats a document.
 
-        The first guess is that a document is bad if any rule says so.
+        The first guess is that a document is bad if any rule says so. There may be any number of rules.
         """
-        if not 0 < len(rules) <= MAX_RULES:
-            raise ValueError(f"a label model takes 1 to {MAX_RULES} rules")
-        patterns = aggregate(signals.selectExpr(f"{_votes(rules)} AS votes"), ["votes"], n="count(*)")
-        found = sorted(patterns.collect())
-        votes = np.array([row.votes for row in found]).reshape(-1, len(rules))
-        counts = np.array([row.n for row in found], float)
-        good, reached = counts * (votes >= 0).all(1), -np.inf
+        if not rules:
+            raise ValueError("a label model needs a rule")
+        patterns = Lookup.of(aggregate(signals.selectExpr(f"{_votes(rules)} AS votes"), ["votes"], n="count(*)"))
+        expect = _expectation(patterns, len(rules))
+        tallies, reached = expect(None)[1:], -np.inf
         while True:
-            model = cls._from_beliefs(rules, votes, good, counts - good)
-            if_good, if_bad = model._log_likelihoods(votes)
-            either = np.logaddexp(if_good, if_bad)
-            objective = (counts @ either + model._log_prior()) / max(counts.sum(), 1)
+            good, bad = np.split(tallies, 2)
+            model = cls._from_tallies(rules, good, bad)
+            (log_likelihood,), tallies = np.split(expect(model), [1])
+            objective = (log_likelihood + model._log_prior()) / max(good[0] + bad[0], 1)
             if objective - reached < tolerance:
                 return model
-            good, reached = counts * np.exp(if_good - either), objective
+            reached = objective
 
     def judge(self, signals: DataFrame) -> DataFrame:
         """Add the rules' `votes` (1 good, -1 bad, 0 abstains) and `quality`, the probability of being good."""
@@ -100,20 +99,22 @@ class LabelModel:
         return derive(derive(signals, votes=_votes(self.rules)), quality=f"1 / (1 + exp(-({log_odds})))")
 
     @classmethod
-    def _from_beliefs(cls, rules: Sequence[Rule], votes: np.ndarray, good: np.ndarray, bad: np.ndarray) -> LabelModel:
-        """The likeliest model if `good` and `bad` documents show each pattern of `votes`."""
+    def _from_tallies(cls, rules: Sequence[Rule], good: np.ndarray, bad: np.ndarray) -> LabelModel:
+        """The likeliest model for the tallies of `good` and `bad` documents: their number, their ayes, their noes."""
 
-        def share(part: np.ndarray, whole: np.ndarray, prior: float) -> np.ndarray:
-            return (part + prior * PRIOR_DOCUMENTS) / (whole + PRIOR_DOCUMENTS)
+        def share(part: np.ndarray, rest: np.ndarray, prior: float) -> np.ndarray:
+            return (part + prior * PRIOR_DOCUMENTS) / (part + rest + PRIOR_DOCUMENTS)
 
+        (right_ayes, wrong_noes), (wrong_ayes, right_noes) = np.split(good[1:], 2), np.split(bad[1:], 2)
         return cls(
             rules,
-            float(share(good.sum(), good.sum() + bad.sum(), PRIOR_SHARE_GOOD)),
-            share(good @ (votes > 0), good @ (votes != 0), PRIOR_ON_GOOD),
-            share(bad @ (votes < 0), bad @ (votes != 0), PRIOR_ON_BAD),
+            float(share(good[0], bad[0], PRIOR_SHARE_GOOD)),
+            share(right_ayes, wrong_noes, PRIOR_ON_GOOD),
+            share(right_noes, wrong_ayes, PRIOR_ON_BAD),
         )
 
-    def _log_likelihoods(self, votes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def log_likelihoods(self, votes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log probability of each row of `votes` together with a good document, and with a bad one."""
         ayes, noes, on_good, on_bad = votes > 0, votes < 0, self.accuracy_on_good, self.accuracy_on_bad
         if_good = np.log(self.share_good) + ayes @ np.log(on_good) + noes @ np.log1p(-on_good)
         if_bad = np.log1p(-self.share_good) + noes @ np.log(on_bad) + ayes @ np.log1p(-on_bad)
@@ -138,3 +139,33 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: f
 
 def _votes(rules: Sequence[Rule]) -> str:
     return f"array({', '.join(rule.vote for rule in rules)})"
+
+
+def _expectation(patterns: Lookup, n_rules: int) -> Callable[[LabelModel | None], np.ndarray]:
+    """The expectation step over all patterns of votes. Few are fetched once; many are added up where they lie."""
+
+    def as_arrays(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return pc.list_flatten(rows["votes"]).to_numpy().reshape(-1, n_rules), rows["n"].to_numpy()
+
+    def in_tasks(model: LabelModel | None) -> np.ndarray:
+        def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for sums in (_tally(*as_arrays(batch), model) for batch in batches):
+                yield pa.record_batch({"place": np.arange(len(sums)), "part": sums})
+
+        parts = compact.mapInArrow(tally_batches, "place long, part double")
+        return np.array([total for _, total in sorted(aggregate(parts, ["place"], total="sum(part)").collect())])
+
+    compact = derive(patterns.rows, votes="CAST(votes AS ARRAY<TINYINT>)")
+    return partial(_tally, *as_arrays(compact.toArrow())) if patterns.is_small else in_tasks
+
+
+def _tally(votes: np.ndarray, counts: np.ndarray, model: LabelModel | None) -> np.ndarray:
+    """The log-likelihood, then the expected tallies of good and of bad documents. No model means the first guess."""
+    if model is None:
+        good, log_likelihood = counts * (votes >= 0).all(1), 0.0
+    else:
+        if_good, if_bad = model.log_likelihoods(votes)
+        either = np.logaddexp(if_good, if_bad)
+        good, log_likelihood = counts * np.exp(if_good - either), counts @ either
+    events = np.column_stack([np.ones(len(votes), bool), votes > 0, votes < 0])
+    return np.concatenate([[log_likelihood], good @ events, (counts - good) @ events])

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from quickhook.llm import queries
-from quickhook.llm.quality import RULES, LabelModel, Rule, judge_quality
+from quickhook.llm.quality import LabelModel, Rule, judge_quality
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, words_of
-from tests.support import frame
+from tests.support import AS_IF_LARGE, frame, settings
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct_pairs", "n_echo_words"]
 
@@ -59,9 +59,23 @@ def test_each_kind_of_junk_is_dropped_and_prose_is_kept(spark):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
 
 
-def test_too_many_rules_are_refused(odd):
-    with pytest.raises(ValueError, match="rules"):
-        LabelModel.fit(odd, RULES * 2)
+def test_forty_rules_give_the_same_model_whether_their_patterns_are_fetched_or_stay_in_the_tasks(spark):
+    draw, accuracies, names = np.random.default_rng(1), np.linspace(0.7, 0.98, 40), [f"r{n}" for n in range(40)]
+    truth = np.where(draw.random(8000) < 0.7, 1, -1)[:, None]
+    votes = np.where(draw.random((len(truth), 40)) < accuracies, truth, -truth) * (draw.random((len(truth), 40)) < 0.8)
+    signals = frame(spark, votes.tolist(), **dict.fromkeys(names, "bigint"))
+    rules = [Rule(name, f"{name} < 0", f"{name} > 0") for name in names]
+    fetched = LabelModel.fit(signals, rules)
+    with settings(spark, AS_IF_LARGE):
+        spread = LabelModel.fit(signals, rules)
+    assert spread.share_good == pytest.approx(fetched.share_good) and abs(spread.share_good - 0.7) < 0.02
+    assert spread.accuracy_on_bad == pytest.approx(fetched.accuracy_on_bad)
+    assert spread.accuracy_on_good == pytest.approx(accuracies, abs=0.03)
+
+
+def test_a_model_without_rules_is_refused(odd):
+    with pytest.raises(ValueError, match="rule"):
+        LabelModel.fit(odd, [])
 
 
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, corpus_folder):
