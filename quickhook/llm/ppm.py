@@ -48,9 +48,7 @@ class PartialMatchModel:
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 4) -> PartialMatchModel:
         """Count every symbol of all `docs`. Without any, each symbol has the probability 1/257."""
-        if not 0 <= order <= MAX_ORDER:
-            raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
-        shortened = _at_every_depth(count_events(docs, _paths_of(order)), order)
+        shortened = _at_every_depth(count_events(docs, paths_of(order)), order)
         counts = derive(aggregate(shortened, ["depth", "path"], n="sum(n)"), context=f"shiftright(path, {SYMBOL_BITS})")
         # A context has at most 257 symbols and as many longer contexts, so none of these keys can be hot.
         context = "OVER (PARTITION BY context)"
@@ -66,7 +64,7 @@ class PartialMatchModel:
 
     def valuation(self) -> Valuation:
         """Values each symbol of a text, its end included, at its log10 probability."""
-        return Valuation(_paths_of(self.order), self.longest, self.log_probabilities)
+        return Valuation(paths_of(self.order), self.longest, self.log_probabilities)
 
     def log_probabilities(self, paths: DataFrame) -> DataFrame:
         """For each full-length path `event`, seen or not, the log10 probability `value` of its last symbol."""
@@ -85,7 +83,10 @@ def _at_every_depth(paths: DataFrame, order: int) -> DataFrame:
     return derive(derive(paths, depth=f"explode(sequence(0, {order}))"), path=_last("event", "depth + 1"))
 
 
-def _paths_of(order: int) -> Events:
+def paths_of(order: int) -> Events:
+    """The symbols of texts, each as a path with the `order` before it."""
+    if not 0 <= order <= MAX_ORDER:
+        raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
     return Events("bigint", partial(_find_paths, order=order))
 
 
