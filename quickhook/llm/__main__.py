@@ -13,6 +13,7 @@ REPORTS = (
     queries.secret_spans,
     queries.toxicity_scores,
     queries.language_model_scores,
+    queries.adaptive_code_lengths,
     queries.exact_duplicate_groups,
     queries.near_duplicate_groups,
     queries.mixing_rates,

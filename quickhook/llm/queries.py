@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quickhook.functions.expressions import derive
 from quickhook.llm import bpe, exact_dedup, quality, secret_scan, sharding, simhash, toxicity, warc
+from quickhook.llm.adaptive_ppm import score_adaptively
 from quickhook.llm.domains import DomainClassifier
 from quickhook.llm.language_scores import UnigramModel, score_language
 from quickhook.llm.mixing import Mixture
@@ -118,6 +119,11 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def adaptive_code_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability and bits a symbol under a model that learns from that document alone."""
+    return score_adaptively(_table(spark, folder, "documents"))
+
+
 def fit_toxicity(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The toxicity model of a corpus, from its labels that aren't held out."""
     labels = _table(spark, folder, "labels").where(f"NOT {HELD_OUT_FROM_TOXICITY}")
