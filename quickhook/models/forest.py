@@ -54,6 +54,8 @@ class Forest:
             minInstancesPerNode=settings.min_leaf_rows,
             maxBins=max(settings.number_bins, most_levels + 1),
             seed=settings.seed,
+            # Rows remember their nodes, so the growing trees needn't be sent to every task and walked from the root.
+            cacheNodeIds=True,
         )
         return cls(Pipeline(stages=[indexer, assembler, regressor]).fit(rows))
 
