@@ -6,6 +6,7 @@ import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from quickhook.llm.texts import BATCH_BYTES, bound_batches
 from quickhook.llm.warc_format import Damage
 from quickhook.llm.warc_stretches import Stretch, cut_archives
 from quickhook.operators.lookup import Lookup
+from quickhook.session import MAX_CONCURRENT_ACTIONS, concurrently
 
 SUFFIX = ".warc.zst"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -168,9 +170,14 @@ def _write_files(archives: DataFrame, folder: str) -> None:
     spark = archives.sparkSession
     location = spark._jvm.org.apache.hadoop.fs.Path
     files = location(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for written in [status.getPath() for status in files.globStatus(location(folder, "part-*.txt"))]:
-        if not files.rename(written, location(folder, written.getName().removesuffix(".txt") + SUFFIX)):
-            raise OSError(f"can't give {written.toString()} its name")
+    names = [status.getPath().getName() for status in files.globStatus(location(folder, "part-*.txt"))]
+
+    def rename_share(first: int) -> None:
+        for name in names[first::MAX_CONCURRENT_ACTIONS]:
+            if not files.rename(location(folder, name), location(folder, name.removesuffix(".txt") + SUFFIX)):
+                raise OSError(f"can't give {folder}/{name} its name")
+
+    concurrently(spark, *[partial(rename_share, first) for first in range(MAX_CONCURRENT_ACTIONS)])
 
 
 def _decode(archives: Iterable[tuple[str, memoryview, int]], strict: bool) -> Iterator[pa.RecordBatch]:
@@ -204,7 +211,7 @@ def _records(archive: memoryview, offset: int) -> Iterator[dict]:
 
 def _decode_record(decoder: zstandard.ZstdDecompressor, frame: memoryview) -> dict:
     try:
-        headers, block = warc_format.parse_record(decoder.decompressobj().decompress(frame))
+        headers, block = warc_format.parse_record(warc_format.expand(decoder, frame))
         is_http = headers.get("content-type", "").startswith("application/http")
         _, http_headers, payload = warc_format.parse_message(block) if is_http else ("", {}, block)
         row = {"record_type": headers["warc-type"], "url": headers.get("warc-target-uri"), "headers": headers}

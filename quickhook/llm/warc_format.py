@@ -24,6 +24,10 @@ MANDATORY_HEADERS = ("warc-record-id", "content-length", "warc-date", "warc-type
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 BLANK_LINE = b"\r\n\r\n"
 
+# A record must state its length within its first bytes, and no value in Spark can be longer than 2 GB.
+HEAD_BYTES = 1 << 20
+LONGEST_BLOCK = (1 << 31) - HEAD_BYTES
+
 
 class Damage(ValueError):
     """Bytes that break the format."""
@@ -62,6 +66,19 @@ def decoder_for(dictionary_frame: memoryview) -> zstandard.ZstdDecompressor:
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
 
 
+def expand(decoder: zstandard.ZstdDecompressor, frame: memoryview) -> bytes:
+    """The record in a frame. However far the frame would expand, decoding stops just after the record's stated end."""
+    with decoder.stream_reader(frame) as reader:
+        head = reader.read(HEAD_BYTES)
+        if len(head) < HEAD_BYTES:
+            return head
+        _, headers, begun = parse_message(head)
+        length = declared_length(headers) or 0
+        if length > LONGEST_BLOCK:
+            raise Damage(f"a block of {length} bytes is too long for a row")
+        return head + reader.read(max(length + len(BLANK_LINE) - len(begun), 0) + 1)
+
+
 def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     """A record with those `headers` that aren't None, and with the digest and the length of its block."""
     measures = {"WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
