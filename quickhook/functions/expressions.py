@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 Scalar = str | int | float | date
@@ -30,6 +30,11 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Dat
     return rows.groupBy(*keys).agg(*[F.expr(f"{expression} AS `{name}`") for name, expression in aggregates.items()])
 
 
+def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
+    """Both tables grouped by `keys`. Their columns are renewed first, so that one may derive from the other."""
+    return left.toDF(*left.columns).groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
+
+
 def literal(value: Scalar) -> str:
     """`value` as SQL. Text other than letters and digits goes as bytes, so that it never needs escaping."""
     if isinstance(value, str):
