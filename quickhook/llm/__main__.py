@@ -10,6 +10,8 @@ from quickhook.session import build_session
 
 REPORTS = (
     queries.quality_verdicts,
+    queries.quality_scores,
+    queries.periodic_runs,
     queries.secret_spans,
     queries.toxicity_scores,
     queries.language_model_scores,
@@ -20,6 +22,7 @@ REPORTS = (
     queries.token_digests,
     queries.shard_places,
     queries.archived_pages,
+    queries.manifest_proofs,
 )
 
 

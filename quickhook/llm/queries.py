@@ -9,8 +9,11 @@ from quickhook.llm import bpe, exact_dedup, quality, secret_scan, sharding, simh
 from quickhook.llm.adaptive_ppm import score_adaptively
 from quickhook.llm.domains import DomainClassifier
 from quickhook.llm.language_scores import UnigramModel, score_language
+from quickhook.llm.merkle import Manifest
 from quickhook.llm.mixing import Mixture
+from quickhook.llm.periodic_runs import find_runs, strongest_run
 from quickhook.llm.ppm import PartialMatchModel
+from quickhook.llm.quality_classifier import QualityClassifier, classify_quality
 from quickhook.llm.texts import TEXT
 from quickhook.sources.scratch import new_folder
 
@@ -18,10 +21,13 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 N_SHARDS = 40
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 
+# Losing a good document is worse than keeping a poor one, so a document passes below even odds.
+GOOD_ENOUGH = 0.3
+
 # Shares of the mixed corpus's tokens: the smaller languages are raised, and text like that labelled poor is thinned.
 DOMAIN_WEIGHTS = {"en": 0.50, "de": 0.17, "fr": 0.17, "es": 0.12, "poor": 0.04}
 
-HELD_OUT_FROM_TOXICITY = "coalesce(crc32(string(doc_id)) % 5 = 0, true)"
+HELD_OUT_LABEL = "coalesce(crc32(string(doc_id)) % 5 = 0, true)"
 HELD_OUT_FROM_LANGUAGE = "coalesce(crc32(string(doc_id)) % 7 = 2, true)"
 
 
@@ -77,7 +83,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic. The labels of those `held_out`, a fifth, weren't learnt from."""
     scored = toxicity.score_toxicity(_table(spark, folder, "documents"), fit_toxicity(spark, folder))
-    return scored.selectExpr("doc_id", f"{HELD_OUT_FROM_TOXICITY} held_out", "score", "int(score >= 0.5) predicted")
+    return scored.selectExpr("doc_id", f"{HELD_OUT_LABEL} held_out", "score", "int(score >= 0.5) predicted")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,9 +130,48 @@ def adaptive_code_lengths(spark: SparkSession, folder: str) -> DataFrame:
     return score_adaptively(_table(spark, folder, "documents"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good. The labels of those `held_out`, a fifth, weren't learnt from."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    scored = classify_quality(docs, QualityClassifier.fit(docs, labels.where(f"NOT {HELD_OUT_LABEL}")))
+    return scored.selectExpr(
+        "doc_id", f"{HELD_OUT_LABEL} AS held_out", "score", f"int(score >= {GOOD_ENOUGH}D) AS predicted", "margin"
+    )
+
+
+def periodic_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's passages that repeat back to back; see `run_digests`."""
+    return run_digests(_table(spark, folder, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's leaf in the corpus's Merkle manifest, the subroot of its language, and its proof."""
+    return Manifest.build(_table(spark, folder, "documents")).proofs()
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, the run with the most periods, and digests of all runs and the collapsed text."""
+    listed = "array_join(transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || chr(10)), '')"
+    return derive(find_runs(docs), strongest=strongest_run("runs")).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "strongest.*",
+        "1000 * strongest.length DIV strongest.period AS exponent_milli",
+        f"sha2({listed}, 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def copy_audit(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each row of a `copy` checked against the manifest of the `original`, with a digest of the proof that was used."""
+    siblings = "array_join(transform(proof, step -> step.before || step.after), '')"
+    checked = derive(Manifest.build(original).verify(copy), proof_sha256=f"sha2({siblings}, 256)")
+    return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
 def fit_toxicity(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The toxicity model of a corpus, from its labels that aren't held out."""
-    labels = _table(spark, folder, "labels").where(f"NOT {HELD_OUT_FROM_TOXICITY}")
+    labels = _table(spark, folder, "labels").where(f"NOT {HELD_OUT_LABEL}")
     return toxicity.ToxicityModel.fit(_table(spark, folder, "documents"), labels)
 
 
