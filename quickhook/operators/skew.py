@@ -13,6 +13,9 @@ from quickhook.sources.scratch import measured_checkpoint
 BLOCK_ROWS_SETTING = "spark.quickhook.blockRows"
 DEFAULT_BLOCK_ROWS = 25_000
 
+# A NumPy kernel takes rows of a few numbers, so this many blocks of them suit one task.
+BLOCKS_PER_TASK = 8
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -21,11 +24,16 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The most narrow rows that a kernel is given at once."""
+    return BLOCKS_PER_TASK * block_rows(spark)
+
+
 def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, Lookup | None]:
-    """For each of `columns`, which share a type, all values that hold more than a block of rows, if any. One scan."""
+    """For each of `columns`, which share a type, all values with over a block of rows, null included. One scan."""
     pairs = ", ".join(f"{literal(column)}, {column}" for column in columns)
     keys = rows.selectExpr(f"stack({len(columns)}, {pairs}) AS (name, key)")
-    heavy = aggregate(keys, ["name", "key"], n_rows="count(key)").where(f"n_rows > {block_rows(rows.sparkSession)}")
+    heavy = aggregate(keys, ["name", "key"], n_rows="count(*)").where(f"n_rows > {block_rows(rows.sparkSession)}")
     found, counts = measured_checkpoint(heavy, **{column: f"count_if(name = {literal(column)})" for column in columns})
 
     def of_column(column: str) -> Lookup:
@@ -36,9 +44,13 @@ def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, Lookup | None
 
 
 def by_heat(rows: DataFrame, key: str, hot: Lookup | None, plain: Step, split: Step) -> DataFrame:
-    """Apply `split` to the rows of the `hot` keys and the cheaper `plain` to all others. Both must agree."""
+    """Apply `split` to the rows of the `hot` keys and the cheaper `plain` to all others. Both must agree.
+
+    If any key is hot, null counts as hot too.
+    """
     if hot is None:
         return plain(rows)
     marked = hot.attach(rows, [key], spread="*")
-    ordinary, heavy = (marked.where(f"_is_hot IS {heat}").select(*rows.columns) for heat in ("NULL", "NOT NULL"))
+    is_ordinary = f"_is_hot IS NULL AND {key} IS NOT NULL"
+    ordinary, heavy = (marked.where(test).select(*rows.columns) for test in (is_ordinary, f"NOT ({is_ordinary})"))
     return plain(ordinary).unionByName(split(heavy))

@@ -48,6 +48,7 @@ Frame = LastRows | LastDays
 class Series:
     """One series per value of `key`, ordered by the date column `day` and then by `order`.
 
+    Null is a key like any other. Rows without a day come first, and in a frame of days they see only each other.
     The keys in `hot` (see `hot_keys`) are spread over many tasks. That changes the plan, never the result.
     """
 
@@ -94,7 +95,10 @@ class Series:
         return result
 
     def _joined(self, rows: DataFrame, per_day: DataFrame) -> DataFrame:
-        return rows.join(Lookup.of(per_day).sized(), [self.key, self.day])
+        """Within a struct, a null key or day matches its like."""
+        both = f"struct({self.key}, {self.day})"
+        days = Lookup.of(derive(per_day, _key_day=both).drop(self.key, self.day))
+        return days.attach(derive(rows, _key_day=both), ["_key_day"], spread="*").drop("_key_day")
 
     def _from_daily_values(self, rows: DataFrame, frames: Mapping[str, LastDays]) -> DataFrame:
         daily = aggregate(rows, [self.key, self.day], **{name: frame.function for name, frame in frames.items()})
@@ -103,11 +107,12 @@ class Series:
 
     def _frame_by_frame(self, rows: DataFrame, name: str, frame: LastDays) -> DataFrame:
         """Make each day's frame a group of its own. Built-in aggregates shrink its rows before they are shuffled."""
-        days = rows.selectExpr(self.key, f"{self.day} AS _frame_day").distinct()
-        copies = derive(rows, _frame_day=f"explode(sequence({self.day}, date_add({self.day}, {frame.preceding})))")
-        members = copies if frame.include_current else copies.where(f"_frame_day > {self.day}")
-        values = derive(aggregate(members, days.columns, **{name: frame.function}), _has_rows="true")
-        # The frame of a lone row is empty if it leaves out the row's own day, and only such frames can be.
-        lone = self._windows(rows.limit(1), [self.key], {name: frame}).first()
+        days = rows.selectExpr(f"struct({self.key}, {self.day} AS _frame_day) AS _frame").distinct()
+        reach = f"explode_outer(sequence({self.day}, date_add({self.day}, {frame.preceding})))"
+        copies = derive(derive(rows, _frame_day=reach), _frame=f"struct({self.key}, _frame_day)")
+        members = copies if frame.include_current else copies.where(f"coalesce(_frame_day > {self.day}, true)")
+        values = derive(aggregate(members, ["_frame"], **{name: frame.function}), _has_rows="true")
+        # The frame of a lone dated row is empty if it leaves out the row's own day, and only such frames can be.
+        lone = self._windows(rows.dropna(subset=[self.day]).limit(1), [self.key], {name: frame}).first()
         value = F.when(F.col("_has_rows"), F.col(name)).otherwise(F.lit(lone and lone[name]))
-        return days.join(values, days.columns, "left").select(*days.columns, value).toDF(self.key, self.day, name)
+        return days.join(values, "_frame", "left").select("_frame.*", value).toDF(self.key, self.day, name)

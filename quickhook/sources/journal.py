@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from quickhook.sources.tables import find
+from quickhook.sources.files import find, make_folder
 
 _COMPLETE = "_COMPLETE"
 
@@ -36,14 +36,16 @@ class Journal:
     def note(self, kind: str, *details: object) -> str:
         """Add an entry, and return its folder."""
         number = max(map(_number_of, self._names()), default=0) + 1
-        return self._make(f"{self.path}/{'_'.join(map(str, [f'{number:06}', kind, *details]))}")
+        folder = f"{self.path}/{'_'.join(map(str, [f'{number:06}', kind, *details]))}"
+        make_folder(self.spark, folder)
+        return folder
 
     @contextmanager
     def filing(self, kind: str, *details: object) -> Iterator[str]:
         """A new entry's folder, to be filled. It becomes complete in one step, and only if the block succeeds."""
         folder = self.note(kind, *details)
         yield folder
-        self._make(f"{folder}/{_COMPLETE}")
+        make_folder(self.spark, f"{folder}/{_COMPLETE}")
 
     def is_complete(self, entry: Entry) -> bool:
         """Whether all that was to be filed in the entry is there."""
@@ -52,12 +54,6 @@ class Journal:
     def _names(self) -> list[str]:
         return sorted(find(self.spark, f"{self.path}/[0-9]*_*"), key=_number_of, reverse=True)
 
-    def _make(self, folder: str) -> str:
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-        if not location.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(location):
-            raise OSError(f"can't create {folder}")
-        return folder
-
 
 def _number_of(name: str) -> int:
     return int(name.partition("_")[0])

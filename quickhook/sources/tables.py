@@ -6,14 +6,15 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from quickhook.functions.expressions import aggregate, derive, is_in, literal
 from quickhook.sources.feeds import days_of
+from quickhook.sources.files import find
 from quickhook.sources.schemas import Schema, ddl
 from quickhook.sources.scratch import checkpoint, measured_checkpoint
 
@@ -29,21 +30,19 @@ CHANGES_PER_COPY = 24
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
-def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the files and folders that match a path, which may hold wildcards, on any file system."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location)
-    return [match.getPath().getName() for match in matches or ()]
-
-
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` in place of an earlier table at `path`, and return a scan of what was stored."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds files. With an attempt id of its own, it can't commit what a killed write has left behind."""
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+
+
 @dataclass(frozen=True)
-class _DatedTable:
+class DatedTable:
     """Rows in one folder per month, such as `month=2023-10`. Reading a few days lists only their months."""
 
     spark: SparkSession
@@ -54,34 +53,37 @@ class _DatedTable:
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The stored rows, of `days` only if they are given. A table that was never written is empty."""
         if days is None:
-            return self._scan([self.path] if find(self.spark, self.path) else [])
-        return self._scan(self._stored_months(days)).where(is_in(self.day, days))
+            return self._scan(lambda part: True)
+        return self._scan(_holding(days)).where(is_in(self.day, days))
 
     def read_after(self, day: date | None) -> DataFrame:
         """The rows of later days than `day`, without a look at earlier months; all rows for None."""
         if day is None:
             return self.read()
-        months = [f"{self.path}/{name}" for name in find(self.spark, f"{self.path}/month=*")]
-        later = self._scan([month for month in months if month >= self._month(day)])
-        return later.where(f"{self.day} > {literal(day)}")
+        return self._scan(lambda part: part >= day.isoformat()[: len(part)]).where(f"{self.day} > {literal(day)}")
+
+    def _scan(self, wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows of the `wanted` parts, which are months like `2023-10` or days like `2023-10-01`."""
+        return self._open(self._folders(wanted)).selectExpr(*self.schema)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**self.schema, "month": "string"}))
-        if folders:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*self.schema)
+    def _folders(self, wanted: Callable[[str], bool]) -> list[str]:
+        names = find(self.spark, f"{self.path}/month=*")
+        return [f"{self.path}/{name}" for name in names if wanted(name.removeprefix("month="))]
+
+    def _open(self, folders: Sequence[str], **further_columns: str) -> DataFrame:
+        reader = self.spark.read.schema(ddl({**self.schema, "month": "string", **further_columns}))
+        return (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
         return derive(rows, month=f"substring(CAST({self.day} AS STRING), 1, 7)")
 
-    def _month(self, day: date) -> str:
-        return f"{self.path}/month={day.isoformat()[:7]}"
 
-    def _stored_months(self, days: Iterable[date]) -> list[str]:
-        return [folder for folder in sorted(set(map(self._month, days))) if find(self.spark, folder)]
+def _holding(days: Iterable[date]) -> Callable[[str], bool]:
+    parts = {day.isoformat()[:length] for day in days for length in (7, 10)}
+    return lambda part: part in parts
 
 
-class Archive(_DatedTable):
+class Archive(DatedTable):
     """Rows that never change once they have arrived. Files are only ever added, each sorted by date for skipping."""
 
     def merge(self, rows: DataFrame, key: Sequence[str], days: Sequence[date] | None = None) -> Sequence[date]:
@@ -92,20 +94,20 @@ class Archive(_DatedTable):
         if days is None:
             days = days_of(rows, self.day)
         unseen = rows.selectExpr(*self.schema).distinct()
-        if self._stored_months(days):
+        if self._folders(_holding(days)):
             unseen = unseen.join(self.read(days), list(key), "left_anti")
         files = self._with_month(unseen)
-        if len(set(map(self._month, days))) > FEW_MONTHS:
+        if len({(day.year, day.month) for day in days}) > FEW_MONTHS:
             # Rebalancing gives a quiet month one file and splits a busy one over as many tasks as it needs.
             files = files.hint("rebalance", "month")
-        files = files.sortWithinPartitions("month", self.day, *key)
-        # With an attempt id of its own, the write can't commit what the tasks of a killed one have left behind.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        files.write.mode("append").partitionBy("month").options(**attempt).parquet(self.path)
+        self._append(files.sortWithinPartitions("month", self.day, *key))
         return days
 
+    def _append(self, files: DataFrame) -> None:
+        appending(files).partitionBy("month").parquet(self.path)
+
 
-class DayTable(_DatedTable):
+class DayTable(DatedTable):
     """Rows that are replaced a day at a time, with one partition per day: `month=2023-10/game_date=2023-10-01`."""
 
     def replace(self, rows: DataFrame, days: Iterable[date] = ()) -> DataFrame:
@@ -118,16 +120,16 @@ class DayTable(_DatedTable):
             files = rows.repartition(min(len(found.days), self.spark.sparkContext.defaultParallelism) or 1, self.day)
         else:
             files = rows.hint("rebalance", self.day)
-        writer = self._with_month(files).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("month", self.day).parquet(self.path)
-        for folder in self._stored_days(set(days).difference(found.days)):
-            self._scan([]).drop(self.day).write.mode("overwrite").parquet(folder)
+        self._overwrite(self._with_month(files), emptied=set(days).difference(found.days))
         return rows
 
-    def _stored_days(self, days: set[date]) -> list[str]:
-        names = {f"{self.day}={day}" for day in days}
-        months = self._stored_months(days)
-        return [f"{month}/{name}" for month in months for name in find(self.spark, f"{month}/*") if name in names]
+    def _overwrite(self, files: DataFrame, emptied: set[date]) -> None:
+        writer = files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("month", self.day).parquet(self.path)
+        names = {f"{self.day}={day}" for day in emptied}
+        for month in self._folders(_holding(emptied)):
+            for name in names.intersection(find(self.spark, f"{month}/*")):
+                self.read([]).drop(self.day).write.mode("overwrite").parquet(f"{month}/{name}")
 
 
 @dataclass(frozen=True)

@@ -73,6 +73,21 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
             assert found.to_pylist() == wanted.to_pylist(), name
 
 
+def plan_of(rows):
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def recorded(function, calls):
+    """`function`, but adding the arguments and the result of each call to a list."""
+
+    def recording(*arguments):
+        calls.append((arguments, result := function(*arguments)))
+        return result
+
+    return recording
+
+
 def side_by_side(run, cases):
     """A finished future of `run(case)` for each case. On small feeds a single query leaves Spark mostly idle."""
     with ThreadPoolExecutor(6) as pool:
