@@ -1,24 +1,27 @@
 """Applying a forest that is given as a table of nodes, however many they are.
 
 Thousands of nodes are too many for generated code. If they may be broadcast, the forest travels to the tasks, which
-score whole Arrow batches with NumPy. A larger one stays a table, and is joined with the rows once for each depth.
+score whole Arrow batches with NumPy. A larger one stays a table, and the rows travel to its parts; see `cut_forest`.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quickhook.functions.expressions import aggregate, derive, literal, position_in
+from quickhook.functions.expressions import derive, position_in
 from quickhook.models import tree_scorers
-from quickhook.models.inputs import CATEGORIES, FEATURES, NUMBERS
-from quickhook.operators.lookup import Lookup, broadcast_rows
+from quickhook.models.cut_forest import CutForest
+from quickhook.models.inputs import FEATURES, NUMBERS, unless_missing
+from quickhook.operators.lookup import broadcast_rows
 from quickhook.sources.schemas import MODEL_TREES, ddl
-from quickhook.sources.scratch import checkpoint
 
 # Up to this many nodes, bit tables take at most about 50 MB.
 BIT_TABLE_NODES = 40_000
@@ -52,16 +55,51 @@ class StoredForest:
         """Store the nodes in place of an earlier forest."""
         self.nodes.write.mode("overwrite").parquet(path)
 
+    def as_nodes(self, spark: SparkSession) -> DataFrame:
+        """The table of nodes."""
+        return self.nodes
+
+    @cached_property
+    def tree_numbers(self) -> list[int]:
+        """The numbers of all trees, in order."""
+        upper = self._cut.crown.value.nodes if self.in_memory is None else self.in_memory
+        return sorted(pc.unique(upper["tree_number"]).to_pylist())
+
     def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the mean of the leaves that each row reaches; null if any feature is. An unknown level goes right."""
+        if self.in_memory is not None and len(self.in_memory) <= BIT_TABLE_NODES:
+            return self._by_bit_tables(rows, name)
+        voted = self.with_votes(rows, f"array({', '.join(map(str, self.tree_numbers))})", name)
+        # Added in the order of the trees, equal leaves give exactly equal means.
+        total = f"aggregate({name}, 0D, (total, vote) -> total + vote.prediction)"
+        return derive(voted, **{name: f"try_divide({total}, size({name}))"})
+
+    def with_votes(self, rows: DataFrame, trees: str, name: str) -> DataFrame:
+        """Add the `tree_number` and `prediction` of each tree in the ascending SQL array `trees`, which may differ
+        from row to row. A row with a null feature gets none.
+        """
+        asked = f"coalesce({unless_missing(FEATURES, trees)}, array())"
         if self.in_memory is None:
-            return self._by_joins(rows, name)
-        nodes, levels = self.in_memory, tree_scorers.tested_levels(self.in_memory)
-        n_trees = np.count_nonzero(nodes["node_depth"].to_numpy() == 0)
-        if len(nodes) <= BIT_TABLE_NODES:
-            score = tree_scorers.by_bit_tables(nodes, levels)
-        else:
-            score = tree_scorers.by_walking(rows.sparkSession.sparkContext, nodes, levels)
+            return self._cut.with_votes(rows, asked, name)
+        walker = self._walker
+
+        def vote(numbers: pa.Array, *features: pa.Array) -> pa.Array:
+            return tree_scorers.as_votes(walker.value.from_roots(features, numbers), numbers)
+
+        inputs = map(F.expr, [asked, *tree_scorers.WALKER_INPUTS.values()])
+        return rows.withColumn(name, F.arrow_udf(vote, tree_scorers.VOTES_TYPE)(*inputs))
+
+    @cached_property
+    def _cut(self) -> CutForest:
+        return CutForest.of(self.nodes)
+
+    @cached_property
+    def _walker(self) -> Broadcast:
+        return self.nodes.sparkSession.sparkContext.broadcast(tree_scorers.Walker.of(self.in_memory))
+
+    def _by_bit_tables(self, rows: DataFrame, name: str) -> DataFrame:
+        levels, n_trees = tree_scorers.tested_levels(self.in_memory), len(self.tree_numbers)
+        score = tree_scorers.by_bit_tables(self.in_memory, levels)
 
         def predict(*columns: pa.Array) -> pa.Array:
             missing = np.any([column.is_null().to_numpy(zero_copy_only=False) for column in columns], axis=0)
@@ -69,25 +107,3 @@ class StoredForest:
 
         inputs = [*(position_in(category, known) for category, known in levels.items()), *NUMBERS]
         return rows.withColumn(name, F.arrow_udf(predict, "double")(*map(F.expr, inputs)))
-
-    def _by_joins(self, rows: DataFrame, name: str) -> DataFrame:
-        """Each different set of features walks each tree. The upper levels, whose nodes are hot, are broadcast."""
-        rows, nodes = checkpoint(rows), checkpoint(self.nodes)
-        roots = [literal(root) + "L" for (root,) in nodes.where("node_depth = 0").select("node_id").collect()]
-        walkers = derive(rows.select(*FEATURES).dropna().distinct(), node_id=f"explode(array({', '.join(roots)}))")
-        walkers = derive(walkers, reached="double(NULL)")
-        tests = {number: f"{number} <= threshold" for number in NUMBERS}
-        tests |= {category: f"array_contains(left_levels, string({category}))" for category in CATEGORIES}
-        goes_left = " ".join(f"WHEN {literal(feature)} THEN {test}" for feature, test in tests.items())
-        for depth, n_nodes in sorted(aggregate(nodes, ["node_depth"], n="count(*)").collect()):
-            at_depth = Lookup(nodes.where(f"node_depth = {depth}"), n_nodes)
-            moved = at_depth.attach(walkers, ["node_id"], spread=", ".join(FEATURES)).selectExpr(
-                *FEATURES,
-                f"coalesce(IF(CASE feature {goes_left} END, left_id, right_id), node_id) AS node_id",
-                "coalesce(prediction, reached) AS reached",
-            )
-            walkers = checkpoint(moved)
-        # Added in a fixed order, equal leaves give exactly equal means.
-        mean = "aggregate(sort_array(collect_list(reached)), 0D, (total, leaf) -> total + leaf) / count(*)"
-        means = Lookup.of(aggregate(walkers, FEATURES, **{name: mean}))
-        return means.attach(rows, FEATURES, spread="*").select(*rows.columns, name)

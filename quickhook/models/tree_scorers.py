@@ -1,14 +1,14 @@
-"""Two ways to apply a forest that fits in memory to whole Arrow batches. Both read the same encoded features."""
+"""Two ways to apply nodes that fit in memory to whole Arrow batches: bit tables, and a walk down the trees."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 
 from quickhook.models.inputs import CATEGORIES, FEATURES, NUMBERS, Levels
 
@@ -20,6 +20,10 @@ CHUNK_ROWS = 1024
 # Takes one array per feature, a category as the position of its level from 1, and gives the sum over the trees.
 Scorer = Callable[[Sequence[np.ndarray]], np.ndarray]
 
+# The features as a `Walker` reads them, and what it gives for a row: the leaves that it reaches in some trees.
+WALKER_INPUTS = {name: f"{'string' if name in CATEGORIES else 'double'}({name})" for name in FEATURES}
+VOTES_TYPE = "array<struct<tree_number: int, prediction: double>>"
+
 
 def tested_levels(nodes: pa.Table) -> Levels:
     """For each category, the levels that some node sends left."""
@@ -60,36 +64,68 @@ def by_bit_tables(nodes: pa.Table, levels: Levels) -> Scorer:
     return score
 
 
-def by_walking(context: SparkContext, nodes: pa.Table, levels: Levels) -> Scorer:
-    """All rows go down a tree together, a level at a time. The broadcast arrays take about 60 bytes a node."""
-    nodes = nodes.sort_by("node_id")
-    feature = pc.index_in(nodes["feature"], pa.array(FEATURES)).fill_null(-1).to_numpy()
-    children = np.searchsorted(nodes["node_id"], np.column_stack([nodes["right_id"], nodes["left_id"]]))
-    sends_left = np.zeros((len(nodes), max(map(len, levels.values())) + 1), bool)
-    owners, listed = pc.list_parent_indices(nodes["left_levels"]).to_numpy(), pc.list_flatten(nodes["left_levels"])
-    for place, known in enumerate(levels.values()):
-        positions = pc.index_in(listed, pa.array(known, pa.string())).fill_null(-1).to_numpy() + 1
-        sends_left[owners[feature[owners] == place], positions[feature[owners] == place]] = True
-    roots = np.flatnonzero(nodes["node_depth"].to_numpy() == 0)
-    numbers = [nodes[name].to_numpy() for name in ("threshold", "prediction")]
-    forest = context.broadcast((feature, children.astype(np.int32), sends_left, *numbers))
+@dataclass(frozen=True)
+class Walker:
+    """Any part of a forest as arrays, of about 70 bytes a node. Many rows go down it together, a level at a time.
 
-    def score(columns: Sequence[np.ndarray]) -> np.ndarray:
-        feature, children, sends_left, threshold, prediction = forest.value
-        matrix, total = np.column_stack(columns), np.zeros(len(columns[0]))
-        for root in roots:
-            rows, at = np.arange(len(total)), np.full(len(total), root)
-            while len(rows):
-                arrived = feature[at] < 0
-                total[rows[arrived]] += prediction[at[arrived]]
-                rows, at = rows[~arrived], at[~arrived]
-                x, is_level = matrix[rows, feature[at]], feature[at] < len(CATEGORIES)
-                goes_left = x <= threshold[at]
-                goes_left[is_level] = sends_left[at[is_level], x[is_level].astype(int)]
-                at = children[at, goes_left.view(np.int8)]
-        return total
+    A node's *place* is its rank by id. A walk ends at a leaf, or at a node whose children aren't in this part.
+    """
 
-    return score
+    nodes: pa.Table
+    levels: Levels
+    feature: np.ndarray
+    children: np.ndarray
+    sends_left: np.ndarray
+    roots: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: pa.Table, *carried: str) -> Walker:
+        """The arrays for a table of nodes, whose `carried` columns stay at hand in `nodes`."""
+        nodes, levels = nodes.sort_by("node_id").combine_chunks(), tested_levels(nodes)
+        places = [pc.index_in(nodes[side], nodes["node_id"]).fill_null(-1) for side in ("right_id", "left_id")]
+        children = np.column_stack(places)
+        feature = pc.index_in(nodes["feature"], pa.array(FEATURES)).fill_null(-1).to_numpy()
+        sends_left = np.zeros((len(nodes), max(map(len, levels.values())) + 1), bool)
+        owners, listed = pc.list_parent_indices(nodes["left_levels"]).to_numpy(), pc.list_flatten(nodes["left_levels"])
+        for place, known in enumerate(levels.values()):
+            tests_it = feature[owners] == place
+            sends_left[owners[tests_it], _positions(listed, known)[tests_it]] = True
+        kept = nodes.select(["node_id", "tree_number", "threshold", "prediction", *carried])
+        roots = np.flatnonzero(nodes["node_depth"].to_numpy() == 0)
+        return cls(kept, levels, np.where(children.min(axis=1) < 0, -1, feature), children, sends_left, roots)
+
+    def from_roots(self, features: Sequence[pa.Array], trees: pa.ListArray) -> pa.Table:
+        """The node that each row ends at in each of the trees whose numbers it lists, row after row."""
+        starts = self.roots[pc.index_in(trees.flatten(), self.nodes["tree_number"].take(self.roots))]
+        return self._descend(features, trees, starts)
+
+    def from_nodes(self, features: Sequence[pa.Array], entries: pa.ListArray) -> pa.Table:
+        """Likewise, from each of the nodes whose ids a row lists."""
+        return self._descend(features, entries, np.searchsorted(self.nodes["node_id"], entries.flatten()))
+
+    def _descend(self, features: Sequence[pa.Array], lists: pa.ListArray, places: np.ndarray) -> pa.Table:
+        positions = [_positions(values, known) for values, known in zip(features, self.levels.values())]
+        matrix = np.column_stack([*positions, *features[len(CATEGORIES) :]])
+        rows, threshold = np.repeat(np.arange(len(lists)), lists.value_lengths()), self.nodes["threshold"].to_numpy()
+        moving = np.arange(len(places))
+        while len(moving := moving[self.feature[places[moving]] >= 0]):
+            at = places[moving]
+            x, is_level = matrix[rows[moving], self.feature[at]], self.feature[at] < len(CATEGORIES)
+            goes_left = x <= threshold[at]
+            goes_left[is_level] = self.sends_left[at[is_level], x[is_level].astype(int)]
+            places[moving] = self.children[at, goes_left.view(np.int8)]
+        return self.nodes.take(places)
+
+
+def as_votes(leaves: pa.Table, asked: pa.ListArray) -> pa.ListArray:
+    """The leaves that a `Walker` found, in lists as long as those that it was `asked` with."""
+    votes = leaves.select(["tree_number", "prediction"])
+    flat = pa.StructArray.from_arrays([column.combine_chunks() for column in votes.columns], votes.column_names)
+    return pa.ListArray.from_arrays(pc.subtract(asked.offsets, asked.offsets[0]), flat)
+
+
+def _positions(values: pa.Array, known: Sequence[str]) -> np.ndarray:
+    return pc.index_in(values, pa.array(known, pa.string())).fill_null(-1).to_numpy() + 1
 
 
 def _leaves(nodes: list[dict], levels: Levels, thresholds: Mapping[str, np.ndarray]) -> list[tuple[float, Mapping]]:
