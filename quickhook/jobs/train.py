@@ -18,11 +18,15 @@ from quickhook.models import regression
 from quickhook.models.bundle import Models
 from quickhook.models.evaluation import Holdout
 from quickhook.models.forest import Forest, ForestSettings
+from quickhook.models.full_forest import FULL_GROWTH, grow_forest
 from quickhook.models.inputs import CHANGE, LINEAR_RUNS, WIN
 from quickhook.models.linear import LinearModel
+from quickhook.models.out_of_bag import error_by_trees, out_of_bag_votes
+from quickhook.models.stored_forest import StoredForest
 from quickhook.seasons import TRAINING_SEASONS
 from quickhook.session import concurrently
 from quickhook.sources.feeds import Feeds
+from quickhook.sources.schemas import PITCH_KEY
 from quickhook.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -56,6 +60,21 @@ def publish_model(table: DataFrame, model_name: str, folder: str) -> LinearModel
     return model
 
 
+def grow_stored_forest(table: DataFrame, path: str, settings: ForestSettings = FULL_GROWTH) -> StoredForest:
+    """Grow the runs forest, to any size, into a table of nodes at `path`, and load it from there."""
+    return StoredForest.from_nodes(write_table(grow_forest(fitting_rows(table, "runs"), settings), path))
+
+
+def out_of_bag_error(table: DataFrame, folder: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Grow a forest into `folder/runs`, and give its out-of-bag error after each tree.
+
+    The votes that this rests on, one list for each training row, go to `folder/out_of_bag`.
+    """
+    forest = grow_stored_forest(table, f"{folder}/runs", settings)
+    voted = out_of_bag_votes(fitting_rows(table, "runs"), forest, settings).select(*PITCH_KEY, "runs_scored", "votes")
+    return error_by_trees(write_table(voted, f"{folder}/out_of_bag"), settings.n_trees)
+
+
 def fit_models(table: DataFrame, settings: ForestSettings = ForestSettings()) -> Models:
     """Fit all three models side by side."""
     return Models(*concurrently(table.sparkSession, *[partial(fit_model, table, name, settings) for name in LABELS]))

@@ -1,8 +1,10 @@
-"""The three models that score a candidate, wherever they come from."""
+"""The three models that score a candidate, wherever they come from, and their releases."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import posixpath
+import re
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +15,24 @@ from quickhook.models.linear import LinearModel
 from quickhook.models.stored_forest import StoredForest
 from quickhook.session import concurrently
 from quickhook.sources.feeds import Feeds
+from quickhook.sources.files import find
 from quickhook.sources.journal import Journal
-from quickhook.sources.tables import find
+
+# The release name of the models that come with the feeds.
+FROM_FEEDS = "stored"
 
 
 @dataclass(frozen=True)
 class Models:
-    """The chance that the pitching club wins, the runs expected on the play, and the chance of a pitching change."""
+    """The chance that the pitching club wins, the runs expected on the play, and the chance of a pitching change.
+
+    The `release_name` is stored with every decision that they score.
+    """
 
     win: LinearModel
     runs: Forest | StoredForest
     change: LinearModel
+    release_name: str = "unreleased"
 
     @classmethod
     def from_feeds(cls, feeds: Feeds) -> Models:
@@ -32,32 +41,43 @@ class Models:
             LinearModel.from_terms(feeds["model_terms"], "win"),
             StoredForest.from_nodes(feeds["model_trees"]),
             LinearModel.from_terms(feeds["model_terms"], "change"),
+            FROM_FEEDS,
         )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Models:
         """The models that were saved in `folder`, or the latest ones that were released there."""
         folder = next(iter(releases(spark, folder)), folder)
-        forest = Forest if find(spark, f"{folder}/runs/stages") else StoredForest
         win, runs, change = concurrently(
             spark,
             lambda: LinearModel.load(spark, f"{folder}/win"),
-            lambda: forest.load(spark, f"{folder}/runs"),
+            lambda: load_forest(spark, f"{folder}/runs"),
             lambda: LinearModel.load(spark, f"{folder}/change"),
         )
-        return cls(win, runs, change)
+        return cls(win, runs, change, re.sub(r"^\d+_release_", "", posixpath.basename(folder.rstrip("/"))))
+
+    @classmethod
+    def in_service(cls, feeds: Feeds, folder: str) -> Models:
+        """The latest release in `folder`, or the feeds' models while there is none."""
+        return cls.load(feeds.spark, folder) if releases(feeds.spark, folder) else cls.from_feeds(feeds)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store each model under its name in `folder`."""
-        concurrently(spark, *[partial(model.save, spark, f"{folder}/{name}") for name, model in vars(self).items()])
+        models = {"win": self.win, "runs": self.runs, "change": self.change}
+        concurrently(spark, *[partial(model.save, spark, f"{folder}/{name}") for name, model in models.items()])
+
+    def release(self, spark: SparkSession, folder: str, name: str = "") -> None:
+        """Save the models as a new release in `folder`, known by `name` or else by its numbered folder.
 
-    def release(self, spark: SparkSession, folder: str) -> None:
-        """Save the models as a new release in `folder`. `load` sees all three or none, and earlier releases stay."""
-        with Journal(spark, folder).filing("release") as release:
+        `load` sees all three or none, and earlier releases stay.
+        """
+        if not re.fullmatch(r"[\w.-]*", name):
+            raise ValueError(f"a release can't be named {name!r}: use letters, digits, dots, dashes and underscores")
+        with Journal(spark, folder).filing("release", *filter(None, [name])) as release:
             self.save(spark, release)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add `pred_wp`, `pred_runs` and `pred_new_pitcher`. Nothing is shuffled, and no row is dropped."""
+        """Add `pred_wp`, `pred_runs` and `pred_new_pitcher`. Rows are shuffled only for a forest too large to travel."""
         rows = derive(rows, pred_wp=self.win.prediction(), pred_new_pitcher=self.change.prediction())
         return self.runs.with_prediction(rows, "pred_runs")
 
@@ -66,3 +86,14 @@ def releases(spark: SparkSession, folder: str) -> list[str]:
     """The paths of the complete releases in `folder`, the latest first. Each can be loaded by itself."""
     journal = Journal(spark, folder)
     return [entry.path for entry in journal.latest_first() if journal.is_complete(entry)]
+
+
+def load_forest(spark: SparkSession, path: str) -> Forest | StoredForest:
+    """A saved forest of either kind."""
+    return (Forest if find(spark, f"{path}/stages") else StoredForest).load(spark, path)
+
+
+def release_forest(feeds: Feeds, folder: str, forest: Forest | StoredForest, name: str = "") -> None:
+    """Put a forest into service, as a table of nodes beside the win and change models that are `in_service` now."""
+    as_table = StoredForest(forest.as_nodes(feeds.spark), in_memory=None)
+    replace(Models.in_service(feeds, folder), runs=as_table).release(feeds.spark, folder, name)

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from quickhook.functions.expressions import derive
+from quickhook.functions.expressions import derive, literal, project
 from quickhook.models.inputs import CATEGORIES, FEATURES, NUMBERS, Levels, in_level_order, unless_missing
+from quickhook.models.node_ids import PLACE_BITS, depths, left_children, root_ids
+from quickhook.sources.schemas import MODEL_TREES
+from quickhook.sources.scratch import new_folder
 
 _INDEXES = [f"_{category}_index" for category in CATEGORIES]
 _VECTOR, _PREDICTION = "_features", "_prediction"
@@ -100,3 +105,36 @@ class Forest:
         """Add the mean prediction of the trees; null if any feature is."""
         scored = derive(self.pipeline.transform(rows), **{name: unless_missing(FEATURES, _PREDICTION)})
         return scored.drop(*_INDEXES, _VECTOR, _PREDICTION)
+
+    def as_nodes(self, spark: SparkSession) -> DataFrame:
+        """The same forest as a table of nodes, which needs neither `pyspark.ml` nor the category indexes."""
+        folder = new_folder(spark, "trees")
+        self.pipeline.stages[-1].write().session(spark).save(folder)
+        saved = spark.read.parquet(f"{folder}/data").selectExpr(
+            "treeID + 1 AS tree_number",
+            *[f"nodeData.{name}" for name in ("id", "leftChild", "rightChild", "prediction")],
+            "nodeData.split.featureIndex AS tested",
+            "nodeData.split.leftCategoriesOrThreshold AS goes_left",
+        )
+        schema = derive(saved, node_id="bigint(NULL)", node_depth="int(NULL)").schema
+        levels = ", ".join(f"array({', '.join(map(literal, known))})" for known in self.pipeline.stages[0].labelsArray)
+        kind = f"CASE WHEN tested < 0 THEN 'leaf' WHEN tested < {len(CATEGORIES)} THEN 'level' ELSE 'number' END"
+        return project(
+            derive(saved.groupBy("tree_number").applyInArrow(_with_ids, schema), kind=kind),
+            MODEL_TREES,
+            feature=f"array('', {', '.join(map(literal, FEATURES))})[tested + 1]",
+            threshold="IF(kind = 'number', goes_left[0], 0D)",
+            left_levels=f"IF(kind = 'level', transform(goes_left, i -> array({levels})[tested][int(i)]), array())",
+            left_id=f"IF(kind = 'leaf', node_id, node_id + node_id % {2**PLACE_BITS})",
+            right_id=f"IF(kind = 'leaf', node_id, node_id + node_id % {2**PLACE_BITS} + 1)",
+        )
+
+
+def _with_ids(tree: pa.Table) -> pa.Table:
+    """A saved tree, in which parents are numbered before their children, with each `node_id` and `node_depth`."""
+    tree = tree.sort_by("id")
+    ids = root_ids(tree["tree_number"].to_numpy())
+    for parent, (left, right) in enumerate(zip(tree["leftChild"].to_numpy(), tree["rightChild"].to_numpy())):
+        if left >= 0:
+            ids[[left, right]] = left_children(ids[parent]) + np.arange(2)
+    return tree.append_column("node_id", pa.array(ids)).append_column("node_depth", pa.array(depths(ids)))

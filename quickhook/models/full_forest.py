@@ -1,170 +1,201 @@
 """Growing a regression forest to its full size, straight into a table of nodes.
 
-Such a forest has several nodes for every training row, while `pyspark.ml` builds its model in one process. Here a node
-with too many rows for a task is split by histograms that Spark adds up, and any smaller one is handed to a task, which
-grows the whole subtree. Both choose splits by the same rule, so the size of a task doesn't change the forest.
+Such a forest has several nodes for every training row, while `pyspark.ml` builds its model in one process. Here the
+rows are stored once, with the number of times that each tree draws them, and stay in place while nodes are large:
 
-A *cell* is one bin of one feature. A node's id is its tree's number above its place, the children of place p being
-2p and 2p + 1.
+1. For each level, every task walks its rows down the splits so far, the *crown*, and adds up histograms. Only these
+   are shuffled. Of two siblings the lighter is counted, and the other is their parent's histogram less that one.
+2. When every node of the frontier fits in a task, the rows go there, once, and the task grows the whole subtree.
+
+Both steps choose splits by the same rule, so neither the size of a task nor that of the cluster changes the forest.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate, compress
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quickhook.functions.expressions import aggregate, derive, literal, position_in
+from quickhook.functions.expressions import derive, literal
 from quickhook.models.forest import ForestSettings
-from quickhook.models.inputs import CATEGORIES, FEATURES, NUMBERS, Levels, category_levels
-from quickhook.operators.lookup import Lookup
-from quickhook.operators.skew import block_rows
-from quickhook.sources.schemas import MODEL_TREES, ddl
-from quickhook.sources.scratch import checkpoint
+from quickhook.models.node_ids import PLACE_BITS, left_children, root_ids
+from quickhook.models.splits import Splitter, as_lists, as_matrix, tally
+from quickhook.operators.skew import task_rows
+from quickhook.sources.schemas import MODEL_TREES, Schema, ddl
+from quickhook.sources.scratch import checkpoint, measured_checkpoint, new_folder
 
 FULL_GROWTH = ForestSettings(max_depth=30)
 
-PLACE_BITS = 32
-
 # How likely a row is to be in a bootstrap sample at most 0, 1, 2, ... times.
 DRAWS_AT_MOST = list(accumulate(math.exp(-1) / math.factorial(n) for n in range(10)))
 
+# The histograms that a task fills in one pass take no more than this. That also bounds the crown, which is broadcast.
+HISTOGRAM_BYTES = 128 << 20
+
+# The feature of a node that is yet to be split, and the wave of one that a single task finishes.
+UNSPLIT, IN_ONE_TASK = -2, -1
+
+_HISTOGRAMS: Schema = {"family": "bigint", "node_id": "bigint", "histogram": "array<double>"}
+_ROUTING: Schema = {"tested": "bigint", "goes_left": "array<boolean>", "side_weights": "array<double>"}
+_MEMBERS: Schema = {"node_id": "bigint", "cells": "array<int>", "weight": "tinyint", "label": "double", "wave": "bigint"}
+
+
+def with_draws(rows: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Add `draws`: how often each tree's bootstrap sample holds the row. It depends on the row's values and the seed."""
+    ticket = f"shiftrightunsigned(xxhash64(mark, before + 1L, {settings.seed}), 12) / pow(2, 52)"
+    chances = f"transform(array_repeat(xxhash64(*), {settings.n_trees}), (mark, before) -> {ticket})"
+    count = " + ".join(f"int(chance >= {literal(limit)})" for limit in DRAWS_AT_MOST)
+    return derive(rows, draws=f"transform({chances}, chance -> tinyint({count}))")
+
 
 def grow_forest(rows: DataFrame, settings: ForestSettings = FULL_GROWTH) -> DataFrame:
     """The nodes of a forest for `runs_scored`, as `StoredForest` takes them, from stored rows without nulls.
 
     A node is split whenever a tried split lowers its squared error and leaves enough sampled rows on both sides.
+    Trees are numbered from 1, and grown on the samples that `with_draws` gives.
     """
     if settings.max_depth >= PLACE_BITS:
         raise ValueError(f"trees must be less than {PLACE_BITS} deep")
-    grower, parts = _Grower.of(rows, settings), []
-    samples = _bootstrap(checkpoint(rows.selectExpr(grower.cells(), "runs_scored", "xxhash64(*) AS mark")), settings)
+    splitter, roots = Splitter.of(rows, settings), root_ids(np.arange(1, settings.n_trees + 1))
+    columns = [f"{roots[0]}L AS node_id", f"{splitter.cells()} AS cells", "draws", "double(runs_scored) AS label"]
+    samples, (n_rows,) = measured_checkpoint(with_draws(rows, settings).selectExpr(*columns), n_rows="count(*)")
+    return reduce(DataFrame.union, _grow(samples, _Crown.of(splitter, roots, np.full(len(roots), n_rows))))
+
+
+def _grow(samples: DataFrame, crown: _Crown) -> Iterator[DataFrame]:
+    """All nodes from the crown's roots down. A row's draws are for its `node_id`, and that place in the next trees.
+
+    If a level has too many large nodes for one pass, the rows move to it early. Its large nodes are then grown in
+    *waves*, each with a crown of its own and only its own rows.
+    """
+    spark, splitter = samples.sparkSession, crown.splitter
+    limit, most_families = task_rows(spark), max(HISTOGRAM_BYTES // splitter.no_histograms(1).nbytes, 1)
+    counted, parents = {root: root for root in crown.ids[crown.weight > limit].tolist()}, None
+    while counted:
+        histograms = _histograms(samples, crown, counted)
+        level = checkpoint(_split_families(histograms if parents is None else histograms.union(parents), splitter))
+        yield level.select(*MODEL_TREES)
+        found = level.select("node_id", *_ROUTING).toArrow()
+        ids, tested, goes_left, sides = (column.combine_chunks() for column in found.columns)
+        ids, tested, sides = ids.to_numpy(), tested.to_numpy(), as_matrix(sides)
+        crown = crown.extended(ids, tested, as_matrix(goes_left), sides)
+        goes_on = (tested >= 0) & (sides.max(axis=1) > limit)
+        lighter = left_children(ids) + sides.argmin(axis=1)
+        counted = dict(zip(lighter[goes_on].tolist(), ids[goes_on].tolist())) if goes_on.sum() <= most_families else {}
+        parents = level.where(f"tested >= 0 AND array_max(side_weights) > {limit}")
+        parents = parents.selectExpr("node_id AS family", "node_id", "histogram")
+
+    is_large = (crown.feature == UNSPLIT) & (crown.weight > limit)
+    waves = np.where(is_large, np.cumsum(crown.weight * is_large) // (most_families * limit), IN_ONE_TASK).astype(int)
+    members = _members(samples, crown, waves)
+    if is_large.any():
+        members.write.partitionBy("wave").parquet(folder := new_folder(spark, "samples"))
+        members = spark.read.schema(ddl(_MEMBERS)).parquet(folder)
 
     def subtree(of_node: pa.Table) -> pa.Table:
-        return grower.subtree(of_node)
-
-    def one_node(histogram: pa.Table) -> pa.Table:
-        return grower.one_node(histogram)
-
-    while True:
-        sizes = aggregate(samples, ["node_id"], is_large=f"count(*) > {block_rows(rows.sparkSession)}")
-        large = Lookup.of(sizes.where("is_large"))
-        marked = large.attach(samples, ["node_id"], spread="cells")
-        parts.append(marked.where("is_large IS NULL").groupBy("node_id").applyInArrow(subtree, ddl(MODEL_TREES)))
-        if not large.n_rows:
-            return reduce(DataFrame.union, parts)
-        crowded = checkpoint(marked.where("is_large").select(*samples.columns))
-        cells = derive(crowded, cell="explode(cells)")
-        histograms = aggregate(cells, ["node_id", "cell"], weight="sum(weight)", total="sum(total)").groupBy("node_id")
-        splits = Lookup.of(histograms.applyInArrow(one_node, ddl({**MODEL_TREES, "left_cells": "array<int>"})))
-        parts.append(splits.rows.drop("left_cells"))
-        routed = splits.attach(crowded, ["node_id"], spread="cells").where("kind != 'leaf'")
-        child = "IF(arrays_overlap(cells, left_cells), left_id, right_id)"
-        samples = derive(routed, node_id=child).select(*samples.columns)
-
-
-def _bootstrap(rows: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Each row at the root of every tree that draws it, with the draws as `weight` and their `total` label."""
-    roots = f"explode(sequence(1L, {settings.n_trees}L))"
-    rooted = derive(derive(rows, tree=roots), node_id=f"shiftleft(tree, {PLACE_BITS}) + 1")
-    chances = derive(rooted, chance=f"shiftrightunsigned(xxhash64(mark, tree, {settings.seed}), 12) / pow(2, 52)")
-    drawn = derive(chances, weight=" + ".join(f"int(chance >= {literal(limit)})" for limit in DRAWS_AT_MOST))
-    return drawn.where("weight > 0").selectExpr("node_id", "cells", "weight", "double(weight * runs_scored) AS total")
+        return splitter.subtree(of_node)
+
+    yield members.where(f"wave = {IN_ONE_TASK}").drop("wave").groupBy("node_id").applyInArrow(subtree, ddl(MODEL_TREES))
+    for wave in np.unique(waves[is_large]):
+        rows = derive(members.where(f"wave = {wave}"), draws="array(weight)").select(*samples.columns)
+        yield from _grow(rows, _Crown.of(splitter, crown.ids[waves == wave], crown.weight[waves == wave]))
+
+
+def _histograms(samples: DataFrame, crown: _Crown, counted: Mapping[int, int]) -> DataFrame:
+    """One pass: each task's histogram for each of the `counted` nodes that it has rows of, under the node's family."""
+    nodes, families = np.array(list(counted.items())).T
+    slots = np.full(len(crown.ids), -1)
+    slots[np.searchsorted(crown.ids, nodes)] = np.arange(len(nodes))
+    shared = samples.sparkSession.sparkContext.broadcast((crown, slots, nodes, families))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        crown, slots, nodes, families = shared.value
+        sums = crown.splitter.no_histograms(len(nodes))
+        for places, *rows in crown.route(batches):
+            tally(sums, *[values[slots[places] >= 0] for values in (slots[places], *rows)])
+        seen = np.flatnonzero(sums[:, 0, 0].any(axis=1))
+        yield pa.record_batch([families[seen], nodes[seen], as_lists(sums[seen])], list(_HISTOGRAMS))
+
+    return samples.mapInArrow(add_up, ddl(_HISTOGRAMS))
+
+
+def _split_families(histograms: DataFrame, splitter: Splitter) -> DataFrame:
+    """Add up the histograms of a root, or of a parent and one child, and split that root or both children."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            ids, parts = batch["node_id"].to_numpy(), as_matrix(batch["histogram"])
+            sums |= {node: sums.get(node, 0) + parts[ids == node].sum(axis=0) for node in np.unique(ids)}
+        if len(sums) == 2:
+            parent, child = sorted(sums)
+            sums[child ^ 1] = sums.pop(parent) - sums[child]
+        whole = np.reshape(list(sums.values()), splitter.no_histograms(len(sums)).shape)
+        nodes, tested, goes_left, sides = splitter.split(np.array(list(sums)), whole)
+        columns = [*nodes.columns, tested, as_lists(goes_left), as_lists(sides), as_lists(whole)]
+        yield from pa.table(columns, list(schema)).to_batches()
+
+    schema = {**MODEL_TREES, **_ROUTING, "histogram": "array<double>"}
+    return histograms.groupBy("family").applyInArrow(split, ddl(schema))
+
+
+def _members(samples: DataFrame, crown: _Crown, waves: np.ndarray) -> DataFrame:
+    """Each row at the unsplit node that it reaches, if any, in each tree that draws it."""
+    shared = samples.sparkSession.sparkContext.broadcast((crown, waves))
+
+    def hand_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        crown, waves = shared.value
+        for routed in crown.route(batches):
+            places, cells, weight, label = (values[crown.feature[routed[0]] == UNSPLIT] for values in routed)
+            yield pa.record_batch([crown.ids[places], as_lists(cells), weight, label, waves[places]], list(_MEMBERS))
+
+    return samples.mapInArrow(hand_down, ddl(_MEMBERS))
 
 
 @dataclass(frozen=True)
-class _Grower:
-    settings: ForestSettings
-    levels: Levels
-    thresholds: Mapping[str, Sequence[float]]
-    n_bins: int
+class _Crown:
+    """The nodes known so far by ascending id, with their sampled `weight` and what rows need to pass them."""
+
+    splitter: Splitter
+    ids: np.ndarray
+    weight: np.ndarray
+    feature: np.ndarray
+    goes_left: np.ndarray
 
     @classmethod
-    def of(cls, rows: DataFrame, settings: ForestSettings) -> _Grower:
-        levels, shares = category_levels(rows), [n / settings.number_bins for n in range(1, settings.number_bins)]
-        if not any(levels.values()):
-            raise ValueError("there are no rows to fit the forest on")
-        quantiles = rows.approxQuantile(list(NUMBERS), shares, 0.001)
-        thresholds = {name: sorted(set(cuts)) for name, cuts in zip(NUMBERS, quantiles)}
-        return cls(settings, levels, thresholds, max(settings.number_bins, *map(len, levels.values())))
-
-    def cells(self) -> str:
-        """A row's cell in each feature. A level's bin is its position, and a number's counts the thresholds below."""
-        bins = [f"{position_in(name, levels)} - 1" for name, levels in self.levels.items()]
-        bins += [" + ".join(f"int({name} > {literal(cut)})" for cut in cuts) for name, cuts in self.thresholds.items()]
-        return f"array({', '.join(f'{place * self.n_bins} + {found}' for place, found in enumerate(bins))}) AS cells"
-
-    def one_node(self, histogram: pa.Table) -> pa.Table:
-        """A node from the sums in its cells, with the `left_cells` that its rows are routed by."""
-        ids, cells, weight, total = (histogram[name].to_numpy() for name in ("node_id", "cell", "weight", "total"))
-        node, feature, goes_left = self._split(ids[:1], cells[:, None], weight, total)
-        left_cells = feature[0] * self.n_bins + np.flatnonzero(goes_left[0])
-        return node.append_column("left_cells", pa.array([left_cells.tolist()], pa.list_(pa.int32())))
-
-    def subtree(self, samples: pa.Table) -> pa.Table:
-        """A node and all below it, a whole level at a time."""
-        at, weight, total = (samples[name].to_numpy() for name in ("node_id", "weight", "total"))
-        cells, found = samples["cells"].combine_chunks().flatten().to_numpy().reshape(len(at), -1), []
-        while len(at):
-            ids, own = np.unique(at, return_inverse=True)
-            first_cell = own[:, None] * len(FEATURES) * self.n_bins
-            nodes, feature, goes_left = self._split(ids, first_cell + cells, weight, total)
-            found.append(nodes)
-            is_left = goes_left[own, cells[np.arange(len(at)), feature[own]] % self.n_bins]
-            below = np.where(is_left, nodes["left_id"].to_numpy()[own], nodes["right_id"].to_numpy()[own])
-            at, cells, weight, total = [values[below != at] for values in (below, cells, weight, total)]
-        return pa.concat_tables(found)
-
-    def _split(self, ids: np.ndarray, cells: np.ndarray, *sums: np.ndarray) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-        """The nodes `ids`, the feature that each tests, and its bins that go left. Cells count through the nodes."""
-        shape, each = (len(ids), len(FEATURES), self.n_bins), np.arange(len(ids))
-        histograms = [np.bincount(cells.ravel(), x.repeat(cells.shape[1]), math.prod(shape)) for x in sums]
-        weight, total = (histogram.reshape(shape) for histogram in histograms)
-        # The best split of a category is among those that keep its levels in the order of their mean labels.
-        means = np.divide(total, weight, out=np.full(shape, np.inf), where=weight > 0)
-        means[:, len(CATEGORIES) :] = np.arange(self.n_bins)
-        order = means.argsort(kind="stable")
-        left_weight, left_total = (np.take_along_axis(x, order, -1).cumsum(-1) for x in (weight, total))
-        right_weight, right_total = left_weight[..., -1:] - left_weight, left_total[..., -1:] - left_total
-        allowed = (np.minimum(left_weight, right_weight) >= self.settings.min_leaf_rows) & self._tried(ids)[..., None]
-        contrast = (left_total * right_weight - right_total * left_weight) ** 2
-        gain = np.divide(contrast, left_weight * right_weight, out=np.zeros(shape), where=allowed)
-        feature, last_left = np.divmod(gain.reshape(len(ids), -1).argmax(1), self.n_bins)
-        goes_left = order[each, feature].argsort() <= last_left[:, None]
-        tested = np.where(gain[each, feature, last_left] > 0, np.array(FEATURES)[feature], "")
-        return self._as_nodes(ids, tested, goes_left, total[:, 0].sum(1) / weight[:, 0].sum(1)), feature, goes_left
-
-    def _tried(self, ids: np.ndarray) -> np.ndarray:
-        """The features that each node may test: some that depend on its id alone, and none at the greatest depth."""
-        factors = np.random.default_rng(self.settings.seed).integers(2**64, size=(2, len(FEATURES)), dtype=np.uint64)
-        draws = ids.astype(np.uint64)[:, None] * factors[0]
-        ranks = ((draws ^ draws >> 32) * factors[1]).argsort().argsort()
-        return (ranks < self.settings.features_per_split) & (_depths(ids) < self.settings.max_depth)[:, None]
-
-    def _as_nodes(self, ids: np.ndarray, tested: np.ndarray, goes_left: np.ndarray, means: np.ndarray) -> pa.Table:
-        splits, left_ids = list(zip(tested.tolist(), goes_left.tolist())), ids + ids % 2**PLACE_BITS
-        thresholds = [self.thresholds[name][sum(left) - 1] if name in NUMBERS else 0.0 for name, left in splits]
-        left_levels = [list(compress(self.levels.get(name, ()), left)) for name, left in splits]
-        nodes = {
-            "node_id": ids,
-            "tree_number": (ids >> PLACE_BITS).astype(np.int32),
-            "node_depth": _depths(ids),
-            "kind": np.select([tested == "", np.isin(tested, NUMBERS)], ["leaf", "number"], "level"),
-            "feature": tested,
-            "threshold": thresholds,
-            "left_levels": pa.array(left_levels, pa.list_(pa.string())),
-            "left_id": np.where(tested == "", ids, left_ids),
-            "right_id": np.where(tested == "", ids, left_ids + 1),
-            "prediction": means,
-        }
-        return pa.table(nodes)
-
-
-def _depths(ids: np.ndarray) -> np.ndarray:
-    return np.frexp(ids % 2**PLACE_BITS)[1] - 1
+    def of(cls, splitter: Splitter, ids: np.ndarray, weight: np.ndarray) -> _Crown:
+        return cls(splitter, ids, weight, np.full(len(ids), UNSPLIT), np.zeros((len(ids), splitter.n_bins), bool))
+
+    def extended(self, ids: np.ndarray, tested: np.ndarray, goes_left: np.ndarray, sides: np.ndarray) -> _Crown:
+        """With the nodes `ids` decided, and the children of those that were split."""
+        children = left_children(ids[tested >= 0])[:, None] + [0, 1]
+        fresh = _Crown.of(self.splitter, children.ravel(), sides[tested >= 0].ravel())
+        order = np.argsort(np.append(self.ids, fresh.ids))
+        merged = [np.concatenate(both)[order] for both in zip(self._arrays(), fresh._arrays())]
+        crown, decided = _Crown(self.splitter, *merged), np.searchsorted(merged[0], ids)
+        crown.feature[decided], crown.goes_left[decided] = tested, goes_left
+        return crown
+
+    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each batch and tree, the drawn rows: their places at the crown's edge, cells, weights and labels."""
+        left_places = np.searchsorted(self.ids, left_children(self.ids))
+        for batch in batches:
+            all_cells, labels = as_matrix(batch["cells"]), batch["label"].to_numpy()
+            for later, draws in enumerate(as_matrix(batch["draws"]).T):
+                drawn = np.flatnonzero(draws)
+                places = np.searchsorted(self.ids, batch["node_id"].to_numpy()[drawn] + (later << PLACE_BITS))
+                cells, moving = all_cells[drawn], np.arange(len(drawn))
+                while len(moving := moving[self.feature[places[moving]] >= 0]):
+                    at = places[moving]
+                    bins = cells[moving, self.feature[at]] % self.splitter.n_bins
+                    places[moving] = left_places[at] + ~self.goes_left[at, bins]
+                yield places, cells, draws[drawn], labels[drawn]
+
+    def _arrays(self) -> tuple[np.ndarray, ...]:
+        return self.ids, self.weight, self.feature, self.goes_left
