@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quickhook.functions.expressions import aggregate, derive
+from quickhook.operators.lookup import Lookup
+from quickhook.operators.rank_selection import frame_rank_means, sum_of_ranks
+from quickhook.operators.skew import block_rows
+from quickhook.sources.scratch import checkpoint
 
 # Takes a frame's values in ascending order, and how often each entry counts. A value may have several entries.
 Summary = Callable[[np.ndarray, np.ndarray], float]
@@ -19,54 +24,67 @@ Summary = Callable[[np.ndarray, np.ndarray], float]
 FRAMES_PER_BLOCK = 2
 
 
-def of_values(function: Callable[[np.ndarray], float]) -> Summary:
-    """A summary from a function that wants every single value, in ascending order, and has the memory for them."""
-    return lambda values, counts: function(np.repeat(values, counts))
+@dataclass(frozen=True)
+class MeanOfRanks:
+    """The mean of `values[skipped:end]` in ascending order, where `ranks(n)` gives these bounds for n values.
+
+    Medians, trimmed means, quantiles and extremes are all of this kind. They can be had without gathering a frame.
+    """
 
+    ranks: Callable[[int], tuple[int, int]]
 
-def mean_of_ranks(values: np.ndarray, counts: np.ndarray, n_dropped: int) -> float:
-    """The mean without the `n_dropped` lowest and as many highest values."""
-    ends = np.cumsum(counts)
-    kept = np.maximum(np.minimum(ends, ends[-1] - n_dropped) - np.maximum(ends - counts, n_dropped), 0)
-    return values @ kept / (ends[-1] - 2 * n_dropped)
+    def __call__(self, values: np.ndarray, counts: np.ndarray) -> float:
+        skipped, end = self.span(int(counts.sum()))
+        return sum_of_ranks(values, counts, skipped, end) / (end - skipped)
 
+    def span(self, n_values: int) -> tuple[int, int]:
+        """The bounds, which must select at least one of the values."""
+        skipped, end = self.ranks(n_values)
+        if not 0 <= skipped < end <= n_values:
+            raise ValueError(f"the ranks {skipped} to {end} select nothing of {n_values} values, or too much")
+        return skipped, end
 
-def mean(values: np.ndarray, counts: np.ndarray) -> float:
-    """The arithmetic mean."""
-    return values @ counts / counts.sum()
 
+mean = MeanOfRanks(lambda n: (0, n))
+median = MeanOfRanks(lambda n: ((n - 1) // 2, n // 2 + 1))
 
-def median(values: np.ndarray, counts: np.ndarray) -> float:
-    """The middle value, or the mean of the middle two."""
-    return mean_of_ranks(values, counts, (counts.sum() - 1) // 2)
+
+def of_values(function: Callable[[np.ndarray], float]) -> Summary:
+    """A summary from a function that wants every single value, in ascending order, and has the memory for them."""
+    return lambda values, counts: function(np.repeat(values, counts))
 
 
 def summarise_last_days(
     rows: DataFrame, key: Sequence[str], day: str, value: str, preceding: int, summaries: Mapping[str, Summary]
 ) -> DataFrame:
-    """One row per `key` and `day` with a non-null `value`: `n_day`, `day_mean`, `n_frame` and the `summaries`.
+    """One row per `key` and non-null `day` with a non-null `value`: `n_day`, `day_mean`, `n_frame`, the `summaries`.
 
-    A frame holds the key's values of that day and of the `preceding` ones. Null is a key like any other. Equal
-    values of a day are counted before the shuffle, so a frame's size follows its different values, not its rows.
+    A frame holds the key's values of that day and of the `preceding` ones. Null is a key like any other. Equal values
+    of a day become one entry before the shuffle. If all summaries are a `MeanOfRanks`, a key with over a block of
+    entries is answered by distributed rank selection. Any other function has to be shown its frames whole.
     """
-    known = rows.where(f"{value} IS NOT NULL").selectExpr(*key, day, f"double({value}) AS _value")
-    days = aggregate(
-        aggregate(known, [*key, day, "_value"], _count="count(*)"),
-        [*key, day],
-        n_day="sum(_count)",
-        day_mean="sum(_value * _count) / sum(_count)",
-        _entries="collect_list(struct(_value, _count))",
-    )
-    number, size = f"unix_date({day})", FRAMES_PER_BLOCK * (preceding + 1)
-    own_block = f"floor({number} / {size})"
-    copies = derive(days, _block=f"explode(sequence({own_block}, floor(({number} + {preceding}) / {size})))")
-    frame = f"OVER (PARTITION BY {', '.join([*key, '_block'])} ORDER BY {number} RANGE {preceding} PRECEDING)"
-    framed = derive(copies, n_frame=f"sum(n_day) {frame}", _entries=f"flatten(collect_list(_entries) {frame})")
-    summarised = framed.where(f"_block = {own_block}").withColumn("_summaries", _summariser(summaries)("_entries"))
-    return summarised.select(*key, day, "n_day", "day_mean", "n_frame", "_summaries.*")
-
-
-def _summariser(summaries: Mapping[str, Summary]) -> Callable:
+    known = rows.dropna(subset=[day]).where(f"{value} IS NOT NULL")
+    readings = known.selectExpr(f"struct({', '.join(key)}) AS key", f"unix_date({day}) AS day", f"double({value}) value")
+    entries = aggregate(readings, readings.columns, n="count(*)")
+    plan = _split_by_size if all(isinstance(summary, MeanOfRanks) for summary in summaries.values()) else _gathered
+    found = plan(entries, preceding, summaries)
+    return found.selectExpr("key.*", f"date_from_unix_date(day) AS {day}", "n_day", "day_mean", "n_frame", "results.*")
+
+
+def _split_by_size(entries: DataFrame, preceding: int, summaries: Mapping[str, MeanOfRanks]) -> DataFrame:
+    entries = checkpoint(entries)
+    large = aggregate(entries, ["key"], size="count(*)").where(f"size > {block_rows(entries.sparkSession)}")
+    hot = Lookup.of(large.selectExpr("key", "monotonically_increasing_id() AS series"))
+    if not hot.n_rows:
+        return _gathered(entries, preceding, summaries)
+    marked = hot.attach(entries, ["key"], spread="day, value")
+    ordinary = _gathered(marked.where("series IS NULL"), preceding, summaries)
+    return ordinary.union(_selected(marked.where("series IS NOT NULL"), preceding, summaries).select(*ordinary.columns))
+
+
+def _gathered(entries: DataFrame, preceding: int, summaries: Mapping[str, Summary]) -> DataFrame:
+    """Collect each frame's entries in one row, and apply the summaries to them."""
+
     def summarise(frames: pa.Array) -> pa.Array:
         values, counts = (field.to_numpy() for field in frames.flatten().flatten())
         results = np.empty((len(summaries), len(frames)))
@@ -75,4 +93,28 @@ def _summariser(summaries: Mapping[str, Summary]) -> Callable:
             results[:, place] = [summary(values[order], counts[order]) for summary in summaries.values()]
         return pa.StructArray.from_arrays(list(results), list(summaries))
 
-    return F.arrow_udf(summarise, ", ".join(f"{name} double" for name in summaries))
+    days, size = _days(entries, entries="collect_list(struct(value, n))"), FRAMES_PER_BLOCK * (preceding + 1)
+    copies = derive(days, block=f"explode(sequence(floor(day / {size}), floor((day + {preceding}) / {size})))")
+    frame = f"OVER (PARTITION BY key, block ORDER BY day RANGE {preceding} PRECEDING)"
+    framed = derive(copies, n_frame=f"sum(n_day) {frame}", entries=f"flatten(collect_list(entries) {frame})")
+    results = F.arrow_udf(summarise, ", ".join(f"{name} double" for name in summaries))("entries")
+    return framed.where(f"block = floor(day / {size})").withColumn("results", results).drop("entries", "block")
+
+
+def _selected(entries: DataFrame, preceding: int, summaries: Mapping[str, MeanOfRanks]) -> DataFrame:
+    """Ask the summaries which ranks they want of a frame of each size, and fetch only the means of those."""
+
+    def spans(sizes: pa.Array) -> pa.Array:
+        pairs = [[summary.span(size) for summary in summaries.values()] for size in sizes.to_pylist()]
+        return pa.array(pairs, pa.list_(pa.struct({"skipped": pa.int64(), "end": pa.int64()})))
+
+    n_frame = f"sum(n_day) OVER (PARTITION BY series ORDER BY day RANGE {preceding} PRECEDING)"
+    days = checkpoint(derive(_days(entries, series="max(series)"), n_frame=n_frame))
+    wanted = F.arrow_udf(spans, "array<struct<skipped: bigint, end: bigint>>")("n_frame").alias("spans")
+    means = frame_rank_means(entries.drop("key"), days.select("series", "day", wanted), preceding)
+    fields = ", ".join(f"max(mean) FILTER (WHERE span = {place}) AS {name}" for place, name in enumerate(summaries))
+    return days.join(aggregate(means, ["series", "day"], results=f"struct({fields})"), ["series", "day"])
+
+
+def _days(rows: DataFrame, **further: str) -> DataFrame:
+    return aggregate(rows, ["key", "day"], n_day="sum(n)", day_mean="sum(value * n) / sum(n)", **further)

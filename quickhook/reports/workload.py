@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from quickhook.features.plays import ENDS_PLAY, PLAY_ORDER
@@ -22,11 +21,8 @@ WORKLOAD_FRAMES: Mapping[str, Frame] = {
     "max_6_outings": LastRows("max(n_pitches)", 5),
 }
 
-
-def trimmed_mean(values: np.ndarray, counts: np.ndarray) -> float:
-    """The mean without the lowest and the highest tenth, rounded down, which misread pitches end up in."""
-    return day_frames.mean_of_ranks(values, counts, counts.sum() // 10)
-
+# The mean without the lowest and the highest tenth, rounded down, which misread pitches end up in.
+trimmed_mean = day_frames.MeanOfRanks(lambda n: (n // 10, n - n // 10))
 
 SPEED_SUMMARIES: Mapping[str, day_frames.Summary] = {
     "mean_speed": day_frames.mean,
