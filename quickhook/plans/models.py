@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quickhook.features.serving import season_candidates
 from quickhook.features.training import training_rows
+from quickhook.functions.expressions import derive, literal
 from quickhook.jobs import promotion, train, tuning
 from quickhook.models import evaluation, regression
 from quickhook.models.bundle import Models
 from quickhook.models.evaluation import Holdout
 from quickhook.models.forest import Forest
-from quickhook.models.full_forest import grow_forest
-from quickhook.models.inputs import CHANGE, FEATURES, LINEAR_RUNS, WIN
+from quickhook.models.inference import fit_summary
+from quickhook.models.inputs import CHANGE, FEATURES, LINEAR_RUNS, WIN, Formula
 from quickhook.models.stored_forest import StoredForest
 from quickhook.reports.serving_skew import serving_skew
 from quickhook.seasons import CURRENT_SEASON, TRAINING_SEASONS
@@ -22,7 +24,6 @@ from quickhook.session import concurrently
 from quickhook.sources.feeds import Feeds
 from quickhook.sources.schemas import PITCH_KEY
 from quickhook.sources.scratch import checkpoint, new_folder
-from quickhook.sources.tables import write_table
 
 
 def training_table_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,19 +94,42 @@ def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_forest_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Grow the forest to its full size, store it as a table of nodes, and score the season's candidates from that."""
+    forest, candidates = concurrently(
+        spark,
+        lambda: train.grow_stored_forest(_model_rows(spark, folder), new_folder(spark, "nodes")),
+        lambda: season_candidates(Feeds(spark, folder), CURRENT_SEASON),
+    )
+    scored = forest.with_prediction(candidates.select(*PITCH_KEY, "person_id", "is_pitching", *FEATURES), "pred_runs")
+    return derive(scored.drop(*FEATURES), n_nodes=f"{forest.nodes.count()}L")
 
-    def grow() -> DataFrame:
-        rows = train.fitting_rows(_model_rows(spark, folder), "runs")
-        return write_table(grow_forest(rows), new_folder(spark, "nodes"))
 
-    nodes, candidates = concurrently(spark, grow, lambda: season_candidates(Feeds(spark, folder), CURRENT_SEASON))
-    scored = StoredForest.from_nodes(nodes).with_prediction(candidates, "pred_runs")
-    return scored.selectExpr(*PITCH_KEY, "person_id", "is_pitching", "pred_runs", f"{nodes.count()}L AS n_nodes")
+def forest_oob_error(spark: SparkSession, folder: str) -> DataFrame:
+    """The forest's error on the rows that its trees didn't see, after each tree, to tell whether it has enough."""
+    return train.out_of_bag_error(_model_rows(spark, folder), new_folder(spark, "forest"))
 
 
 def forest_settings_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Test several depths and leaf sizes of the forest on a held-out season, and fit and save the best."""
-    return tuning.search_settings(_model_rows(spark, folder), tuning.settings_grid(), new_folder(spark, "search"))
+    """Test several depths and leaf sizes of the forest on a held-out season, and fit and release the best."""
+    table, work = _model_rows(spark, folder), new_folder(spark, "search")
+    return tuning.release_tuned(Feeds(spark, folder), table, tuning.settings_grid(), work, f"{work}/models")
+
+
+def regression_fit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each term's test and each model's fit: win and linear runs on the first season, pitching changes on all rows."""
+    table = _model_rows(spark, folder)
+    first_season = Holdout.by_season(table).train
+
+    def summarise(name: str, formula: Formula, rows: DataFrame) -> DataFrame:
+        summary = fit_summary(regression.fit(rows, formula), rows, formula.label)
+        return summary.selectExpr(f"{literal(name)} AS model_name", "*")
+
+    summaries = concurrently(
+        spark,
+        lambda: summarise("win", WIN, first_season),
+        lambda: summarise("runs", LINEAR_RUNS, first_season),
+        lambda: summarise("change", CHANGE, train.fitting_rows(table, "change")),
+    )
+    return reduce(DataFrame.union, summaries)
 
 
 def leak_free_holdout(spark: SparkSession, folder: str) -> DataFrame:
