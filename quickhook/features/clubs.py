@@ -32,7 +32,7 @@ def roster_entries(active_rosters: DataFrame, clubs: DataFrame) -> DataFrame:
     return entries.distinct()
 
 
-def pitcher_listings(roster_positions: DataFrame, aliases: DataFrame) -> DataFrame:
+def pitcher_listings(roster_positions: DataFrame, aliases: DataFrame, *further_columns: str) -> DataFrame:
     """The distinct starters and relievers of the sports site's lists, with clean club codes and numeric jerseys."""
     listings = roster_positions.where(is_in("pos", (STARTER, RELIEVER))).selectExpr(
         f"{upper_case('team_abbr')} AS team",
@@ -43,6 +43,7 @@ def pitcher_listings(roster_positions: DataFrame, aliases: DataFrame) -> DataFra
         f"{jersey_number('jersey')} AS jersey",
         "nullif(bats, '') AS bats",
         "nullif(throws, '') AS throws",
+        *further_columns,
     )
     return replace_codes(listings, aliases, "team").distinct()
 

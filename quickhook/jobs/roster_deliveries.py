@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quickhook.features.clubs import RELIEVER, pitcher_listings
 from quickhook.functions.expressions import aggregate, derive
 from quickhook.operators.lookup import Lookup
-from quickhook.session import concurrently
-from quickhook.sources import schemas
 from quickhook.sources.csv_files import inspect_csv
-from quickhook.sources.scratch import measured_checkpoint, small_frame
+from quickhook.sources.feeds import days_of
+from quickhook.sources.ledger import Ledger, files_of
+from quickhook.sources.schemas import LISTINGS, ROSTER_POSITIONS
+from quickhook.sources.scratch import checkpoint
 from quickhook.sources.tables import DayTable
 
 LOADED = "loaded"
@@ -18,35 +23,66 @@ LOADED = "loaded"
 
 def listing_history(spark: SparkSession, folder: str) -> DayTable:
     """The stored listings of starters and relievers."""
-    return DayTable(spark, f"{folder}/listings", schemas.LISTINGS, day="roster_date")
+    return DayTable(spark, f"{folder}/listings", LISTINGS, day="roster_date")
+
+
+def delivery_ledger(spark: SparkSession, folder: str) -> Ledger:
+    """The record of every delivery ever met, in every state. No refusal leaves it, even when it has been mended."""
+    return Ledger(spark, f"{folder}/ledger")
 
 
-def quarantine(spark: SparkSession, folder: str) -> DayTable:
-    """The refused deliveries with their reason, under each date that they name, or under null if they name none."""
-    return DayTable(spark, f"{folder}/refused_deliveries", schemas.REFUSED_DELIVERIES, day="roster_date")
+def quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The deliveries that were refused and haven't been mended, with the `reason`, whether or not their files remain."""
+    return delivery_ledger(spark, folder).latest().where("reason IS NOT NULL").drop("stamp")
 
 
-def load_deliveries(deliveries: str, aliases: DataFrame, folder: str, multi_line: bool = True) -> DataFrame:
-    """Load every delivery, that is each CSV file or sub-folder of `deliveries`, and report on each of their dates.
+def load_deliveries(inbox: str, aliases: DataFrame, folder: str, multi_line: bool = True) -> DataFrame:
+    """Load the new and changed deliveries, each a CSV file or a sub-folder of `inbox`, and report on all dates there.
 
     A delivery with a missing column or a malformed record is refused whole, and takes nothing away from the history.
-    The others replace the dates that they name, so loading them again changes nothing.
+    Any other replaces the dates that it names, except for what other deliveries still in the inbox said of them. One
+    whose content is on record isn't parsed again, and changes nothing.
     """
     spark = aliases.sparkSession
-    records = inspect_csv(spark, deliveries, schemas.ROSTER_POSITIONS, multi_line)
-    named = derive(records, delivery=f"substring_index(file, '/', {_depth_of(spark, deliveries) + 1})")
-    records, found = measured_checkpoint(named.drop("file"), days="collect_set(roster_date)")
-    verdicts = aggregate(records, ["delivery"], reason="max(fault)", days="collect_set(roster_date)")
-    refused = Lookup.of(verdicts.where("reason IS NOT NULL"))
-    accepted = records.join(refused.sized(), "delivery", "left_anti")
-    history, set_aside = listing_history(spark, folder), quarantine(spark, folder)
-    concurrently(
-        spark,
-        lambda: history.replace(pitcher_listings(accepted, aliases)),
-        lambda: set_aside.replace(derive(refused.rows, roster_date="explode_outer(days)"), found.days),
+    ledger, history = delivery_ledger(spark, folder), listing_history(spark, folder)
+    present = ledger.survey(inbox)
+    if paths := files_of(present.where("is_new")):
+        parsed = inspect_csv(spark, paths, ROSTER_POSITIONS, multi_line)
+        records = checkpoint(derive(parsed, delivery=ledger.delivery_of(inbox)).drop("file"))
+        judged = Lookup.of(_with_verdicts(present.drop("files"), records))
+        _store(history, judged, pitcher_listings(records, aliases, "delivery"))
+        present = judged.rows
+    if not (touched := present.where("is_touched")).isEmpty():
+        ledger.add(touched)
+    return _report(history, present)
+
+
+def _with_verdicts(present: DataFrame, records: DataFrame) -> DataFrame:
+    verdicts = aggregate(records, ["delivery"], fault="max(fault)", named="sort_array(collect_set(roster_date))")
+    return derive(
+        present.join(verdicts, "delivery", "left"),
+        reason="IF(is_new, fault, reason)",
+        days="IF(is_new, coalesce(named, array()), days)",
+        is_taken="is_new AND fault IS NULL",
     )
+
+
+def _store(history: DayTable, deliveries: Lookup, listings: DataFrame) -> None:
+    """Each stored listing names its deliveries, so a date can be put together again without parsing the older ones."""
+
+    def of_deliveries(rows: DataFrame, condition: str) -> DataFrame:
+        return rows.join(deliveries.sized(deliveries.rows.where(condition)), "delivery", "left_semi")
+
+    traced = replace(history, schema={**LISTINGS, "deliveries": "array<string>"})
+    days = _days_named(deliveries.rows.where("is_taken"))
+    stored = derive(traced.read(days), delivery="explode(deliveries)").drop("deliveries")
+    current = of_deliveries(listings, "is_taken").unionByName(of_deliveries(stored, "NOT is_taken"))
+    traced.replace(aggregate(current, list(LISTINGS), deliveries="collect_set(delivery)"), days)
+
+
+def _report(history: DayTable, deliveries: DataFrame) -> DataFrame:
     stored = aggregate(
-        history.read(found.days),
+        history.read(_days_named(deliveries)),
         ["roster_date"],
         n_listings="count(*)",
         n_clubs="count(DISTINCT team)",
@@ -54,13 +90,9 @@ def load_deliveries(deliveries: str, aliases: DataFrame, folder: str, multi_line
         n_left="count_if(throws = 'L')",
         n_no_jersey="count_if(jersey IS NULL)",
     )
-    days = small_frame(spark, [(day,) for day in found.days], {"roster_date": "date"})
-    statuses = aggregate(set_aside.read(found.days), ["roster_date"], status="max(reason)")
-    return days.join(statuses, "roster_date", "left").join(stored, "roster_date", "left").fillna(LOADED).fillna(0)
+    statuses = aggregate(derive(deliveries, roster_date="explode(days)"), ["roster_date"], status="max(reason)")
+    return statuses.join(stored, "roster_date", "left").fillna(LOADED).fillna(0)
 
 
-def _depth_of(spark: SparkSession, folder: str) -> int:
-    """Into how many parts slashes cut the folder's address, in the spelling that Spark gives to the files in it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    address = location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
-    return len(address.rstrip("/").split("/"))
+def _days_named(deliveries: DataFrame) -> Sequence[date]:
+    return days_of(deliveries.selectExpr("explode(days) AS day"), "day")

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import csv
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quickhook.functions.expressions import aggregate, is_in, literal
+from quickhook.functions.expressions import aggregate, literal
+from quickhook.sources.files import exact_path
 from quickhook.sources.schemas import Schema, SchemaError, ddl
 from quickhook.sources.scratch import small_frame
 
@@ -47,23 +49,28 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, multi_line: bool =
     """
     parts = [small_frame(spark, [], schema)]
     typed = [f"`{name}`" for name, kind in schema.items() if kind != "string"]
-    for layout in _layouts(spark, path):
+    for layout in _layouts(spark, [path]):
         if missing := [name for name in schema if name not in layout.names]:
             raise SchemaError(f"{layout.files[0]}: no column {', '.join(missing)}")
-        rows = layout.read(spark, path, schema, multiLine=multi_line, mode="FAILFAST")
+        rows = layout.read(spark, schema, multiLine=multi_line, mode="FAILFAST")
         # Always true. It makes Spark convert, and so check, even the values that a query doesn't select.
         parts.append(rows.where(f"pmod(hash({', '.join(['0', *typed])}), 2) < 2").select(*schema))
     return reduce(DataFrame.union, parts)
 
 
-def inspect_csv(spark: SparkSession, path: str, schema: Schema, multi_line: bool = True) -> DataFrame:
-    """Like `read_csv`, but nothing fails. Each record comes with its `file` and any `fault`, and what can be read."""
-    parts = [small_frame(spark, [], {**schema, "file": "string", "fault": "string"})]
-    for layout in _layouts(spark, path):
+def inspect_csv(spark: SparkSession, paths: Sequence[str], schema: Schema, multi_line: bool = True) -> DataFrame:
+    """Like `read_csv`, but nothing fails. Each record comes with its `file` and any `fault`, and what can be read.
+
+    A file that lacks a column also gets a record of nulls, so its fault shows even if it has nothing but a header.
+    """
+    layouts, described = _layouts(spark, paths), {**schema, "file": "string", "fault": "string"}
+    lacking = [layout for layout in layouts if not set(schema) <= set(layout.names)]
+    headers = [(*[None] * len(schema), file, MISSING_COLUMN) for layout in lacking for file in layout.files]
+    parts = [small_frame(spark, headers, described)]
+    for layout in layouts:
         columns = [f"`{name}`" if name in layout.names else f"CAST(NULL AS {kind})" for name, kind in schema.items()]
-        is_complete = all(name in layout.names for name in schema)
-        fault = f"IF(_unreadable IS NULL, NULL, {literal(MALFORMED)})" if is_complete else literal(MISSING_COLUMN)
-        rows = layout.read(spark, path, schema, multiLine=multi_line, mode="PERMISSIVE")
+        fault = literal(MISSING_COLUMN) if layout in lacking else f"IF(_unreadable IS NULL, NULL, {literal(MALFORMED)})"
+        rows = layout.read(spark, schema, multiLine=multi_line, mode="PERMISSIVE")
         parts.append(rows.selectExpr(*columns, "_metadata.file_path", fault))
     return reduce(DataFrame.union, parts)
 
@@ -79,7 +86,7 @@ class _Layout:
     def names(self) -> list[str]:
         return [name.strip() for name in next(csv.reader([self.first_line.rstrip("\r")]), [])]
 
-    def read(self, spark: SparkSession, path: str, schema: Schema, **options: object) -> DataFrame:
+    def read(self, spark: SparkSession, schema: Schema, **options: object) -> DataFrame:
         """Every field by its place, so that a record with too few or too many is noticed. A name counts once."""
         places = {self.names.index(name): name for name in schema if name in self.names}
         fields = [places.get(place, f"_ignored_{place}") for place in range(len(self.names))]
@@ -90,14 +97,13 @@ class _Layout:
             reader.options(**DIALECT, **options, recursiveFileLookup=True, columnPruning=False)
             # An empty field is always null. Naming a marker that no file holds keeps `""` from being null too.
             .options(nullValue=uuid.uuid4().hex, columnNameOfCorruptRecord="_unreadable")
-            .csv(path)
-            .where(is_in("_metadata.file_path", self.files))
+            .csv(list(map(exact_path, self.files)))
         )
 
 
-def _layouts(spark: SparkSession, path: str) -> list[_Layout]:
+def _layouts(spark: SparkSession, paths: Sequence[str]) -> list[_Layout]:
     """Only each file's first split is scanned. Its name is collected, as it is by Spark to plan any scan."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
     numbered = lines.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS place")
     firsts = aggregate(numbered, ["file"], first_line="min_by(value, place)")
     return [_Layout(*row) for row in sorted(aggregate(firsts, ["first_line"], files="collect_list(file)").collect())]

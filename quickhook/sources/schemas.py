@@ -169,8 +169,21 @@ DECISIONS: Schema = {
     "runs_scored": "int",
 }
 
+DECISION_HISTORY: Schema = {**DECISIONS, "release_name": "string"}
+
 MESSAGES: Schema = {"game_date": "date", "game_pk": "bigint", "status": "string", "message": "string"}
 
+OUTBOX_ENTRIES: Schema = {
+    "entry_id": "string",
+    "game_date": "date",
+    "game_pk": "bigint",
+    "revision": "int",
+    "edition": "string",
+    "status": "string",
+    "message": "string",
+    "wait_seconds": "bigint",
+}
+
 CORRECTIONS: Schema = {
     "game_date": "date",
     "game_pk": "bigint",
@@ -191,8 +204,6 @@ LISTINGS: Schema = {
     "throws": "string",
 }
 
-REFUSED_DELIVERIES: Schema = {"roster_date": "date", "delivery": "string", "reason": "string"}
-
 
 class SchemaError(ValueError):
     """A table lacks a declared column, or holds it with another type."""
