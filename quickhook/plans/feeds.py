@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quickhook.features import labels, plays, serving
+from quickhook.features.crosswalk import id_crosswalk
 from quickhook.functions.expressions import aggregate, literal
 from quickhook.jobs import ingest
 from quickhook.jobs.warehouse import Warehouse
@@ -13,6 +14,7 @@ from quickhook.sources.csv_files import read_csv
 from quickhook.sources.feeds import Feeds, latest_day
 from quickhook.sources.schemas import PITCH_KEY, PITCHES
 from quickhook.sources.scratch import new_folder
+from quickhook.sources.tables import write_table
 
 
 def plate_appearances(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +45,12 @@ def pitching_staff(spark: SparkSession, folder: str) -> DataFrame:
     return serving.staff(Feeds(spark, folder))
 
 
+def player_id_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """Store which person each pitcher id of the sports site stands for, by the votes of all days' jerseys."""
+    feeds = Feeds(spark, folder)
+    return write_table(id_crosswalk(serving.listings(feeds), serving.entries(feeds)), new_folder(spark, "crosswalk"))
+
+
 def season_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Pull every season of the feed into a table and CSV files, and report the rows of each day."""
     feeds = Feeds(spark, folder)

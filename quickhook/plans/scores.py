@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from quickhook.features import serving
 from quickhook.features.plays import PLAY_ORDER, plate_appearances
 from quickhook.jobs.season import scored_candidates, season_decisions
+from quickhook.models.stored_forest import StoredForest
 from quickhook.reports import managers
 from quickhook.scoring import figures, percentiles, regret, scorecards
+from quickhook.scoring.attribution import attribute_runs_saved
 from quickhook.seasons import CURRENT_SEASON, form_seasons
 from quickhook.sources.feeds import Feeds
 from quickhook.sources.schemas import PITCH_KEY
@@ -35,6 +37,13 @@ def best_alternative(spark: SparkSession, folder: str) -> DataFrame:
     return regret.best_alternatives(_scored(spark, folder))
 
 
+def runs_saved_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """At every play, how much of what the best reliever would have saved is owed to form, matchup, load and rest."""
+    feeds = Feeds(spark, folder)
+    forest = StoredForest.from_nodes(feeds["model_trees"])
+    return attribute_runs_saved(serving.season_candidates(feeds, CURRENT_SEASON), forest)
+
+
 def overlooked_relievers(spark: SparkSession, folder: str) -> DataFrame:
     """How often each reliever would have been their club's best choice without being used, and at what cost."""
     return managers.overlooked_relievers(_scored(spark, folder))

@@ -46,16 +46,21 @@ def decisions(scored: DataFrame) -> DataFrame:
     )
 
 
-def best_alternatives(scored: DataFrame, play_columns: Sequence[str] = ()) -> DataFrame:
-    """For each play whose pitcher is a candidate, the other candidate with the fewest expected runs."""
-    is_alternative = "is_pitching = 0 AND pred_runs IS NOT NULL"
+def best_alternatives(scored: DataFrame, play_columns: Sequence[str] = (), details: Sequence[str] = ()) -> DataFrame:
+    """For each play whose pitcher is a candidate, the other candidate with the fewest expected runs.
+
+    Any `details` are columns to be given for both of them, in the structs `actual` and `alternative`.
+    """
+    is_alternative, detailed = "is_pitching = 0 AND pred_runs IS NOT NULL", f"struct({', '.join(details)})"
+    ranked = f"struct(round(pred_runs, {TIE_DECIMALS}), person_id, pred_runs, {detailed} AS details)"
     plays = aggregate(
         scored,
         [*PITCH_KEY, *play_columns],
         pitcher="max(person_id) FILTER (WHERE is_pitching = 1)",
         current_runs="max(pred_runs) FILTER (WHERE is_pitching = 1)",
         n_alternatives=f"count_if({is_alternative})",
-        best=f"min(struct(round(pred_runs, {TIE_DECIMALS}), person_id, pred_runs)) FILTER (WHERE {is_alternative})",
+        best=f"min({ranked}) FILTER (WHERE {is_alternative})",
+        actual=f"first({detailed}) FILTER (WHERE is_pitching = 1)",
     )
     return plays.where("pitcher IS NOT NULL").selectExpr(
         *PITCH_KEY,
@@ -66,4 +71,5 @@ def best_alternatives(scored: DataFrame, play_columns: Sequence[str] = ()) -> Da
         "best.person_id AS best_person_id",
         "best.pred_runs AS best_runs",
         "current_runs - best.pred_runs AS runs_saved",
+        *(["actual", "best.details AS alternative"] if details else []),
     )
