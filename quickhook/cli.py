@@ -11,14 +11,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quickhook.features import serving
+from quickhook.features.crosswalk import id_crosswalk
 from quickhook.functions.expressions import literal
 from quickhook.functions.scalars import utc_date
 from quickhook.jobs import ingest, promotion, restatement, roster_deliveries, tuning
 from quickhook.jobs.daily import DailyJob
+from quickhook.jobs.outbox import Outbox, TableReceiver
 from quickhook.jobs.season import rescore_season
-from quickhook.jobs.train import build_training_table, train_and_publish
-from quickhook.jobs.warehouse import Warehouse
-from quickhook.models.bundle import Models
+from quickhook.jobs.train import build_training_table, out_of_bag_error, train_and_publish
+from quickhook.jobs.warehouse import HISTORIES, Warehouse
+from quickhook.models.bundle import Models, load_forest, release_forest
 from quickhook.models.forest import ForestSettings
 from quickhook.plans import audits, candidates, form, models, runs, scores
 from quickhook.plans import feeds as feed_queries
@@ -27,6 +30,7 @@ from quickhook.session import build_session
 from quickhook.sources.csv_files import read_csv
 from quickhook.sources.feeds import Feeds
 from quickhook.sources.schemas import ROSTER_POSITIONS
+from quickhook.sources.tables import write_table
 from quickhook.streaming.games import PitcherLines, PitchIngest, PitchingChanges, ResultJoin
 from quickhook.streaming.players import PitcherForm, RosterUpsert
 from quickhook.streaming.scores import TeamGameScores
@@ -66,10 +70,21 @@ def train(feeds: Feeds, args: Namespace) -> DataFrame:
 
 
 def tune(feeds: Feeds, args: Namespace) -> DataFrame:
-    """Test depths and leaf sizes of the forest on the last season, and save the best as FOLDER/runs."""
+    """Test depths and leaf sizes of the forest on the last season, and put the best into service."""
     table = build_training_table(feeds, f"{args.folder}/training_table", args.seasons)
     choices = tuning.settings_grid(_forest_settings(args), args.depths, args.leaf_rows)
-    return tuning.search_settings(table, choices, args.folder, args.seasons)
+    return tuning.release_tuned(feeds, table, choices, args.folder, _releases(args), args.name or "tuned", args.seasons)
+
+
+def grow(feeds: Feeds, args: Namespace) -> DataFrame:
+    """Grow a forest of any size into the node table FOLDER/runs, and report its out-of-bag error tree by tree."""
+    table = build_training_table(feeds, f"{args.folder}/training_table", args.seasons)
+    return out_of_bag_error(table, args.folder, _forest_settings(args))
+
+
+def release(feeds: Feeds, args: Namespace) -> None:
+    """Put the forest in FOLDER/runs into service, beside the win and change models that are in service now."""
+    release_forest(feeds, _releases(args), load_forest(feeds.spark, f"{args.folder}/runs"), args.name)
 
 
 def promote(feeds: Feeds, args: Namespace) -> DataFrame:
@@ -83,6 +98,11 @@ def load_rosters(feeds: Feeds, args: Namespace) -> DataFrame:
     return roster_deliveries.load_deliveries(args.deliveries, feeds["team_aliases"], args.folder, not args.single_line)
 
 
+def link_ids(feeds: Feeds, args: Namespace) -> DataFrame:
+    """Map the sports site's pitcher ids to the league's person ids, in place of an earlier FOLDER/crosswalk."""
+    return write_table(id_crosswalk(serving.listings(feeds), serving.entries(feeds)), f"{args.folder}/crosswalk")
+
+
 def backfill(feeds: Feeds, args: Namespace) -> None:
     """Fill a warehouse with a season's days before a date."""
     _daily_job(feeds, args).backfill(args.before, args.hindsight)
@@ -114,6 +134,29 @@ def rescore(feeds: Feeds, args: Namespace) -> None:
     rescore_season(feeds, args.season or CURRENT_SEASON, history, _models(feeds, args), not args.free_choices_only)
 
 
+def offer(feeds: Feeds, args: Namespace) -> DataFrame:
+    """Put a warehouse's new and corrected messages in FOLDER/outbox, and list all that is pending there."""
+    tables, outbox = Warehouse.published(feeds.spark, args.folder), Outbox.at(feeds.spark, f"{args.folder}/outbox")
+    outbox.offer(tables.messages.read_after(args.after), args.edition or f"publication {tables.catalog.number}")
+    return outbox.pending()
+
+
+def send(feeds: Feeds, args: Namespace) -> None:
+    """Hand what is pending in FOLDER/outbox over to a table for posting."""
+    Outbox.at(feeds.spark, f"{args.folder}/outbox").send(TableReceiver(feeds.spark, args.to))
+
+
+def export(feeds: Feeds, args: Namespace) -> DataFrame:
+    """Read one of a warehouse's tables as it was published."""
+    return getattr(Warehouse.published(feeds.spark, args.folder, args.publication), args.table).read()
+
+
+def unused(feeds: Feeds, args: Namespace) -> None:
+    """Print the folders of a warehouse that its latest publication doesn't need."""
+    for folder in Warehouse.published(feeds.spark, args.folder).unused_folders():
+        print(folder)
+
+
 def stream(feeds: Feeds, args: Namespace) -> DataFrame:
     """Keep a table current from the files that arrive in LANDING/<feed name>."""
     kind, inputs = STREAMS[args.table], []
@@ -151,8 +194,12 @@ def _models(feeds: Feeds, args: Namespace) -> Models:
     return Models.load(feeds.spark, args.models) if args.models else Models.from_feeds(feeds)
 
 
+def _releases(args: Namespace) -> str:
+    return args.models or f"{args.folder}/models"
+
+
 def _daily_job(feeds: Feeds, args: Namespace) -> DailyJob:
-    return DailyJob(feeds, Warehouse.at(feeds.spark, args.folder), _models(feeds, args), args.season)
+    return DailyJob(feeds, Warehouse.at(feeds.spark, args.folder), args.models or Models.from_feeds(feeds), args.season)
 
 
 def _delivered(feeds: Feeds, args: Namespace) -> DataFrame:
@@ -169,7 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
     common.add_argument("--save", metavar="PATH", help="write the whole result to a new folder instead of showing it")
     stored.add_argument("--folder", required=True, help="where the job keeps its tables")
-    scoring.add_argument("--models", metavar="PATH", help="models published by `train`; default: those in the feeds")
+    scoring.add_argument("--models", metavar="PATH", help="a folder of releases; default: the models in the feeds")
     scoring.add_argument("--season", type=int, help="the season to score")
     scoring.add_argument("--roster-csv", metavar="PATH", help="read the sports site's lists from CSV")
     single_line = {"action": "store_true", "help": "no CSV value has a line break, so tasks can share a large file"}
@@ -177,7 +224,11 @@ def _parser() -> argparse.ArgumentParser:
     late.add_argument("--posted-since", type=date.fromisoformat, required=True)
     for name, default in vars(ForestSettings()).items():
         forest.add_argument(f"--{name.replace('_', '-')}", type=int, default=default, help="default: %(default)s")
-    resumable.add_argument("--resume", action="store_true", help="keep the candidates that a stopped run has stored")
+    resumable.add_argument("--resume", action="store_true", help="keep the candidates that a stopped run has drafted")
+
+    releasing = argparse.ArgumentParser(add_help=False)
+    releasing.add_argument("--models", metavar="PATH", help="the folder of releases; default: FOLDER/models")
+    releasing.add_argument("--name", default="", help="what the decisions that it scores will call the release")
 
     parser = argparse.ArgumentParser(prog="quickhook", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -195,7 +246,10 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--deliveries", required=True, help="folder with one CSV file or sub-folder per delivery")
     loading.add_argument("--single-line", **single_line)
     add(train, stored, forest).add_argument("--seasons", type=int, nargs="+", default=TRAINING_SEASONS)
-    search = add(tune, stored, forest)
+    add(grow, stored, forest).add_argument("--seasons", type=int, nargs="+", default=TRAINING_SEASONS)
+    add(release, stored, releasing)
+    add(link_ids, stored)
+    search = add(tune, stored, forest, releasing)
     search.add_argument("--seasons", type=int, nargs="+", default=TRAINING_SEASONS)
     search.add_argument("--depths", type=int, nargs="+", default=tuning.DEPTHS)
     search.add_argument("--leaf-rows", type=int, nargs="+", default=tuning.LEAF_ROWS)
@@ -211,6 +265,14 @@ def _parser() -> argparse.ArgumentParser:
     add(restate, stored, scoring, late)
     rescoring = add(rescore, stored, scoring)
     rescoring.add_argument("--free-choices-only", action="store_true", help="drop each pitcher's first batters")
+    offering = add(offer, stored)
+    offering.add_argument("--after", type=day, help="look only at the days after this one")
+    offering.add_argument("--edition", help="a label for the new entries; default: the number of the publication")
+    add(send, stored).add_argument("--to", required=True, metavar="PATH")
+    exporting = add(export, stored)
+    exporting.add_argument("table", choices=[*HISTORIES, "corrections"])
+    exporting.add_argument("--publication", type=int, help="default: the latest")
+    add(unused, stored)
     streaming = add(stream, stored, scoring)
     streaming.add_argument("table", choices=STREAMS)
     streaming.add_argument("--landing", required=True)

@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from quickhook.features.serving import season_candidates
+from quickhook.functions.expressions import derive, literal
 from quickhook.jobs.warehouse import days_from
-from quickhook.models.bundle import Models
+from quickhook.models.bundle import FROM_FEEDS, Models
 from quickhook.scoring.figures import free_choices
 from quickhook.scoring.regret import decisions
 from quickhook.session import concurrently
@@ -37,5 +38,6 @@ def rescore_season(
     Without `all_decisions` only the free choices are stored. That shifts the percentiles of a daily job that continues
     this history, because it ranks games against the totals of whatever is there.
     """
-    made = season_decisions(feeds, season, models)
+    release_name = literal(models.release_name if models else FROM_FEEDS)
+    made = derive(season_decisions(feeds, season, models), release_name=release_name)
     history.replace(made if all_decisions else free_choices(made), days_from(date(season, 1, 1), date(season, 12, 31)))

@@ -20,7 +20,6 @@ from quickhook.scoring.regret import decisions
 from quickhook.seasons import form_seasons
 from quickhook.session import concurrently
 from quickhook.sources.feeds import Feeds, latest_day
-from quickhook.sources.journal import Journal
 from quickhook.sources.schemas import PITCH_KEY, Schema
 from quickhook.streaming.job import StreamJob
 
@@ -71,16 +70,17 @@ class TeamGameScores(StreamJob):
         concurrently(
             self.spark,
             lambda: self._table("figures", GAME_FIGURES).replace(figures),
-            lambda: self._handovers().save(self.season, features.hand_over(latest_day(features.plays))),
+            lambda: self._handovers().advance(self.season, features, days[0], latest_day(features.plays)),
         )
 
     def current(self) -> DataFrame:
         return self._table("figures", GAME_FIGURES).read()
 
     def _handovers(self) -> Handovers:
-        return Handovers(Journal(self.spark, f"{self.folder}/handovers"))
+        return Handovers(self.spark, f"{self.folder}/handovers")
 
     def _features_from(self, day: date) -> Continuation:
-        earlier = self._handovers().latest(self.season, before=day)
-        pitches = self._seen_pitches(PLAY_INPUTS).read_after(earlier.day if earlier else None)
+        since = self._handovers().latest_day(self.season, before=day)
+        pitches = self._seen_pitches(PLAY_INPUTS).read_after(since)
+        earlier = self._handovers().read(since, pitches) if since else None
         return Continuation.of(earlier, self.feeds.using(pitches=pitches), self.season, "true", lambda: self.staffs)

@@ -47,7 +47,7 @@ def test_late_deliveries_are_merged_into_their_own_days(run, league, league_sql,
 def test_a_rescore_keeps_all_decisions_and_so_the_yardstick_for_percentiles(run, league, league_sql, tmp_path):
     run(f"rescore --folder {tmp_path}")
     history = Warehouse.at(league.spark, str(tmp_path)).decisions
-    assert_same_rows(history.read().drop("runs_scored"), league_sql.defined("situation_regret"))
+    assert_same_rows(history.read().drop("runs_scored", "release_name"), league_sql.defined("situation_regret"))
     n_totals = len(league_sql.defined("score_distribution").drop_null())
     assert history.summaries.read().selectExpr("sum(n_totals)").first()[0] == n_totals
 
@@ -63,7 +63,8 @@ def test_a_catch_up_scores_each_day_in_its_own_season_or_writes_nothing(run, lea
     statuses = {(str(row.game_date), row.status) for row in tables.messages.read().collect()}
     assert statuses >= {("2022-12-31", "ok"), ("2023-01-01", "no_games"), ("2023-01-02", "ok")}
     expected = Sql(league.folder, "game_date <= '2023-01-02'").defined("situation_regret")
-    assert_same_rows(tables.decisions.read().where("year(game_date) = 2023").drop("runs_scored"), expected)
+    decisions = tables.decisions.read().where("year(game_date) = 2023")
+    assert_same_rows(decisions.drop("runs_scored", "release_name"), expected)
 
 
 def test_the_forest_is_trained_with_the_given_settings(run, league, tmp_path):
@@ -72,6 +73,22 @@ def test_the_forest_is_trained_with_the_given_settings(run, league, tmp_path):
     assert Models.load(league.spark, f"{tmp_path}/models").runs.settings == expected
 
 
+def test_tuned_and_grown_forests_reach_the_daily_job_and_its_messages_the_outbox(run, league, tmp_path):
+    forest, tables = f"--folder {tmp_path}/forest --n-trees 2", f"--folder {tmp_path}/warehouse"
+    run(f"tune {forest} --depths 3 --leaf-rows 5")
+    run(f"daily {tables} --run-date 2023-07-03 --models {tmp_path}/forest/models")
+    run(f"export decisions {tables} --save {tmp_path}/decisions")
+    assert pq.read_table(tmp_path / "decisions")["release_name"].unique().to_pylist() == ["tuned"]
+    run(f"offer {tables}")
+    run(f"send {tables} --to {tmp_path}/posts")
+    n_messages = Warehouse.published(league.spark, f"{tmp_path}/warehouse").messages.read().count()
+    assert pq.read_table(tmp_path / "posts").num_rows == n_messages > 0
+    run(f"grow {forest} --max-depth 30")
+    run(f"release --folder {tmp_path}/forest --name full_size")
+    released = Models.load(league.spark, f"{tmp_path}/forest/models")
+    assert (released.release_name, released.runs.tree_numbers) == ("full_size", [1, 2])
+
+
 def test_a_stream_catches_up_and_stops(run, league, league_sql, tmp_path):
     league["pitches"].write.parquet(f"{tmp_path}/landing/pitches")
     run(f"stream changes --landing {tmp_path}/landing --folder {tmp_path}/job --save {tmp_path}/changes")

@@ -1,29 +1,35 @@
 """Forests as node tables of any size, and the jobs that choose, compare and release models."""
 
+import re
+import shutil
+from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from quickhook.features.training import leak_free_versions
 from quickhook.functions.expressions import derive
 from quickhook.jobs import promotion, train, tuning
-from quickhook.models import stored_forest
+from quickhook.models import full_forest, splits, stored_forest
 from quickhook.models.bundle import Models, releases
 from quickhook.models.forest import Forest, ForestSettings
-from quickhook.models.full_forest import FULL_GROWTH, grow_forest
+from quickhook.models.full_forest import FULL_GROWTH, grow_forest, with_draws
 from quickhook.models.inputs import FEATURES, NUMBERS
 from quickhook.models.linear import LinearModel
+from quickhook.models.out_of_bag import out_of_bag_votes
 from quickhook.models.stored_forest import StoredForest
-from quickhook.operators.skew import BLOCK_ROWS_SETTING
+from quickhook.operators.skew import BLOCK_ROWS_SETTING, BLOCKS_PER_TASK
 from quickhook.plans import models as queries
+from quickhook.plans import runs
 from quickhook.reports.serving_skew import COMPARED
 from quickhook.sources.journal import Journal
 from quickhook.sources.schemas import MODEL_TREES, PITCH_KEY
 from tests.league import LEVELS, RANGES, write_feed
-from tests.support import Sql, assert_same_rows, settings
+from tests.support import Sql, assert_same_rows, plan_of, recorded, settings
 
 SMALL = ForestSettings(n_trees=3, max_depth=3)
 KEY = list(PITCH_KEY)
@@ -74,7 +80,7 @@ def test_a_forest_of_over_200_000_nodes_matches_a_plain_walk(spark, table, tmp_p
         assert row["runs"] == pytest.approx(expected)
 
 
-def test_a_forest_too_large_to_broadcast_gives_the_same_by_joins(league, table, as_if_large, monkeypatch):
+def test_a_forest_too_large_to_broadcast_gives_the_same_in_bundles(league, table, as_if_large, monkeypatch):
     expected = StoredForest.from_nodes(league["model_trees"]).with_prediction(table, "runs")
     monkeypatch.setattr(stored_forest, "BIT_TABLE_NODES", 0)
     forest = StoredForest.from_nodes(league["model_trees"])
@@ -82,6 +88,29 @@ def test_a_forest_too_large_to_broadcast_gives_the_same_by_joins(league, table,
     assert_same_rows(forest.with_prediction(table, "runs"), expected)
 
 
+def test_scoring_in_bundles_takes_the_same_steps_at_any_depth_and_equals_a_walk(spark, table, as_if_large, monkeypatch):
+    def steps_for(depth):
+        nodes = grow_forest(table.dropna(), ForestSettings(n_trees=12, max_depth=depth, min_leaf_rows=2)).checkpoint()
+        in_bundles, stored = StoredForest(nodes, in_memory=None), []
+        with monkeypatch.context() as patch:
+            patch.setattr(type(nodes), "checkpoint", recorded(type(nodes).checkpoint, stored))
+            scored = in_bundles.with_prediction(table, "runs")
+        assert_same_rows(scored.alias("run"), StoredForest.from_nodes(nodes).with_prediction(table, "runs"), tolerance=0)
+        assert 12 <= len(in_bundles._cut.crown.value.nodes) <= max(nodes.count() / 10, 12)
+        return len(stored), plan_of(scored).count("Exchange hashpartitioning"), plan_of(scored).count("CoGroups")
+
+    monkeypatch.setattr(stored_forest, "BIT_TABLE_NODES", 0)
+    monkeypatch.setattr(stored_forest, "broadcast_rows", lambda _: 10**6)
+    assert steps_for(depth=2) == steps_for(depth=30) == (3, 4, 1)
+
+
+def test_a_fitted_forest_scores_alike_as_a_table_of_nodes(spark, table):
+    forest = Forest.fit(table.dropna().where("inning != 2"), ForestSettings(n_trees=4, max_depth=6))
+    nodes = forest.as_nodes(spark).checkpoint()
+    assert nodes.dtypes == list(MODEL_TREES.items()) and nodes.count() == forest.n_nodes
+    assert_same_rows(StoredForest.from_nodes(nodes).with_prediction(table, "x"), forest.with_prediction(table, "x"))
+
+
 def test_a_grown_tree_splits_until_it_has_learnt_a_rule_and_no_further(table):
     rows = derive(table.dropna(), runs_scored="3 * int(inning IN (2, 5)) + int(score_diff > 0)").where("inning < 7")
     nodes = grow_forest(rows, ForestSettings(n_trees=3, features_per_split=14, max_depth=30)).checkpoint()
@@ -91,15 +120,91 @@ def test_a_grown_tree_splits_until_it_has_learnt_a_rule_and_no_further(table):
     assert StoredForest.from_nodes(nodes).with_prediction(rows, "runs").where("runs != runs_scored").isEmpty()
 
 
-def test_splitting_large_nodes_in_spark_grows_the_same_forest(spark, table):
-    few_trees = replace(FULL_GROWTH, n_trees=2)
+@pytest.mark.parametrize("histogram_bytes", [full_forest.HISTOGRAM_BYTES, 15_000], ids=["one crown", "in waves"])
+def test_splitting_large_nodes_in_spark_grows_the_same_forest(spark, table, monkeypatch, histogram_bytes):
+    few_trees, crowns = replace(FULL_GROWTH, n_trees=2), []
     in_tasks = grow_forest(table.dropna(), few_trees).toArrow()
-    with settings(spark, {BLOCK_ROWS_SETTING: 300}):
-        assert_same_rows(grow_forest(table.dropna(), few_trees).drop("left_levels"), in_tasks.drop("left_levels"), 0)
+    monkeypatch.setattr(full_forest, "HISTOGRAM_BYTES", histogram_bytes)
+    monkeypatch.setattr(full_forest, "_members", recorded(full_forest._members, crowns))
+    monkeypatch.setattr(splits, "NODES_AT_ONCE", 3)
+    with settings(spark, {BLOCK_ROWS_SETTING: 300 // BLOCKS_PER_TASK}):
+        in_spark = grow_forest(table.dropna(), few_trees).toArrow()
+    assert in_spark.sort_by("node_id").to_pylist() == in_tasks.sort_by("node_id").to_pylist()
+    assert (len(crowns) > 1) == (histogram_bytes == 15_000)
     n_leaves = in_tasks["kind"].to_pylist().count("leaf")
     assert 100 < n_leaves < 2 * table.count() / FULL_GROWTH.min_leaf_rows
 
 
+def test_upper_levels_store_the_rows_once_and_shuffle_only_histograms(spark, table, monkeypatch):
+    stored, passes, rows = [], [], table.dropna().repartition(2)
+    monkeypatch.setattr(type(rows), "checkpoint", recorded(type(rows).checkpoint, stored))
+    monkeypatch.setattr(full_forest, "_histograms", recorded(full_forest._histograms, passes))
+    with settings(spark, {BLOCK_ROWS_SETTING: 1}):
+        grow_forest(rows, SMALL)
+    samples, *levels = [arguments[0] for arguments, _ in stored]
+    assert samples.count() == rows.count() and len(levels) == SMALL.max_depth + 1
+    for depth, (level, (_, histograms)) in enumerate(zip(levels, passes)):
+        assert set(re.findall(r"Exchange \w+\((\w+)", plan_of(level))) == {"family"}
+        assert level.count() == histograms.select("node_id").distinct().count() * (2 if depth else 1)
+        assert histograms.count() <= 2 * level.count()
+
+
+def test_out_of_bag_votes_and_errors_match_brute_force(spark, table, tmp_path):
+    grown = ForestSettings(n_trees=5, max_depth=4)
+    curve = train.out_of_bag_error(table, str(tmp_path), grown).orderBy("n_trees").collect()
+    nodes = {node["node_id"]: node for node in pq.read_table(tmp_path / "runs").to_pylist()}
+    roots = {node["tree_number"]: node for node in nodes.values() if node["node_depth"] == 0}
+    rows, in_leaf = with_draws(table.dropna(), grown).toArrow().to_pylist(), defaultdict(list)
+    for row in rows:
+        leaves = [(tree, walk(nodes, roots[tree], row)) for tree in range(1, 6)]
+        row["votes"] = [leaf for leaf, n_draws in zip(leaves, row["draws"]) if not n_draws]
+        for leaf, n_draws in zip(leaves, row["draws"]):
+            in_leaf[leaf] += [row["runs_scored"]] * n_draws
+    assert [np.mean(labels) for labels in in_leaf.values()] == pytest.approx([value for _, value in in_leaf])
+    expected = {tuple(row[name] for name in KEY): row["votes"] for row in rows}
+    in_bundles = out_of_bag_votes(table.dropna(), StoredForest(spark.read.parquet(f"{tmp_path}/runs"), None), grown)
+    for voted in (spark.read.parquet(f"{tmp_path}/out_of_bag"), in_bundles):
+        assert {row[:-1]: row.votes for row in voted.select(*KEY, "votes").collect()} == expected
+    variance = np.var([row["runs_scored"] for row in rows])
+    for n_trees, found in enumerate(curve, 1):
+        votes = [([value for tree, value in row["votes"] if tree <= n_trees], row["runs_scored"]) for row in rows]
+        errors = [(np.mean(values) - label) ** 2 for values, label in votes if values]
+        error = np.mean(errors)
+        assert found == pytest.approx((n_trees, len(rows), len(errors), error, variance, 100 * error / variance))
+
+
+def test_the_out_of_bag_query_leaves_out_as_many_rows_as_a_bootstrap_should(league):
+    curve = queries.forest_oob_error(league.spark, league.folder).toPandas().sort_values("n_trees")
+    expected = curve.n_rows * (1 - (1 - 1 / np.e) ** curve.n_trees)
+    assert list(curve.n_trees) == list(range(1, 41)) and curve.n_oob.is_monotonic_increasing
+    assert ((curve.n_oob - expected).abs() < 3 * curve.n_rows**0.5).all()
+    assert curve.oob_mse.iloc[-1] < curve.oob_mse.iloc[0]
+
+
+def test_each_day_is_scored_by_the_release_that_was_newest(league, tmp_path, monkeypatch):
+    monkeypatch.setattr(runs, "new_folder", lambda *_: str(tmp_path))
+    monkeypatch.setattr(tuning, "settings_grid", lambda: [SMALL])
+    decisions = runs.forest_release_cutover(league.spark, league.folder).checkpoint()
+    days = {"full": "= '2023-07-02'", "tuned": "= '2023-06-30'", "stored": "< '2023-06-30'"}
+    for (name, day), release in zip(days.items(), releases(league.spark, f"{tmp_path}/models"), strict=True):
+        feeds = shutil.copytree(league.folder, tmp_path / name)
+        pq.write_table(pq.read_table(f"{release}/runs"), feeds / "model_trees.parquet")
+        sql = Sql(feeds, f"game_date {day.replace('=', '<=')}")
+        sql.defined("situation_regret")
+        found = decisions.where(f"release_name = '{name}'").drop("release_name")
+        assert_same_rows(found, sql(f"SELECT {', '.join(found.columns)} FROM situation_regret WHERE game_date {day}"))
+        assert found.count() and Models.load(league.spark, release).release_name == name
+
+
+def test_the_search_query_releases_its_choice_beside_the_stored_models(league, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "new_folder", lambda *_: str(tmp_path))
+    monkeypatch.setattr(tuning, "settings_grid", lambda: [SMALL, replace(SMALL, max_depth=1)])
+    (chosen,) = queries.forest_settings_search(league.spark, league.folder).where("chosen").collect()
+    released = Models.load(league.spark, f"{tmp_path}/models")
+    assert (released.release_name, released.runs.nodes.count()) == ("tuned", chosen.n_nodes)
+    assert released.win.estimates == Models.from_feeds(league).win.estimates
+
+
 def test_the_full_forest_scores_every_complete_candidate(league, league_sql):
     scored = queries.full_forest_scoring(league.spark, league.folder).toPandas().set_index([*KEY, "person_id"])
     candidates = league_sql.defined("candidate_features").to_pandas().set_index([*KEY, "person_id"])
