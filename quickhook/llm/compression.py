@@ -15,10 +15,15 @@ DICTIONARY_TAIL = b"\x01" * 8
 def primed_size(dictionary: bytes, typical_bytes: int) -> Callable[[bytes], int]:
     """The compressed size, up to a constant, of strings of about `typical_bytes` that follow `dictionary`."""
     content = zstandard.ZstdCompressionDict(dictionary + DICTIONARY_TAIL, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    # The level's own tables and window would leave the start of a large dictionary out of reach.
+    reach = max((len(content) + typical_bytes).bit_length(), zstandard.WINDOWLOG_MIN)
     parameters = zstandard.ZstdCompressionParameters.from_level(
         6,
         source_size=typical_bytes,
         dict_size=len(content),
+        window_log=reach,
+        hash_log=reach + 1,
+        chain_log=reach,
         strategy=zstandard.STRATEGY_LAZY,
         min_match=4,
         search_log=6,

@@ -1,8 +1,8 @@
 """Toxicity by compression distance.
 
 One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a document is compressed
-with both, and its gain is the bytes that the toxic dictionary saves. A window is one word between spaces: abuse is a
-few words among hundreds, and in longer windows their gain drowns in the noise of the others.
+with both, and its gain is the bytes that the toxic dictionary saves. This is done at two scales, each with its own pair
+of dictionaries: single words find insults, and overlapping windows of several words find abuse made of harmless ones.
 
 A document is described by the most windows within one passage that reach each of several gains, so an abusive
 paragraph counts the same in a long text as in a short one. A logistic curve turns these counts into a probability.
@@ -11,7 +11,6 @@ It is calibrated on documents that were left out of the dictionaries that measur
 
 from __future__ import annotations
 
-import string
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
@@ -20,48 +19,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from quickhook.functions.expressions import aggregate, derive, literal
+from quickhook.functions.expressions import derive
+from quickhook.llm.calibration import LabelledSample, fit_logistic, logistic
 from quickhook.llm.compression import primed_size
-from quickhook.llm.selection import bounded_sample, with_texts
-from quickhook.llm.texts import TEXT, Memo, Texts, as_lists, byte_set, over_texts
-from quickhook.operators.lookup import Lookup
-from quickhook.sources.scratch import checkpoint
+from quickhook.llm.texts import Memo, Texts, Words, as_lists, bounds_of, over_texts, owners_of
+from quickhook.llm.toxic_dictionaries import LOWERED, N_FOLDS, WORD_BYTES, Dictionaries, train_dictionaries
 
-LOWERED = f"lower({TEXT})"
-
-# Words are runs of letters, digits and anything beyond ASCII: as a pattern, and as a set of bytes.
-WORD_PATTERN = r"[a-z0-9\x{80}-\x{10FFFF}]+"
-WORD_BYTES = byte_set([*(string.ascii_lowercase + string.digits).encode(), *range(0x80, 0x100)])
-
-DICTIONARY_WORDS = 50_000
-DICTIONARY_WORD_CHARS = 40
-
-# A word, or a stem of these lengths, is typical of toxic text if it is so many times more common there, and the
-# likelihood-ratio statistic of the difference is so high.
-STEM_CHARS = (4, 8)
-MIN_RATIO = 20
-MIN_SIGNIFICANCE = 20
-
-GAINS = (2, 3, 4, 5)
+# The longer windows overlap by four words, so any five consecutive words lie within one of them.
+WINDOW_WORDS, WINDOW_STEP = 12, 8
 PASSAGE_WORDS = 200
 
-N_FOLDS = 3
-RIDGE = 0.1
-
+WORD_GAINS = (2, 3, 4, 5)
+PHRASE_GAINS = (4, 6, 8)
+N_FEATURES = 2 + len(WORD_GAINS) + len(PHRASE_GAINS)
 
-@dataclass(frozen=True)
-class Dictionaries:
-    """The contents of the two zstandard dictionaries."""
-
-    toxic: bytes
-    ordinary: bytes
+RIDGE = 0.1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, and the weights of a constant, a text's length and its passage count for each of the `GAINS`."""
+    """The dictionaries of both scales, and the weights of a constant, a text's length and its passage counts."""
 
-    dictionaries: Dictionaries
+    words: Dictionaries
+    phrases: Dictionaries
     weights: np.ndarray
 
     @classmethod
@@ -70,105 +50,81 @@ class ToxicityModel:
 
         Other labels are ignored. Without toxic examples, no text reaches a score of one half.
         """
-        classes = [labels.selectExpr("doc_id", "int(toxic) AS toxic").where(f"toxic = {label}") for label in (0, 1)]
-        chosen = reduce(DataFrame.union, [bounded_sample(rows, rows_per_class, "doc_id") for rows in classes])
-        sample = derive(with_texts(chosen, docs), fold=f"int(pmod(xxhash64(text), {N_FOLDS}))")
-        *without_fold, complete = _train_dictionaries(sample)
+        sample = LabelledSample.draw(docs, labels, "toxic", rows_per_class)
+        rows = derive(sample.rows, fold=f"int(pmod(xxhash64(text), {N_FOLDS}))")
+        *without_fold, complete = train_dictionaries(rows)
         measured = [
-            sample.where(f"fold = {fold}").select("toxic", _Meter(dictionaries).column().alias("features"))
+            rows.where(f"fold = {fold}").select("label", _Meter(*dictionaries).column())
             for fold, dictionaries in enumerate(without_fold)
         ]
-        found = sorted(reduce(DataFrame.union, measured).collect())
-        features = np.array([row.features for row in found]).reshape(-1, len(GAINS) + 2)
-        toxic = np.array([row.toxic for row in found], int)
-        stands_for = np.array([max(rows.count() / rows_per_class, 1) for rows in classes])
-        return cls(complete, _calibrate(features, toxic, (stands_for / stands_for.min())[toxic]))
+        an_empty_text = (0, np.eye(N_FEATURES)[0])
+        label, features = map(np.array, zip(an_empty_text, *sorted(reduce(DataFrame.union, measured).collect())))
+        return cls(*complete, fit_logistic(features, label, sample.weights[label], RIDGE))
 
     def score(self) -> Column:
         """The probability that the column `text` is toxic. Nothing but the text goes into it."""
-        meter, weights = _Meter(self.dictionaries), self.weights
-        return over_texts(lambda texts: pa.array(_logistic((meter(texts) * weights).sum(1))), "double", LOWERED)
+        meter, weights = _Meter(self.words, self.phrases), self.weights
+        return over_texts(lambda texts: pa.array(logistic((meter(texts) * weights).sum(1))), "double", LOWERED)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`doc_id` and `score` of every document. An empty text has no windows, and gets the low score of such texts."""
+    """`doc_id` and `score` of every row, repeated ones too, from all windows of its text however long.
+
+    Equal texts get equal scores. A null or empty text has no windows, and gets the low score of such texts.
+    """
     return docs.select("doc_id", model.score().alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below `threshold`, with all their columns. Nothing is shuffled."""
+    """The rows to which `score_toxicity` gives less than `threshold`, with all their columns. Nothing is shuffled."""
     return docs.where(model.score() < threshold)
 
 
-def _train_dictionaries(sample: DataFrame) -> list[Dictionaries]:
-    """One pair of dictionaries without each fold, and last a pair from all. Common words go last, nearest the input."""
-    counts = checkpoint(_context_counts(sample))
-    stems = ", ".join(f"left(word || ' ', {n})" for n in range(STEM_CHARS[0], STEM_CHARS[1] + 1))
-    by_stem = derive(counts, stem=f"explode(array_distinct(array({stems}, word || ' ')))")
-    typical = Lookup.of(_typical_stems(by_stem, counts))
-    toxic_words = by_stem.where("toxic >= ordinary").join(typical.sized(), ["left_out", "stem"], "left_semi")
-    entries = derive(counts, is_toxic="false").unionByName(derive(toxic_words, is_toxic="true").drop("stem"))
-    sides = aggregate(entries, ["left_out", "word"], is_toxic="max(is_toxic)", n="max(IF(is_toxic, toxic, ordinary))")
-    place = "row_number() OVER (PARTITION BY left_out, is_toxic ORDER BY n DESC, xxhash64(word))"
-    commonest = derive(sides.where("n > 0"), place=place).where(f"place <= {DICTIONARY_WORDS}")
-    content = "array_join(sort_array(collect_list(struct(place, word)), false).word, ' ')"
-    rows = aggregate(commonest, ["left_out", "is_toxic"], content=content).collect()
-    contents = {(row.left_out, row.is_toxic): f" {row.content} ".encode() for row in rows}
-    return [Dictionaries(*[contents.get((fold, side), b"") for side in (True, False)]) for fold in range(N_FOLDS + 1)]
-
-
-def _context_counts(sample: DataFrame) -> DataFrame:
-    """For each fold `left_out` and `word`, how many different words follow it in `toxic` and in `ordinary` text.
-
-    Counted this way, copies of a document and stock passages add nothing.
-    """
-    words = sample.selectExpr("toxic", "fold", f"regexp_extract_all({LOWERED}, {literal(WORD_PATTERN)}, 0) AS words")
-    pairs = words.selectExpr("toxic", "fold", "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, next)")
-    pairs = derive(pairs.where(f"length(word) <= {DICTIONARY_WORD_CHARS}"), next="hash(next)")
-    contexts = aggregate(pairs, ["word", "next", "toxic"], folds="bit_or(shiftleft(1, fold))")
-    counts = [
-        f"named_struct('left_out', {fold}, 'toxic', count_if(toxic = 1 AND folds != {1 << fold}),"
-        f" 'ordinary', count_if(toxic = 0 AND folds != {1 << fold}))"
-        for fold in range(N_FOLDS + 1)
-    ]
-    per_word = aggregate(contexts, ["word"], counts=f"array({', '.join(counts)})")
-    return per_word.selectExpr("word", "inline(counts)").where("toxic + ordinary > 0")
-
-
-def _typical_stems(by_stem: DataFrame, counts: DataFrame) -> DataFrame:
-    totals = aggregate(counts, ["left_out"], share="(sum(toxic) + 1) / (sum(toxic + ordinary) + 2)")
-    stems = aggregate(by_stem, ["left_out", "stem"], a="sum(toxic)", b="sum(ordinary)").where("a > 0")
-    statistic = "2 * (a * ln(a / (a + b) / share) + IF(b = 0, 0, b * ln(b / (a + b) / (1 - share))))"
-    is_typical = f"a / share > {MIN_RATIO} * (b + 0.5D) / (1 - share) AND {statistic} > {MIN_SIGNIFICANCE}"
-    return stems.join(totals.hint("broadcast"), "left_out").where(is_typical).select("left_out", "stem")
-
-
 @dataclass
 class _Meter:
     """Gives each text its features: 1, and the logarithms of its length and of its passage counts."""
 
-    dictionaries: Dictionaries
+    words: Dictionaries
+    phrases: Dictionaries
     memo: Memo = field(default_factory=Memo)
 
     def __call__(self, texts: Texts) -> np.ndarray:
         words = texts.words(WORD_BYTES)
-        windows, places = words.strings.distinct()
-        gains = np.array(self.memo.map(self._gain, windows.to_list()), int).take(places)
-        peaks = [_most_in_a_passage(np.flatnonzero(gains >= gain), words.bounds) for gain in GAINS]
+        different, places = words.strings.distinct()
+        word_gains = np.array(self.memo.map(self._word_gain, different.to_list()), int).take(places)
+        firsts, phrase_gains = self._phrase_gains(words)
+        hits = [np.flatnonzero(word_gains >= gain) for gain in WORD_GAINS]
+        hits += [firsts[phrase_gains >= gain] for gain in PHRASE_GAINS]
+        peaks = [_most_in_a_passage(found, words.bounds) for found in hits]
         return np.column_stack([np.ones(len(texts)), *np.log1p([np.diff(words.bounds), *peaks])])
 
     def column(self) -> Column:
         def as_arrays(texts: Texts) -> pa.Array:
-            features = self(texts)
-            return as_lists(features.ravel(), np.arange(len(texts) + 1) * features.shape[1])
+            return as_lists(self(texts).ravel(), np.arange(len(texts) + 1) * N_FEATURES)
 
         return over_texts(as_arrays, "array<double>", LOWERED)
 
+    def _word_gain(self, word: bytes) -> int:
+        toxic, ordinary = self._sizes[0]
+        return ordinary(window := b" %b " % word) - toxic(window)
+
+    def _phrase_gains(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The first word of each longer window, and the gain of its words with a space before, between and after."""
+        bounds = bounds_of(-(-np.diff(words.bounds) // WINDOW_STEP))
+        owner = owners_of(bounds)
+        firsts = words.bounds[owner] + WINDOW_STEP * (np.arange(len(owner)) - bounds[owner])
+        if self.phrases.toxic == self.phrases.ordinary:
+            return firsts, np.zeros(len(firsts), int)
+        spaced = words.strings.spaced()
+        starts, ends = spaced.bounds[firsts], spaced.bounds[np.minimum(firsts + WINDOW_WORDS, words.bounds[owner + 1])]
+        line, (toxic, ordinary) = b" " + spaced.data.tobytes(), self._sizes[1]
+        windows = (line[start : end + 1] for start, end in zip(starts.tolist(), ends.tolist()))
+        return firsts, np.fromiter((ordinary(window) - toxic(window) for window in windows), int)
+
     @cached_property
-    def _gain(self) -> Callable[[bytes], int]:
-        toxic = primed_size(self.dictionaries.toxic, typical_bytes=64)
-        ordinary = primed_size(self.dictionaries.ordinary, typical_bytes=64)
-        return lambda word: ordinary(window := b" %b " % word) - toxic(window)
+    def _sizes(self) -> list[list[Callable[[bytes], int]]]:
+        pairs = [(pair.toxic, pair.ordinary) for pair in (self.words, self.phrases)]
+        return [[primed_size(content, typical_bytes=64) for content in pair] for pair in pairs]
 
 
 def _most_in_a_passage(hits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -177,27 +133,3 @@ def _most_in_a_passage(hits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     most = np.zeros(len(bounds) - 1, int)
     np.maximum.at(most, owners, in_passage)
     return most
-
-
-def _calibrate(features: np.ndarray, toxic: np.ndarray, importance: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by damped Newton steps. One empty, ordinary text is added to the examples."""
-    features = np.vstack([features, np.eye(1, features.shape[1])])
-    toxic, importance = np.append(toxic, 0), np.append(importance, 1)
-
-    def loss(weights: np.ndarray) -> float:
-        log_odds = features @ weights
-        return importance @ (np.logaddexp(0, log_odds) - toxic * log_odds) + RIDGE * weights @ weights / 2
-
-    weights = np.zeros(features.shape[1])
-    while True:
-        chance = _logistic(features @ weights)
-        curvature = features.T * (importance * chance * (1 - chance)) @ features + RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, features.T @ (importance * (chance - toxic)) + RIDGE * weights)
-        better = min((weights - step / 2**halvings for halvings in range(20)), key=loss)
-        if loss(weights) - loss(better) < 1e-9:
-            return better
-        weights = better
-
-
-def _logistic(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))

@@ -1,15 +1,19 @@
 """The toxicity model on held-out texts. The insults are made up for the tests."""
 
 import random
+import re
 
+import numpy as np
 import pytest
 
-from quickhook.llm import queries
+from quickhook.llm import queries, toxicity
+from quickhook.llm.compression import primed_size
 from quickhook.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
 from tests.llm.corpus import ODD_ROWS, assert_documents, bag, documents, prose, words_of
 from tests.support import column, frame
 
 INSULTS = ("blockwhiff", "dweezleface", "gruntwobble", "fopdoodle")
+PHRASES = ("nobody wants your kind here", "go back under that rock")
 
 
 def abusive(draw, n_words):
@@ -19,6 +23,12 @@ def abusive(draw, n_words):
     return " ".join(words)
 
 
+def talk(draw, is_abusive):
+    """Prose that has all words of the `PHRASES`, and in abuse one of those phrases in its own order as well."""
+    words = words_of(prose(draw, 80)) + " ".join(PHRASES).split() + [draw.choice(PHRASES)] * is_abusive
+    return " ".join(draw.sample(words, len(words)))
+
+
 def fitted(spark, examples, **options):
     labels = frame(spark, [(doc_id, label) for doc_id, (_, label) in enumerate(examples)], doc_id="bigint", toxic="int")
     return ToxicityModel.fit(documents(spark, list(enumerate(text for text, _ in examples))), labels, **options)
@@ -33,6 +43,12 @@ def model(spark):
     return fitted(spark, examples + odd_ones, rows_per_class=200)
 
 
+@pytest.fixture(scope="module")
+def phrase_model(spark):
+    draw = random.Random(11)
+    return fitted(spark, [(talk(draw, label), label) for label in [0] * 300 + [1] * 80])
+
+
 def test_held_out_texts_are_told_apart(spark, model):
     draw = random.Random(6)
     texts = [write(draw, draw.randint(20, 300)) for write in (prose, abusive) for _ in range(40)]
@@ -41,7 +57,41 @@ def test_held_out_texts_are_told_apart(spark, model):
 
 
 def test_copies_put_no_innocent_word_in_the_toxic_dictionary(model):
-    assert sorted(model.dictionaries.toxic.decode().split()) == sorted(INSULTS)
+    assert sorted(model.words.toxic.decode().split()) == sorted(INSULTS)
+
+
+def test_abuse_made_of_ordinary_words_is_caught(spark, phrase_model):
+    draw = random.Random(12)
+    texts = [talk(draw, is_abusive) for is_abusive in (0, 1) for _ in range(50)]
+    scores = column(score_toxicity(documents(spark, list(enumerate(texts))), phrase_model), "score", "doc_id")
+    assert not phrase_model.words.toxic and all(phrase.encode() in phrase_model.phrases.toxic for phrase in PHRASES)
+    assert [score >= 0.5 for score in scores] == [False] * 50 + [True] * 50
+
+
+def test_scores_match_a_plain_zstandard_loop(spark, model, phrase_model):
+    def peaks(pair, words, width, step, gains):
+        toxic, ordinary = primed_size(pair.toxic, 64), primed_size(pair.ordinary, 64)
+        windows = {at: f" {' '.join(words[at : at + width])} ".encode() for at in range(0, len(words), step)}
+        for gain in gains:
+            hits = [at for at, window in windows.items() if ordinary(window) - toxic(window) >= gain]
+            yield max((sum(at <= other < at + toxicity.PASSAGE_WORDS for other in hits) for at in hits), default=0)
+
+    def plain_score(fit, text):
+        words = re.findall(r"[a-z0-9]+", text.lower())
+        counts = [len(words), *peaks(fit.words, words, 1, 1, toxicity.WORD_GAINS)]
+        counts += peaks(fit.phrases, words, toxicity.WINDOW_WORDS, toxicity.WINDOW_STEP, toxicity.PHRASE_GAINS)
+        return 1 / (1 + np.exp(-fit.weights @ [1, *np.log1p(counts)]))
+
+    draw = random.Random(13)
+    texts = ["", "one", *[abusive(draw, 20 * n) + talk(draw, n % 2) for n in range(1, 20)]]
+    for fit in (model, phrase_model):
+        scores = column(score_toxicity(documents(spark, list(enumerate(texts))), fit), "score", "doc_id")
+        assert scores == pytest.approx([plain_score(fit, text) for text in texts])
+
+
+def test_no_word_is_left_out_of_the_dictionaries(spark):
+    words = [*(f"word{number}" for number in range(60_000)), "long" * 30]
+    assert sorted(fitted(spark, [(" ".join(words), 0)]).words.ordinary.decode().split()) == sorted(words)
 
 
 def test_one_shouted_passage_at_the_end_of_a_long_text_is_found(spark, model):
