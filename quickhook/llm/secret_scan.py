@@ -20,11 +20,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quickhook.functions.expressions import aggregate, literal
 from quickhook.llm.compression import primed_size
 from quickhook.llm.texts import TEXT, Texts, over_texts
+from quickhook.sources.scratch import measured_checkpoint
 
 NOVEL = "novel"
 
@@ -36,13 +36,23 @@ SHAPES = (
 )
 KINDS = (*[kind for kind, _, _ in SHAPES], NOVEL)
 
-SENSITIVE_NAME = "pass|pwd|secret|token|key|credential|auth|bearer|signature|session|cookie"
-SENSITIVE_IDENTIFIER = rf"""(?:{SENSITIVE_NAME})[\w.-]{{0,32}}["'\]]{{0,2}}"""
-VALUE = r"[A-Za-z0-9+/_=.~!#$%^&*-]{12,}"
-CANDIDATE = (
-    rf"""(?i){SENSITIVE_IDENTIFIER}(?:[ \t]{{0,8}}[:=>]{{1,2}}| is| )[ \t]{{0,8}}["'`]?"""
-    rf"(?:(?:bearer|basic|token) )?({VALUE})|://[\w.%-]{{1,64}}:({VALUE})@"
+# Names that mark a secret. They count only as a whole part of an identifier, as in `db_password` or `authToken`.
+PASSWORD = "pass(?:word|wd|phrase|code)"
+SENSITIVE_NAME = (
+    f"(?:api|access|auth|private|secret)?(?:key|token)|{PASSWORD}|pass|pwd|secret|credential"
+    "|auth(?:ori[sz]ation|entication)?|bearer|signature|session(?:id)?|cookie"
 )
+HUMP = "(?<=[a-z])(?=[A-Z])"
+SENSITIVE_IDENTIFIER = (
+    rf"""(?:(?<![A-Za-z])|{HUMP})(?i:(?:{SENSITIVE_NAME})s?)(?:(?![A-Za-z])|{HUMP})[\w.-]{{0,64}}["'\]]{{0,2}}"""
+)
+
+# A value is sensitive if it is assigned to such an identifier, or is the password in an address. After a scheme or the
+# words "password is", which prose has too, it must be more than a plain word.
+VALUE_CHARACTER = "[A-Za-z0-9+/_=.~!#$%^&*-]"
+ASSIGNED = rf"""{SENSITIVE_IDENTIFIER}[ \t]*(?:=>|:=|[:=])[ \t]*["'`]?(?i:(?:bearer|basic|token) )?"""
+ANNOUNCED = rf"""\b(?i:bearer|{PASSWORD} is) ["'`]?(?![A-Za-z][a-z-]*[.!]*(?!{VALUE_CHARACTER}))"""
+CANDIDATE = rf"(?:{ASSIGNED}|{ANNOUNCED})({VALUE_CHARACTER}+)|://[\w.%-]+:({VALUE_CHARACTER}+)@"
 WORTH_A_LOOK = rf"(?i:{SENSITIVE_NAME})|AKIA|[0-9a-f]{{24}}|://[\w.%-]+:"
 
 # Characters on either side of a value that count as its surroundings.
@@ -64,19 +74,21 @@ SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, novelty: do
 Span = tuple[str, int, int, float | None]
 
 
-def identifier_dictionary(docs: DataFrame, size: int = 4000) -> bytes:
-    """The `size` words that most often follow, on its line, a sensitive name that is assigned or called in `docs`.
+def identifier_dictionary(docs: DataFrame, min_share: float = 2e-6) -> bytes:
+    """The words that commonly follow, on its line, a sensitive name that is assigned or called in `docs`.
 
     Candidate values are left out, equal lines count once and a word needs three, so no secret vouches for itself.
+    It must also make up `min_share` of the words there. All that do are kept, and they can't outnumber 1 / `min_share`.
     """
-    stretch = literal(rf"(?i){SENSITIVE_IDENTIFIER}[ \t]{{0,8}}[:=(][^\n]{{0,{REACH}}}")
+    stretch = literal(rf"{SENSITIVE_IDENTIFIER}[ \t]*[:=(][^\n]{{0,{REACH}}}")
     word = literal("[A-Z]?[a-z]{3,24}|[A-Z]{4,24}")
     stretches = docs.selectExpr(f"explode(regexp_extract_all({TEXT}, {stretch}, 0)) AS stretch").distinct()
     outside_values = f"regexp_replace(stretch, {literal(CANDIDATE)}, ' ')"
     words = stretches.selectExpr(f"explode(array_distinct(regexp_extract_all({outside_values}, {word}, 0))) AS word")
-    counted = aggregate(words.selectExpr("lower(word) AS word"), ["word"], n="count(*)").where("n >= 3")
-    frequent = [row.word for row in counted.orderBy(F.desc("n"), "word").limit(size).collect()]
-    return "_".join([*reversed(frequent), *COMMON_IDENTIFIERS]).encode()
+    counts = aggregate(words.selectExpr("lower(word) AS word"), ["word"], n="count(*)")
+    counts, (n_words,) = measured_checkpoint(counts, n_words="coalesce(sum(n), 0)")
+    common = sorted(counts.where(f"n >= {literal(max(3.0, min_share * n_words))}").select("n", "word").collect())
+    return "_".join([*(word for _, word in common), *COMMON_IDENTIFIERS]).encode()
 
 
 def find_secrets(
@@ -87,7 +99,8 @@ def find_secrets(
     Positions count code points from 0, and ends are exclusive. A known shape gives the span of its whole match, with
     a null novelty. A value in a sensitive place that no such span covers is reported as `novel` if it takes at least
     `min_bytes` compressed bytes, and at least `min_novelty` of what its characters take when shuffled. The dictionary
-    is gathered from `docs` unless one is given. An empty text has no spans.
+    is gathered from `docs` unless one is given. Values of any length are measured, in texts of any length. A null or
+    empty text has no spans, and a repeated row gets the same ones each time.
     """
     scanner = _Scanner(identifier_dictionary(docs) if dictionary is None else dictionary, min_novelty, min_bytes)
     return docs.select("doc_id", over_texts(scanner, SPANS_TYPE).alias("spans"))

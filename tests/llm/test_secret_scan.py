@@ -5,6 +5,7 @@ import random
 import string
 
 from quickhook.llm import queries
+from quickhook.llm.compression import primed_size
 from quickhook.llm.secret_scan import find_secrets, identifier_dictionary
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
@@ -50,6 +51,34 @@ def test_identifiers_placeholders_and_values_elsewhere_are_left_alone(spark):
     assert spans_in(spark, texts) == [[]] * len(texts)
 
 
+def test_prose_that_only_contains_a_sensitive_name_is_left_alone(spark):
+    texts = [
+        "The passenger transportation network grew",
+        "Authorities acknowledged the delay",
+        "author: Wolfeschlegelsteinhausen",
+        "keyboard = Zk3Qx9VbT7mWp2LrY8cN, monkey: Zk3Qx9VbT7mWp2LrY8cN",
+        "The bearer acknowledged that a key consideration was overlooked.",
+        "Your password is incomprehensible.",
+    ]
+    assert spans_in(spark, texts) == [[]] * len(texts)
+
+
+def test_values_of_every_length_are_judged_as_a_plain_compression_would(spark):
+    def is_novel(line, value):
+        shuffled = "".join(random.Random(0).sample(value, len(value)))
+        alone, real, scrambled = (size(f"{line.format('')}_{tail}".lower().encode()) for tail in ("", value, shuffled))
+        return real - alone >= max(8, 0.85 * (scrambled - alone))
+
+    draw, dictionary = random.Random(5), b"marmalade_zeppelin_quarantine"
+    size, words = primed_size(dictionary, typical_bytes=512), dictionary.decode().split("_")
+    secrets = ["".join(draw.choices(string.ascii_letters + string.digits, k=length)) for length in range(4, 24)]
+    names = ["_".join(draw.choices(words, k=n_words)) for n_words in (1, 2, 3, 4)]
+    cases = [(line, value) for line in ("auth = {}", "dbPass: '{}'", '"X-Session": "{}"') for value in secrets + names]
+    found = spans_in(spark, [line.format(value) for line, value in cases], dictionary=dictionary, min_bytes=8)
+    assert found == [[("novel", value)] * is_novel(line, value) for line, value in cases]
+    assert {value for spans in found for _, value in spans} == {value for value in secrets if len(value) >= 8}
+
+
 def test_the_corpus_teaches_identifiers_but_copies_of_a_secret_teach_nothing(spark):
     usage = [f"key({number}) marmalade, zeppelin, quarantine" for number in range(3)]
     dictionary = identifier_dictionary(documents(spark, list(enumerate(usage + ["auth: qwzjxkvbpfmgyh"] * 9))))
@@ -59,6 +88,12 @@ def test_the_corpus_teaches_identifiers_but_copies_of_a_secret_teach_nothing(spa
     assert spans_in(spark, text, dictionary=b"") == [[("novel", "zeppelin_quarantine_marmalade")]]
 
 
+def test_all_of_many_identifiers_are_learnt(spark):
+    word = "translate(string(10000 + id DIV 3), '0123456789', 'ghijklmnop')"
+    lines = spark.range(3 * 5000).selectExpr("id AS doc_id", f"'key(' || id || ') ' || {word} AS text")
+    assert identifier_dictionary(lines).count(b"_h") >= 5000
+
+
 def test_odd_rows_have_no_secrets_and_no_rows_no_result(odd, nothing):
     assert bag(find_secrets(odd).selectExpr("doc_id", "size(spans)")) == bag((doc_id, 0) for doc_id, _ in ODD_ROWS)
     assert find_secrets(nothing).count() == 0
