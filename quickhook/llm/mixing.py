@@ -10,6 +10,7 @@ no table of rates is kept or joined.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
@@ -21,11 +22,7 @@ from quickhook.functions.expressions import aggregate, derive, literal
 from quickhook.llm.domains import DomainClassifier
 from quickhook.sources.scratch import checkpoint
 
-# By default the scarcest domain is used up but for this share, which leaves the rates room to move.
-HEADROOM = 0.02
-
-# However scarce a domain is, the others get their shares of at least this much of the corpus.
-LEAST_SCALE = 0.5
+log = logging.getLogger(__name__)
 
 # Lengths of a step that each pass tries. The longer ones help where most rates are held at a bound.
 STEP_LENGTHS = (1, 2, 4, 8, 16, 64, 256)
@@ -33,6 +30,9 @@ STEP_LENGTHS = (1, 2, 4, 8, 16, 64, 256)
 # Targets are out of reach once a step removes less than this share of the squared error.
 STALLED = 0.005
 
+# A domain's share that is further than this from the one asked for is worth a warning.
+NOTABLE_MISS = 0.005
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -54,13 +54,18 @@ class Mixture:
         total_tokens: float | None = None,
         max_rate: float = 1.0,
         tolerance: float = 1e-4,
+        headroom: float = 0.02,
+        least_scale: float = 0.0,
     ) -> Mixture:
         """Fit rates from 0 to `max_rate` to all of `docs`, until no domain misses its share by over `tolerance`.
 
         A domain without a weight keeps its present share, and the others divide the rest by their weights. One that
-        is no document's likeliest counts as absent. `total_tokens` defaults to the most that allows these shares,
-        except that a domain too scarce for its share of half the corpus just gives what it has. If no rates reach the
-        targets, the least-squares ones are returned, and `expected` shows what they give.
+        is no document's likeliest counts as absent. `total_tokens` defaults to the most that allows these shares:
+        the scarcest domain is used up but for the `headroom`, which leaves the rates room to move.
+
+        A `least_scale` above 0 trades the weights for size. The other domains then get their shares of at least that
+        much of the corpus, and one that is too scarce just gives what it has. If no rates reach the targets, the
+        least-squares ones are returned. Either way `reached` shows the shares, and a miss is logged as a warning.
         """
         if min(weights.values(), default=0) < 0 or max_rate <= 0:
             raise ValueError("weights can't be negative, and the greatest rate must be positive")
@@ -73,7 +78,8 @@ class Mixture:
         if not supply.any():
             return cls(classifier, supply, supply, max_rate, min(1.0, max_rate))
         shares = _target_shares(supply, np.array([weights.get(name, np.nan) for name in classifier.domains]), led > 0)
-        targets = max_rate * _largest_targets(supply, shares) if total_tokens is None else shares * total_tokens
+        largest = max_rate * _largest_targets(supply, shares, headroom, least_scale)
+        targets = largest if total_tokens is None else shares * total_tokens
         first_rate = min(targets.sum() / supply.sum(), max_rate)
         mixture = cls(classifier, targets, first_rate * supply, max_rate, first_rate)
         # Measuring the error against the domains' overlaps makes a step of 1 safe, and exact if no bound is met.
@@ -81,8 +87,16 @@ class Mixture:
         while True:
             shortfall, error = mixture.targets - mixture.expected, mixture._error(metric)
             if np.abs(shortfall).max() <= tolerance * targets.sum() or not 0 < error < (1 - STALLED) * before:
-                return mixture
+                break
             mixture, before = mixture._descend(alike, metric), error
+        if np.abs(list(mixture.reached.values()) - shares).max() > NOTABLE_MISS:
+            log.warning("asked for %s, but reached %s", dict(zip(classifier.domains, shares.tolist())), mixture.reached)
+        return mixture
+
+    @property
+    def reached(self) -> dict[str | None, float]:
+        """Each domain's share of the expected tokens."""
+        return dict(zip(self.classifier.domains, (self.expected / (self.expected.sum() or 1)).tolist()))
 
     def rates(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """For every document `doc_id`, `n_tokens`, its likeliest `domain`, the `posterior`, `rate` and `n_copies`.
@@ -130,11 +144,11 @@ def _token_sums(rows: DataFrame, factors: list[str]) -> np.ndarray:
     return np.array(rows.selectExpr(*[f"coalesce(sum(n_tokens * {factor}), 0D)" for factor in factors]).first())
 
 
-def _largest_targets(supply: np.ndarray, shares: np.ndarray) -> np.ndarray:
+def _largest_targets(supply: np.ndarray, shares: np.ndarray, headroom: float, least_scale: float) -> np.ndarray:
     most = np.min(supply[shares > 0] / shares[shares > 0])
     # A corpus that already has its shares needs no room, and stays whole.
-    room = min(HEADROOM, supply.sum() / most - 1)
-    return (1 - room) * np.minimum(shares * max(most, LEAST_SCALE * supply.sum()), supply)
+    room = min(headroom, supply.sum() / most - 1)
+    return (1 - room) * np.minimum(shares * max(most, least_scale * supply.sum()), supply)
 
 
 def _target_shares(supply: np.ndarray, weights: np.ndarray, present: np.ndarray) -> np.ndarray:

@@ -60,10 +60,27 @@ def test_targets_out_of_reach_leave_rates_at_their_bounds(docs, classifier):
     assert mixture.expected[2] < mixture.targets[2]
 
 
-def test_a_domain_with_one_document_does_not_shrink_the_corpus_to_its_size(docs, classifier):
+def test_the_weights_hold_however_scarce_a_domain_is(docs, classifier):
+    nine_to_one = docs.where("doc_id < 400 AND (doc_id % 4 != 3 OR doc_id % 12 = 3)")
+    reached = Mixture.fit(nine_to_one, classifier, {"north": 1, "south": 1}).reached
+    assert reached == pytest.approx({None: 0, "north": 0.5, "south": 0.5}, abs=2e-4)
+
+
+def test_on_request_a_domain_with_one_document_does_not_shrink_the_corpus_to_its_size(docs, classifier, caplog):
     nearly_pure = docs.where("doc_id = 3 OR (doc_id < 400 AND doc_id % 4 != 3)")
-    _, _, rates, _ = as_arrays(Mixture.fit(nearly_pure, classifier, {"north": 0.8, "south": 0.2}).rates(nearly_pure))
+    mixture = Mixture.fit(nearly_pure, classifier, {"north": 0.8, "south": 0.2}, least_scale=0.5)
+    _, _, rates, _ = as_arrays(mixture.rates(nearly_pure))
     assert rates[3] > 0.9 and np.delete(rates, 3) == pytest.approx(0.4, abs=0.02)
+    assert "but reached" in caplog.text
+
+
+def test_rates_held_at_a_bound_reach_what_plain_projected_descent_does(docs, classifier):
+    mixture = Mixture.fit(docs, classifier, {"north": 0.1, "south": 0.9}, total_tokens=8000)
+    posterior, tokens, rates, _ = as_arrays(mixture.rates(docs))
+    metric, plain = np.linalg.pinv(posterior.T * tokens @ posterior, rcond=1e-12), np.full(len(tokens), 0.5)
+    for _ in range(20_000):
+        plain = (plain + posterior @ metric @ (mixture.targets - (tokens * plain) @ posterior)).clip(0, 1)
+    assert (rates == 1).sum() >= 100 and mixture.expected == pytest.approx((tokens * plain) @ posterior, abs=40)
 
 
 def test_odd_rows_keep_their_columns_and_an_unweighted_domain_its_share(odd, classifier):
