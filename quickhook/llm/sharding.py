@@ -38,9 +38,9 @@ BAND_SHARDS = 64
 # The golden ratio's fraction in 64 bits. Any run of its multiples lies evenly between 0 and 1.
 GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
 
-# A group that overfills a shard is cut into pieces of about this share of one, unless it has only so few rows.
+# A group that overfills a shard is cut into pieces of at most this share of one, or into single rows. A shard that
+# held nothing but copies of one text couldn't be even in all three loads.
 PIECE_SHARE = 1 / 16
-ALWAYS_WHOLE_ROWS = 100
 
 DIGEST = f"unhex(sha2({TEXT}, 256))"
 ITEM = ["digest", "piece"]
@@ -50,8 +50,9 @@ def assign_shards(docs: DataFrame, n_shards: int, carry: Sequence[str] = ()) ->
     """For every row `doc_id`, `digest`, `size`, `n_tokens`, `shard`, `slot` and the expressions in `carry`.
 
     The size is the text's UTF-8 bytes plus 16, and tokens are words. Slots number each shard's rows from 0 in the
-    order of their ids. Equal texts, null and empty ones included, share a shard, unless over 100 of them exceed a
-    shard's fair load by more than the largest document. Ties between shards go to the lowest. No text is shuffled.
+    order of their ids. Equal texts, null and empty ones included, share a shard, unless together they exceed a
+    shard's fair load by more than the largest document. Their weight alone decides that, not their number.
+    Ties between shards go to the lowest. No text is shuffled.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
@@ -108,11 +109,15 @@ def _with_pieces(rows: DataFrame, fair: dict[str, float], corpus: Row) -> DataFr
     """Add the `piece` of its group that a row is in. Fewer groups than three times the shards have more than one."""
     groups = aggregate(rows, ["digest"], **{part: f"sum({part})" for part in LOAD})
     overfills = " OR ".join(f"{part} > {literal(fair[part] + corpus[f'max_{part}'])}" for part in LOAD)
-    pieces = ", ".join(f"{part} / {literal(fair[part] * PIECE_SHARE)}" for part in LOAD)
-    too_large = groups.where(f"n_rows > {ALWAYS_WHOLE_ROWS} AND ({overfills})")
-    cuts = checkpoint(too_large.selectExpr("digest", f"ceil(greatest({pieces})) AS n_pieces"))
-    joined = rows.join(cuts.hint("broadcast"), "digest", "left")
-    return derive(joined, piece="pmod(xxhash64(doc_id), coalesce(n_pieces, 1))").drop("n_pieces")
+    weight = f"greatest({', '.join(f'{part} / {literal(fair[part] * PIECE_SHARE)}' for part in LOAD)})"
+    n_pieces = f"ceil(n_rows / greatest(floor(n_rows / {weight}), 1)) AS n_pieces"
+    cuts = Lookup.of(groups.where(overfills).selectExpr("digest", n_pieces))
+    if not cuts.n_rows:
+        return derive(rows, piece="0L")
+    marked = rows.join(cuts.rows.hint("broadcast"), "digest", "left")
+    numbered, _ = number_rows(marked.where("n_pieces IS NOT NULL").orderBy("digest", "doc_id"), "piece")
+    whole = derive(marked.where("n_pieces IS NULL"), piece="0L")
+    return whole.unionByName(derive(numbered, piece="piece % n_pieces")).drop("n_pieces")
 
 
 def _pack_tier(items: DataFrame, n_items: int, room: np.ndarray) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from quickhook.llm import queries
-from quickhook.llm.sharding import LOAD, assign_shards, pack, place_groups, write_shards
+from quickhook.llm.sharding import IMPORTANCE, LOAD, assign_shards, pack, place_groups, write_shards
 from tests.llm.corpus import ODD_ROWS, assert_documents, bag, documents, prose, words_of
 from tests.support import AS_IF_LARGE, column, settings
 
@@ -21,6 +21,26 @@ def test_an_item_goes_where_its_own_kind_of_room_is():
     assert pack(np.array([[0.0, 0.0, 5.0], [0.5, 0.0, 0.0], [0.0, 0.0, 4.0]]), capacity).tolist() == [1, 0, 2]
 
 
+def test_packing_matches_a_plain_loop():
+    def dot(load, room):
+        return sum(weight * part * free for weight, part, free in zip(IMPORTANCE, load, room))
+
+    loads = np.random.default_rng(1).lognormal(size=(300, 3))
+    rooms, expected = [list(loads.sum(0) / 7) for _ in range(7)], {}
+    for item, load in sorted(enumerate(loads), key=lambda pair: -dot(pair[1], [1, 1, 1])):
+        expected[item] = best = max(range(7), key=lambda shard: dot(load, rooms[shard]))
+        rooms[best] = [free - part for free, part in zip(rooms[best], load)]
+    assert dict(enumerate(pack(loads, np.tile(loads.sum(0) / 7, (7, 1))))) == expected
+
+
+@pytest.mark.parametrize("n_copies", [20, 100, 101])
+def test_a_heavy_group_of_any_size_leaves_the_shards_even(spark, n_copies):
+    text = f"IF(id < {n_copies}, repeat('long ', 2000), id || repeat(' word', pmod(hash(id), 400)))"
+    rows = assign_shards(spark.range(4000).selectExpr("id AS doc_id", f"{text} AS text"), 40).toPandas()
+    sizes = rows.groupby("shard")["size"].sum()
+    assert len(sizes) == 40 and sizes.max() < 1.02 * sizes.mean()
+
+
 def test_odd_rows_get_one_slot_each_and_equal_texts_one_shard(odd):
     placed = assign_shards(odd, 5)
     expected = [(doc_id, len((text or "").encode()) + 16, len(words_of(text))) for doc_id, text in ODD_ROWS]
