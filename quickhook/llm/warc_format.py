@@ -1,7 +1,7 @@
 """The bytes of a `.warc.zst` archive: WARC records (ISO 28500), each in a zstandard frame of its own.
 
 An archive may open with a skippable frame that holds the dictionary of all later frames, itself compressed or not.
-Any other skippable frame is an extension, which readers pass over.
+Archives that were joined end to end each bring their own. Any other skippable frame is an extension, and is passed over.
 """
 
 from __future__ import annotations
@@ -24,10 +24,13 @@ MANDATORY_HEADERS = ("warc-record-id", "content-length", "warc-date", "warc-type
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 BLANK_LINE = b"\r\n\r\n"
 
-# A record must state its length within its first bytes, and no value in Spark can be longer than 2 GB.
+# A frame is decoded in steps of this size until the headers end. No value in Spark can be longer than 2 GB.
 HEAD_BYTES = 1 << 20
 LONGEST_BLOCK = (1 << 31) - HEAD_BYTES
 
+# Headers and dictionaries state no length, so a tiny frame could expand without end. Beyond this they count as damage.
+LONGEST_UNDECLARED = 32 << 20
+
 
 class Damage(ValueError):
     """Bytes that break the format."""
@@ -62,7 +65,9 @@ def decoder_for(dictionary_frame: memoryview) -> zstandard.ZstdDecompressor:
     """A decoder that is primed with the dictionary in an archive's leading frame."""
     content = bytes(dictionary_frame[8:])
     if int.from_bytes(content[:4], "little") == FRAME_MAGIC:
-        content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+        content = zstandard.ZstdDecompressor().stream_reader(content).read(LONGEST_UNDECLARED + 1)
+    if len(content) > LONGEST_UNDECLARED:
+        raise Damage(f"the dictionary is longer than {LONGEST_UNDECLARED} bytes")
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
 
 
@@ -72,6 +77,9 @@ def expand(decoder: zstandard.ZstdDecompressor, frame: memoryview) -> bytes:
         head = reader.read(HEAD_BYTES)
         if len(head) < HEAD_BYTES:
             return head
+        while BLANK_LINE not in head and (more := reader.read(HEAD_BYTES)):
+            if len(head := head + more) > LONGEST_UNDECLARED:
+                raise Damage(f"the headers are longer than {LONGEST_UNDECLARED} bytes")
         _, headers, begun = parse_message(head)
         length = declared_length(headers) or 0
         if length > LONGEST_BLOCK:

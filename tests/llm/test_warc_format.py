@@ -5,6 +5,7 @@ import random
 import pytest
 import zstandard
 
+from quickhook.llm import warc_format
 from quickhook.llm.warc_format import HEAD_BYTES, Damage, expand, format_record, parse_record
 
 HEADERS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test:1>", "WARC-Date": "2020-01-01T00:00:00Z"}
@@ -40,3 +41,16 @@ def test_a_frame_that_expands_far_beyond_its_record_is_damage_and_is_not_decoded
 def test_a_block_that_no_row_can_hold_is_damage():
     with pytest.raises(Damage, match="too long"):
         expanded(b"WARC/1.1\r\nContent-Length: 3000000000\r\n\r\n", bytes(HEAD_BYTES))
+
+
+def test_headers_are_read_to_their_end_unless_they_have_none():
+    record = format_record({**HEADERS, "Remark": "x" * 3 * HEAD_BYTES}, bytes(2 * HEAD_BYTES))
+    assert expanded(record) == record
+    with pytest.raises(Damage, match="headers are longer"):
+        expanded(b"WARC/1.1\r\nRemark: ", *[b"x" * HEAD_BYTES] * 200)
+
+
+def test_a_small_dictionary_frame_that_expands_hugely_is_damage():
+    frame = warc_format.skippable_frame(warc_format.DICTIONARY_MAGIC, zstandard.compress(bytes(100 << 20)))
+    with pytest.raises(Damage, match="dictionary is longer"):
+        warc_format.decoder_for(memoryview(frame))
