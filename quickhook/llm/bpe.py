@@ -32,8 +32,8 @@ def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
 def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """For every document `doc_id`, `token_ids`, and `offsets`: the byte of the UTF-8 text at which each token starts.
 
-    There are no special tokens. An empty text has no tokens. Each different piece of a block of texts is merged
-    once, and workers remember the pieces they have seen.
+    There are no special tokens. A null or empty text has no tokens, a long one is encoded whole, and a repeated row is
+    encoded each time. Each different piece of a block of texts is merged once, and workers remember those they've seen.
     """
     encoder, lengths = _encoder(ranks), np.diff(Texts.of(_vocabulary(ranks)).bounds)
 
@@ -59,7 +59,8 @@ def decode(token_ids: Column | str, ranks: Ranks) -> Column:
 def round_trip(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """Encode and decode in one worker: for every document `doc_id`, `token_ids`, `packed_ids` and the `decoded` bytes.
 
-    Packed ids are little-endian unsigned 32-bit integers, the form in which trainers map them into memory.
+    Packed ids are little-endian unsigned 32-bit integers, the form in which trainers map them into memory. Rows are
+    treated as by `encode`, so a null text has no ids and decodes to no bytes.
     """
     encoder, decoder = _encoder(ranks), _decoder(ranks)
 

@@ -46,7 +46,7 @@ def score_language(docs: DataFrame, model: PartialMatchModel, yardstick: Unigram
     """For every document `doc_id`, its log10 probability `score`, and its code length as `bits_per_symbol`.
 
     From the yardstick come `n_tokens`, `n_known` (those seen in training) and the log10 probability `base_score`.
-    A text without words is just its end.
+    A null or empty text, like any without words, is just its end. Long texts are scored whole, and repeated rows alike.
     """
     words = Valuation(WORDS, derive(yardstick.counts, value="log10(n + 1)"))
     end, whole = math.log10(yardstick.n_texts + 1), math.log10(yardstick.n_tokens + yardstick.n_different + 1)

@@ -129,8 +129,9 @@ class LabelModel:
 def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float = 0.5) -> DataFrame:
     """For every document its text signals, `votes`, `quality`, `base_failed` and `kept`. The texts are read once.
 
-    A document is kept if it passes the base test and its quality is at least `min_quality`. On an empty text all
-    rules abstain, so its quality is the corpus's share of good documents; it fails the base test.
+    A document is kept if it passes the base test and its quality is at least `min_quality`. On a null or empty text
+    all rules abstain, so its quality is the corpus's share of good documents; it fails the base test. Long texts are
+    measured whole. Repeated rows each count in the fit, and get the same verdict.
     """
     signals = checkpoint(text_signals(docs))
     judged = derive(LabelModel.fit(signals, rules).judge(signals), base_failed=BASE_FAILED)

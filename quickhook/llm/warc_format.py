@@ -1,7 +1,7 @@
 """The bytes of a `.warc.zst` archive: WARC records (ISO 28500), each in a zstandard frame of its own.
 
 An archive may open with a skippable frame that holds the dictionary of all later frames, itself compressed or not.
-Archives that were joined end to end each bring their own. Any other skippable frame is an extension, and is passed over.
+Archives joined end to end each bring their own. Any other skippable frame is an extension, and is passed over.
 """
 
 from __future__ import annotations
