@@ -15,27 +15,30 @@ from quickhook.sources.tables import write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that are more likely harmless than toxic."""
+    """The documents that are more likely harmless than toxic, judged on their whole text. Copies share their fate."""
     return toxicity.drop_toxic(docs, queries.fit_toxicity(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One of all documents that are equal but for white space."""
+    """One of all documents that are equal but for white space: the longest, and of those the smallest id."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that close SimHash fingerprints connect."""
+    """One document of each group that close SimHash fingerprints of whole texts connect: the smallest id."""
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The largest sample without repeats whose domains have their target shares of the tokens."""
+    """The largest sample without repeats whose domains have their target shares of the tokens.
+
+    Each document is drawn by the hash of its id. An empty text is drawn at the rate of the domains' prior.
+    """
     return queries.fit_mixture(spark, sf_dir, docs).mix(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's BPE token ids, with digests of them and of the text that they decode to."""
+    """Each document's BPE token ids, with digests of them and of the text that they decode to; none if empty."""
     return queries.verified_tokens(docs)
 
 
