@@ -22,7 +22,7 @@ def id_crosswalk(listings: DataFrame, entries: DataFrame) -> DataFrame:
 
     `n_days` counts the id's days with a club, `n_persons` those who got a vote, and `n_votes` and `n_runner_up` the
     votes of the first two. `n_recovered` counts the days on which the person was on that club's roster but the jerseys
-    didn't match. An id without votes has no person. Ids and persons are added up before they meet, so either may be hot.
+    didn't match. An id without votes has no person. Votes are added up before any shuffle by id, so one may be hot.
     """
     shirts, worn = concurrently(
         listings.sparkSession,

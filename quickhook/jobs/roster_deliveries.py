@@ -32,7 +32,7 @@ def delivery_ledger(spark: SparkSession, folder: str) -> Ledger:
 
 
 def quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The deliveries that were refused and haven't been mended, with the `reason`, whether or not their files remain."""
+    """The deliveries that were refused and haven't been mended, with the `reason`, even if their files are gone."""
     return delivery_ledger(spark, folder).latest().where("reason IS NOT NULL").drop("stamp")
 
 

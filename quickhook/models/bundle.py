@@ -77,7 +77,7 @@ class Models:
             self.save(spark, release)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add `pred_wp`, `pred_runs` and `pred_new_pitcher`. Rows are shuffled only for a forest too large to travel."""
+        """Add `pred_wp`, `pred_runs` and `pred_new_pitcher`. Only a forest too large to broadcast shuffles rows."""
         rows = derive(rows, pred_wp=self.win.prediction(), pred_new_pitcher=self.change.prediction())
         return self.runs.with_prediction(rows, "pred_runs")
 

@@ -43,11 +43,17 @@ UNSPLIT, IN_ONE_TASK = -2, -1
 
 _HISTOGRAMS: Schema = {"family": "bigint", "node_id": "bigint", "histogram": "array<double>"}
 _ROUTING: Schema = {"tested": "bigint", "goes_left": "array<boolean>", "side_weights": "array<double>"}
-_MEMBERS: Schema = {"node_id": "bigint", "cells": "array<int>", "weight": "tinyint", "label": "double", "wave": "bigint"}
+_MEMBERS: Schema = {
+    "node_id": "bigint",
+    "cells": "array<int>",
+    "weight": "tinyint",
+    "label": "double",
+    "wave": "bigint",
+}
 
 
 def with_draws(rows: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Add `draws`: how often each tree's bootstrap sample holds the row. It depends on the row's values and the seed."""
+    """Add `draws`: how often each tree's bootstrap sample holds the row. The row's values and the seed decide."""
     ticket = f"shiftrightunsigned(xxhash64(mark, before + 1L, {settings.seed}), 12) / pow(2, 52)"
     chances = f"transform(array_repeat(xxhash64(*), {settings.n_trees}), (mark, before) -> {ticket})"
     count = " + ".join(f"int(chance >= {literal(limit)})" for limit in DRAWS_AT_MOST)

@@ -37,8 +37,8 @@ def with_paths(nodes: DataFrame) -> DataFrame:
     If the ids don't spell it, each node follows links upwards whose reach doubles with every join.
     """
     place = f"pmod(node_id, {2**PLACE_BITS})"
-    in_order = f"(kind = 'leaf' OR try_subtract(left_id, node_id) <=> {place} AND try_subtract(right_id, left_id) <=> 1)"
-    spelling = f"every({in_order} AND shiftright({place}, node_depth) = 1)"
+    has_usual_children = f"try_subtract(left_id, node_id) <=> {place} AND try_subtract(right_id, left_id) <=> 1"
+    spelling = f"every((kind = 'leaf' OR {has_usual_children}) AND shiftright({place}, node_depth) = 1)"
     are_spelt, depth = nodes.selectExpr(spelling, "max(node_depth)").first()
     if are_spelt:
         return derive(nodes, path=f"tree_number || ':' || bin({place})")

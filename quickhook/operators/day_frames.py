@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quickhook.functions.expressions import aggregate, derive
+from quickhook.functions.expressions import aggregate, derive, project
 from quickhook.operators.lookup import Lookup
 from quickhook.operators.rank_selection import frame_rank_means, sum_of_ranks
 from quickhook.operators.skew import block_rows
@@ -64,8 +64,8 @@ def summarise_last_days(
     entries is answered by distributed rank selection. Any other function has to be shown its frames whole.
     """
     known = rows.dropna(subset=[day]).where(f"{value} IS NOT NULL")
-    readings = known.selectExpr(f"struct({', '.join(key)}) AS key", f"unix_date({day}) AS day", f"double({value}) value")
-    entries = aggregate(readings, readings.columns, n="count(*)")
+    columns = {"key": f"struct({', '.join(key)})", "day": f"unix_date({day})", "value": f"double({value})"}
+    entries = aggregate(project(known, columns, **columns), list(columns), n="count(*)")
     plan = _split_by_size if all(isinstance(summary, MeanOfRanks) for summary in summaries.values()) else _gathered
     found = plan(entries, preceding, summaries)
     return found.selectExpr("key.*", f"date_from_unix_date(day) AS {day}", "n_day", "day_mean", "n_frame", "results.*")

@@ -78,5 +78,5 @@ def _frames_by_range(ranged: DataFrame, preceding: int) -> DataFrame:
     in_order = f"PARTITION BY {', '.join(_RANGE)} ORDER BY day"
     until_next = derive(daily, last_day=f"least(lead(day) OVER ({in_order}) - 1, day + {preceding})")
     every_day = until_next.selectExpr(*_RANGE, "n", "total", "posexplode(sequence(day, last_day)) AS (age, day)")
-    sums = {name: f"sum(IF(age = 0, {name}, 0)) OVER ({in_order} RANGE {preceding} PRECEDING)" for name in ("n", "total")}
-    return derive(every_day, **sums).drop("age")
+    frame = f"OVER ({in_order} RANGE {preceding} PRECEDING)"
+    return derive(every_day, **{name: f"sum(IF(age = 0, {name}, 0)) {frame}" for name in ("n", "total")}).drop("age")

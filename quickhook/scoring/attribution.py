@@ -47,6 +47,7 @@ def attribute_runs_saved(candidates: DataFrame, forest: Forest | StoredForest) -
 def _weight(bit: int) -> str:
     """The share of all orders in which a factor completes the set `taken`, or less that in which it comes next."""
     inside, outside = "bit_count(taken)", "bit_count(differing - taken)"
-    completes, follows = f"factorial({inside} - 1) * factorial({outside})", f"factorial({inside}) * factorial({outside} - 1)"
+    completes = f"factorial({inside} - 1) * factorial({outside})"
+    follows = f"factorial({inside}) * factorial({outside} - 1)"
     orders = f"CASE WHEN differing & {bit} = 0 THEN 0 WHEN taken & {bit} > 0 THEN {completes} ELSE -{follows} END"
     return f"{orders} / factorial(bit_count(differing))"

@@ -1,7 +1,7 @@
 """A lasting record of the deliveries in an inbox: what each held, and what became of it.
 
 A *delivery* is a file or a sub-folder of the inbox. Finding the new ones takes two steps. Names, sizes and times give
-a *stamp* without opening anything. Only where the stamp has changed are the files read, for a *digest* of their content.
+a *stamp* without opening anything. Only where that has changed are the files read, for a *digest* of their content.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ LEDGER: Schema = {
 
 @dataclass(frozen=True)
 class Ledger:
-    """One record for each state in which a load met a delivery: the `days` that it names, and any `reason` to refuse it.
+    """One record for each state in which a load met a delivery: the `days` it names, and any `reason` to refuse it.
 
     Records are only ever added, and outlast their files.
     """

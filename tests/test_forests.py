@@ -95,7 +95,8 @@ def test_scoring_in_bundles_takes_the_same_steps_at_any_depth_and_equals_a_walk(
         with monkeypatch.context() as patch:
             patch.setattr(type(nodes), "checkpoint", recorded(type(nodes).checkpoint, stored))
             scored = in_bundles.with_prediction(table, "runs")
-        assert_same_rows(scored.alias("run"), StoredForest.from_nodes(nodes).with_prediction(table, "runs"), tolerance=0)
+        walked = StoredForest.from_nodes(nodes).with_prediction(table, "runs")
+        assert_same_rows(scored.select("*"), walked, tolerance=0)
         assert 12 <= len(in_bundles._cut.crown.value.nodes) <= max(nodes.count() / 10, 12)
         return len(stored), plan_of(scored).count("Exchange hashpartitioning"), plan_of(scored).count("CoGroups")
 

@@ -57,9 +57,9 @@ def test_readers_keep_their_publication_while_days_are_replaced(catalog, tables,
         write(held, {MONDAY: "e"})
 
 
-@pytest.mark.parametrize(("purpose", "resume", "expected"), [("one", True, "ab"), ("one", False, "b"), ("two", True, "b")])
+@pytest.mark.parametrize(("purpose", "resume", "expected"), [("x", True, "ab"), ("x", False, "b"), ("y", True, "b")])
 def test_a_stopped_draft_is_taken_up_only_for_the_same_purpose(catalog, write, seen, purpose, resume, expected):
-    with pytest.raises(OSError, match="stopped"), catalog.writing("one") as draft:
+    with pytest.raises(OSError, match="stopped"), catalog.writing("x") as draft:
         write(draft, {MONDAY: "a"})
         raise OSError("stopped")
     assert seen(catalog) == ["", ""]

@@ -33,7 +33,8 @@ class Inbox:
         return column(listing_history(self.league.spark, self.out).read(), "player_id", "player_id")
 
     def refused(self):
-        return sorted((os.path.basename(r.delivery), r.reason) for r in quarantine(self.league.spark, self.out).collect())
+        records = quarantine(self.league.spark, self.out).collect()
+        return sorted((os.path.basename(record.delivery), record.reason) for record in records)
 
 
 @pytest.fixture
