@@ -5,7 +5,8 @@ that suit them, so a text comes out shorter with the dictionary of its own kind.
 that the good dictionary saves over the bad one, per byte of text. A logistic curve turns it into a probability.
 
 Texts are compressed in short windows. In one piece, a long text would soon refer only to itself, and a dictionary
-would tell on its beginning alone.
+would tell on its beginning alone. A text of a few words is too short to shrink at all, which is no sign of poor
+quality. So every text is counted as if it went on for some bytes at the corpus's typical margin.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ BAD, GOOD = 0, 1
 WINDOW_BYTES = 384
 DICTIONARY_BYTES = 110_000
 LEVEL = 3
+TYPICAL_BYTES = 64
 
 # The trainer's settings: the bytes of a segment that it copies, and of the strings by which it rates segments.
 SEGMENT_BYTES, GRAM_BYTES = 256, 8
@@ -46,6 +48,7 @@ class QualityClassifier:
     """The `dictionaries` of bad and of good text, and the log odds of good quality as a line in the margin."""
 
     dictionaries: tuple[bytes, bytes]
+    typical_margin: float
     intercept: float
     slope: float
 
@@ -62,15 +65,17 @@ class QualityClassifier:
         sample = LabelledSample.draw(docs, labels, "quality", rows_per_class)
         calibrates = f"pmod(xxhash64({TEXT}), 2) = 0"
         dictionaries = _train_dictionaries(sample.rows.where(f"NOT {calibrates}"), windows_per_class)
-        measured = sample.rows.where(calibrates).select("label", _Meter(dictionaries).column())
-        label, margin = np.array(sorted(measured.collect())).reshape(-1, 2).T
-        features = np.column_stack([np.ones(len(margin)), margin / MARGIN_UNIT])
-        intercept, slope = fit_logistic(features, label, sample.weights[label.astype(int)], RIDGE)
-        return cls(dictionaries, float(intercept), float(slope / MARGIN_UNIT))
+        measured = sample.rows.where(calibrates).select("label", _Meter(dictionaries).column(), _size())
+        label, saved, size = np.array(sorted(measured.collect()), int).reshape(-1, 3).T
+        importance, rates = sample.weights[label], saved / np.maximum(size, 1)
+        typical = float(np.quantile(rates, 0.5, weights=importance, method="inverted_cdf")) if len(rates) else 0.0
+        features = np.column_stack([np.ones(len(label)), _margin(saved, size, typical) / MARGIN_UNIT])
+        intercept, slope = fit_logistic(features, label, importance, RIDGE)
+        return cls(dictionaries, typical, float(intercept), float(slope / MARGIN_UNIT))
 
     def margin(self) -> Column:
         """The margin of the column `text`. Nothing else goes into it."""
-        return _Meter(self.dictionaries).column()
+        return _margin(_Meter(self.dictionaries).column(), _size(), self.typical_margin)
 
     def probability(self, margin: str) -> str:
         """The chance that a text with this margin is good, as SQL."""
@@ -80,7 +85,7 @@ class QualityClassifier:
 def classify_quality(docs: DataFrame, model: QualityClassifier) -> DataFrame:
     """For every row `doc_id`, the `margin` of its whole text and the `score`, its chance of being good.
 
-    Equal texts get equal scores. A null or empty text has the margin 0, and the score for that. Nothing is shuffled.
+    Equal texts get equal scores. A null or empty text has the typical margin and its score. Nothing is shuffled.
     """
     return derive(docs.select("doc_id", model.margin().alias("margin")), score=model.probability("margin"))
 
@@ -108,6 +113,14 @@ def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(LEVEL, primer, write_content_size=False, write_dict_id=False)
 
 
+def _size() -> Column:
+    return F.octet_length(F.expr(TEXT))
+
+
+def _margin[Values: (Column, np.ndarray)](saved: Values, size: Values, typical: float) -> Values:
+    return (saved + TYPICAL_BYTES * typical) / (size + TYPICAL_BYTES)
+
+
 def _train_dictionaries(sample: DataFrame, windows_per_class: int) -> tuple[bytes, bytes]:
     """One task trains each dictionary, on windows chosen by their hash."""
 
@@ -135,7 +148,7 @@ def _train_dictionaries(sample: DataFrame, windows_per_class: int) -> tuple[byte
 
 @dataclass
 class _Meter:
-    """Gives each text its margin."""
+    """Gives each text the bytes that the good dictionary saves over the bad one."""
 
     dictionaries: tuple[bytes, bytes]
 
@@ -143,10 +156,10 @@ class _Meter:
         windows, bounds = windows_of(texts)
         strings = windows.to_list()
         bad, good = (np.fromiter(map(len, map(compress, strings)), np.int64) for compress in self._compressors)
-        return pa.array(sum_runs(bad - good, bounds) / np.maximum(np.diff(texts.bounds), 1))
+        return pa.array(sum_runs(bad - good, bounds))
 
     def column(self) -> Column:
-        return over_texts(self, "double")
+        return over_texts(self, "bigint")
 
     @cached_property
     def _compressors(self) -> list[Callable[[bytes], bytes]]:

@@ -8,7 +8,14 @@ import pytest
 
 from quickhook.llm import queries
 from quickhook.llm.calibration import fit_logistic, logistic
-from quickhook.llm.quality_classifier import WINDOW_BYTES, QualityClassifier, classify_quality, compressor, keep_good
+from quickhook.llm.quality_classifier import (
+    TYPICAL_BYTES,
+    WINDOW_BYTES,
+    QualityClassifier,
+    classify_quality,
+    compressor,
+    keep_good,
+)
 from tests.llm.corpus import ODD_ROWS, assert_documents, documents, prose, words_of
 from tests.support import column, frame
 
@@ -29,7 +36,8 @@ def plain_score(model, text):
     for number in range(n_windows):
         window = data[len(data) * number // n_windows : len(data) * (number + 1) // n_windows]
         saved += len(bad.compress(window)) - len(good.compress(window))
-    return 1 / (1 + math.exp(-model.intercept - model.slope * saved / max(len(data), 1)))
+    margin = (saved + TYPICAL_BYTES * model.typical_margin) / (len(data) + TYPICAL_BYTES)
+    return 1 / (1 + math.exp(-model.intercept - model.slope * margin))
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +62,10 @@ def test_a_good_opening_does_not_hide_a_bad_text(spark, model):
     assert column(keep_good(docs, model), "doc_id") == [2]
 
 
+def test_a_text_too_short_to_compress_is_not_taken_for_junk(spark, model):
+    assert keep_good(documents(spark, [(1, "Kari tune."), (2, ""), (3, None)]), model).count() == 3
+
+
 def test_odd_rows_get_the_scores_of_a_plain_loop(odd, nothing, model):
     expected = [plain_score(model, text) for _, text in ODD_ROWS]
     assert sorted(column(classify_quality(odd, model), "score")) == pytest.approx(sorted(expected))
