@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from quickhook.llm import queries
+from quickhook.llm import quality, queries
 from quickhook.llm.quality import LabelModel, Rule, judge_quality
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, words_of
 from tests.support import AS_IF_LARGE, frame, settings
@@ -50,6 +50,26 @@ def test_accuracies_are_recovered_without_labels_and_a_weak_rule_is_outvoted(spa
     assert outvoted.quality == pytest.approx(odds / (1 + odds), abs=0.002)
 
 
+def test_the_fit_matches_plain_expectation_maximisation(spark):
+    def share(part, rest, prior):
+        return (part + prior * quality.PRIOR_DOCUMENTS) / (part + rest + quality.PRIOR_DOCUMENTS)
+
+    draw = np.random.default_rng(3)
+    truth = np.where(draw.random((3000, 1)) < 0.6, 1, -1)
+    votes = np.where(draw.random((3000, 4)) < [0.95, 0.9, 0.8, 0.7], truth, -truth) * (draw.random((3000, 4)) < 0.8)
+    ayes, noes, good = votes > 0, votes < 0, (votes.min(axis=1) >= 0).astype(float)
+    for _ in range(500):
+        prior = share(good.sum(), (1 - good).sum(), quality.PRIOR_SHARE_GOOD)
+        on_good = share(good @ ayes, good @ noes, quality.PRIOR_ON_GOOD)
+        on_bad = share((1 - good) @ noes, (1 - good) @ ayes, quality.PRIOR_ON_BAD)
+        if_good = prior * (on_good**ayes * (1 - on_good) ** noes).prod(axis=1)
+        good = if_good / (if_good + (1 - prior) * (on_bad**noes * (1 - on_bad) ** ayes).prod(axis=1))
+    signals = frame(spark, votes.tolist(), **dict.fromkeys("abcd", "bigint"))
+    model = LabelModel.fit(signals, [Rule(name, f"{name} < 0", f"{name} > 0") for name in "abcd"])
+    found = [model.share_good, *model.accuracy_on_good, *model.accuracy_on_bad]
+    assert found == pytest.approx([prior, *on_good, *on_bad], abs=1e-3)
+
+
 def test_each_kind_of_junk_is_dropped_and_prose_is_kept(spark):
     draw = random.Random(2)
     spoilers = [lambda w: f"{w} |", lambda w: f"{w}###", lambda w: f"{w.upper()}!!", lambda w: " ".join([w] * 5)]
