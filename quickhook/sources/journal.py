@@ -15,7 +15,7 @@ _COMPLETE = "_COMPLETE"
 
 
 class Entry(NamedTuple):
-    """A folder such as `000012_handover_2023_2023-10-01`: its kind, the further words of its name, and its path."""
+    """A folder such as `000012_release_tuned`: its kind, the further words of its name, and its path."""
 
     kind: str
     details: list[str]
