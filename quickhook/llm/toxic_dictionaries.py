@@ -77,7 +77,7 @@ def _passages(texts: DataFrame, shares: DataFrame) -> DataFrame:
     triple = "concat_ws(' ', words[at], words[at + 1], words[at + 2])"
     triples = derive(derive(texts, at=starts), unit=triple, context=f"hash(get(words, at + {TRIPLE_CONTEXT}))")
     triples = derive(triples.drop("words"), key="xxhash64(unit)")
-    seen = aggregate(triples.where("label = 1").repartition("key"), ["key"], n="count(DISTINCT context)")
+    seen = aggregate(triples.where("label = 1"), ["key"], n="count(DISTINCT context)")
     recurring = Lookup.of(seen.where(f"n >= {MIN_CONTEXTS}"))
     candidates = checkpoint(triples.join(recurring.sized(), "key", "left_semi"))
     typical = _typical(_context_counts(candidates), shares)
