@@ -22,6 +22,7 @@ from quickhook.models.node_ids import with_paths
 from quickhook.models.tree_scorers import VOTES_TYPE, WALKER_INPUTS, Walker, as_votes
 from quickhook.operators.sequence import number_rows
 from quickhook.operators.skew import task_rows
+from quickhook.session import broadcast
 from quickhook.sources.schemas import MODEL_TREES
 from quickhook.sources.scratch import checkpoint
 
@@ -48,7 +49,7 @@ class CutForest:
         below_cut_nodes = bundled.join(cuts.selectExpr(ancestors).hint("broadcast"), "parent", "left_semi")
         crown = bundled.where("node_depth = 0").unionByName(below_cut_nodes).select(*MODEL_TREES, "bundle")
         walker = Walker.of(crown.toArrow(), "bundle")
-        return cls(bundled.select(*MODEL_TREES, "bundle"), nodes.sparkSession.sparkContext.broadcast(walker))
+        return cls(bundled.select(*MODEL_TREES, "bundle"), broadcast(nodes.sparkSession, walker))
 
     def with_votes(self, rows: DataFrame, trees: str, name: str) -> DataFrame:
         """Add the leaves that each row reaches in the `trees` that it lists, by tree number.

@@ -27,6 +27,7 @@ from quickhook.models.forest import ForestSettings
 from quickhook.models.node_ids import PLACE_BITS, left_children, root_ids
 from quickhook.models.splits import Splitter, as_lists, as_matrix, tally
 from quickhook.operators.skew import task_rows
+from quickhook.session import broadcast
 from quickhook.sources.schemas import MODEL_TREES, Schema, ddl
 from quickhook.sources.scratch import checkpoint, measured_checkpoint, new_folder
 
@@ -118,7 +119,7 @@ def _histograms(samples: DataFrame, crown: _Crown, counted: Mapping[int, int]) -
     nodes, families = np.array(list(counted.items())).T
     slots = np.full(len(crown.ids), -1)
     slots[np.searchsorted(crown.ids, nodes)] = np.arange(len(nodes))
-    shared = samples.sparkSession.sparkContext.broadcast((crown, slots, nodes, families))
+    shared = broadcast(samples.sparkSession, (crown, slots, nodes, families))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crown, slots, nodes, families = shared.value
@@ -153,7 +154,7 @@ def _split_families(histograms: DataFrame, splitter: Splitter) -> DataFrame:
 
 def _members(samples: DataFrame, crown: _Crown, waves: np.ndarray) -> DataFrame:
     """Each row at the unsplit node that it reaches, if any, in each tree that draws it."""
-    shared = samples.sparkSession.sparkContext.broadcast((crown, waves))
+    shared = broadcast(samples.sparkSession, (crown, waves))
 
     def hand_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crown, waves = shared.value

@@ -21,6 +21,7 @@ from quickhook.models import tree_scorers
 from quickhook.models.cut_forest import CutForest
 from quickhook.models.inputs import FEATURES, NUMBERS, unless_missing
 from quickhook.operators.lookup import broadcast_rows
+from quickhook.session import broadcast
 from quickhook.sources.schemas import MODEL_TREES, ddl
 
 # Up to this many nodes, bit tables take at most about 50 MB.
@@ -95,7 +96,7 @@ class StoredForest:
 
     @cached_property
     def _walker(self) -> Broadcast:
-        return self.nodes.sparkSession.sparkContext.broadcast(tree_scorers.Walker.of(self.in_memory))
+        return broadcast(self.nodes.sparkSession, tree_scorers.Walker.of(self.in_memory))
 
     def _by_bit_tables(self, rows: DataFrame, name: str) -> DataFrame:
         levels, n_trees = tree_scorers.tested_levels(self.in_memory), len(self.tree_numbers)

@@ -1,12 +1,13 @@
-"""Spark sessions for the command line and the tests, and running independent actions side by side."""
+"""Spark sessions for the command line and the tests, independent actions side by side, and broadcasts."""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these: the library gives the same rows on any session.
@@ -55,3 +56,13 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def broadcast(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast a value along with its classes. Spark would only name those, and executors lack this package."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
+class _Pickled(bytes):
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (bytes(self),)

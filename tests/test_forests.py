@@ -2,6 +2,8 @@
 
 import re
 import shutil
+import subprocess
+import sys
 from collections import defaultdict
 from dataclasses import replace
 
@@ -105,6 +107,12 @@ def test_scoring_in_bundles_takes_the_same_steps_at_any_depth_and_equals_a_walk(
     assert steps_for(depth=2) == steps_for(depth=30) == (3, 4, 1)
 
 
+def test_a_broadcast_forest_can_be_loaded_without_this_package(league):
+    shipped = StoredForest.from_nodes(league["model_trees"])._walker
+    script = "import pickle, sys; sys.modules['quickhook'] = None; pickle.load(open(sys.argv[1], 'rb')).from_roots"
+    subprocess.run([sys.executable, "-c", script, shipped._path], check=True)
+
+
 def test_a_fitted_forest_scores_alike_as_a_table_of_nodes(spark, table):
     forest = Forest.fit(table.dropna().where("inning != 2"), ForestSettings(n_trees=4, max_depth=6))
     nodes = forest.as_nodes(spark).checkpoint()
