@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from quickhook.functions.expressions import aggregate, derive, literal
 from quickhook.llm.tallies import Events, Valuation, count_events
-from quickhook.llm.texts import BLOCK_BYTES, Texts, bounds_of
+from quickhook.llm.texts import BLOCK_BYTES, TEXT, Texts, bounds_of
 from quickhook.operators.lookup import Lookup
 from quickhook.sources.scratch import checkpoint
 
@@ -30,6 +30,9 @@ SYMBOL_BITS = 9
 N_SYMBOLS = EDGE = 257
 MAX_ORDER = 6
 
+# Orders are compared on a tenth of the texts. Copies stay on one side, or they would reward learning by heart.
+IS_TRIAL = f"pmod(xxhash64({TEXT}), 10) = 0"
+
 
 @dataclass(frozen=True)
 class PartialMatchModel:
@@ -48,7 +51,24 @@ class PartialMatchModel:
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 4) -> PartialMatchModel:
         """Count every symbol of all `docs`. Without any, each symbol has the probability 1/257."""
-        shortened = _at_every_depth(count_events(docs, paths_of(order)), order)
+        return cls.of_counts(count_events(docs, paths_of(order)), order)
+
+    @classmethod
+    def fit_best(cls, docs: DataFrame, max_order: int = 5) -> PartialMatchModel:
+        """The model of all `docs`, in the order up to `max_order` with which the others code the trial texts shortest.
+
+        Of equals, and so if either side has no text, the lowest order is taken. Each text is counted only once, as the
+        longest paths hold all shorter ones. On prose, each further order makes the trie about three times as large.
+        """
+        sides = docs.where(IS_TRIAL), docs.where(f"NOT {IS_TRIAL}")
+        trial, others = (checkpoint(count_events(side, paths_of(max_order))) for side in sides)
+        lengths = cls.of_counts(others, max_order).code_lengths(trial)
+        return cls.of_counts(others.union(trial), lengths.index(min(lengths)))
+
+    @classmethod
+    def of_counts(cls, paths: DataFrame, order: int) -> PartialMatchModel:
+        """The trie of paths of at least this order, each an `event` that occurred `n` times. Events may repeat."""
+        shortened = _at_every_depth(paths, order)
         counts = derive(aggregate(shortened, ["depth", "path"], n="sum(n)"), context=f"shiftright(path, {SYMBOL_BITS})")
         # A context has at most 257 symbols and as many longer contexts, so none of these keys can be hot.
         context = "OVER (PARTITION BY context)"
@@ -68,11 +88,25 @@ class PartialMatchModel:
 
     def log_probabilities(self, paths: DataFrame) -> DataFrame:
         """For each full-length path `event`, seen or not, the log10 probability `value` of its last symbol."""
-        entry = f"explode(array(path, ~shiftright(path, {SYMBOL_BITS}))) AS entry"
-        entries = _at_every_depth(paths, self.order).selectExpr("event", entry)
-        found = self.terms.attach(entries, ["entry"], spread="event")
+        found = self.terms.attach(self._entries(paths).select("event", "entry"), ["entry"], spread="event")
         return aggregate(found, ["event"], value=f"coalesce(sum(term), 0) - {literal(math.log10(N_SYMBOLS))}")
 
+    def code_lengths(self, paths: DataFrame) -> list[float]:
+        """The mean bits of the counted `paths` (`event`, `n`) under each order from 0 to this model's.
+
+        A lower order's trie is the top of this one, so one join gives them all: each depth adds its own terms.
+        """
+        entries = aggregate(self._entries(paths), ["depth", "entry"], n="sum(n)")
+        found = entries.join(self.terms.sized(), "entry", "left")
+        by_depth = aggregate(found, ["depth"], bits="coalesce(sum(n * term), 0) / sum(IF(entry > 0, n, 0)) / log10(2)")
+        saved = dict(by_depth.collect())
+        return (math.log2(N_SYMBOLS) - np.cumsum([saved.get(depth, 0) for depth in range(self.order + 1)])).tolist()
+
+    def _entries(self, paths: DataFrame) -> DataFrame:
+        """Each `event` with every `entry` that can add to its probability: a symbol and a context at each depth."""
+        entry = f"explode(array(path, ~shiftright(path, {SYMBOL_BITS})))"
+        return derive(_at_every_depth(paths, self.order), entry=entry)
+
 
 def _last(path: str, n_symbols: str) -> str:
     return f"{path} & ~shiftleft(-1L, {SYMBOL_BITS} * ({n_symbols}))"

@@ -109,11 +109,14 @@ def shard_places(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's log10 probability under models of all documents but those `held_out`, a seventh."""
+    """Each document's log10 probability under models of all documents but those `held_out`, a seventh.
+
+    The bytes of context, `model_order`, are chosen among the training documents alone.
+    """
     docs = _table(spark, folder, "documents")
     training = docs.where(f"NOT {HELD_OUT_FROM_LANGUAGE}")
-    yardstick = UnigramModel.fit(training)
-    return score_language(docs, PartialMatchModel.fit(training), yardstick).selectExpr(
+    yardstick, model = UnigramModel.fit(training), PartialMatchModel.fit_best(training)
+    return score_language(docs, model, yardstick).selectExpr(
         "doc_id",
         f"{HELD_OUT_FROM_LANGUAGE} AS held_out",
         "n_tokens",
@@ -122,6 +125,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "base_score",
         "score",
         "bits_per_symbol",
+        f"{model.order} AS model_order",
     )
 
 

@@ -1,8 +1,8 @@
 """Counting the events in texts, such as words or runs of bytes, and adding up a value for each event of a document.
 
 The table of values grows with the corpus and can't be broadcast. Its most frequent events can: they are looked up in
-the task that reads the text, and settle nearly all occurrences. The rare rest is shuffled and joined, so nothing is
-pruned or approximated.
+the task that reads the text, and settle nearly all occurrences. The rare rest is counted within each text, shuffled and
+joined, so nothing is pruned or approximated.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ def add_up(docs: DataFrame, valuations: Mapping[str, Valuation]) -> DataFrame:
     """
     context = docs.sparkSession.sparkContext
     tables = {name: _Frequent(one.events, context.broadcast(_frequent(one.known))) for name, one in valuations.items()}
-    fields = "{} struct<n_events: bigint, total: double, rare: array<{}>>"
+    fields = "{} struct<n_events: bigint, n_rare: bigint, total: double, rare: array<struct<event: {}, n: int>>>"
     result_type = ", ".join(fields.format(name, table.events.sql_type) for name, table in tables.items())
     found = over_texts(lambda texts: as_struct(**{name: table(texts) for name, table in tables.items()}), result_type)
     rows = docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
@@ -87,7 +87,7 @@ def add_up(docs: DataFrame, valuations: Mapping[str, Valuation]) -> DataFrame:
         f" {name}.total + coalesce({name}_total, 0) AS total) AS {name}"
         for name in valuations
     ]
-    slim = derive(rows, **{n: f"struct({n}.n_events, {n}.total, size({n}.rare) AS n_rare)" for n in valuations})
+    slim = derive(rows, **{name: f"struct({name}.n_events, {name}.n_rare, {name}.total)" for name in valuations})
     return reduce(lambda left, right: left.join(right, "place", "left"), rare, slim).selectExpr("doc_id", *sums)
 
 
@@ -109,23 +109,27 @@ def _frequent(known: DataFrame) -> pa.Table:
 
 @dataclass
 class _Frequent:
-    """Adds up the values of each text's frequent events, and lists its others."""
+    """Adds up the values of each text's frequent events, and lists its others with their counts, once a portion."""
 
     events: Events
     table: Broadcast
 
     def __call__(self, texts: Texts) -> pa.StructArray:
         index, values = self._indexed
-        n_events, n_rare, total, rare = 0, 0, 0.0, []
+        n_events, n_rare, n_listed, total, rare = 0, 0, 0, 0.0, []
         for found, bounds in self.events.find(texts):
             encoded = found.dictionary_encode()
             places = index.get_indexer(encoded.dictionary.to_numpy(zero_copy_only=False))
             occurrences = encoded.indices.to_numpy()
             missed = np.flatnonzero((places < 0).take(occurrences))
-            rare.append(found.take(missed))
-            n_events, n_rare = n_events + np.diff(bounds), n_rare + np.diff(np.searchsorted(missed, bounds))
+            owners = np.searchsorted(bounds, missed, side="right") - 1
+            pairs, counts = np.unique(owners << 32 | occurrences[missed], return_counts=True)
+            rare.append(as_struct(event=encoded.dictionary.take(pairs & 0xFFFFFFFF), n=counts.astype(np.int32)))
+            n_listed = n_listed + np.bincount(pairs >> 32, minlength=len(texts))
+            n_events, n_rare = n_events + np.diff(bounds), n_rare + np.bincount(owners, minlength=len(texts))
             total = total + sum_runs(values[places].take(occurrences), bounds)
-        return as_struct(n_events=n_events, total=total, rare=as_lists(pa.concat_arrays(rare), bounds_of(n_rare)))
+        listed = as_lists(pa.concat_arrays(rare), bounds_of(n_listed))
+        return as_struct(n_events=n_events, n_rare=n_rare, total=total, rare=listed)
 
     @cached_property
     def _indexed(self) -> tuple[pd.Index, np.ndarray]:
@@ -136,10 +140,10 @@ class _Frequent:
 
 def _value_rare(rows: DataFrame, name: str, valuation: Valuation) -> DataFrame:
     """An event that training rarely saw may still fill the scored texts, so the join is salted where it is crowded."""
-    occurrences = rows.selectExpr("place", f"posexplode({name}.rare) AS (nth, event)")
+    occurrences = rows.selectExpr("place", f"inline({name}.rare)")
     values = valuation.known.select("event", "value")
     if valuation.estimate:
         unseen = checkpoint(occurrences.select("event").distinct().join(values, "event", "left_anti"))
         values = values.unionByName(valuation.estimate(unseen))
-    valued = salted_join(occurrences, values, ["event"], spread="place, nth").where("value IS NOT NULL")
-    return aggregate(valued, ["place"], **{f"{name}_valued": "count(value)", f"{name}_total": "sum(value)"})
+    valued = salted_join(occurrences, values, ["event"], spread="place").where("value IS NOT NULL")
+    return aggregate(valued, ["place"], **{f"{name}_valued": "sum(n)", f"{name}_total": "sum(n * value)"})

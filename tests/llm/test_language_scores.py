@@ -7,12 +7,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from quickhook.llm import queries
+from quickhook.llm import queries, tallies
 from quickhook.llm.language_scores import UnigramModel, score_language
-from quickhook.llm.ppm import SYMBOL_BITS, PartialMatchModel
+from quickhook.llm.ppm import IS_TRIAL, SYMBOL_BITS, PartialMatchModel, paths_of
 from quickhook.operators.lookup import BROADCAST_ROWS_SETTING
 from tests.llm.corpus import ODD_ROWS, documents, lowered, prose, words_of
-from tests.support import column, frame, settings
+from tests.support import column, frame, recorded, settings
 
 EDGE = 256
 
@@ -53,6 +53,13 @@ def expected_scores(rows, training, order):
         yield doc_id, tokens[text].total(), known, base, score(text)
 
 
+def trial_lengths(docs, max_order):
+    """The bits a symbol of the trial texts under a coder of each order that has learnt from the others."""
+    trial, others = (column(docs.where(side), "text") for side in (IS_TRIAL, f"NOT {IS_TRIAL}"))
+    per_bit = -math.log10(2) * sum(steps_of(text, 0).total() for text in trial)
+    return [sum(map(coder(others, order), trial)) / per_bit for order in range(max_order + 1)]
+
+
 def assert_scores(found, expected):
     found = found.select("doc_id", "n_tokens", "n_known", "base_score", "score").collect()
     found, expected = (sorted(map(tuple, rows), key=lambda row: str(row[:3])) for rows in (found, expected))
@@ -69,13 +76,40 @@ def test_odd_rows_score_as_by_brute_force_however_much_is_broadcast(spark, odd,
         assert_scores(scores, expected_scores(ODD_ROWS, texts, order))
 
 
-def test_words_that_are_frequent_only_outside_training_count_in_full(spark):
+def test_words_that_are_frequent_only_outside_training_count_in_full_but_travel_once_a_text(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(tallies, "checkpoint", recorded(tallies.checkpoint, stored))
     training = ["seldom " + "often " * 50, "often seen"]
     rows = [(doc_id, "seldom never " * 200 + "often") for doc_id in range(30)] + [(30, "seldom " * 5000), (31, "seen")]
     learnt = documents(spark, list(enumerate(training)))
     models = PartialMatchModel.fit(learnt), UnigramModel.fit(learnt)
     with settings(spark, {BROADCAST_ROWS_SETTING: 1}):
         assert_scores(score_language(documents(spark, rows), *models), expected_scores(rows, training, 4))
+    travelling = column(stored[0][1].select("doc_id", "words.rare"), "rare", "doc_id")
+    assert sorted(travelling[0]) == [(b"never", 200), (b"seldom", 200)] and travelling[30] == [(b"seldom", 5000)]
+
+
+def test_the_order_with_the_shortest_code_is_chosen_and_copies_do_not_drive_it_up(spark):
+    def from_two_letters_back(draw):
+        letters = [draw.randrange(6), draw.randrange(6)]
+        for _ in range(80):
+            letters.append((letters[-1] + letters[-2] + draw.randrange(2)) % 6)
+        return "".join("abcdef"[letter] for letter in letters)
+
+    texts = [from_two_letters_back(random.Random(seed)) for seed in range(60)] * 3
+    docs = documents(spark, list(enumerate(texts)))
+    trial = tallies.count_events(docs.where(IS_TRIAL), paths_of(5))
+    lengths = PartialMatchModel.fit(docs.where(f"NOT {IS_TRIAL}"), 5).code_lengths(trial)
+    assert lengths == pytest.approx(trial_lengths(docs, 5))
+    model = PartialMatchModel.fit_best(docs)
+    assert model.order == lengths.index(min(lengths)) and 2 <= model.order < 5
+    expected = expected_scores(list(enumerate(texts)), texts, model.order)
+    assert_scores(score_language(docs, model, UnigramModel.fit(docs)), expected)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "one text"), (None, "one text")]])
+def test_without_texts_on_both_sides_the_lowest_order_is_chosen(spark, rows):
+    assert PartialMatchModel.fit_best(documents(spark, rows)).order == 0
 
 
 def test_probabilities_add_up_to_one_in_seen_and_unseen_contexts(spark):
@@ -99,6 +133,10 @@ def test_the_report_learns_only_from_rows_that_are_not_held_out(spark, tmp_path)
     held_out = [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id, _ in rows]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     report = queries.language_model_scores(spark, str(tmp_path)).checkpoint()
-    assert_scores(report, expected_scores(rows, [text for (_, text), out in zip(rows, held_out) if not out], 4))
+    training = [row for row, out in zip(rows, held_out) if not out]
+    lengths = trial_lengths(documents(spark, training), 5)
+    (order,) = set(column(report, "model_order"))
+    assert lengths[order] == min(lengths)
+    assert_scores(report, expected_scores(rows, [text for _, text in training], order))
     assert column(report, "held_out", "doc_id") == held_out
     assert set(column(report, "train_tokens")) == {41 * held_out.count(False)}
