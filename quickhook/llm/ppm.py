@@ -12,8 +12,8 @@ one, and 257 marks the edge of a text. So dropping the lowest bits gives a path'
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -24,7 +24,8 @@ from quickhook.functions.expressions import aggregate, derive, literal
 from quickhook.llm.tallies import Events, Valuation, count_events
 from quickhook.llm.texts import BLOCK_BYTES, TEXT, Texts, bounds_of
 from quickhook.operators.lookup import Lookup
-from quickhook.sources.scratch import checkpoint
+from quickhook.sources.scratch import new_folder
+from quickhook.sources.tables import write_table
 
 SYMBOL_BITS = 9
 N_SYMBOLS = EDGE = 257
@@ -33,6 +34,10 @@ MAX_ORDER = 6
 # Orders are compared on a tenth of the texts. Copies stay on one side, or they would reward learning by heart.
 IS_TRIAL = f"pmod(xxhash64({TEXT}), 10) = 0"
 
+_SHORTER = "OVER (PARTITION BY depth, shorter)"
+_SUFFIX = "OVER (PARTITION BY depth, shorter, suffix)"
+_CONTEXT = "OVER (PARTITION BY depth, shorter, context)"
+
 
 @dataclass(frozen=True)
 class PartialMatchModel:
@@ -41,17 +46,19 @@ class PartialMatchModel:
     `longest` has each full-length path as an `event`, with its count `n` and its log10 probability as `value`.
     `terms` has what each `entry` of the trie adds to the log10 probability of a path that ends in it. A context,
     entered as its complement, adds the cost of escaping from it. A symbol in a context undoes that escape and the
-    shorter context's prediction, and puts its own in their place.
+    shorter context's prediction, and puts its own in their place. If the order was chosen, `trial_bits` has the mean
+    code length of a symbol under each order that was tried, from 0 up.
     """
 
     order: int
     longest: DataFrame
     terms: Lookup
+    trial_bits: Sequence[float] = ()
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 4) -> PartialMatchModel:
         """Count every symbol of all `docs`. Without any, each symbol has the probability 1/257."""
-        return cls.of_counts(count_events(docs, paths_of(order)), order)
+        return cls._of_edges(_edges(count_events(docs, paths_of(order)), order), order)
 
     @classmethod
     def fit_best(cls, docs: DataFrame, max_order: int = 5) -> PartialMatchModel:
@@ -60,27 +67,22 @@ class PartialMatchModel:
         Of equals, and so if either side has no text, the lowest order is taken. Each text is counted only once, as the
         longest paths hold all shorter ones. On prose, each further order makes the trie about three times as large.
         """
-        sides = docs.where(IS_TRIAL), docs.where(f"NOT {IS_TRIAL}")
-        trial, others = (checkpoint(count_events(side, paths_of(max_order))) for side in sides)
-        lengths = cls.of_counts(others, max_order).code_lengths(trial)
-        return cls.of_counts(others.union(trial), lengths.index(min(lengths)))
+        trial, others = (count_events(docs.where(side), paths_of(max_order)) for side in (IS_TRIAL, f"NOT {IS_TRIAL}"))
+        paths = derive(trial, n_trial="n").union(derive(others, n_trial="0L"))
+        edges = _stored(_edges(paths, max_order, n_trial="sum(n_trial)"))
+        bits = _trial_bits(edges, max_order)
+        order = bits.index(min(bits))
+        return replace(cls._of_edges(edges.where(f"depth <= {order}"), order), trial_bits=bits)
 
     @classmethod
-    def of_counts(cls, paths: DataFrame, order: int) -> PartialMatchModel:
-        """The trie of paths of at least this order, each an `event` that occurred `n` times. Events may repeat."""
-        shortened = _at_every_depth(paths, order)
-        counts = derive(aggregate(shortened, ["depth", "path"], n="sum(n)"), context=f"shiftright(path, {SYMBOL_BITS})")
-        # A context has at most 257 symbols and as many longer contexts, so none of these keys can be hot.
-        context = "OVER (PARTITION BY context)"
-        edges = checkpoint(derive(counts, kinds=f"count(*) {context}", mass=f"sum(n + 1) {context}"))
-        shorter = edges.selectExpr("path AS suffix", "n AS shorter_n", "mass AS shorter_mass")
-        linked = derive(edges, suffix=_last("path", "depth")).join(shorter, "suffix", "left")
-        linked = linked.fillna({"shorter_n": 1, "shorter_mass": N_SYMBOLS})
-        escape = f"log10(kinds / mass * shorter_mass / (shorter_mass - sum(shorter_n) {context}))"
-        edges = checkpoint(derive(linked, value="log10(n / mass)", escape=escape, leads=f"path = min(path) {context}"))
-        symbols = edges.selectExpr("path AS entry", "value - escape - log10(shorter_n / shorter_mass) AS term")
-        terms = symbols.union(edges.where("leads").selectExpr("~context", "escape"))
-        return cls(order, edges.where(f"depth = {order}").selectExpr("path AS event", "n", "value"), Lookup.of(terms))
+    def _of_edges(cls, edges: DataFrame, order: int) -> PartialMatchModel:
+        leads = f"path = min(path) {_CONTEXT}"
+        valued = _with_terms(edges.select("depth", "path", "n"), leads=leads)
+        trie = _stored(valued.selectExpr("depth", "path", "n", "value", "term", "IF(leads, escape, NULL) AS escape"))
+        contexts = trie.where("escape IS NOT NULL").selectExpr(f"~shiftright(path, {SYMBOL_BITS})", "escape")
+        terms = trie.selectExpr("path AS entry", "term").union(contexts)
+        longest = trie.where(f"depth = {order}").selectExpr("path AS event", "n", "value")
+        return cls(order, longest, Lookup(terms, terms.count()))
 
     def valuation(self) -> Valuation:
         """Values each symbol of a text, its end included, at its log10 probability."""
@@ -88,24 +90,51 @@ class PartialMatchModel:
 
     def log_probabilities(self, paths: DataFrame) -> DataFrame:
         """For each full-length path `event`, seen or not, the log10 probability `value` of its last symbol."""
-        found = self.terms.attach(self._entries(paths).select("event", "entry"), ["entry"], spread="event")
+        entry = f"explode(array(path, ~shiftright(path, {SYMBOL_BITS}))) AS entry"
+        entries = _at_every_depth(paths, self.order).selectExpr("event", entry)
+        found = self.terms.attach(entries, ["entry"], spread="event")
         return aggregate(found, ["event"], value=f"coalesce(sum(term), 0) - {literal(math.log10(N_SYMBOLS))}")
 
-    def code_lengths(self, paths: DataFrame) -> list[float]:
-        """The mean bits of the counted `paths` (`event`, `n`) under each order from 0 to this model's.
 
-        A lower order's trie is the top of this one, so one join gives them all: each depth adds its own terms.
-        """
-        entries = aggregate(self._entries(paths), ["depth", "entry"], n="sum(n)")
-        found = entries.join(self.terms.sized(), "entry", "left")
-        by_depth = aggregate(found, ["depth"], bits="coalesce(sum(n * term), 0) / sum(IF(entry > 0, n, 0)) / log10(2)")
-        saved = dict(by_depth.collect())
-        return (math.log2(N_SYMBOLS) - np.cumsum([saved.get(depth, 0) for depth in range(self.order + 1)])).tolist()
-
-    def _entries(self, paths: DataFrame) -> DataFrame:
-        """Each `event` with every `entry` that can add to its probability: a symbol and a context at each depth."""
-        entry = f"explode(array(path, ~shiftright(path, {SYMBOL_BITS})))"
-        return derive(_at_every_depth(paths, self.order), entry=entry)
+def _edges(paths: DataFrame, order: int, **further: str) -> DataFrame:
+    """How often (`n`) each `path` of each `depth` occurred."""
+    return aggregate(_at_every_depth(paths, order), ["depth", "path"], n="sum(n)", **further)
+
+
+def _with_terms(edges: DataFrame, **by_context: str) -> DataFrame:
+    """Add each edge's `value` and `term`, and its context's `escape`. They are null for what has no count.
+
+    A context's counts are the sums over the contexts one symbol longer. So the edges need only meet those of their own
+    depth with the same `shorter` context, in one shuffle and no join. These are at most 257², so no key can be hot.
+    """
+    suffixed = derive(edges, suffix=_last("path", "depth"), context=f"shiftright(path, {SYMBOL_BITS})")
+    together = derive(suffixed, shorter=f"shiftright(suffix, {SYMBOL_BITS})").repartition("depth", "shorter")
+    linked = derive(together, shorter_n=f"IF(depth = 0, 1, sum(n) {_SUFFIX})")
+    # The shares of each symbol's count add up to one, so all shares add up to the number of different symbols.
+    shorter_mass = f"sum(n) {_SHORTER} + rint(sum(n / shorter_n) {_SHORTER})"
+    summed = derive(
+        derive(linked, shorter_mass=f"IF(depth = 0, {N_SYMBOLS}, {shorter_mass})"),
+        kinds=f"count(n) {_CONTEXT}",
+        mass=f"sum(n + 1) {_CONTEXT}",
+        excluded=f"sum(IF(n IS NULL, 0, shorter_n)) {_CONTEXT}",
+        **by_context,
+    )
+    escape = "log10(kinds / mass * shorter_mass / (shorter_mass - excluded))"
+    valued = derive(summed, value="log10(n / mass)", escape=escape)
+    return derive(valued, term="value - escape - log10(shorter_n / shorter_mass)")
+
+
+def _trial_bits(edges: DataFrame, max_order: int) -> list[float]:
+    """A lower order's trie is the top of a higher one's, so one pass gives all orders: each depth adds its terms."""
+    valued = _with_terms(derive(edges, n="nullif(n - n_trial, 0)"))
+    gain = "try_divide(sum(n_trial * (escape + coalesce(term, 0))), sum(n_trial))"
+    saved = dict(aggregate(valued, ["depth"], bits=f"coalesce({gain}, 0) / log10(2)").collect())
+    return (math.log2(N_SYMBOLS) - np.cumsum([saved.get(depth, 0) for depth in range(max_order + 1)])).tolist()
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """As a table in the shared folder. For rows of a few numbers that takes a fraction of a checkpoint's room."""
+    return write_table(rows, new_folder(rows.sparkSession, "trie"))
 
 
 def _last(path: str, n_symbols: str) -> str:

@@ -9,7 +9,7 @@ import pytest
 
 from quickhook.llm import queries, tallies
 from quickhook.llm.language_scores import UnigramModel, score_language
-from quickhook.llm.ppm import IS_TRIAL, SYMBOL_BITS, PartialMatchModel, paths_of
+from quickhook.llm.ppm import IS_TRIAL, SYMBOL_BITS, PartialMatchModel
 from quickhook.operators.lookup import BROADCAST_ROWS_SETTING
 from tests.llm.corpus import ODD_ROWS, documents, lowered, prose, words_of
 from tests.support import column, frame, recorded, settings
@@ -98,10 +98,8 @@ def test_the_order_with_the_shortest_code_is_chosen_and_copies_do_not_drive_it_u
 
     texts = [from_two_letters_back(random.Random(seed)) for seed in range(60)] * 3
     docs = documents(spark, list(enumerate(texts)))
-    trial = tallies.count_events(docs.where(IS_TRIAL), paths_of(5))
-    lengths = PartialMatchModel.fit(docs.where(f"NOT {IS_TRIAL}"), 5).code_lengths(trial)
-    assert lengths == pytest.approx(trial_lengths(docs, 5))
-    model = PartialMatchModel.fit_best(docs)
+    model, lengths = PartialMatchModel.fit_best(docs), trial_lengths(docs, 5)
+    assert model.trial_bits == pytest.approx(lengths)
     assert model.order == lengths.index(min(lengths)) and 2 <= model.order < 5
     expected = expected_scores(list(enumerate(texts)), texts, model.order)
     assert_scores(score_language(docs, model, UnigramModel.fit(docs)), expected)
