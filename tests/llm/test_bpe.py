@@ -51,13 +51,14 @@ def test_ids_offsets_and_decoding_match_tiktoken(spark, ranks, library):
         assert row.decoded == text.encode()
 
 
-def test_odd_rows_make_the_round_trip(odd, nothing, library):
+def test_odd_rows_make_the_round_trip(spark, odd, nothing, library, tmp_path):
     def digests(text):
         ids = np.array(library.encode_ordinary(text), "<u4")
         return len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
     expected = [(doc_id, *digests(text or "")) for doc_id, text in ODD_ROWS]
-    assert bag(queries.verified_tokens(odd).drop("token_ids")) == bag(expected)
+    odd.write.parquet(f"{tmp_path}/documents.parquet")
+    assert bag(queries.token_digests(spark, str(tmp_path))) == bag(expected)
     assert queries.verified_tokens(nothing).collect() == []
 
 
