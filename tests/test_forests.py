@@ -246,6 +246,35 @@ def test_only_better_models_are_released_and_the_earlier_release_stays(league, t
     assert Models.load(league.spark, earlier).win.estimates == live.win.estimates
 
 
+def test_the_promotion_query_reports_the_losses_of_its_stored_predictions(league, tmp_path, monkeypatch):
+    fit = train.fit_models
+    monkeypatch.setattr(queries, "new_folder", lambda *_: str(tmp_path))
+    monkeypatch.setattr(train, "fit_models", lambda table, _: fit(table, SMALL))
+    verdicts = queries.model_promotion(league.spark, league.folder).toPandas().set_index("model_name")
+    for models in ("live", "fresh", "released"):
+        rows = pd.read_parquet(tmp_path / "predictions" / f"models={models}")
+        expected = {
+            "win": -np.log(rows.pred_wp.where(rows.win == 1, 1 - rows.pred_wp)).mean(),
+            "runs": ((rows.pred_runs - rows.runs_scored) ** 2).mean() ** 0.5,
+            "change": -np.log(rows.pred_new_pitcher.where(rows.new_pitcher == 1, 1 - rows.pred_new_pitcher)).mean(),
+        }
+        assert verdicts[f"{models}_loss"].to_dict() == pytest.approx(expected) and set(verdicts.n_rows) == {len(rows)}
+
+
+def test_leak_free_features_match_plain_loops_over_the_earlier_plays(sample, sample_sql):
+    order = sample_sql.defined("ordered_plays").select([*KEY, "play_index", "woba_value"]).to_pandas()
+    plays = sample_sql.defined("training_table_build").to_pandas().merge(order).sort_values("play_index")
+    worth = plays.woba_value.fillna(0).to_numpy()
+    plays["avg_woba"] = [np.nan, *(worth[max(place - 5000, 0) : place].mean() for place in range(1, len(plays)))]
+    for role in ("pitcher", "batter"):
+        own = plays.groupby(role).woba_value.transform(lambda values: values.shift().rolling(100, 1).mean())
+        plays[f"{role}_woba"] = own.where(plays[f"{role}_n_app"] > 15, plays.avg_woba)
+    assert (plays.batter_n_app.iloc[5001:] <= 15).any()
+    compared = [*KEY, "avg_woba", "pitcher_woba", "batter_woba"]
+    expected = pa.Table.from_pandas(plays.drop(columns="woba_value").dropna()[compared], preserve_index=False)
+    assert_same_rows(leak_free_versions(sample)["leak_free"].select(*compared), expected)
+
+
 def test_a_plays_outcome_cannot_reach_its_own_leak_free_features(league):
     versions = leak_free_versions(league)
     (play,) = versions["leak_free"].orderBy("pitcher_n_app", *KEY).select(*KEY).tail(1)
