@@ -30,6 +30,10 @@ PENDING_COUNTS = 1 << 20
 # Longer events are never broadcast, which bounds the bytes as well as the rows.
 FREQUENT_EVENT_BYTES = 64
 
+# Events that are numbers are first looked for in a table of 2^22 slots, by Fibonacci hashing.
+SLOT_BITS = 22
+GOLDEN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class Events:
@@ -55,7 +59,7 @@ def count_events(docs: DataFrame, events: Events) -> DataFrame:
         pending = []
         for block in (block for batch in batches for block in Texts.of(batch.column(0)).blocks()):
             for found, _ in events.find(block):
-                pending.append(pa.table(found.value_counts().flatten(), ["event", "n"]))
+                pending.append(_counted(found))
                 if sum(map(len, pending)) > PENDING_COUNTS:
                     pending = [_added_up(pending)]
                     if len(pending[0]) > PENDING_COUNTS // 2:
@@ -91,20 +95,35 @@ def add_up(docs: DataFrame, valuations: Mapping[str, Valuation]) -> DataFrame:
     return reduce(lambda left, right: left.join(right, "place", "left"), rare, slim).selectExpr("doc_id", *sums)
 
 
+def _counted(found: pa.Array) -> pa.Table:
+    """Numbers are counted and added up by sorting, which for so many different ones is faster than hashing."""
+    if found.type == pa.int64():
+        return pa.table(list(np.unique(found.to_numpy(), return_counts=True)), ["event", "n"])
+    return pa.table(found.value_counts().flatten(), ["event", "n"])
+
+
 def _added_up(counts: list[pa.Table]) -> pa.Table:
-    summed = pa.concat_tables(counts).group_by("event", use_threads=False).aggregate([("n", "sum")])
+    stacked = pa.concat_tables(counts)
+    if stacked["event"].type == pa.int64():
+        events, n = (column.to_numpy() for column in stacked.columns)
+        order = np.argsort(events, kind="stable")
+        events = events[order]
+        firsts = np.flatnonzero(np.diff(events, prepend=~events[:1]))
+        return pa.table({"event": events[firsts], "n": np.add.reduceat(n[order], firsts)})
+    summed = stacked.group_by("event", use_threads=False).aggregate([("n", "sum")])
     return summed.select(["event", "n_sum"]).rename_columns(["event", "n"])
 
 
 def _frequent(known: DataFrame) -> pa.Table:
-    """The commonest events, no more than may be broadcast. A histogram of the counts finds them without a sort."""
+    """The commonest events, the very commonest last. A histogram of the counts finds as many as may be broadcast."""
     short = known.where(f"octet_length(string(event)) <= {FREQUENT_EVENT_BYTES}")
     banded = derive(short, band="floor(8 * log2(n))")
     room, lowest = broadcast_rows(known.sparkSession), None
     for band, n_events in sorted(aggregate(banded, ["band"], n_events="count(*)").collect(), reverse=True):
         room -= n_events
         lowest = band if room >= 0 else lowest
-    return banded.where(F.col("band") >= F.lit(lowest)).select("event", "value").toArrow().combine_chunks()
+    chosen = banded.where(F.col("band") >= F.lit(lowest)).select("event", "value", "band").toArrow()
+    return chosen.sort_by("band").drop_columns("band").combine_chunks()
 
 
 @dataclass
@@ -115,27 +134,50 @@ class _Frequent:
     table: Broadcast
 
     def __call__(self, texts: Texts) -> pa.StructArray:
-        index, values = self._indexed
         n_events, n_rare, n_listed, total, rare = 0, 0, 0, 0.0, []
         for found, bounds in self.events.find(texts):
-            encoded = found.dictionary_encode()
-            places = index.get_indexer(encoded.dictionary.to_numpy(zero_copy_only=False))
-            occurrences = encoded.indices.to_numpy()
-            missed = np.flatnonzero((places < 0).take(occurrences))
-            owners = np.searchsorted(bounds, missed, side="right") - 1
-            pairs, counts = np.unique(owners << 32 | occurrences[missed], return_counts=True)
+            places = self._places(found)
+            missed = np.flatnonzero(places < 0)
+            owners, encoded = np.searchsorted(bounds, missed, side="right") - 1, found.take(missed).dictionary_encode()
+            pairs, counts = np.unique(owners << 32 | encoded.indices.to_numpy(), return_counts=True)
             rare.append(as_struct(event=encoded.dictionary.take(pairs & 0xFFFFFFFF), n=counts.astype(np.int32)))
             n_listed = n_listed + np.bincount(pairs >> 32, minlength=len(texts))
             n_events, n_rare = n_events + np.diff(bounds), n_rare + np.bincount(owners, minlength=len(texts))
-            total = total + sum_runs(values[places].take(occurrences), bounds)
+            total = total + sum_runs(self._values.take(places), bounds)
         listed = as_lists(pa.concat_arrays(rare), bounds_of(n_listed))
         return as_struct(n_events=n_events, n_rare=n_rare, total=total, rare=listed)
 
+    def _places(self, found: pa.Array) -> np.ndarray:
+        """Where each event is in the table, or -1."""
+        if found.type != pa.int64():
+            encoded = found.dictionary_encode()
+            places = self._index.get_indexer(encoded.dictionary.to_numpy(zero_copy_only=False))
+            return places.take(encoded.indices.to_numpy())
+        numbers, (holders, events) = found.to_numpy(), self._slots
+        places = holders.take(_slot_of(numbers))
+        displaced = np.flatnonzero(events.take(places) != numbers)
+        places[displaced] = self._index.get_indexer(numbers[displaced])
+        return places
+
     @cached_property
-    def _indexed(self) -> tuple[pd.Index, np.ndarray]:
-        """The events, and their values followed by a 0 for the place -1 of all others."""
-        events, values = (column.to_numpy() for column in self.table.value.columns)
-        return pd.Index(events), np.append(values, 0.0)
+    def _index(self) -> pd.Index:
+        return pd.Index(self.table.value["event"].to_numpy())
+
+    @cached_property
+    def _values(self) -> np.ndarray:
+        """Followed by a 0 for the place -1."""
+        return np.append(self.table.value["value"].to_numpy(), 0.0)
+
+    @cached_property
+    def _slots(self) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each slot's commonest event, or -1, and the events, followed by a filler for that place."""
+        events, holders = self._index.to_numpy(), np.full(1 << SLOT_BITS, -1, np.int32)
+        holders[_slot_of(events)] = np.arange(len(events))
+        return holders, np.append(events, 0)
+
+
+def _slot_of(numbers: np.ndarray) -> np.ndarray:
+    return (numbers.view(np.uint64) * GOLDEN_MULTIPLIER >> np.uint64(64 - SLOT_BITS)).view(np.int64)
 
 
 def _value_rare(rows: DataFrame, name: str, valuation: Valuation) -> DataFrame:
