@@ -95,5 +95,5 @@ def load_forest(spark: SparkSession, path: str) -> Forest | StoredForest:
 
 def release_forest(feeds: Feeds, folder: str, forest: Forest | StoredForest, name: str = "") -> None:
     """Put a forest into service, as a table of nodes beside the win and change models that are `in_service` now."""
-    as_table = StoredForest(forest.as_nodes(feeds.spark), in_memory=None)
+    as_table = StoredForest.from_nodes(forest.as_nodes(feeds.spark))
     replace(Models.in_service(feeds, folder), runs=as_table).release(feeds.spark, folder, name)

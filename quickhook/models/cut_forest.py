@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quickhook.functions.expressions import aggregate, cogroup, derive, project
@@ -23,18 +23,23 @@ from quickhook.models.tree_scorers import VOTES_TYPE, WALKER_INPUTS, Walker, as_
 from quickhook.operators.sequence import number_rows
 from quickhook.operators.skew import task_rows
 from quickhook.session import broadcast
-from quickhook.sources.schemas import MODEL_TREES
+from quickhook.sources.files import find
+from quickhook.sources.schemas import MODEL_TREES, ddl
 from quickhook.sources.scratch import checkpoint
 
 # Each cut adds two nodes per level to the crown. Bundles grow beyond a task's usual rows only to keep it below this.
 CROWN_NODES = 2_000_000
 
+# Where the crown lies within a saved table of nodes, whose other readers skip it.
+_CROWN_FOLDER = "_cut/crown"
+
 
 @dataclass(frozen=True)
 class CutForest:
-    """The stored `nodes`, each with its `bundle`, and a broadcast `Walker` for the crown."""
+    """The stored `nodes`, each with its `bundle`, those of them in the crown, and a broadcast `Walker` for that."""
 
     nodes: DataFrame
+    crown_nodes: DataFrame
     crown: Broadcast
 
     @classmethod
@@ -48,8 +53,24 @@ class CutForest:
         ancestors = "explode(transform(sequence(1, node_depth), up -> left(path, length(path) - up))) AS parent"
         below_cut_nodes = bundled.join(cuts.selectExpr(ancestors).hint("broadcast"), "parent", "left_semi")
         crown = bundled.where("node_depth = 0").unionByName(below_cut_nodes).select(*MODEL_TREES, "bundle")
-        walker = Walker.of(crown.toArrow(), "bundle")
-        return cls(bundled.select(*MODEL_TREES, "bundle"), broadcast(nodes.sparkSession, walker))
+        return cls._crowned(bundled.select(*MODEL_TREES, "bundle"), crown)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> CutForest | None:
+        """The forest as `save` left it, without a sort; None if the table at `path` has no complete cut."""
+        if not find(spark, f"{path}/{_CROWN_FOLDER}/_SUCCESS"):
+            return None
+        reader = spark.read.schema(ddl({**MODEL_TREES, "bundle": "int"}))
+        return cls._crowned(reader.parquet(path), reader.parquet(f"{path}/{_CROWN_FOLDER}"))
+
+    @classmethod
+    def _crowned(cls, nodes: DataFrame, crown: DataFrame) -> CutForest:
+        return cls(nodes, crown, broadcast(nodes.sparkSession, Walker.of(crown.toArrow(), "bundle")))
+
+    def save(self, path: str) -> None:
+        """Store the nodes and their cut in place of an earlier forest. They still read as a plain table of nodes."""
+        self.nodes.write.mode("overwrite").parquet(path)
+        self.crown_nodes.write.parquet(f"{path}/{_CROWN_FOLDER}")
 
     def with_votes(self, rows: DataFrame, trees: str, name: str) -> DataFrame:
         """Add the leaves that each row reaches in the `trees` that it lists, by tree number.

@@ -6,7 +6,7 @@ score whole Arrow batches with NumPy. A larger one stays a table, and the rows t
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -37,6 +37,7 @@ class StoredForest:
 
     nodes: DataFrame
     in_memory: pa.Table | None
+    loaded_from: str | None = None
 
     @classmethod
     def from_nodes(cls, model_trees: DataFrame) -> StoredForest:
@@ -50,11 +51,14 @@ class StoredForest:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> StoredForest:
         """The forest in the Parquet table at `path`."""
-        return cls.from_nodes(spark.read.schema(ddl(MODEL_TREES)).parquet(path))
+        return replace(cls.from_nodes(spark.read.schema(ddl(MODEL_TREES)).parquet(path)), loaded_from=path)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the nodes in place of an earlier forest."""
-        self.nodes.write.mode("overwrite").parquet(path)
+        """Store the nodes in place of an earlier forest. A large one is cut now, for all the jobs that load it."""
+        if self.in_memory is None:
+            self._cut.save(path)
+        else:
+            self.nodes.write.mode("overwrite").parquet(path)
 
     def as_nodes(self, spark: SparkSession) -> DataFrame:
         """The table of nodes."""
@@ -92,7 +96,8 @@ class StoredForest:
 
     @cached_property
     def _cut(self) -> CutForest:
-        return CutForest.of(self.nodes)
+        saved = self.loaded_from and CutForest.load(self.nodes.sparkSession, self.loaded_from)
+        return saved or CutForest.of(self.nodes)
 
     @cached_property
     def _walker(self) -> Broadcast:
