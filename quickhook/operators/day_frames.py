@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quickhook.functions.expressions import aggregate, derive, project
+from quickhook.operators.frame_states import Mergeable, merged_frames
 from quickhook.operators.lookup import Lookup
 from quickhook.operators.rank_selection import frame_rank_means, sum_of_ranks
 from quickhook.operators.skew import block_rows
@@ -45,8 +47,43 @@ class MeanOfRanks:
         return skipped, end
 
 
+@dataclass(frozen=True)
+class Combined:
+    """`function` of a frame's number of values and then of the results of its `parts`, which are any summaries."""
+
+    function: Callable[..., float]
+    parts: Sequence[Summary]
+
+    def __call__(self, values: np.ndarray, counts: np.ndarray) -> float:
+        return self.function(int(counts.sum()), *(part(values, counts) for part in self.parts))
+
+
+def _moments(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count, the mean and the squared deviations from it. Unlike a sum of squares, these merge without loss."""
+    centre = values @ counts / counts.sum()
+    return np.array([counts.sum(), centre, (values - centre) ** 2 @ counts])
+
+
+def _pooled_moments(states: np.ndarray) -> np.ndarray:
+    counts, centres, squares = states.T
+    return _moments(centres, counts) + [0, 0, squares.sum()]
+
+
 mean = MeanOfRanks(lambda n: (0, n))
 median = MeanOfRanks(lambda n: ((n - 1) // 2, n // 2 + 1))
+standard_deviation = Mergeable(_moments, _pooled_moments, lambda state: np.sqrt(state[2] / state[0]))
+
+
+def quantile(share: float) -> Combined:
+    """The value with this share of the others below it, interpolated linearly between its neighbours."""
+    if not 0 <= share <= 1:
+        raise ValueError("a quantile's share lies between 0 and 1")
+
+    def neighbour(rounding: Callable[[float], float]) -> MeanOfRanks:
+        return MeanOfRanks(lambda n: (rank := int(rounding(share * (n - 1))), rank + 1))
+
+    neighbours = [neighbour(np.floor), neighbour(np.ceil)]
+    return Combined(lambda n, below, above: below + share * (n - 1) % 1 * (above - below), neighbours)
 
 
 def of_values(function: Callable[[np.ndarray], float]) -> Summary:
@@ -60,18 +97,29 @@ def summarise_last_days(
     """One row per `key` and non-null `day` with a non-null `value`: `n_day`, `day_mean`, `n_frame`, the `summaries`.
 
     A frame holds the key's values of that day and of the `preceding` ones. Null is a key like any other. Equal values
-    of a day become one entry before the shuffle. If all summaries are a `MeanOfRanks`, a key with over a block of
-    entries is answered by distributed rank selection. Any other function has to be shown its frames whole.
+    of a day become one entry before the shuffle. If every summary is a `MeanOfRanks`, `Mergeable` or `Combined` from
+    those, a key with over a block of entries is answered in pieces. Any other function has to see its frames whole.
     """
     known = rows.dropna(subset=[day]).where(f"{value} IS NOT NULL")
     columns = {"key": f"struct({', '.join(key)})", "day": f"unix_date({day})", "value": f"double({value})"}
     entries = aggregate(project(known, columns, **columns), list(columns), n="count(*)")
-    plan = _split_by_size if all(isinstance(summary, MeanOfRanks) for summary in summaries.values()) else _gathered
-    found = plan(entries, preceding, summaries)
+    can_split = all(isinstance(part, MeanOfRanks | Mergeable) for part in _basic_parts(summaries.values()))
+    found = (_split_by_size if can_split else _gathered)(entries, preceding, summaries)
     return found.selectExpr("key.*", f"date_from_unix_date(day) AS {day}", "n_day", "day_mean", "n_frame", "results.*")
 
 
-def _split_by_size(entries: DataFrame, preceding: int, summaries: Mapping[str, MeanOfRanks]) -> DataFrame:
+def _basic_parts(summaries: Iterable[Summary]) -> Iterator[Summary]:
+    for summary in summaries:
+        yield from _basic_parts(summary.parts) if isinstance(summary, Combined) else [summary]
+
+
+def _from_parts(summary: Summary, n_values: int, known: Mapping[Summary, float]) -> float:
+    if isinstance(summary, Combined):
+        return summary.function(n_values, *(_from_parts(part, n_values, known) for part in summary.parts))
+    return known[summary]
+
+
+def _split_by_size(entries: DataFrame, preceding: int, summaries: Mapping[str, Summary]) -> DataFrame:
     entries = checkpoint(entries)
     large = aggregate(entries, ["key"], size="count(*)").where(f"size > {block_rows(entries.sparkSession)}")
     hot = Lookup.of(large.selectExpr("key", "monotonically_increasing_id() AS series"))
@@ -79,7 +127,8 @@ def _split_by_size(entries: DataFrame, preceding: int, summaries: Mapping[str, M
         return _gathered(entries, preceding, summaries)
     marked = hot.attach(entries, ["key"], spread="day, value")
     ordinary = _gathered(marked.where("series IS NULL"), preceding, summaries)
-    return ordinary.union(_selected(marked.where("series IS NOT NULL"), preceding, summaries).select(*ordinary.columns))
+    split = _in_pieces(marked.where("series IS NOT NULL"), preceding, summaries)
+    return ordinary.union(split.select(*ordinary.columns))
 
 
 def _gathered(entries: DataFrame, preceding: int, summaries: Mapping[str, Summary]) -> DataFrame:
@@ -97,23 +146,47 @@ def _gathered(entries: DataFrame, preceding: int, summaries: Mapping[str, Summar
     copies = derive(days, block=f"explode(sequence(floor(day / {size}), floor((day + {preceding}) / {size})))")
     frame = f"OVER (PARTITION BY key, block ORDER BY day RANGE {preceding} PRECEDING)"
     framed = derive(copies, n_frame=f"sum(n_day) {frame}", entries=f"flatten(collect_list(entries) {frame})")
-    results = F.arrow_udf(summarise, ", ".join(f"{name} double" for name in summaries))("entries")
+    results = F.arrow_udf(summarise, _results_type(summaries))("entries")
     return framed.where(f"block = floor(day / {size})").withColumn("results", results).drop("entries", "block")
 
 
-def _selected(entries: DataFrame, preceding: int, summaries: Mapping[str, MeanOfRanks]) -> DataFrame:
-    """Ask the summaries which ranks they want of a frame of each size, and fetch only the means of those."""
+def _in_pieces(entries: DataFrame, preceding: int, summaries: Mapping[str, Summary]) -> DataFrame:
+    """Work out each basic part once, without gathering any frame, and put the summaries together from the results."""
+    distinct = dict.fromkeys(_basic_parts(summaries.values()))
+    ranked, mergeable = ([part for part in distinct if isinstance(part, kind)] for kind in (MeanOfRanks, Mergeable))
 
-    def spans(sizes: pa.Array) -> pa.Array:
-        pairs = [[summary.span(size) for summary in summaries.values()] for size in sizes.to_pylist()]
-        return pa.array(pairs, pa.list_(pa.struct({"skipped": pa.int64(), "end": pa.int64()})))
+    def assemble(sizes: pa.Array, parts: pa.Array) -> pa.Array:
+        results = np.empty((len(summaries), len(sizes)))
+        for place, (size, values) in enumerate(zip(sizes.to_pylist(), parts.to_numpy(zero_copy_only=False))):
+            known = dict(zip([*ranked, *mergeable], values))
+            results[:, place] = [_from_parts(summary, size, known) for summary in summaries.values()]
+        return pa.StructArray.from_arrays(list(results), list(summaries))
 
     n_frame = f"sum(n_day) OVER (PARTITION BY series ORDER BY day RANGE {preceding} PRECEDING)"
     days = checkpoint(derive(_days(entries, series="max(series)"), n_frame=n_frame))
+    found = [_selected(entries.drop("key"), days, ranked, preceding)] if ranked else []
+    if mergeable:
+        found.append(derive(merged_frames(entries, mergeable, preceding), part=f"part + {len(ranked)}"))
+    in_order = "sort_array(collect_list(struct(part, result))).result"
+    by_day = aggregate(reduce(DataFrame.union, found), ["series", "day"], parts=in_order)
+    results = F.arrow_udf(assemble, _results_type(summaries))("n_frame", "parts")
+    return days.join(by_day, ["series", "day"]).withColumn("results", results)
+
+
+def _selected(entries: DataFrame, days: DataFrame, parts: Sequence[MeanOfRanks], preceding: int) -> DataFrame:
+    """Ask the parts which ranks they want of a frame of each size, and fetch only the means of those."""
+
+    def spans(sizes: pa.Array) -> pa.Array:
+        pairs = [[part.span(size) for part in parts] for size in sizes.to_pylist()]
+        return pa.array(pairs, pa.list_(pa.struct({"skipped": pa.int64(), "end": pa.int64()})))
+
     wanted = F.arrow_udf(spans, "array<struct<skipped: bigint, end: bigint>>")("n_frame").alias("spans")
-    means = frame_rank_means(entries.drop("key"), days.select("series", "day", wanted), preceding)
-    fields = ", ".join(f"max(mean) FILTER (WHERE span = {place}) AS {name}" for place, name in enumerate(summaries))
-    return days.join(aggregate(means, ["series", "day"], results=f"struct({fields})"), ["series", "day"])
+    means = frame_rank_means(entries, days.select("series", "day", wanted), preceding)
+    return means.withColumnsRenamed({"span": "part", "mean": "result"})
+
+
+def _results_type(summaries: Mapping[str, Summary]) -> str:
+    return ", ".join(f"{name} double" for name in summaries)
 
 
 def _days(rows: DataFrame, **further: str) -> DataFrame:

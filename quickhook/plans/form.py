@@ -78,6 +78,11 @@ def pitch_speed_trend(spark: SparkSession, folder: str) -> DataFrame:
     return workload.speed_trend(Feeds(spark, folder)["pitches"])
 
 
+def pitch_speed_dips(spark: SparkSession, folder: str) -> DataFrame:
+    """How unusual each pitcher's daily speed is, given the quartiles and the scatter of their last hundred days."""
+    return workload.speed_dips(Feeds(spark, folder)["pitches"])
+
+
 def pitching_stints(spark: SparkSession, folder: str) -> DataFrame:
     """Each unbroken spell of a pitcher in a game, with the situation on entry and the runs allowed."""
     columns = ["pitching_team", "pitcher", "inning", "state", "score_diff", "runs_scored", "woba_value"]

@@ -1,10 +1,4 @@
-SELECT pitcher, pitch_type, game_date, len(speeds) AS n_day, list_avg(speeds) AS day_speed, len(frame) AS n_frame,
-       list_avg(frame) AS mean_speed, list_median(frame) AS median_speed,
+-- uses: speed_frames
+SELECT * EXCLUDE (frame), len(frame) AS n_frame, list_avg(frame) AS mean_speed, list_median(frame) AS median_speed,
        list_avg(frame[n_frame // 10 + 1 : n_frame - n_frame // 10]) AS trimmed_speed
-FROM (SELECT *, list_sort(flatten(list(speeds) OVER (PARTITION BY pitcher, pitch_type ORDER BY game_date
-                                                     RANGE INTERVAL 100 DAYS PRECEDING))) AS frame
-      FROM (SELECT pitcher, pitch_type, game_date, list(release_speed) AS speeds
-            FROM (SELECT DISTINCT game_pk, at_bat_number, pitch_number, pitcher, pitch_type, game_date, release_speed
-                  FROM pitches
-                  WHERE release_speed IS NOT NULL)
-            GROUP BY ALL))
+FROM speed_frames

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from quickhook.features.plays import ENDS_PLAY, PLAY_ORDER
-from quickhook.functions.expressions import aggregate, derive
+from quickhook.functions.expressions import aggregate, derive, literal
 from quickhook.operators import day_frames
 from quickhook.operators.trailing import Frame, LastDays, LastRows, Series
 from quickhook.sources.schemas import PITCH_KEY
@@ -30,6 +30,16 @@ SPEED_SUMMARIES: Mapping[str, day_frames.Summary] = {
     "trimmed_speed": trimmed_mean,
 }
 
+SPEED_SCATTER: Mapping[str, day_frames.Summary] = {
+    "mean_speed": day_frames.mean,
+    "speed_deviation": day_frames.standard_deviation,
+    "lower_quartile": day_frames.quantile(0.25),
+    "upper_quartile": day_frames.quantile(0.75),
+}
+
+# A smaller standard deviation is what rounding leaves of equal readings.
+LEAST_DEVIATION = 1e-9
+
 
 def speed_trend(
     pitches: DataFrame,
@@ -43,6 +53,18 @@ def speed_trend(
     return trend.withColumnRenamed("day_mean", "day_speed")
 
 
+def speed_dips(pitches: DataFrame, key: Sequence[str] = ("pitcher", "pitch_type"), n_days: int = 100) -> DataFrame:
+    """Each day's mean speed against the scatter of its frame, to tell a real loss of speed from an ordinary off day.
+
+    `z_score` is how many standard errors the day lies above the mean, had its readings been drawn at random from the
+    frame, which includes them. It is null if the frame has no other day, or only equal readings.
+    """
+    standard_error = "speed_deviation * sqrt((n_frame - n_day) / (n_frame - 1) / n_day)"
+    is_defined = f"n_frame > n_day AND speed_deviation > {literal(LEAST_DEVIATION)}"
+    z_score = f"IF({is_defined}, (day_speed - mean_speed) / ({standard_error}), NULL)"
+    return derive(speed_trend(pitches, SPEED_SCATTER, key, n_days), z_score=z_score)
+
+
 def daily_workload(pitches: DataFrame, frames: Mapping[str, Frame] = WORKLOAD_FRAMES) -> DataFrame:
     """Each pitcher's distinct pitches per day as `n_pitches`, with any trailing aggregates of that count.
 
