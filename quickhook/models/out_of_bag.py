@@ -19,7 +19,7 @@ def out_of_bag_votes(rows: DataFrame, forest: StoredForest, settings: ForestSett
 
     The rows, with the same columns, and the settings must be those that `grow_forest` was given.
     """
-    unseen = f"filter(array({', '.join(map(str, forest.tree_numbers))}), tree -> draws[tree - 1] = 0)"
+    unseen = f"filter({forest.all_trees}, tree -> draws[tree - 1] = 0)"
     return forest.with_votes(with_draws(rows, settings), unseen, "votes").drop("draws")
 
 

@@ -70,11 +70,16 @@ class StoredForest:
         upper = self._cut.crown.value.nodes if self.in_memory is None else self.in_memory
         return sorted(pc.unique(upper["tree_number"]).to_pylist())
 
+    @property
+    def all_trees(self) -> str:
+        """The same as a SQL array."""
+        return f"array({', '.join(map(str, self.tree_numbers))})"
+
     def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the mean of the leaves that each row reaches; null if any feature is. An unknown level goes right."""
         if self.in_memory is not None and len(self.in_memory) <= BIT_TABLE_NODES:
             return self._by_bit_tables(rows, name)
-        voted = self.with_votes(rows, f"array({', '.join(map(str, self.tree_numbers))})", name)
+        voted = self.with_votes(rows, self.all_trees, name)
         # Added in the order of the trees, equal leaves give exactly equal means.
         total = f"aggregate({name}, 0D, (total, vote) -> total + vote.prediction)"
         return derive(voted, **{name: f"try_divide({total}, size({name}))"})

@@ -11,6 +11,7 @@ from quickhook.models.stored_forest import StoredForest
 from quickhook.reports import managers
 from quickhook.scoring import figures, percentiles, regret, scorecards
 from quickhook.scoring.attribution import attribute_runs_saved
+from quickhook.scoring.confidence import poll_trees
 from quickhook.seasons import CURRENT_SEASON, form_seasons
 from quickhook.sources.feeds import Feeds
 from quickhook.sources.schemas import PITCH_KEY
@@ -44,6 +45,12 @@ def runs_saved_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return attribute_runs_saved(serving.season_candidates(feeds, CURRENT_SEASON), forest)
 
 
+def switch_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """At every play, how many of the forest's trees prefer the best reliever, and how firm the runs saved are."""
+    feeds = Feeds(spark, folder)
+    return poll_trees(serving.season_candidates(feeds, CURRENT_SEASON), StoredForest.from_nodes(feeds["model_trees"]))
+
+
 def overlooked_relievers(spark: SparkSession, folder: str) -> DataFrame:
     """How often each reliever would have been their club's best choice without being used, and at what cost."""
     return managers.overlooked_relievers(_scored(spark, folder))
