@@ -98,6 +98,12 @@ def load_rosters(feeds: Feeds, args: Namespace) -> DataFrame:
     return roster_deliveries.load_deliveries(args.deliveries, feeds["team_aliases"], args.folder, not args.single_line)
 
 
+def deliveries(feeds: Feeds, args: Namespace) -> DataFrame:
+    """List the roster deliveries on record: how often each was sent and refused, and why."""
+    history = roster_deliveries.delivery_ledger(feeds.spark, args.folder).history()
+    return history.where("reason IS NOT NULL") if args.refused else history
+
+
 def link_ids(feeds: Feeds, args: Namespace) -> DataFrame:
     """Map the sports site's pitcher ids to the league's person ids, in place of an earlier FOLDER/crosswalk."""
     return write_table(id_crosswalk(serving.listings(feeds), serving.entries(feeds)), f"{args.folder}/crosswalk")
@@ -245,6 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     loading = add(load_rosters, stored)
     loading.add_argument("--deliveries", required=True, help="folder with one CSV file or sub-folder per delivery")
     loading.add_argument("--single-line", **single_line)
+    add(deliveries, stored).add_argument("--refused", action="store_true", help="only those that aren't mended yet")
     add(train, stored, forest).add_argument("--seasons", type=int, nargs="+", default=TRAINING_SEASONS)
     add(grow, stored, forest).add_argument("--seasons", type=int, nargs="+", default=TRAINING_SEASONS)
     add(release, stored, releasing)

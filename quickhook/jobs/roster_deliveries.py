@@ -13,7 +13,10 @@ from quickhook.functions.expressions import aggregate, derive
 from quickhook.operators.lookup import Lookup
 from quickhook.sources.csv_files import inspect_csv
 from quickhook.sources.feeds import days_of
+from quickhook.sources.files import Records
+from quickhook.sources.lease import Lease
 from quickhook.sources.ledger import Ledger, files_of
+from quickhook.sources.publications import LEASE_SECONDS
 from quickhook.sources.schemas import LISTINGS, ROSTER_POSITIONS
 from quickhook.sources.scratch import checkpoint
 from quickhook.sources.tables import DayTable
@@ -42,18 +45,24 @@ def load_deliveries(inbox: str, aliases: DataFrame, folder: str, multi_line: boo
     A delivery with a missing column or a malformed record is refused whole, and takes nothing away from the history.
     Any other replaces the dates that it names, except for what other deliveries still in the inbox said of them. One
     whose content is on record isn't parsed again, and changes nothing.
+
+    Two loads at once could each write over what the other stored of a date, and yet both record their deliveries as
+    taken. So a load holds a lease, which it confirms before each write, and a second one gets a `LeaseError`.
     """
     spark = aliases.sparkSession
     ledger, history = delivery_ledger(spark, folder), listing_history(spark, folder)
-    present = ledger.survey(inbox)
-    if paths := files_of(present.where("is_new")):
-        parsed = inspect_csv(spark, paths, ROSTER_POSITIONS, multi_line)
-        records = checkpoint(derive(parsed, delivery=ledger.delivery_of(inbox)).drop("file"))
-        judged = Lookup.of(_with_verdicts(present.drop("files"), records))
-        _store(history, judged, pitcher_listings(records, aliases, "delivery"))
-        present = judged.rows
-    if not (touched := present.where("is_touched")).isEmpty():
-        ledger.add(touched)
+    with Lease(Records(spark, f"{folder}/_leases"), LEASE_SECONDS) as lease:
+        present = ledger.survey(inbox)
+        if paths := files_of(present.where("is_new")):
+            parsed = inspect_csv(spark, paths, ROSTER_POSITIONS, multi_line)
+            records = checkpoint(derive(parsed, delivery=ledger.delivery_of(inbox)).drop("file"))
+            judged = Lookup.of(_with_verdicts(present.drop("files"), records))
+            lease.renew()
+            _store(history, judged, pitcher_listings(records, aliases, "delivery"))
+            present = judged.rows
+        if not (touched := present.where("is_touched")).isEmpty():
+            lease.renew()
+            ledger.add(touched)
     return _report(history, present)
 
 

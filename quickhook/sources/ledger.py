@@ -45,6 +45,27 @@ class Ledger:
         last = aggregate(self.read(), ["delivery"], record=f"max_by(struct({', '.join(LEDGER)}), load_number)")
         return last.select("record.*")
 
+    def history(self) -> DataFrame:
+        """One row for each delivery ever met, by its name in the inbox: its `n_versions` and `n_refusals`, the loads
+        that met the first and the last version, and the last `reason` and `n_days`.
+
+        A file that was only touched, or sent again unchanged, is no new version. `last_refusal` stays when it's mended.
+        """
+        changed = "digest IS DISTINCT FROM lag(digest) OVER (PARTITION BY delivery ORDER BY load_number)"
+        summed = aggregate(
+            derive(self.read(), is_version=changed).where("is_version"),
+            ["delivery"],
+            n_versions="count(*)",
+            n_refusals="count(reason)",
+            first_load="min(load_number)",
+            last_load="max(load_number)",
+            n_days="max_by(size(days), load_number)",
+            reason="max_by(reason, load_number)",
+            last_refusal="max_by(reason, load_number) FILTER (WHERE reason IS NOT NULL)",
+        )
+        # An address leaves a plus sign as it is, which decoding would take for a space.
+        return derive(summed, delivery="url_decode(replace(substring_index(delivery, '/', -1), '+', '%2B'))")
+
     def survey(self, inbox: str) -> DataFrame:
         """Each delivery that is in the inbox now, with its `files`, `stamp` and `digest`, and what is on record of it.
 

@@ -1,13 +1,19 @@
 """Loading roster files, and the ledger that remembers them. All players and files are made up for the tests."""
 
 import os
+import time
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
+from quickhook import cli
 from quickhook.jobs import roster_deliveries
 from quickhook.jobs.roster_deliveries import delivery_ledger, listing_history, load_deliveries, quarantine
+from quickhook.sources import lease
+from quickhook.sources.lease import LeaseError
 from quickhook.sources.ledger import Ledger
+from quickhook.sources.publications import LEASE_SECONDS
 from quickhook.sources.schemas import ROSTER_POSITIONS
 from tests.support import column, data_files, recorded, settings
 
@@ -88,6 +94,43 @@ def test_a_load_that_stops_before_its_record_is_done_again(inbox, monkeypatch):
     assert (inbox.load(), inbox.players()) == ([(MONDAY, "loaded", 1, 1, 1, 1, 0)], ["a"])
 
 
+def test_a_second_load_is_kept_out_and_a_replaced_one_writes_nothing(spark, inbox, monkeypatch):
+    parse = roster_deliveries.inspect_csv
+
+    def stalling(*arguments):
+        monkeypatch.setattr(roster_deliveries, "inspect_csv", parse)
+        inbox.deliver("west.csv", MONDAY, player="b")
+        with pytest.raises(LeaseError, match="holds"):
+            inbox.load()
+        monkeypatch.setattr(lease, "time", SimpleNamespace(time=lambda: time.time() + 2 * LEASE_SECONDS))
+        inbox.load()
+        return parse(*arguments)
+
+    inbox.deliver("east.csv", MONDAY, player="a")
+    monkeypatch.setattr(roster_deliveries, "inspect_csv", stalling)
+    with pytest.raises(LeaseError, match="has taken"):
+        inbox.load()
+    assert (inbox.players(), column(delivery_ledger(spark, inbox.out).read(), "load_number")) == (["a", "b"], [1, 1])
+
+
+def test_the_history_counts_versions_and_remembers_mended_faults(spark, inbox, tmp_path, monkeypatch):
+    assert delivery_ledger(spark, inbox.out).history().isEmpty()
+    inbox.deliver("a+b 100%.csv", MONDAY, extra="cut off\n")
+    inbox.put("header.csv", "player_id\n")
+    inbox.load()
+    inbox.deliver("a+b 100%.csv", MONDAY)
+    os.utime(inbox.path / "header.csv", (0, 0))
+    inbox.load()
+    assert sorted(delivery_ledger(spark, inbox.out).history().collect()) == [
+        ("a+b 100%.csv", 2, 1, 1, 2, 1, None, "malformed"),
+        ("header.csv", 1, 1, 1, 1, 0, "missing_column", "missing_column"),
+    ]
+    saved = f"{tmp_path}/refused"
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    cli.main(["deliveries", "--feeds", inbox.league.folder, "--folder", inbox.out, "--refused", "--save", saved])
+    assert column(spark.read.parquet(saved), "delivery") == ["header.csv"]
+
+
 def test_a_digest_follows_the_order_of_lines_but_not_how_a_file_is_split(spark, inbox):
     def digests():
         return column(delivery_ledger(spark, inbox.out).survey(str(inbox.path)), "digest", "delivery")
