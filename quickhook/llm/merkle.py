@@ -78,20 +78,26 @@ class Manifest:
         located = Lookup(sections, trees.n_rows).attach(numbered, ["key"], spread="place")
         leaves = derive(located, tree="number - 1", level="0L", position="place - first_place")
         leaves = leaves.select(*COORDINATE, "width", "digest", "doc_id", "section")
-
-        lowest = leaves.drop("doc_id", "section")
-        middle = _levels_above(lowest, arity)
-        subroots = lowest.union(middle).where("width = 1")
-        subroots = checkpoint(derive(subroots, tree=f"{TOP}L", level="0L", position="tree", width=f"{trees.n_rows}L"))
-        top = subroots.union(_levels_above(subroots, arity))
-        summit = top.where("width = 1").first()
-        return cls(leaves, middle.union(top), summit and summit.digest.hex(), trees.n_rows, tuple(fields), arity)
+        return cls(leaves, *_inner_nodes(leaves, trees.n_rows, arity), trees.n_rows, tuple(fields), arity)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Manifest:
-        """The manifest that `save` wrote."""
-        header = spark.read.schema(ddl(_HEADER)).parquet(f"{path}/header").first()
-        return cls(spark.read.parquet(f"{path}/leaves"), spark.read.parquet(f"{path}/inner"), *header)
+    def load(cls, spark: SparkSession, path: str, trusted_root: str | None = None) -> Manifest:
+        """The manifest that `save` wrote.
+
+        Whoever can alter a dataset may alter its manifest too. Given a `trusted_root` from elsewhere, the trees are
+        built again from the stored leaves, and a manifest whose leaves don't lead to that root is refused.
+        """
+        root, n_trees, fields, arity = spark.read.schema(ddl(_HEADER)).parquet(f"{path}/header").first()
+        leaves = spark.read.parquet(f"{path}/leaves")
+        if trusted_root is None:
+            return cls(leaves, spark.read.parquet(f"{path}/inner"), root, n_trees, fields, arity)
+        leaves = checkpoint(leaves)
+        if arity < 2 or not _are_whole(leaves, n_trees):
+            raise ValueError(f"the leaves of {path} don't form its trees")
+        inner, root = _inner_nodes(leaves, n_trees, arity)
+        if root != trusted_root:
+            raise ValueError(f"the leaves of {path} don't lead to the root {trusted_root}")
+        return cls(leaves, inner, root, n_trees, fields, arity)
 
     def save(self, path: str) -> None:
         """Store the manifest in a new folder. The header goes last, so one that is incomplete can't be loaded."""
@@ -122,6 +128,19 @@ class Manifest:
         folded = derive(proved, root=root, folded_root=fold("lower(hex(presented))", "proof"))
         return derive(folded, verified="coalesce(folded_root = root, false)").drop("serial", "presented")
 
+    def reconcile(self, docs: DataFrame, condition: str = "true") -> DataFrame:
+        """What keeps `docs` from being exactly the rows of the leaves that meet a condition, as for `proofs`.
+
+        A proof shows that a row belongs, but not that a copy is complete or has no row twice. This lists each `leaf`
+        with its `doc_id` whose `n_expected` and `n_found` differ, and nothing for a true copy. An altered row is
+        listed twice, as lost and as unknown. Equal rows are added up before the one shuffle.
+        """
+        expected = self.leaves.where(condition).selectExpr("doc_id", "digest", "true AS is_leaf")
+        found = docs.selectExpr("doc_id", f"unhex({row_digest(self.fields)})", "false")
+        counts = {"n_expected": "count_if(is_leaf)", "n_found": "count_if(NOT is_leaf)"}
+        differing = aggregate(expected.union(found), ["doc_id", "digest"], **counts).where("n_expected != n_found")
+        return differing.selectExpr("doc_id", "lower(hex(digest)) AS leaf", *counts)
+
     def _with_entries(self, rows: DataFrame) -> DataFrame:
         """Add the `entry` of the leaf that each row claims to be. Digests matter only where leaves share an id."""
         leaves = self.leaves.selectExpr("struct(doc_id) AS id", "struct(tree, position, width, digest) AS entry")
@@ -163,6 +182,26 @@ class Manifest:
         return salted_join(asked.rows, nodes, COORDINATE, spread="part")
 
 
+def _are_whole(leaves: DataFrame, n_trees: int) -> bool:
+    """Whether the leaves are whole digests and make up the lowest level of so many trees, so that each one counts."""
+    is_placed = "level = 0 AND position BETWEEN 0 AND width - 1 AND length(digest) = 32"
+    is_full = f"every(coalesce({is_placed}, false)) AND min(width) = count(*) AND max(width) = count(*)"
+    trees = aggregate(leaves, ["tree"], is_full=is_full)
+    counts = trees.selectExpr("count(*)", f"count_if(is_full AND tree BETWEEN 0 AND {n_trees - 1})").first()
+    return counts == (n_trees, n_trees)
+
+
+def _inner_nodes(leaves: DataFrame, n_trees: int, arity: int) -> tuple[DataFrame, str | None]:
+    """All nodes above the leaves, and the root."""
+    lowest = leaves.drop("doc_id", "section")
+    middle = _levels_above(lowest, arity)
+    subroots = lowest.union(middle).where("width = 1")
+    subroots = checkpoint(derive(subroots, tree=f"{TOP}L", level="0L", position="tree", width=f"{n_trees}L"))
+    top = subroots.union(_levels_above(subroots, arity))
+    summit = top.where("width = 1").first()
+    return middle.union(top), summit and summit.digest.hex()
+
+
 def _levels_above(nodes: DataFrame, arity: int) -> DataFrame:
     """All ancestors of one whole level of several trees. Each level is a fraction of the one below."""
     levels, widest = [], arity

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from dataclasses import replace
 from hashlib import sha256
 
 import pyarrow as pa
@@ -107,6 +108,40 @@ def test_all_rows_verify_and_a_change_of_any_field_does_not(spark, rows, manifes
     assert bag(refused) == bag([*[(doc_id, leaf_of(rows[100]), True)] * len(changed), (10**9, None, None)])
 
 
+def test_lost_doubled_and_altered_rows_of_a_copy_are_listed(spark, rows, manifest):
+    lost, doubled, original, *others, blank = rows
+    altered = (*original[:-1], "Altered for the test")
+    found = manifest.reconcile(table(spark, [doubled, doubled, altered, *others]))
+    counts = [(lost, 1, 0), (doubled, 1, 2), (original, 1, 0), (altered, 0, 1)]
+    counts.append((blank, rows.count(blank), rows.count(blank) - 1))
+    assert bag(found) == bag((row[0], leaf_of(row), *numbers) for row, *numbers in counts)
+    assert manifest.reconcile(table(spark, rows)).isEmpty()
+    assert manifest.reconcile(table(spark, [row for row in rows if row[2] == "nine"]), "section = 'nine'").isEmpty()
+    assert manifest.reconcile(table(spark, [])).count() == len(set(rows))
+
+
+def test_a_trusted_root_makes_the_stored_inner_nodes_and_root_irrelevant(spark, rows, manifest, tmp_path):
+    replace(manifest, inner=manifest.inner.limit(0), root="made up").save(f"{tmp_path}/manifest")
+    trusted = Manifest.load(spark, f"{tmp_path}/manifest", trusted_root=manifest.root)
+    assert [row.verified for row in trusted.verify(table(spark, rows[:3])).collect()] == [True] * 3
+
+
+@pytest.mark.parametrize(
+    "forge",
+    [
+        lambda leaves: derive(leaves, digest="IF(position = 9, unhex(sha2('forged', 256)), digest)"),
+        lambda leaves: leaves.where("position != 9"),
+        lambda leaves: leaves.where("section != 'lone'"),
+        lambda leaves: leaves.union(derive(leaves.where("section = 'lone'"), width="0L")),
+    ],
+    ids=["altered leaf", "lost leaf", "lost section", "leaf outside the trees"],
+)
+def test_forged_leaves_are_refused_under_a_trusted_root(spark, manifest, tmp_path, forge):
+    replace(manifest, leaves=forge(manifest.leaves)).save(f"{tmp_path}/forged")
+    with pytest.raises(ValueError, match="the leaves of"):
+        Manifest.load(spark, f"{tmp_path}/forged", trusted_root=manifest.root)
+
+
 def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark, rows):
     (checked,) = Manifest.build(table(spark, rows[:1])).verify(table(spark, rows[:1])).collect()
     assert checked.leaf == checked.subroot == checked.root == leaf_of(rows[0])
