@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quickhook.llm.texts import Texts, as_lists, as_struct, bounds_of, over_texts, owners_of, sum_runs
+from quickhook.llm.texts import Texts, Words, as_lists, as_struct, bounds_of, over_texts, owners_of, sum_runs
 
 RUNS_TYPE = "array<struct<start: bigint, length: bigint, period: bigint>>"
 
@@ -37,9 +37,13 @@ def find_runs(docs: DataFrame, min_words: int = 24, min_repeats: int = 3) -> Dat
     return docs.select("doc_id", RunFinder(min_words, min_repeats).column().alias("found")).select("doc_id", "found.*")
 
 
-def collapse_runs(docs: DataFrame, min_words: int = 24, min_repeats: int = 3) -> DataFrame:
-    """The documents with all their columns. A text with a run is collapsed, and any other, null too, stays as it is."""
-    found = docs.select(F.struct("*").alias("whole"), RunFinder(min_words, min_repeats).column().alias("found"))
+def collapse_runs(docs: DataFrame, min_words: int = 24, min_repeats: int = 3, keep_layout: bool = False) -> DataFrame:
+    """The documents with all their columns. A text with a run is collapsed, and any other, null too, stays as it is.
+
+    With `keep_layout`, a dropped word takes only the white space before it along, so lines and indents elsewhere stay.
+    """
+    finder = RunFinder(min_words, min_repeats, keep_layout)
+    found = docs.select(F.struct("*").alias("whole"), finder.column().alias("found"))
     text = F.expr("IF(size(found.runs) > 0, found.collapsed, whole.text)")
     return found.select(F.col("whole").withField("text", text).alias("whole")).select("whole.*")
 
@@ -56,6 +60,7 @@ class RunFinder:
 
     min_words: int
     min_repeats: int
+    keep_layout: bool = False
 
     def __post_init__(self) -> None:
         if self.min_words < 1 or self.min_repeats < 2:
@@ -69,15 +74,13 @@ class RunFinder:
         words = texts.words()
         ids = words.strings.distinct()[1].astype(np.int64)
         start, end, period = self.scan_lags(ids, *self.stable_segments(ids, words.bounds))
-        entered, left = (np.bincount(edge, minlength=len(ids) + 1) for edge in (start + period, end))
-        kept = np.cumsum(entered - left)[:-1] == 0
-        remaining = words.strings.to_arrow().filter(kept).cast(pa.string())
+        kept = _outside(start + period, end, len(ids))
         of_texts = np.searchsorted(start, words.bounds)
         runs = as_struct(start=start - words.bounds[owners_of(of_texts)], length=end - start, period=period)
         return as_struct(
             n_words=np.diff(words.bounds),
             runs=as_lists(runs, of_texts),
-            collapsed=pc.binary_join(as_lists(remaining, bounds_of(sum_runs(kept, words.bounds))), " "),
+            collapsed=_cut_out(texts, words, ~kept) if self.keep_layout else _joined(words, kept),
         )
 
     def stable_segments(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -179,6 +182,24 @@ class _Segments:
         return agreed
 
 
+def _joined(words: Words, kept: np.ndarray) -> pa.Array:
+    remaining = words.strings.to_arrow().filter(kept).cast(pa.string())
+    return pc.binary_join(as_lists(remaining, bounds_of(sum_runs(kept, words.bounds))), " ")
+
+
+def _cut_out(texts: Texts, words: Words, dropped: np.ndarray) -> pa.Array:
+    """Each dropped word goes from the end of the word before it. A text's first word is never dropped."""
+    ends, places = words.starts + np.diff(words.strings.bounds), np.flatnonzero(dropped)
+    stays = _outside(ends[places - 1], ends[places], len(texts.data))
+    return Texts(texts.data[stays], bounds_of(sum_runs(stays, texts.bounds))).to_arrow().cast(pa.string())
+
+
+def _outside(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of `size` places lie in none of these stretches, which may overlap."""
+    entered, left = (np.bincount(edge, minlength=size + 1) for edge in (starts, ends))
+    return np.cumsum(entered - left)[:-1] == 0
+
+
 def _count_through(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For groups of these sizes, each member's group and its number within it."""
     bounds = bounds_of(sizes)
