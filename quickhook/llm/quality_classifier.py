@@ -2,7 +2,11 @@
 
 Zstandard trains one dictionary on good text and one on bad text. Each holds typical strings and the entropy tables
 that suit them, so a text comes out shorter with the dictionary of its own kind. The *margin* of a text is the bytes
-that the good dictionary saves over the bad one, per byte of text. A logistic curve turns it into a probability.
+that the good dictionary saves over the bad one, per byte of text.
+
+Two curves turn the margin into a probability. A logistic one needs few labels, but has one slope for all kinds of junk.
+A text that only repeats itself gains nothing from either dictionary, and that curve puts it close to good text. An
+isotonic one follows the labels there too, and counts for more the more of them there are.
 
 Texts are compressed in short windows. In one piece, a long text would soon refer only to itself, and a dictionary
 would tell on its beginning alone. A text of a few words is too short to shrink at all, which is no sign of poor
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 
 from quickhook.functions.expressions import derive, literal
 from quickhook.llm.calibration import LabelledSample, fit_logistic
+from quickhook.llm.isotonic import RisingCurve
 from quickhook.llm.texts import TEXT, Texts, as_lists, bounds_of, over_texts, owners_of, sum_runs
 
 BAD, GOOD = 0, 1
@@ -42,15 +47,20 @@ MIN_TRAINING_WINDOWS = 8
 MARGIN_UNIT = 0.01
 RIDGE = 0.01
 
+# With this many texts to calibrate on, the two curves count equally.
+EVEN_TRUST_ROWS = 100
+
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """The `dictionaries` of bad and of good text, and the log odds of good quality as a line in the margin."""
+    """The `dictionaries` of bad and of good text, the logistic curve's log odds as a line, and the `isotonic` curve."""
 
     dictionaries: tuple[bytes, bytes]
     typical_margin: float
     intercept: float
     slope: float
+    isotonic: RisingCurve
+    isotonic_weight: float
 
     @classmethod
     def fit(
@@ -59,8 +69,8 @@ class QualityClassifier:
         """Learn from at most `rows_per_class` documents whose label (`doc_id`, `quality`) is 1, and as many with 0.
 
         Half of them give at most `windows_per_class` different windows to each dictionary, and the other half
-        calibrate. Copies of a text are in the same half, so the curve is fitted on texts that the dictionaries haven't
-        seen. Null labels are ignored, and without any labels every text scores one half.
+        calibrate. Copies of a text are in the same half, so the curves are fitted on texts that the dictionaries
+        haven't seen. Null labels are ignored, and without any labels every text scores one half.
         """
         sample = LabelledSample.draw(docs, labels, "quality", rows_per_class)
         calibrates = f"pmod(xxhash64({TEXT}), 2) = 0"
@@ -69,17 +79,26 @@ class QualityClassifier:
         label, saved, size = np.array(sorted(measured.collect()), int).reshape(-1, 3).T
         importance, rates = sample.weights[label], saved / np.maximum(size, 1)
         typical = float(np.quantile(rates, 0.5, weights=importance, method="inverted_cdf")) if len(rates) else 0.0
-        features = np.column_stack([np.ones(len(label)), _margin(saved, size, typical) / MARGIN_UNIT])
+        margins = _margin(saved, size, typical)
+        features = np.column_stack([np.ones(len(label)), margins / MARGIN_UNIT])
         intercept, slope = fit_logistic(features, label, importance, RIDGE)
-        return cls(dictionaries, typical, float(intercept), float(slope / MARGIN_UNIT))
+        isotonic, weight = RisingCurve.fit(margins, label, importance), len(label) / (len(label) + EVEN_TRUST_ROWS)
+        return cls(dictionaries, typical, float(intercept), float(slope / MARGIN_UNIT), isotonic, weight)
 
     def margin(self) -> Column:
         """The margin of the column `text`. Nothing else goes into it."""
-        return _margin(_Meter(self.dictionaries).column(), _size(), self.typical_margin)
+        meter, typical = _Meter(self.dictionaries), self.typical_margin
+
+        def margins(texts: Texts) -> pa.Array:
+            return pa.array(_margin(meter(texts).to_numpy(), np.diff(texts.bounds), typical))
+
+        return over_texts(margins, "double")
 
     def probability(self, margin: str) -> str:
         """The chance that a text with this margin is good, as SQL."""
-        return f"1 / (1 + exp(-({literal(self.intercept)} + {literal(self.slope)} * {margin})))"
+        odds_against = f"exp(-({literal(self.intercept)} + {literal(self.slope)} * {margin}))"
+        logistic_part = f"{literal(1 - self.isotonic_weight)} / (1 + {odds_against})"
+        return f"least({logistic_part} + {literal(self.isotonic_weight)} * {self.isotonic.at(margin)}, 1)"
 
 
 def classify_quality(docs: DataFrame, model: QualityClassifier) -> DataFrame:
@@ -117,7 +136,7 @@ def _size() -> Column:
     return F.octet_length(F.expr(TEXT))
 
 
-def _margin[Values: (Column, np.ndarray)](saved: Values, size: Values, typical: float) -> Values:
+def _margin(saved: np.ndarray, size: np.ndarray, typical: float) -> np.ndarray:
     return (saved + TYPICAL_BYTES * typical) / (size + TYPICAL_BYTES)
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from quickhook.llm import queries
 from quickhook.llm.calibration import fit_logistic, logistic
+from quickhook.llm.isotonic import RisingCurve
 from quickhook.llm.quality_classifier import (
     TYPICAL_BYTES,
     WINDOW_BYTES,
@@ -17,7 +18,7 @@ from quickhook.llm.quality_classifier import (
     keep_good,
 )
 from tests.llm.corpus import ODD_ROWS, assert_documents, documents, prose, words_of
-from tests.support import column, frame
+from tests.support import column, frame, plan_of
 
 
 def junk(draw, n_words):
@@ -37,7 +38,8 @@ def plain_score(model, text):
         window = data[len(data) * number // n_windows : len(data) * (number + 1) // n_windows]
         saved += len(bad.compress(window)) - len(good.compress(window))
     margin = (saved + TYPICAL_BYTES * model.typical_margin) / (len(data) + TYPICAL_BYTES)
-    return 1 / (1 + math.exp(-model.intercept - model.slope * margin))
+    curves = [np.interp(margin, *zip(*model.isotonic.points)), logistic(model.intercept + model.slope * margin)]
+    return np.dot(curves, [model.isotonic_weight, 1 - model.isotonic_weight])
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +90,29 @@ def test_the_curve_recovers_true_odds_from_an_unbalanced_sample():
     assert weights == pytest.approx([2.0, 3.0], abs=0.1)
 
 
+def test_the_rising_curve_equals_the_min_max_formula_with_ties_and_weights():
+    draw = np.random.default_rng(1)
+    measured, importance = draw.integers(25, size=300), draw.choice([1.0, 3.5], 300)
+    labels = draw.random(300) < measured / 25
+
+    def share(low, high):
+        return np.average(labels, weights=importance * ((low <= measured) & (measured <= high)))
+
+    expected = [max(min(share(low, high) for high in range(x, 25)) for low in range(x + 1)) for x in range(25)]
+    points = RisingCurve.fit(measured.astype(float), labels, importance).points
+    assert np.interp(range(25), *zip(*points)) == pytest.approx(expected)
+
+
+def test_texts_that_repeat_one_word_are_rejected_although_some_junk_is_labelled_good(spark):
+    draw = random.Random(11)
+    stutters = [f"{words_of(prose(draw, 3))[1]}{number} " * 120 for number in range(220)]
+    examples = [(prose(draw, 150), 1) for _ in range(1400)] + [(text, 0) for text in stutters[20:]]
+    model = fitted(spark, examples + [(junk(draw, 150), int(number % 8 == 0)) for number in range(400)])
+    kept = keep_good(documents(spark, list(enumerate([*stutters[:20], prose(draw, 150)]))), model, 0.3)
+    assert plan_of(kept).count("by_block(") == 1
+    assert column(kept, "doc_id") == [20]
+
+
 def test_the_report_is_right_and_calibrated_on_held_out_labels(spark, corpus_folder):
     held_out = queries.quality_scores(spark, corpus_folder).where("held_out")
     labelled = held_out.join(spark.read.parquet(f"{corpus_folder}/labels.parquet"), "doc_id").toPandas()
