@@ -34,9 +34,10 @@ ROWS_PER_FILE = 1_000_000
 MISSING_COLUMN, MALFORMED = "missing_column", "malformed"
 
 
-def write_csv(rows: DataFrame, path: str, folder_by: str | None = None) -> None:
+def write_csv(rows: DataFrame, path: str, folder_by: str | None = None, compression: str = "none") -> None:
     """Write `rows` in place of the files at `path`, or in place of the sub-folders for their `folder_by` values."""
     writer = rows.write.mode("overwrite").options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE)
+    writer = writer.option("compression", compression).option("zlib.compress.level", "THREE")
     if folder_by:
         writer = writer.partitionBy(folder_by).option("partitionOverwriteMode", "dynamic")
     writer.csv(path)
