@@ -106,5 +106,7 @@ def _layouts(spark: SparkSession, paths: Sequence[str]) -> list[_Layout]:
     """Only each file's first split is scanned. Its name is collected, as it is by Spark to plan any scan."""
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
     numbered = lines.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS place")
-    firsts = aggregate(numbered, ["file"], first_line="min_by(value, place)")
-    return [_Layout(*row) for row in sorted(aggregate(firsts, ["first_line"], files="collect_list(file)").collect())]
+    # Beside a set, Spark keeps the first line in a hash table. For that line alone it would sort all the others.
+    firsts = aggregate(numbered, ["file"], first_line="min_by(value, place)", own="collect_set(file)")
+    layouts = aggregate(firsts, ["first_line"], files="flatten(collect_list(own))")
+    return [_Layout(*row) for row in sorted(layouts.collect())]

@@ -27,3 +27,10 @@ def test_a_seasons_csv_is_compressed_unless_plain_text_is_asked_for(league, tmp_
     ingest.pull_seasons(league, [2020], str(tmp_path), compression="none")
     kinds = {(path.parent.name, path.suffix) for path in data_files(tmp_path / "csv")}
     assert kinds == {("season=2019", ".gz"), ("season=2020", ".csv")}
+
+
+def test_an_export_is_compressed_and_keeps_the_pitches_without_a_year(spark, tmp_path):
+    schema, rows = {**PITCH_KEY_COLUMNS, "game_year": "int"}, [(1, 1, 1, 2020), (2, 1, 1, 2021), (3, 1, 1, None)]
+    ingest.export_csv(frame(spark, rows + rows[1:], **schema), str(tmp_path))
+    assert {path.suffix for path in data_files(tmp_path)} == {".gz"} and len(list(tmp_path.glob("season=*"))) == 3
+    assert sorted(read_csv(spark, str(tmp_path), schema).collect()) == rows
