@@ -6,6 +6,7 @@ rows are stored once, with the number of times that each tree draws them, and st
 1. For each level, every task walks its rows down the splits so far, the *crown*, and adds up histograms. Only these
    are shuffled. Of two siblings the lighter is counted, and the other is their parent's histogram less that one.
 2. When every node of the frontier fits in a task, the rows go there, once, and the task grows the whole subtree.
+   A row goes to every tree that draws it, so the rows of a node travel as packs of a few bytes each.
 
 Both steps choose splits by the same rule, so neither the size of a task nor that of the cluster changes the forest.
 """
@@ -20,11 +21,13 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quickhook.functions.expressions import derive, literal
 from quickhook.models.forest import ForestSettings
 from quickhook.models.node_ids import PLACE_BITS, left_children, root_ids
+from quickhook.models.packing import as_records, pack, unpack
+from quickhook.models.routes import WALKS_AT_ONCE, Routes
 from quickhook.models.splits import Splitter, as_lists, as_matrix, tally
 from quickhook.operators.skew import task_rows
 from quickhook.session import broadcast
@@ -39,26 +42,27 @@ DRAWS_AT_MOST = list(accumulate(math.exp(-1) / math.factorial(n) for n in range(
 # The histograms that a task fills in one pass take no more than this. That also bounds the crown, which is broadcast.
 HISTOGRAM_BYTES = 128 << 20
 
+# Rows are packed this many at a time, so that even a wide frontier gets packs that are worth compressing.
+ROWS_PACKED_AT_ONCE = 250_000
+
+# A task passes over this many times the rows that it may hold at once.
+LOADS_PER_TASK = 16
+
 # The feature of a node that is yet to be split, and the wave of one that a single task finishes.
 UNSPLIT, IN_ONE_TASK = -2, -1
 
 _HISTOGRAMS: Schema = {"family": "bigint", "node_id": "bigint", "histogram": "array<double>"}
 _ROUTING: Schema = {"tested": "bigint", "goes_left": "array<boolean>", "side_weights": "array<double>"}
-_MEMBERS: Schema = {
-    "node_id": "bigint",
-    "cells": "array<int>",
-    "weight": "tinyint",
-    "label": "double",
-    "wave": "bigint",
-}
+_SAMPLES: Schema = {"node_id": "bigint", "bins": "array<int>", "draws": "array<tinyint>", "label": "double"}
+_MEMBERS: Schema = {"node_id": "bigint", "records": "binary", "wave": "bigint"}
 
 
 def with_draws(rows: DataFrame, settings: ForestSettings) -> DataFrame:
     """Add `draws`: how often each tree's bootstrap sample holds the row. The row's values and the seed decide."""
-    ticket = f"shiftrightunsigned(xxhash64(mark, before + 1L, {settings.seed}), 12) / pow(2, 52)"
-    chances = f"transform(array_repeat(xxhash64(*), {settings.n_trees}), (mark, before) -> {ticket})"
-    count = " + ".join(f"int(chance >= {literal(limit)})" for limit in DRAWS_AT_MOST)
-    return derive(rows, draws=f"transform({chances}, chance -> tinyint({count}))")
+    ticket = f"shiftrightunsigned(xxhash64(mark, before + 1L, {settings.seed}), 12)"
+    tickets = f"transform(array_repeat(xxhash64(*), {settings.n_trees}), (mark, before) -> {ticket})"
+    cases = " ".join(f"WHEN ticket < {math.ceil(limit * 2**52)}L THEN {n}Y" for n, limit in enumerate(DRAWS_AT_MOST))
+    return derive(rows, draws=f"transform({tickets}, ticket -> CASE {cases} ELSE {len(DRAWS_AT_MOST)}Y END)")
 
 
 def grow_forest(rows: DataFrame, settings: ForestSettings = FULL_GROWTH) -> DataFrame:
@@ -70,7 +74,7 @@ def grow_forest(rows: DataFrame, settings: ForestSettings = FULL_GROWTH) -> Data
     if settings.max_depth >= PLACE_BITS:
         raise ValueError(f"trees must be less than {PLACE_BITS} deep")
     splitter, roots = Splitter.of(rows, settings), root_ids(np.arange(1, settings.n_trees + 1))
-    columns = [f"{roots[0]}L AS node_id", f"{splitter.cells()} AS cells", "draws", "double(runs_scored) AS label"]
+    columns = [f"{roots[0]}L AS node_id", f"{splitter.bins()} AS bins", "draws", "double(runs_scored) AS label"]
     samples, (n_rows,) = measured_checkpoint(with_draws(rows, settings).selectExpr(*columns), n_rows="count(*)")
     return reduce(DataFrame.union, _grow(samples, _Crown.of(splitter, roots, np.full(len(roots), n_rows))))
 
@@ -106,14 +110,32 @@ def _grow(samples: DataFrame, crown: _Crown) -> Iterator[DataFrame]:
         members = spark.read.schema(ddl(_MEMBERS)).parquet(folder)
 
     def subtree(of_node: pa.Table) -> pa.Table:
-        return splitter.subtree(of_node)
+        records = unpack(of_node["records"].to_pylist(), splitter.sample_type)
+        return splitter.subtree(of_node["node_id"][0].as_py(), records)
 
-    yield members.where(f"wave = {IN_ONE_TASK}").drop("wave").groupBy("node_id").applyInArrow(subtree, ddl(MODEL_TREES))
+    def as_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, packed in zip(batch["node_id"].to_pylist(), batch["records"].to_pylist()):
+                records = unpack([packed], splitter.sample_type)
+                bins, draws = as_lists(records["bins"].astype(np.int32)), as_lists(records["weight"][:, None])
+                yield pa.record_batch([np.full(len(records), node), bins, draws, records["label"].copy()], [*_SAMPLES])
+
+    # Packs are small for the work that they bring, so Spark mustn't size these tasks by their bytes.
+    small = crown.weight[(crown.feature == UNSPLIT) & ~is_large]
+    in_tasks = members.where(f"wave = {IN_ONE_TASK}").drop("wave")
+    in_tasks = in_tasks.repartition(min(_n_tasks(spark, small.sum()), len(small)) or 1, "node_id")
+    yield in_tasks.groupBy("node_id").applyInArrow(subtree, ddl(MODEL_TREES))
     for wave in np.unique(waves[is_large]):
-        rows = derive(members.where(f"wave = {wave}"), draws="array(weight)").select(*samples.columns)
+        rows = members.where(f"wave = {wave}").mapInArrow(as_samples, ddl(_SAMPLES))
         yield from _grow(rows, _Crown.of(splitter, crown.ids[waves == wave], crown.weight[waves == wave]))
 
 
+def _n_tasks(spark: SparkSession, n_rows: float) -> int:
+    """Enough tasks for a pass over so many rows, and equally many for each core."""
+    n_cores = spark.sparkContext.defaultParallelism
+    return n_cores * math.ceil(n_rows / (n_cores * LOADS_PER_TASK * task_rows(spark)))
+
+
 def _histograms(samples: DataFrame, crown: _Crown, counted: Mapping[int, int]) -> DataFrame:
     """One pass: each task's histogram for each of the `counted` nodes that it has rows of, under the node's family."""
     nodes, families = np.array(list(counted.items())).T
@@ -124,12 +146,12 @@ def _histograms(samples: DataFrame, crown: _Crown, counted: Mapping[int, int]) -
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crown, slots, nodes, families = shared.value
         sums = crown.splitter.no_histograms(len(nodes))
-        for places, *rows in crown.route(batches):
-            tally(sums, *[values[slots[places] >= 0] for values in (slots[places], *rows)])
+        for places, *rows in crown.route(batches, slots >= 0, WALKS_AT_ONCE):
+            tally(sums, slots.take(places), *rows)
         seen = np.flatnonzero(sums[:, 0, 0].any(axis=1))
         yield pa.record_batch([families[seen], nodes[seen], as_lists(sums[seen])], list(_HISTOGRAMS))
 
-    return samples.mapInArrow(add_up, ddl(_HISTOGRAMS))
+    return samples.coalesce(_n_tasks(samples.sparkSession, crown.weight.max())).mapInArrow(add_up, ddl(_HISTOGRAMS))
 
 
 def _split_families(histograms: DataFrame, splitter: Splitter) -> DataFrame:
@@ -153,18 +175,34 @@ def _split_families(histograms: DataFrame, splitter: Splitter) -> DataFrame:
 
 
 def _members(samples: DataFrame, crown: _Crown, waves: np.ndarray) -> DataFrame:
-    """Each row at the unsplit node that it reaches, if any, in each tree that draws it."""
+    """Packs of the rows that reach each unsplit node, of those that its tree draws."""
     shared = broadcast(samples.sparkSession, (crown, waves))
 
     def hand_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crown, waves = shared.value
-        for routed in crown.route(batches):
-            places, cells, weight, label = (values[crown.feature[routed[0]] == UNSPLIT] for values in routed)
-            yield pa.record_batch([crown.ids[places], as_lists(cells), weight, label, waves[places]], list(_MEMBERS))
+        for places, *rows in crown.route(batches, crown.feature == UNSPLIT, ROWS_PACKED_AT_ONCE):
+            order = np.argsort(places.astype(np.min_scalar_type(len(crown.ids))), kind="stable")
+            records = as_records(crown.splitter.sample_type, *[values.take(order, axis=0) for values in rows])
+            firsts = np.flatnonzero(np.diff(places := places.take(order), prepend=-1))
+            packs = pa.array(map(pack, np.split(records, firsts[1:])), pa.binary())
+            yield pa.record_batch([crown.ids[places[firsts]], packs, waves[places[firsts]]], list(_MEMBERS))
 
     return samples.mapInArrow(hand_down, ddl(_MEMBERS))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], n_rows: int, bin_type: np.dtype) -> Iterator[list[np.ndarray]]:
+    """The columns of samples as arrays, of at least `n_rows` but for the last."""
+    held, n_held = [], 0
+    for batch in batches:
+        nodes, bins, draws, labels = batch.select(list(_SAMPLES)).columns
+        held.append((np.array(nodes), as_matrix(bins).astype(bin_type), as_matrix(draws).copy(), np.array(labels)))
+        if (n_held := n_held + len(batch)) >= n_rows:
+            columns, held, n_held = list(map(np.concatenate, zip(*held))), [], 0
+            yield columns
+    if held:
+        yield list(map(np.concatenate, zip(*held)))
+
+
 @dataclass(frozen=True)
 class _Crown:
     """The nodes known so far by ascending id, with their sampled `weight` and what rows need to pass them."""
@@ -189,20 +227,23 @@ class _Crown:
         crown.feature[decided], crown.goes_left[decided] = tested, goes_left
         return crown
 
-    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each batch and tree, the drawn rows: their places at the crown's edge, cells, weights and labels."""
-        left_places = np.searchsorted(self.ids, left_children(self.ids))
-        for batch in batches:
-            all_cells, labels = as_matrix(batch["cells"]), batch["label"].to_numpy()
-            for later, draws in enumerate(as_matrix(batch["draws"]).T):
-                drawn = np.flatnonzero(draws)
-                places = np.searchsorted(self.ids, batch["node_id"].to_numpy()[drawn] + (later << PLACE_BITS))
-                cells, moving = all_cells[drawn], np.arange(len(drawn))
-                while len(moving := moving[self.feature[places[moving]] >= 0]):
-                    at = places[moving]
-                    bins = cells[moving, self.feature[at]] % self.splitter.n_bins
-                    places[moving] = left_places[at] + ~self.goes_left[at, bins]
-                yield places, cells, draws[drawn], labels[drawn]
+    def route(self, batches: Iterator[pa.RecordBatch], wanted: np.ndarray, n_rows: int) -> Iterator[tuple]:
+        """By about `n_rows` and by tree, the drawn rows that reach a `wanted` node: places, bins, weights, labels."""
+        left = np.searchsorted(self.ids, left_children(self.ids)) * (self.feature >= 0)
+        children, leads_there = np.column_stack([left + (self.feature >= 0), left]), wanted
+        for _ in range(PLACE_BITS):
+            leads_there = wanted | (self.feature >= 0) & leads_there[children].any(axis=1)
+        tests = np.arange(len(self.ids)) * self.splitter.n_bins
+        routes = Routes.of(np.where(leads_there, self.feature, -1), tests, self.goes_left, children)
+        for nodes, bins, all_draws, labels in _gathered(batches, n_rows, self.splitter.sample_type["bins"].base):
+            starts, own = np.unique(nodes, return_inverse=True)
+            for later, draws in enumerate(all_draws.T.copy()):
+                drawn = np.flatnonzero(draws > 0)
+                roots = np.searchsorted(self.ids, starts + (later << PLACE_BITS))
+                places = routes.ends(roots.take(own.take(drawn)), drawn, bins)
+                if len(arrived := np.flatnonzero(wanted.take(places))):
+                    rows = drawn.take(arrived)
+                    yield places.take(arrived), bins.take(rows, axis=0), draws.take(rows), labels.take(rows)
 
     def _arrays(self) -> tuple[np.ndarray, ...]:
         return self.ids, self.weight, self.feature, self.goes_left

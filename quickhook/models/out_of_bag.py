@@ -19,7 +19,8 @@ def out_of_bag_votes(rows: DataFrame, forest: StoredForest, settings: ForestSett
 
     The rows, with the same columns, and the settings must be those that `grow_forest` was given.
     """
-    unseen = f"filter({forest.all_trees}, tree -> draws[tree - 1] = 0)"
+    # Were `draws` read within a lambda, Spark would move its expression there and draw all samples anew for each tree.
+    unseen = "filter(transform(draws, (n_draws, before) -> IF(n_draws = 0, before + 1, 0)), tree -> tree > 0)"
     return forest.with_votes(with_draws(rows, settings), unseen, "votes").drop("draws")
 
 

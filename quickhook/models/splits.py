@@ -52,41 +52,61 @@ class Splitter:
         thresholds = {name: sorted(set(cuts)) for name, cuts in zip(NUMBERS, quantiles)}
         return cls(settings, levels, thresholds, max(settings.number_bins, *map(len, levels.values())))
 
-    def cells(self) -> str:
-        """A row's cell in each feature. A level's bin is its position, and a number's counts the thresholds below."""
+    def bins(self) -> str:
+        """A row's bin in each feature. A level's is its position, and a number's counts the thresholds below."""
         bins = [f"{position_in(name, levels)} - 1" for name, levels in self.levels.items()]
-        bins += [" + ".join(f"int({name} > {literal(cut)})" for cut in cuts) for name, cuts in self.thresholds.items()]
-        return f"array({', '.join(f'{place * self.n_bins} + {found}' for place, found in enumerate(bins))})"
+        bins += [_count_below(name, cuts, 0, len(cuts)) for name, cuts in self.thresholds.items()]
+        return f"array({', '.join(bins)})"
+
+    @property
+    def sample_type(self) -> np.dtype:
+        """The record of a row in one tree's sample."""
+        bins = ("bins", np.min_scalar_type(self.n_bins), len(FEATURES))
+        return np.dtype([bins, ("weight", np.int8), ("label", np.float64)])
 
     def no_histograms(self, n_nodes: int) -> np.ndarray:
         """Empty histograms, indexed by node, weight or total, feature and bin."""
         return np.zeros((n_nodes, 2, len(FEATURES), self.n_bins))
 
-    def subtree(self, samples: pa.Table) -> pa.Table:
-        """A node and all below it, from its rows' `node_id`, `cells`, `weight` and `label`."""
-        at, weight, label = (samples[name].to_numpy() for name in ("node_id", "weight", "label"))
-        pending, found = [(at, as_matrix(samples["cells"].combine_chunks()), weight, label)], []
+    def subtree(self, node_id: int, samples: np.ndarray) -> pa.Table:
+        """A node and all below it, from the records of its rows."""
+        bins, weights, labels = samples["bins"].copy(), samples["weight"].astype(float), samples["label"].copy()
+        pending, found = [(np.array([node_id]), np.zeros(len(samples), np.intp), np.arange(len(samples)))], []
         while pending:
-            at, cells, weight, label = rows = pending.pop()
-            ids, own = np.unique(at, return_inverse=True)
+            ids, own, rows = pending.pop()
             if len(ids) > NODES_AT_ONCE:
-                pending += [[values[own % 2 == half] for values in rows] for half in (0, 1)]
-            elif len(ids):
-                splits = self.split(ids, tally(self.no_histograms(len(ids)), own, cells, weight, label))
-                found.append(splits.nodes)
-                tested = splits.feature[own]
-                below = left_children(at) + ~splits.goes_left[own, cells[np.arange(len(at)), tested] % self.n_bins]
-                pending.append([values[tested >= 0] for values in (below, cells, weight, label)])
-        return pa.concat_tables(found)
+                pending += [_only(np.arange(len(ids)) % 2 == half, ids, own, rows) for half in (0, 1)]
+                continue
+            sums = self.no_histograms(len(ids))
+            splits = self.split(ids, tally(sums, own, bins.take(rows, axis=0), weights.take(rows), labels.take(rows)))
+            found.append(splits.nodes)
+            is_split = splits.feature >= 0
+            ids, own, rows = _only(is_split, ids, own, rows)
+            tested = bins.take(rows * bins.shape[1] + splits.feature[is_split].take(own))
+            own = 2 * own + ~splits.goes_left[is_split].take(own * self.n_bins + tested)
+            ids, weight = (left_children(ids)[:, None] + [0, 1]).ravel(), splits.side_weights[is_split].ravel()
+            # Half of all nodes are leaves, and most of them can be told without a histogram.
+            label, any_label = labels.take(rows), np.zeros(len(ids))
+            any_label[own] = label
+            is_leaf = np.bincount(own[label != any_label.take(own)], minlength=len(ids)) == 0
+            is_leaf |= (weight < 2 * self.settings.min_leaf_rows) | (depths(ids) >= self.settings.max_depth)
+            if n_leaves := is_leaf.sum():
+                means = (np.bincount(own, weights.take(rows) * label, len(ids)) / weight)[is_leaf]
+                found.append(self._as_nodes(ids[is_leaf], np.full(n_leaves, -1), np.zeros((n_leaves, 0), bool), means))
+            if not is_leaf.all():
+                pending.append(_only(~is_leaf, ids, own, rows))
+        return pa.concat_tables(found).combine_chunks()
 
     def split(self, ids: np.ndarray, histograms: np.ndarray) -> Splits:
         """The best tried split of each node that lowers its squared error and leaves enough rows on both sides."""
-        weight, total, each = histograms[:, 0], histograms[:, 1], np.arange(len(ids))
+        weight, total, each, levels = histograms[:, 0], histograms[:, 1], np.arange(len(ids)), slice(len(CATEGORIES))
         # The best split of a category is among those that keep its levels in the order of their mean labels.
-        means = np.divide(total, weight, out=np.full(weight.shape, np.inf), where=weight > 0)
-        means[:, len(CATEGORIES) :] = np.arange(self.n_bins)
-        order = means.argsort(kind="stable")
-        left_weight, left_total = (np.take_along_axis(x, order, -1).cumsum(-1) for x in (weight, total))
+        means = np.full(weight[:, levels].shape, np.inf)
+        np.divide(total[:, levels], weight[:, levels], out=means, where=weight[:, levels] > 0)
+        order, ordered = np.broadcast_to(np.arange(self.n_bins), weight.shape).copy(), histograms.copy()
+        order[:, levels] = means.argsort(kind="stable")
+        ordered[:, :, levels] = np.take_along_axis(histograms[:, :, levels], order[:, None, levels], -1)
+        left_weight, left_total = ordered[:, 0].cumsum(-1), ordered[:, 1].cumsum(-1)
         right_weight, right_total = left_weight[..., -1:] - left_weight, left_total[..., -1:] - left_total
         allowed = (np.minimum(left_weight, right_weight) >= self.settings.min_leaf_rows) & self._tried(ids)[..., None]
         contrast = (left_total * right_weight - right_total * left_weight) ** 2
@@ -123,15 +143,34 @@ class Splitter:
         return pa.table(nodes)
 
 
-def tally(histograms: np.ndarray, own: np.ndarray, cells: np.ndarray, weight: np.ndarray, label: np.ndarray):
+def tally(histograms: np.ndarray, own: np.ndarray, bins: np.ndarray, weight: np.ndarray, label: np.ndarray):
     """Add rows to the `histograms`, each to the one numbered `own`, and return these."""
-    stride, flat = histograms[0, 0].size, histograms.reshape(-1)
-    places = (2 * stride * own[:, None] + cells).ravel()
-    np.add.at(flat, places, weight.astype(float).repeat(cells.shape[1]))
-    np.add.at(flat, places + stride, (weight * label).repeat(cells.shape[1]))
+    stride, n_bins, flat = histograms[0, 0].size, histograms.shape[-1], histograms.reshape(-1)
+    starts, weight, labelled = 2 * stride * own, weight.astype(float), np.flatnonzero(label != 0)
+    totals = starts.take(labelled) + stride, bins.take(labelled, axis=0), (weight * label).take(labelled)
+    for firsts, their_bins, amounts in ((starts, bins, weight), totals):
+        for feature, column in enumerate(their_bins.T):
+            np.add.at(flat[feature * n_bins :], firsts + column, amounts)
     return histograms
 
 
+def _only(wanted: np.ndarray, ids: np.ndarray, own: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ids of the `wanted` nodes, and for their rows the node's new number and the row's own."""
+    if wanted.all():
+        return ids, own, rows
+    kept = np.flatnonzero(wanted.take(own))
+    return ids[wanted], (np.cumsum(wanted) - 1).take(own.take(kept)), rows.take(kept)
+
+
+def _count_below(name: str, cuts: Sequence[float], least: int, most: int) -> str:
+    """How many of the ascending `cuts` lie below a number, by bisection."""
+    if least == most:
+        return str(least)
+    middle = (least + most) // 2
+    above, below = _count_below(name, cuts, middle + 1, most), _count_below(name, cuts, least, middle)
+    return f"IF({name} > {literal(cuts[middle])}, {above}, {below})"
+
+
 def as_matrix(lists: pa.ListArray) -> np.ndarray:
     """One or more equally long lists as the rows of a matrix."""
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
