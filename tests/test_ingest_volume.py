@@ -34,3 +34,14 @@ def test_an_export_is_compressed_and_keeps_the_pitches_without_a_year(spark, tmp
     ingest.export_csv(frame(spark, rows + rows[1:], **schema), str(tmp_path))
     assert {path.suffix for path in data_files(tmp_path)} == {".gz"} and len(list(tmp_path.glob("season=*"))) == 3
     assert sorted(read_csv(spark, str(tmp_path), schema).collect()) == rows
+
+
+def test_a_large_delivery_shuffles_only_the_rows_that_repeat_or_are_stored(spark, tmp_path, monkeypatch):
+    schema, splits = {"id": "int", "game_date": "date"}, []
+    monkeypatch.setattr(tables, "FEW_ROWS", 0)
+    monkeypatch.setattr(tables, "split_by_repeats", recorded(repeats.split_by_repeats, splits))
+    archive, rows = tables.Archive(spark, str(tmp_path), schema), [(n, date(2023, n % 4 + 1, 1)) for n in range(90)]
+    archive.merge(frame(spark, rows[:50] + rows[:1], **schema), ["id"])
+    archive.merge(frame(spark, rows[47:] + rows[89:], **schema), ["id"])
+    assert sorted(archive.read().collect()) == rows
+    assert [doubtful.count() for _, (_, doubtful) in splits] == [2, 5]
