@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quickhook.functions.expressions import aggregate, derive, project
 from quickhook.operators.frame_states import Mergeable, merged_frames
@@ -25,6 +26,9 @@ Summary = Callable[[np.ndarray, np.ndarray], float]
 # A key's days are cut into blocks of this many frame lengths, each of which can go to a task of its own.
 FRAMES_PER_BLOCK = 2
 
+# Neighbouring frames are sorted and summarised together, until they have about this many entries.
+ENTRIES_AT_ONCE = 50_000
+
 
 @dataclass(frozen=True)
 class MeanOfRanks:
@@ -132,22 +136,69 @@ def _split_by_size(entries: DataFrame, preceding: int, summaries: Mapping[str, S
 
 
 def _gathered(entries: DataFrame, preceding: int, summaries: Mapping[str, Summary]) -> DataFrame:
-    """Collect each frame's entries in one row, and apply the summaries to them."""
-
-    def summarise(frames: pa.Array) -> pa.Array:
-        values, counts = (field.to_numpy() for field in frames.flatten().flatten())
-        results = np.empty((len(summaries), len(frames)))
-        for place, (start, end) in enumerate(pairwise([0, *np.cumsum(frames.value_lengths())])):
-            order = start + np.argsort(values[start:end], kind="stable")
-            results[:, place] = [summary(values[order], counts[order]) for summary in summaries.values()]
-        return pa.StructArray.from_arrays(list(results), list(summaries))
-
-    days, size = _days(entries, entries="collect_list(struct(value, n))"), FRAMES_PER_BLOCK * (preceding + 1)
-    copies = derive(days, block=f"explode(sequence(floor(day / {size}), floor((day + {preceding}) / {size})))")
-    frame = f"OVER (PARTITION BY key, block ORDER BY day RANGE {preceding} PRECEDING)"
-    framed = derive(copies, n_frame=f"sum(n_day) {frame}", entries=f"flatten(collect_list(entries) {frame})")
-    results = F.arrow_udf(summarise, _results_type(summaries))("entries")
-    return framed.where(f"block = floor(day / {size})").withColumn("results", results).drop("entries", "block")
+    """Sort each block's entries by day. Every frame is then a stretch of them, and Spark copies none per frame."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks in _whole_blocks(batches):
+            yield from _summarised(blocks, preceding, summaries).to_batches()
+
+    size = FRAMES_PER_BLOCK * (preceding + 1)
+    copies = derive(entries, block=f"explode(sequence(floor(day / {size}), floor((day + {preceding}) / {size})))")
+    opens = "row_number() OVER (PARTITION BY xxhash64(key, block), key, block ORDER BY day) = 1 AS opens_block"
+    in_order = copies.selectExpr("key", "day", "value", "n", opens, f"block = floor(day / {size}) AS is_own")
+    counts = f"day int, n_day bigint, day_mean double, n_frame bigint, results struct<{_results_type(summaries)}>"
+    return in_order.mapInArrow(summarise, StructType([entries.schema["key"], *StructType.fromDDL(counts)]))
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, cut only where a block opens."""
+    held = []
+    for batch in batches:
+        if len(openings := np.flatnonzero(batch["opens_block"].to_numpy(zero_copy_only=False))):
+            if held or openings[-1]:
+                yield pa.Table.from_batches([*held, batch.slice(0, openings[-1])])
+            held, batch = [], batch.slice(openings[-1])
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _summarised(blocks: pa.Table, preceding: int, summaries: Mapping[str, Summary]) -> pa.Table:
+    """One row for each of the blocks' own days."""
+    days, values, counts, opens, is_own = (column.to_numpy() for column in blocks.columns[1:])
+    # On this scale the blocks follow each other, too far apart for any frame.
+    times = np.cumsum(opens) * (int(days.max()) - int(days.min()) + preceding + 1) + days
+    firsts = np.flatnonzero(np.diff(times, prepend=times[0] - 1))
+    n_day, total = (np.add.reduceat(x, firsts)[is_own[firsts]] for x in (counts, values * counts))
+    firsts, so_far = firsts[is_own[firsts]], np.append(0, np.cumsum(counts))
+    starts, ends = np.searchsorted(times, times[firsts] - preceding), np.searchsorted(times, times[firsts], "right")
+    by_value, sizes = np.argsort(values, kind="stable"), so_far[ends] - so_far[starts]
+    ranks, results = np.argsort(by_value), np.empty((len(summaries), len(firsts)))
+    cuts = np.flatnonzero(np.diff(np.cumsum(ends - starts) // ENTRIES_AT_ONCE, prepend=-1))
+    for some in starmap(slice, pairwise([*cuts, len(firsts)])):
+        lengths = ends[some] - starts[some]
+        offsets, frames = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(lengths)) * len(values), lengths)
+        members = np.arange(len(frames)) + np.repeat(starts[some] - offsets, lengths)
+        order = by_value[np.sort(frames + ranks[members]) - frames]
+        for found, summary in zip(results, summaries.values()):
+            found[some] = _of_frames(summary, values[order], counts[order], offsets, sizes[some])
+    found = {"key": blocks["key"].take(firsts), "day": days[firsts], "n_day": n_day, "day_mean": total / n_day}
+    return pa.table(found | {"n_frame": sizes, "results": pa.StructArray.from_arrays(list(results), list(summaries))})
+
+
+def _of_frames(summary: Summary, values: np.ndarray, counts: np.ndarray, offsets: np.ndarray, sizes: np.ndarray):
+    """The summary of frames with `sizes` values, whose ascending entries follow each other from these `offsets`."""
+    if isinstance(summary, Combined):
+        parts = [_of_frames(part, values, counts, offsets, sizes) for part in summary.parts]
+        return list(map(summary.function, sizes.tolist(), *parts))
+    if not isinstance(summary, MeanOfRanks):
+        return [summary(values[first:end], counts[first:end]) for first, end in pairwise([*offsets, len(values)])]
+    different, own = np.unique(sizes, return_inverse=True)
+    spans = np.array([summary.span(size) for size in different.tolist()])[own].T
+    skipped, end = np.repeat(spans + np.cumsum(sizes) - sizes, np.diff(offsets, append=len(values)), axis=1)
+    ends = np.cumsum(counts)
+    counted = np.maximum(np.minimum(ends, end) - np.maximum(ends - counts, skipped), 0)
+    return np.add.reduceat(values * counted, offsets) / (spans[1] - spans[0])
 
 
 def _in_pieces(entries: DataFrame, preceding: int, summaries: Mapping[str, Summary]) -> DataFrame:
