@@ -20,9 +20,13 @@ from quickhook.features.slots import CLUB_DAY, SIDE, Staffs, members, slots
 from quickhook.functions.expressions import aggregate, derive, project
 from quickhook.functions.scalars import denoised_difference, flag
 from quickhook.operators.lookup import Lookup
+from quickhook.operators.skew import block_rows
 from quickhook.sources.schemas import CANDIDATES
 from quickhook.sources.scratch import checkpoint
 
+# A task that follows all candidates through their matchups gets about this many blocks of plays.
+TRACKED_BLOCKS = 2
+
 _MATCHUP_KEY = ("matchup_start", "game_date")
 
 _IS_PITCHING = flag("person_id = pitcher")
@@ -54,7 +58,10 @@ def candidate_rest(plays: DataFrame, staff: DataFrame) -> DataFrame:
 
 def tracked_candidates(plays: DataFrame, staffs: Staffs) -> DataFrame:
     """All candidates, available or not, with their carried form and their load in the game."""
-    tracked = _track(_pairs_by_matchup(plays, slots(plays, staffs)))
+    # Spark would size the tasks by the plays that it shuffles, but they sort a dozen candidates for each.
+    spark = plays.sparkSession
+    n_tasks = max(plays.count() // (TRACKED_BLOCKS * block_rows(spark)) + 1, spark.sparkContext.defaultParallelism)
+    tracked = _track(_pairs_by_matchup(plays, slots(plays, staffs), n_tasks))
     return derive(tracked, filled_woba="coalesce(filled_woba, debut_woba)")
 
 
@@ -132,12 +139,14 @@ class Expansion:
         )
 
 
-def _pairs_by_matchup(plays: DataFrame, their_slots: DataFrame) -> DataFrame:
+def _pairs_by_matchup(plays: DataFrame, their_slots: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """Each play with the slots of its side, partitioned by matchup without the pairs having been shuffled."""
     own_names = {name: f"slot_{name}" for name in SIDE if name not in _MATCHUP_KEY}
     # Stated as equalities, these would become join keys, and Spark would partition by them too.
     same_side = " AND ".join(f"{name} BETWEEN {own} AND {own}" for name, own in own_names.items())
-    pairs = plays.repartition(*_MATCHUP_KEY).join(their_slots.withColumnsRenamed(own_names), list(_MATCHUP_KEY))
+    by_matchup = [n_tasks, *_MATCHUP_KEY] if n_tasks else _MATCHUP_KEY
+    their_slots = their_slots.repartition(*by_matchup) if n_tasks else their_slots
+    pairs = plays.repartition(*by_matchup).join(their_slots.withColumnsRenamed(own_names), list(_MATCHUP_KEY))
     return pairs.where(same_side)
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from quickhook.features import serving
-from quickhook.features.candidates import candidate_features
+from quickhook.features.candidates import candidate_features, tracked_candidates
 from quickhook.features.form import player_series
 from quickhook.features.slots import slots
 from quickhook.operators import effects
@@ -79,3 +79,10 @@ def test_an_iteration_of_the_ratings_leaves_the_salted_pairs_where_they_are(leag
     above_pairs = re.findall(r"Join \[\w, lane\]((?:.*\n)*?.*InMemoryTableScan)", seen["plan"])
     assert len(above_pairs) == 2 and not any("Exchange" in steps for steps in above_pairs)
     assert max(seen["lanes"]) > 1
+
+
+def test_the_tasks_that_follow_all_candidates_grow_in_number_with_the_plays(league, as_if_large, plan_of):
+    plays, staffs = serving.plays_and_staffs(league, 2023)
+    plan = plan_of(tracked_candidates(plays, staffs))
+    counts = re.findall(r"hashpartitioning\(matchup_start, game_date, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert counts and all(plays.count() / int(n_tasks) < 200 for n_tasks in counts)
