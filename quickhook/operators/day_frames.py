@@ -168,8 +168,9 @@ def _summarised(blocks: pa.Table, preceding: int, summaries: Mapping[str, Summar
     days, values, counts, opens, is_own = (column.to_numpy() for column in blocks.columns[1:])
     # On this scale the blocks follow each other, too far apart for any frame.
     times = np.cumsum(opens) * (int(days.max()) - int(days.min()) + preceding + 1) + days
-    firsts = np.flatnonzero(np.diff(times, prepend=times[0] - 1))
-    n_day, total = (np.add.reduceat(x, firsts)[is_own[firsts]] for x in (counts, values * counts))
+    firsts = np.flatnonzero(opens_day := np.diff(times, prepend=times[0] - 1) > 0)
+    daily = np.add.reduceat(counts, firsts), np.bincount(np.cumsum(opens_day) - 1, values * counts)
+    n_day, total = (sums[is_own[firsts]] for sums in daily)
     firsts, so_far = firsts[is_own[firsts]], np.append(0, np.cumsum(counts))
     starts, ends = np.searchsorted(times, times[firsts] - preceding), np.searchsorted(times, times[firsts], "right")
     by_value, sizes = np.argsort(values, kind="stable"), so_far[ends] - so_far[starts]
@@ -191,14 +192,16 @@ def _of_frames(summary: Summary, values: np.ndarray, counts: np.ndarray, offsets
     if isinstance(summary, Combined):
         parts = [_of_frames(part, values, counts, offsets, sizes) for part in summary.parts]
         return list(map(summary.function, sizes.tolist(), *parts))
+    bounds = pairwise([*offsets.tolist(), len(values)])
     if not isinstance(summary, MeanOfRanks):
-        return [summary(values[first:end], counts[first:end]) for first, end in pairwise([*offsets, len(values)])]
+        return [summary(values[first:last], counts[first:last]) for first, last in bounds]
     different, own = np.unique(sizes, return_inverse=True)
     spans = np.array([summary.span(size) for size in different.tolist()])[own].T
     skipped, end = np.repeat(spans + np.cumsum(sizes) - sizes, np.diff(offsets, append=len(values)), axis=1)
     ends = np.cumsum(counts)
-    counted = np.maximum(np.minimum(ends, end) - np.maximum(ends - counts, skipped), 0)
-    return np.add.reduceat(values * counted, offsets) / (spans[1] - spans[0])
+    counted = np.maximum(np.minimum(ends, end) - np.maximum(ends - counts, skipped), 0.0)
+    totals = [values[first:last].dot(counted[first:last]) for first, last in bounds]
+    return totals / (spans[1] - spans[0])
 
 
 def _in_pieces(entries: DataFrame, preceding: int, summaries: Mapping[str, Summary]) -> DataFrame:
