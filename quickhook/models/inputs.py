@@ -49,8 +49,9 @@ CHANGE = Formula("new_pitcher", ("score_diff", "platoon", "batter_woba"), logist
 def level_counts(rows: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """`n_rows` for each `feature` and `level`, as text, that occurs."""
     pairs = ", ".join(f"{literal(category)}, CAST({category} AS STRING)" for category in categories)
-    stacked = rows.selectExpr(f"stack({len(categories)}, {pairs}) AS (feature, level)")
-    return aggregate(stacked, ["feature", "level"], n_rows="count(*)")
+    combinations = aggregate(rows, categories, n_rows="count(*)")
+    stacked = combinations.selectExpr(f"stack({len(categories)}, {pairs}) AS (feature, level)", "n_rows")
+    return aggregate(stacked, ["feature", "level"], n_rows="sum(n_rows)")
 
 
 def category_levels(rows: DataFrame, categories: Sequence[str] = CATEGORIES) -> Levels:
