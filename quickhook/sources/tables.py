@@ -5,10 +5,12 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import math
 import secrets
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -25,6 +27,11 @@ FEW_ROWS = 500_000
 # A delivery within this many months fills its files well enough without a second shuffle.
 FEW_MONTHS = 2
 
+# A task sorts about this many rows of a delivery, some 300 MB of pitches. A larger partition is read by several tasks
+# that each keep a share. Beyond that many of them, reading it again costs more than letting their sorts spill.
+SORTED_ROWS = 1_000_000
+MOST_SHARES = 8
+
 # A keyed table takes this many sets of changes before it is written anew.
 CHANGES_PER_COPY = 24
 
@@ -96,7 +103,9 @@ class Archive(DatedTable):
         if days is None:
             days = days_of(rows, self.day)
         rows, stored = rows.selectExpr(*self.schema), self.read(days) if self._folders(_holding(days)) else None
-        fresh, doubtful = split_by_repeats(rows, key, stored) if rows.count() > FEW_ROWS else (None, rows)
+        sizes = aggregate(rows.selectExpr("spark_partition_id() AS part"), ["part"], n="count(*)")
+        n_rows, largest = sizes.selectExpr("coalesce(sum(n), 0)", "max(n)").first()
+        fresh, doubtful = split_by_repeats(rows, key, stored) if n_rows > FEW_ROWS else (None, rows)
         unseen = doubtful.distinct()
         if stored is not None:
             unseen = unseen.join(stored, list(key), "left_anti")
@@ -105,7 +114,10 @@ class Archive(DatedTable):
             # Rebalancing gives a quiet month one file and splits a busy one over as many tasks as it needs.
             files = files.hint("rebalance", "month")
         if fresh is not None:
-            files = self._with_month(fresh).unionByName(files)
+            n_shares = min(math.ceil(largest / SORTED_ROWS), MOST_SHARES)
+            share = f"pmod(xxhash64({self.day}, {key[0]}), {n_shares})"
+            shares = [self._with_month(fresh.where(f"{share} = {number}")) for number in range(n_shares)]
+            files = reduce(DataFrame.unionByName, [*shares, files])
         self._append(files.sortWithinPartitions("month", self.day, *key))
         return days
 
