@@ -1,7 +1,7 @@
 """Growing a regression forest to its full size, straight into a table of nodes.
 
 Such a forest has several nodes for every training row, while `pyspark.ml` builds its model in one process. Here the
-rows are stored once, with the number of times that each tree draws them, and stay in place while nodes are large:
+rows are packed once, with the number of times that each tree draws them, and stay in place while nodes are large:
 
 1. For each level, every task walks its rows down the splits so far, the *crown*, and adds up histograms. Only these
    are shuffled. Of two siblings the lighter is counted, and the other is their parent's histogram less that one.
@@ -17,13 +17,13 @@ import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from quickhook.functions.expressions import derive, literal
+from quickhook.functions.expressions import derive
+from quickhook.models.bootstrap import MARK, TICKET_LIMITS, draws_of
 from quickhook.models.forest_settings import ForestSettings
 from quickhook.models.node_ids import PLACE_BITS, left_children, root_ids
 from quickhook.models.packing import as_records, pack, unpack
@@ -36,9 +36,6 @@ from quickhook.sources.scratch import checkpoint, measured_checkpoint, new_folde
 
 FULL_GROWTH = ForestSettings(max_depth=30)
 
-# How likely a row is to be in a bootstrap sample at most 0, 1, 2, ... times.
-DRAWS_AT_MOST = list(accumulate(math.exp(-1) / math.factorial(n) for n in range(10)))
-
 # The histograms that a task fills in one pass take no more than this. That also bounds the crown, which is broadcast.
 HISTOGRAM_BYTES = 128 << 20
 
@@ -53,16 +50,16 @@ UNSPLIT, IN_ONE_TASK = -2, -1
 
 _HISTOGRAMS: Schema = {"family": "bigint", "node_id": "bigint", "histogram": "array<double>"}
 _ROUTING: Schema = {"tested": "bigint", "goes_left": "array<boolean>", "side_weights": "array<double>"}
-_SAMPLES: Schema = {"node_id": "bigint", "bins": "array<int>", "draws": "array<tinyint>", "label": "double"}
+_SAMPLES: Schema = {"node_id": "bigint", "records": "binary", "n_trees": "bigint"}
 _MEMBERS: Schema = {"node_id": "bigint", "records": "binary", "wave": "bigint"}
 
 
 def with_draws(rows: DataFrame, settings: ForestSettings) -> DataFrame:
     """Add `draws`: how often each tree's bootstrap sample holds the row. The row's values and the seed decide."""
     ticket = f"shiftrightunsigned(xxhash64(mark, before + 1L, {settings.seed}), 12)"
-    tickets = f"transform(array_repeat(xxhash64(*), {settings.n_trees}), (mark, before) -> {ticket})"
-    cases = " ".join(f"WHEN ticket < {math.ceil(limit * 2**52)}L THEN {n}Y" for n, limit in enumerate(DRAWS_AT_MOST))
-    return derive(rows, draws=f"transform({tickets}, ticket -> CASE {cases} ELSE {len(DRAWS_AT_MOST)}Y END)")
+    tickets = f"transform(array_repeat({MARK}, {settings.n_trees}), (mark, before) -> {ticket})"
+    cases = " ".join(f"WHEN ticket < {limit}L THEN {n}Y" for n, limit in enumerate(TICKET_LIMITS))
+    return derive(rows, draws=f"transform({tickets}, ticket -> CASE {cases} ELSE {len(TICKET_LIMITS)}Y END)")
 
 
 def grow_forest(rows: DataFrame, settings: ForestSettings = FULL_GROWTH) -> DataFrame:
@@ -74,11 +71,25 @@ def grow_forest(rows: DataFrame, settings: ForestSettings = FULL_GROWTH) -> Data
     if settings.max_depth >= PLACE_BITS:
         raise ValueError(f"trees must be less than {PLACE_BITS} deep")
     splitter, roots = Splitter.of(rows, settings), root_ids(np.arange(1, settings.n_trees + 1))
-    columns = [f"{roots[0]}L AS node_id", f"{splitter.bins()} AS bins", "draws", "double(runs_scored) AS label"]
-    samples, (n_rows,) = measured_checkpoint(with_draws(rows, settings).selectExpr(*columns), n_rows="count(*)")
+    samples, (n_rows,) = measured_checkpoint(_samples(rows, splitter, roots[0]), n_rows="sum(n_rows)")
     return reduce(DataFrame.union, _grow(samples, _Crown.of(splitter, roots, np.full(len(roots), n_rows))))
 
 
+def _samples(rows: DataFrame, splitter: Splitter, first_root: int) -> DataFrame:
+    """Each batch of rows as one pack, which the many passes over them read far faster than single rows."""
+
+    def pack_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_trees = splitter.settings.n_trees
+        for batch in batches:
+            draws = draws_of(batch["mark"].to_numpy(), splitter.settings)
+            records = as_records(splitter.row_type(n_trees), splitter.bins(batch), draws, np.array(batch["label"]))
+            yield pa.record_batch([[first_root], [pack(records)], [n_trees], [len(records)]], list(schema))
+
+    schema = {**_SAMPLES, "n_rows": "bigint"}
+    inputs = derive(rows, mark=MARK).selectExpr(*splitter.inputs(), "mark", "double(runs_scored) AS label")
+    return inputs.mapInArrow(pack_up, ddl(schema))
+
+
 def _grow(samples: DataFrame, crown: _Crown) -> Iterator[DataFrame]:
     """All nodes from the crown's roots down. A row's draws are for its `node_id`, and that place in the next trees.
 
@@ -113,20 +124,13 @@ def _grow(samples: DataFrame, crown: _Crown) -> Iterator[DataFrame]:
         records = unpack(of_node["records"].to_pylist(), splitter.sample_type)
         return splitter.subtree(of_node["node_id"][0].as_py(), records)
 
-    def as_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for node, packed in zip(batch["node_id"].to_pylist(), batch["records"].to_pylist()):
-                records = unpack([packed], splitter.sample_type)
-                bins, draws = as_lists(records["bins"].astype(np.int32)), as_lists(records["weight"][:, None])
-                yield pa.record_batch([np.full(len(records), node), bins, draws, records["label"].copy()], [*_SAMPLES])
-
     # Packs are small for the work that they bring, so Spark mustn't size these tasks by their bytes.
     small = crown.weight[(crown.feature == UNSPLIT) & ~is_large]
     in_tasks = members.where(f"wave = {IN_ONE_TASK}").drop("wave")
     in_tasks = in_tasks.repartition(min(_n_tasks(spark, small.sum()), len(small)) or 1, "node_id")
     yield in_tasks.groupBy("node_id").applyInArrow(subtree, ddl(MODEL_TREES))
     for wave in np.unique(waves[is_large]):
-        rows = members.where(f"wave = {wave}").mapInArrow(as_samples, ddl(_SAMPLES))
+        rows = derive(members.where(f"wave = {wave}"), n_trees="1L").select(*_SAMPLES)
         yield from _grow(rows, _Crown.of(splitter, crown.ids[waves == wave], crown.weight[waves == wave]))
 
 
@@ -190,13 +194,13 @@ def _members(samples: DataFrame, crown: _Crown, waves: np.ndarray) -> DataFrame:
     return samples.mapInArrow(hand_down, ddl(_MEMBERS))
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], n_rows: int, bin_type: np.dtype) -> Iterator[list[np.ndarray]]:
-    """The columns of samples as arrays, of at least `n_rows` but for the last."""
+def _gathered(batches: Iterator[pa.RecordBatch], n_rows: int, splitter: Splitter) -> Iterator[list[np.ndarray]]:
+    """The nodes, bins, draws and labels of packed samples as arrays, of at least `n_rows` but for the last."""
     held, n_held = [], 0
-    for batch in batches:
-        nodes, bins, draws, labels = batch.select(list(_SAMPLES)).columns
-        held.append((np.array(nodes), as_matrix(bins).astype(bin_type), as_matrix(draws).copy(), np.array(labels)))
-        if (n_held := n_held + len(batch)) >= n_rows:
+    for node, packed, n_trees in (one for batch in batches for one in zip(*batch.select(list(_SAMPLES)).columns)):
+        records = unpack([packed.as_py()], splitter.row_type(n_trees.as_py()))
+        held.append((np.full(len(records), node.as_py()), records["bins"], records["draws"], records["label"]))
+        if (n_held := n_held + len(records)) >= n_rows:
             columns, held, n_held = list(map(np.concatenate, zip(*held))), [], 0
             yield columns
     if held:
@@ -235,7 +239,7 @@ class _Crown:
             leads_there = wanted | (self.feature >= 0) & leads_there[children].any(axis=1)
         tests = np.arange(len(self.ids)) * self.splitter.n_bins
         routes = Routes.of(np.where(leads_there, self.feature, -1), tests, self.goes_left, children)
-        for nodes, bins, all_draws, labels in _gathered(batches, n_rows, self.splitter.sample_type["bins"].base):
+        for nodes, bins, all_draws, labels in _gathered(batches, n_rows, self.splitter):
             starts, own = np.unique(nodes, return_inverse=True)
             for later, draws in enumerate(all_draws.T.copy()):
                 drawn = np.flatnonzero(draws > 0)

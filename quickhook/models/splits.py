@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quickhook.functions.expressions import literal, position_in
+from quickhook.functions.expressions import position_in
 from quickhook.models.forest_settings import ForestSettings
 from quickhook.models.inputs import CATEGORIES, FEATURES, NUMBERS, Levels, category_levels
 from quickhook.models.node_ids import PLACE_BITS, depths, left_children
@@ -52,11 +52,15 @@ class Splitter:
         thresholds = {name: sorted(set(cuts)) for name, cuts in zip(NUMBERS, quantiles)}
         return cls(settings, levels, thresholds, max(settings.number_bins, *map(len, levels.values())))
 
-    def bins(self) -> str:
-        """A row's bin in each feature. A level's is its position, and a number's counts the thresholds below."""
-        bins = [f"{position_in(name, levels)} - 1" for name, levels in self.levels.items()]
-        bins += [_count_below(name, cuts, 0, len(cuts)) for name, cuts in self.thresholds.items()]
-        return f"array({', '.join(bins)})"
+    def inputs(self) -> list[str]:
+        """The features as `bins` takes them: a level as its position, and the plain numbers."""
+        positions = [f"{position_in(name, levels)} - 1 AS {name}" for name, levels in self.levels.items()]
+        return [*positions, *(f"double({name}) AS {name}" for name in self.thresholds)]
+
+    def bins(self, inputs: pa.RecordBatch) -> np.ndarray:
+        """Each row's bin in each feature. A level's is its position, and a number's counts the thresholds below."""
+        numbers = [np.searchsorted(cuts, inputs[name].fill_null(-np.inf)) for name, cuts in self.thresholds.items()]
+        return np.column_stack([*(inputs[name] for name in self.levels), *numbers])
 
     @property
     def sample_type(self) -> np.dtype:
@@ -64,6 +68,10 @@ class Splitter:
         bins = ("bins", np.min_scalar_type(self.n_bins), len(FEATURES))
         return np.dtype([bins, ("weight", np.int8), ("label", np.float64)])
 
+    def row_type(self, n_trees: int) -> np.dtype:
+        """The record of a row with its draws for several trees. For one tree, it has the bytes of `sample_type`."""
+        return np.dtype([("bins", self.sample_type["bins"]), ("draws", np.int8, (n_trees,)), ("label", np.float64)])
+
     def no_histograms(self, n_nodes: int) -> np.ndarray:
         """Empty histograms, indexed by node, weight or total, feature and bin."""
         return np.zeros((n_nodes, 2, len(FEATURES), self.n_bins))
@@ -162,15 +170,6 @@ def _only(wanted: np.ndarray, ids: np.ndarray, own: np.ndarray, rows: np.ndarray
     return ids[wanted], (np.cumsum(wanted) - 1).take(own.take(kept)), rows.take(kept)
 
 
-def _count_below(name: str, cuts: Sequence[float], least: int, most: int) -> str:
-    """How many of the ascending `cuts` lie below a number, by bisection."""
-    if least == most:
-        return str(least)
-    middle = (least + most) // 2
-    above, below = _count_below(name, cuts, middle + 1, most), _count_below(name, cuts, least, middle)
-    return f"IF({name} > {literal(cuts[middle])}, {above}, {below})"
-
-
 def as_matrix(lists: pa.ListArray) -> np.ndarray:
     """One or more equally long lists as the rows of a matrix."""
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
