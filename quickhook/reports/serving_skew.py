@@ -8,6 +8,7 @@ from quickhook.features.serving import season_candidates
 from quickhook.features.training import unlabelled_plays, with_training_features
 from quickhook.functions.expressions import aggregate, derive, literal
 from quickhook.functions.scalars import denoised_difference
+from quickhook.models.evaluation import with_swapped_prediction
 from quickhook.models.forest import Forest
 from quickhook.models.inputs import FEATURES
 from quickhook.models.stored_forest import StoredForest
@@ -15,7 +16,7 @@ from quickhook.seasons import form_seasons
 from quickhook.session import concurrently
 from quickhook.sources.feeds import Feeds
 from quickhook.sources.schemas import PITCH_KEY
-from quickhook.sources.scratch import small_frame
+from quickhook.sources.scratch import checkpoint, small_frame
 
 # The features that the two jobs compute by different rules.
 COMPARED = ("platoon", "pitcher_woba", "pitcher_game_woba", "woba_diff", "days_rest", "n_games_last_5")
@@ -28,19 +29,19 @@ def serving_skew(feeds: Feeds, season: int, forest: Forest | StoredForest) -> Da
     value. Means are over the rows that have both values, and null without any.
     """
     history = feeds.with_pitches(form_seasons(season))
+    plays = derive(unlabelled_plays(history, with_repeats=True), win="0")
     served, trained = concurrently(
         feeds.spark,
         lambda: season_candidates(feeds, season).where("is_pitching = 1").select(*PITCH_KEY, *FEATURES),
-        lambda: with_training_features(derive(unlabelled_plays(history), win="0"), history["pitches"]),
+        lambda: with_training_features(plays, history["pitches"]),
     )
     trained = trained.selectExpr(*PITCH_KEY, f"struct({', '.join(COMPARED)}) AS trained")
-    both = forest.with_prediction(served, "as_served").join(trained, list(PITCH_KEY))
+    both = checkpoint(forest.with_prediction(served, "as_served").join(trained, list(PITCH_KEY)).drop(*PITCH_KEY))
     pairs = ", ".join(f"{literal(name)}, double(trained.{name}), double({name})" for name in COMPARED)
     cases = both.selectExpr("*", f"stack({len(COMPARED)}, {pairs}) AS (feature, training, serving)")
-    swapped = derive(cases, **{name: f"IF(feature = {literal(name)}, trained.{name}, {name})" for name in COMPARED})
     gap = f"abs({denoised_difference('training', 'serving')})"
     measures = aggregate(
-        forest.with_prediction(swapped, "as_trained"),
+        with_swapped_prediction(forest, cases, COMPARED, "trained", "as_served", "as_trained"),
         ["feature"],
         n_rows="count(*)",
         n_one_null="count_if((training IS NULL) != (serving IS NULL))",
