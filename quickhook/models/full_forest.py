@@ -1,7 +1,7 @@
 """Growing a regression forest to its full size, straight into a table of nodes.
 
 Such a forest has several nodes for every training row, while `pyspark.ml` builds its model in one process. Here the
-rows are packed once, with the number of times that each tree draws them, and stay in place while nodes are large:
+rows are stored once, with the number of times that each tree draws them, and stay in place while nodes are large:
 
 1. For each level, every task walks its rows down the splits so far, the *crown*, and adds up histograms. Only these
    are shuffled. Of two siblings the lighter is counted, and the other is their parent's histogram less that one.
@@ -50,7 +50,7 @@ UNSPLIT, IN_ONE_TASK = -2, -1
 
 _HISTOGRAMS: Schema = {"family": "bigint", "node_id": "bigint", "histogram": "array<double>"}
 _ROUTING: Schema = {"tested": "bigint", "goes_left": "array<boolean>", "side_weights": "array<double>"}
-_SAMPLES: Schema = {"node_id": "bigint", "records": "binary", "n_trees": "bigint"}
+_SAMPLES: Schema = {"node_id": "bigint", "record": "binary"}
 _MEMBERS: Schema = {"node_id": "bigint", "records": "binary", "wave": "bigint"}
 
 
@@ -71,23 +71,26 @@ def grow_forest(rows: DataFrame, settings: ForestSettings = FULL_GROWTH) -> Data
     if settings.max_depth >= PLACE_BITS:
         raise ValueError(f"trees must be less than {PLACE_BITS} deep")
     splitter, roots = Splitter.of(rows, settings), root_ids(np.arange(1, settings.n_trees + 1))
-    samples, (n_rows,) = measured_checkpoint(_samples(rows, splitter, roots[0]), n_rows="sum(n_rows)")
+    samples, (n_rows,) = measured_checkpoint(_samples(rows, splitter, roots[0]), n_rows="count(*)")
     return reduce(DataFrame.union, _grow(samples, _Crown.of(splitter, roots, np.full(len(roots), n_rows))))
 
 
 def _samples(rows: DataFrame, splitter: Splitter, first_root: int) -> DataFrame:
-    """Each batch of rows as one pack, which the many passes over them read far faster than single rows."""
+    """Each row as one binary record, which the many passes over them read faster than arrays."""
 
-    def pack_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_trees = splitter.settings.n_trees
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = splitter.row_type(splitter.settings.n_trees)
         for batch in batches:
             draws = draws_of(batch["mark"].to_numpy(), splitter.settings)
-            records = as_records(splitter.row_type(n_trees), splitter.bins(batch), draws, np.array(batch["label"]))
-            yield pa.record_batch([[first_root], [pack(records)], [n_trees], [len(records)]], list(schema))
+            yield _at_node(first_root, as_records(kind, splitter.bins(batch), draws, np.array(batch["label"])))
 
-    schema = {**_SAMPLES, "n_rows": "bigint"}
     inputs = derive(rows, mark=MARK).selectExpr(*splitter.inputs(), "mark", "double(runs_scored) AS label")
-    return inputs.mapInArrow(pack_up, ddl(schema))
+    return inputs.mapInArrow(encode, ddl(_SAMPLES))
+
+
+def _at_node(node: int, records: np.ndarray) -> pa.RecordBatch:
+    values = pa.Array.from_buffers(pa.binary(records.itemsize), len(records), [None, pa.py_buffer(records.tobytes())])
+    return pa.record_batch([np.full(len(records), node), values.cast(pa.binary())], list(_SAMPLES))
 
 
 def _grow(samples: DataFrame, crown: _Crown) -> Iterator[DataFrame]:
@@ -124,13 +127,18 @@ def _grow(samples: DataFrame, crown: _Crown) -> Iterator[DataFrame]:
         records = unpack(of_node["records"].to_pylist(), splitter.sample_type)
         return splitter.subtree(of_node["node_id"][0].as_py(), records)
 
+    def as_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, packed in zip(batch["node_id"].to_pylist(), batch["records"].to_pylist()):
+                yield _at_node(node, unpack([packed], splitter.sample_type))
+
     # Packs are small for the work that they bring, so Spark mustn't size these tasks by their bytes.
     small = crown.weight[(crown.feature == UNSPLIT) & ~is_large]
     in_tasks = members.where(f"wave = {IN_ONE_TASK}").drop("wave")
     in_tasks = in_tasks.repartition(min(_n_tasks(spark, small.sum()), len(small)) or 1, "node_id")
     yield in_tasks.groupBy("node_id").applyInArrow(subtree, ddl(MODEL_TREES))
     for wave in np.unique(waves[is_large]):
-        rows = derive(members.where(f"wave = {wave}"), n_trees="1L").select(*_SAMPLES)
+        rows = members.where(f"wave = {wave}").mapInArrow(as_samples, ddl(_SAMPLES))
         yield from _grow(rows, _Crown.of(splitter, crown.ids[waves == wave], crown.weight[waves == wave]))
 
 
@@ -195,11 +203,13 @@ def _members(samples: DataFrame, crown: _Crown, waves: np.ndarray) -> DataFrame:
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], n_rows: int, splitter: Splitter) -> Iterator[list[np.ndarray]]:
-    """The nodes, bins, draws and labels of packed samples as arrays, of at least `n_rows` but for the last."""
+    """The nodes, bins, draws and labels of samples as arrays, of at least `n_rows` but for the last."""
     held, n_held = [], 0
-    for node, packed, n_trees in (one for batch in batches for one in zip(*batch.select(list(_SAMPLES)).columns)):
-        records = unpack([packed.as_py()], splitter.row_type(n_trees.as_py()))
-        held.append((np.full(len(records), node.as_py()), records["bins"], records["draws"], records["label"]))
+    for batch in batches:
+        size = len(batch["record"][0].as_py())
+        values, n_trees = batch["record"].cast(pa.binary(size)), size - splitter.sample_type.itemsize + 1
+        records = np.frombuffer(values.buffers()[1], splitter.row_type(n_trees), len(values), values.offset * size)
+        held.append((np.array(batch["node_id"]), *(records[field].copy() for field in records.dtype.names)))
         if (n_held := n_held + len(records)) >= n_rows:
             columns, held, n_held = list(map(np.concatenate, zip(*held))), [], 0
             yield columns

@@ -6,7 +6,6 @@ import pytest
 from quickhook.models import full_forest
 from quickhook.models.bootstrap import MARK, draws_of
 from quickhook.models.forest import ForestSettings
-from quickhook.models.packing import unpack
 from quickhook.models.splits import Splitter
 
 
@@ -17,12 +16,13 @@ def test_numpy_and_sql_draw_the_same_samples(spark, seed):
     assert draws_of(marks, settings).tolist() == full_forest.with_draws(rows, settings).toArrow()["draws"].to_pylist()
 
 
-def test_a_pass_reads_fewer_bytes_a_row_than_there_are_trees(spark, league_sql):
+def test_a_rows_record_has_one_byte_for_each_bin_and_draw(spark, league_sql):
     rows = spark.createDataFrame(league_sql.defined("training_table_build")).dropna().coalesce(1)
     splitter = Splitter.of(rows, ForestSettings(n_trees=40))
-    packs = full_forest._samples(rows, splitter, 1).toArrow()["records"].to_pylist()
-    records, expected = unpack(packs, splitter.row_type(40)), full_forest.with_draws(rows, splitter.settings).toArrow()
-    assert sum(map(len, packs)) < 40 * len(expected)
+    stored = full_forest._samples(rows, splitter, 1).toArrow()["record"].to_pylist()
+    records = np.frombuffer(b"".join(stored), splitter.row_type(40))
+    expected = full_forest.with_draws(rows, splitter.settings).toArrow()
+    assert list(map(len, stored)) == [14 + 40 + 8] * len(expected)
     assert records["draws"].tolist() == expected["draws"].to_pylist()
     assert records["label"].tolist() == expected["runs_scored"].to_pylist()
     for place, (name, cuts) in enumerate(splitter.thresholds.items(), len(splitter.levels)):
