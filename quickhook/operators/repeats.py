@@ -1,21 +1,31 @@
 """Dropping repeated rows without moving the others.
 
 `distinct` shuffles every column of every row, though nearly all rows of a feed come once. Here only a hash of the key
-is shuffled. The hashes that come twice are marked in a bitmap, and just the rows with a mark are compared in full.
+is shuffled, packed into about three bytes. The hashes that come twice are marked in a bitmap, and just the rows with a
+mark are compared in full.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quickhook.functions.expressions import aggregate, derive
+from quickhook.models.packing import pack, unpack
 from quickhook.sources.scratch import checkpoint
 
 # The bitmap is broadcast, as at most this many words of 64 bits. As it fills up, more rows are compared in vain.
 BITMAP_WORDS = 2**21
 
+# Hashes are cut to this many bits. Among a billion keys, one in a thousand is then compared in vain.
+HASH_BITS = 40
+
+# A task sorts and packs about this many hashes at a time.
+HASHES_AT_ONCE = 4_000_000
+
 _BIT = "shiftleft(1L, int(_hash & 63))"
 
 
@@ -26,15 +36,13 @@ def split_by_repeats(
 
     Both parts stay in their partitions and their order. The rows are read once for each, so they should be stored.
     """
-    hashed, word = f"xxhash64({', '.join(key)}) AS _hash", f"pmod(shiftright(_hash, 6), {BITMAP_WORDS})"
-    hashes = rows.selectExpr(hashed)
+    hashed = f"shiftrightunsigned(xxhash64({', '.join(key)}), {64 - HASH_BITS}) AS _hash"
+    hashes, word = rows.selectExpr(hashed), f"pmod(shiftright(_hash, 6), {BITMAP_WORDS})"
     if known is not None:
         types = dict(rows.dtypes)
         alike = known.selectExpr(*[f"try_cast({name} AS {types[name]}) AS {name}" for name in key])
         hashes = hashes.union(alike.selectExpr(hashed))
-    # Hardly any hash repeats within a task, so counting there first would only fill its memory.
-    repeated = aggregate(hashes.repartition("_hash"), ["_hash"], n="count(*)").where("n > 1")
-    bitmap = checkpoint(aggregate(derive(repeated, _word=word), ["_word"], _bits=f"bit_or({_BIT})"))
+    bitmap = checkpoint(aggregate(derive(_repeated(hashes), _word=word), ["_word"], _bits=f"bit_or({_BIT})"))
     marked = derive(rows.selectExpr("*", hashed), _word=word).join(bitmap.hint("broadcast"), "_word", "left")
     single, doubtful = (marked.where(f"(coalesce(_bits, 0) & {_BIT}) {test} 0") for test in ("=", "!="))
     return single.select(*rows.columns), doubtful.select(*rows.columns)
@@ -44,3 +52,36 @@ def without_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct stored `rows`. Rows that share a `key` and differ elsewhere all stay; they only cost more."""
     single, doubtful = split_by_repeats(rows, key)
     return single.union(doubtful.distinct())
+
+
+def _repeated(hashes: DataFrame) -> DataFrame:
+    """The hashes that come more than once. Those of one range travel together, as the gaps between them."""
+    spark = hashes.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    bounds, at_once = np.arange(1, n_tasks) * (2**HASH_BITS // n_tasks), HASHES_AT_ONCE
+
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        values, counts = np.unique(np.concatenate(held), return_counts=True)
+        # Two of a kind tell as much as any number.
+        values = values.repeat(np.minimum(counts, 2))
+        ranges = {part: some for part, some in enumerate(np.split(values, values.searchsorted(bounds))) if len(some)}
+        packs = [pack(np.diff(some, prepend=0)) for some in ranges.values()]
+        return pa.record_batch([pa.array(list(ranges), pa.int32()), pa.array(packs, pa.binary())], ["part", "gaps"])
+
+    def by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for batch in batches:
+            held.append(np.array(batch["_hash"]))
+            if (n_held := n_held + len(batch)) >= at_once:
+                yield packed(held)
+                held, n_held = [], 0
+        if n_held:
+            yield packed(held)
+
+    def repeats(of_range: pa.Table) -> pa.Table:
+        found = [unpack([gaps], np.dtype(np.int64)).cumsum() for gaps in of_range["gaps"].to_pylist()]
+        values = np.sort(np.concatenate(found))
+        return pa.table({"_hash": np.unique(values[1:][values[1:] == values[:-1]])})
+
+    packs = hashes.mapInArrow(by_range, "part int, gaps binary").repartitionById(n_tasks, "part")
+    return packs.groupBy("part").applyInArrow(repeats, "_hash bigint")
