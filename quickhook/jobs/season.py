@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from quickhook.features.plays import ENDS_PLAY
 from quickhook.features.serving import season_candidates
 from quickhook.functions.expressions import derive, literal
-from quickhook.jobs.warehouse import days_from
-from quickhook.models.bundle import FROM_FEEDS, Models
+from quickhook.jobs.warehouse import DecisionTable, days_from
+from quickhook.models.bundle import Models
 from quickhook.scoring.figures import free_choices
-from quickhook.scoring.regret import decisions
+from quickhook.scoring.regret import decisions, lanes_for
 from quickhook.session import concurrently
 from quickhook.sources.feeds import Feeds
-from quickhook.sources.tables import DayTable
+
+# Models, a function that makes them while the candidates are built, or None for those that come with the feeds.
+ModelSource = Models | Callable[[], Models] | None
 
 
 def scored_candidates(feeds: Feeds, season: int, models: Models | None = None) -> DataFrame:
     """Every available candidate of `season`, scored by `models` or else by the feeds' stored models."""
-    candidates, loaded = concurrently(
-        feeds.spark, lambda: season_candidates(feeds, season), lambda: models or Models.from_feeds(feeds)
-    )
+    candidates, loaded = _candidates_and_models(feeds, season, models)
     return loaded.score(candidates)
 
 
@@ -31,13 +33,20 @@ def season_decisions(feeds: Feeds, season: int, models: Models | None = None) ->
 
 
 def rescore_season(
-    feeds: Feeds, season: int, history: DayTable, models: Models | None = None, all_decisions: bool = True
+    feeds: Feeds, season: int, history: DecisionTable, models: ModelSource = None, all_decisions: bool = True
 ) -> None:
     """Replace the season in a decision history by its decisions as they score now. Other seasons stay.
 
     Without `all_decisions` only the free choices are stored. That shifts the percentiles of a daily job that continues
     this history, because it ranks games against the totals of whatever is there.
     """
-    release_name = literal(models.release_name if models else FROM_FEEDS)
-    made = derive(season_decisions(feeds, season, models), release_name=release_name)
-    history.replace(made if all_decisions else free_choices(made), days_from(date(season, 1, 1), date(season, 12, 31)))
+    candidates, loaded = _candidates_and_models(feeds, season, models)
+    lanes_per_day = lanes_for(feeds["pitches"].where(f"game_year = {season} AND {ENDS_PLAY}"))
+    made = derive(decisions(loaded.score(candidates), lanes_per_day), release_name=literal(loaded.release_name))
+    days = days_from(date(season, 1, 1), date(season, 12, 31))
+    history.replace(made if all_decisions else free_choices(made), days, by_day=True)
+
+
+def _candidates_and_models(feeds: Feeds, season: int, models: ModelSource) -> list:
+    get_models = models if callable(models) else lambda: models or Models.from_feeds(feeds)
+    return concurrently(feeds.spark, lambda: season_candidates(feeds, season), get_models)
