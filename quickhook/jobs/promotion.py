@@ -9,6 +9,7 @@ from quickhook.features.training import labelled_plays
 from quickhook.jobs import train
 from quickhook.models.bundle import Models, releases
 from quickhook.models.forest import ForestSettings
+from quickhook.models.inputs import FEATURES
 from quickhook.session import concurrently
 from quickhook.sources.feeds import Feeds
 from quickhook.sources.schemas import PITCH_KEY, Schema
@@ -61,5 +62,6 @@ def promote(
 
 def _judged_rows(feeds: Feeds, season: int) -> DataFrame:
     actual = season_candidates(feeds, season).where("is_pitching = 1").dropna()
-    labels = labelled_plays(feeds.with_pitches(f"game_year = {season}")).select(*PITCH_KEY, "win")
-    return checkpoint(actual.join(labels, list(PITCH_KEY)))
+    labelled = labelled_plays(feeds.with_pitches(f"game_year = {season}"), with_repeats=True)
+    judged = actual.join(labelled.select(*PITCH_KEY, "win").repartition(*PITCH_KEY).distinct(), list(PITCH_KEY))
+    return checkpoint(judged.select(*PITCH_KEY, *FEATURES, *train.LABELS.values()))
