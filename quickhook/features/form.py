@@ -41,12 +41,17 @@ FORM_INPUTS = (*PLAY_ORDER, "game_year", "pitching_team", *ROLES, "woba_value")
 # What `with_form` adds if asked: the `play_index` that pushes a play out of each player's latest ones, and its clubs.
 FRAME_EXITS = (*(f"{role}_exit" for role in ROLES), *MATCHUP[1:])
 
+# Likewise, the form that was known just before a play: each player's, the pitcher's in the game, and the league's.
+PRIOR_FORM = (*(f"prior_{name}_woba" for name in (*ROLES, "game")), "prior_avg")
+
 # Play order, once the plays are numbered.
 _INDEX_ORDER = ("game_date", "play_index")
 
 # Unlike in a player's form, a missing value counts in the league's, as 0.
 _WORTH = "coalesce(woba_value, 0)"
 
+_LEAGUE_MEANS = ("avg_woba", "prior_avg")
+
 _MATCHUP_WINDOW = f"PARTITION BY {', '.join(MATCHUP)} ORDER BY {', '.join(WITHIN_MATCHUP)}"
 
 
@@ -72,17 +77,21 @@ def with_form(
     )
     frames = {role: _frames_of(role, further) for role in ROLES}
     frames["pitcher"] |= more_pitcher_frames
-    per_pitcher = partial(with_game_load, order=_INDEX_ORDER)
-    per_block = partial(derive, avg_woba=numbering.trailing_mean(_WORTH, LEAGUE_FORM_PLAYS))
+    means = {name: numbering.trailing_mean(_WORTH, LEAGUE_FORM_PLAYS, name == "avg_woba") for name in _LEAGUE_MEANS}
+
+    def per_pitcher(rows: DataFrame) -> DataFrame:
+        return _with_prior_game_load(with_game_load(rows, _INDEX_ORDER), _INDEX_ORDER)
+
     if numbering.n_rows <= block_rows(plays.sparkSession):
         plays, beside = _with_player_frames(plays, series, frames, per_pitcher), []
     else:
         of_pitchers = series["pitcher"].with_trailing(plays, per_pitcher, **frames["pitcher"])
         of_batters = series["batter"].with_trailing(plays, **frames["batter"])
         beside = [rows.drop(*set(plays.columns) - {"play_index"}) for rows in (of_pitchers, of_batters)]
-    formed = numbering.in_blocks(plays, LEAGUE_FORM_PLAYS, per_block, beside=beside)
+    formed = numbering.in_blocks(plays, LEAGUE_FORM_PLAYS, partial(derive, **means), beside=beside)
     names = dict.fromkeys(name for rows in (plays, *beside, formed) for name in rows.columns)
-    return formed.selectExpr(*(f"`{name}`" for name in names if name in further or name not in FRAME_EXITS))
+    unasked = {*FRAME_EXITS, *PRIOR_FORM}.difference(further)
+    return formed.selectExpr(*(f"`{name}`" for name in names if name not in unasked))
 
 
 def with_league_form(plays: DataFrame, include_current: bool = True) -> DataFrame:
@@ -114,10 +123,7 @@ def with_sample_sizes(plays: DataFrame, pitches: DataFrame) -> DataFrame:
 def with_prior_form(plays: DataFrame, pitches: DataFrame) -> DataFrame:
     """Add form as it was known just before each play, so that a play's outcome can't leak into its features."""
     frames = {role: {f"prior_{role}_woba": PRIOR_PLAYER_FORM} for role in ROLES}
-    game = f"PARTITION BY game_pk, pitcher ORDER BY {', '.join(PLAY_ORDER)}"
-    allowed = f"coalesce(sum(woba_value) OVER ({game} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-    game_so_far = partial(derive, prior_game_woba=allowed)
-    return _with_player_frames(plays, player_series(pitches), frames, per_pitcher=game_so_far)
+    return _with_player_frames(plays, player_series(pitches), frames, per_pitcher=_with_prior_game_load)
 
 
 def trusted_form(role: str, own_form: str, league_form: str = "avg_woba") -> str:
@@ -136,11 +142,17 @@ def _numbered(plays: DataFrame, pitches: DataFrame) -> tuple[DataFrame, Numberin
 
 
 def _frames_of(role: str, further: Sequence[str]) -> dict[str, Frame]:
-    optional = {f"{role}_exit": LaterRow("play_index", PLAYER_FORM_PLAYS)}
+    optional = {f"{role}_exit": LaterRow("play_index", PLAYER_FORM_PLAYS), f"prior_{role}_woba": PRIOR_PLAYER_FORM}
     wanted = {name: frame for name, frame in optional.items() if name in further}
     return {f"{role}_woba": PLAYER_FORM, f"{role}_n_app": SAMPLE_SIZE, **wanted}
 
 
+def _with_prior_game_load(plays: DataFrame, order: Sequence[str] = PLAY_ORDER) -> DataFrame:
+    game = f"PARTITION BY game_pk, pitcher ORDER BY {', '.join(order)}"
+    allowed = f"coalesce(sum(woba_value) OVER ({game} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+    return derive(plays, prior_game_woba=allowed)
+
+
 def _with_player_frames(
     plays: DataFrame,
     series: Mapping[str, Series],

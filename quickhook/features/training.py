@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from quickhook.features.form import FORM_INPUTS, ROLES, trusted_form, with_form, with_league_form, with_prior_form
+from quickhook.features.form import FORM_INPUTS, PRIOR_FORM, ROLES, trusted_form, with_form
 from quickhook.features.labels import game_winners, with_win_label
 from quickhook.features.plays import PLAY_COLUMNS, delivered_plays, with_clean_clubs
 from quickhook.features.rest import REST_FEATURES, rest_frames
@@ -73,11 +73,14 @@ def labelled_plays(feeds: Feeds, with_repeats: bool = False) -> DataFrame:
     return with_win_label(unlabelled_plays(feeds, with_repeats), winners).drop("winner")
 
 
-def with_training_features(plays: DataFrame, pitches: DataFrame) -> DataFrame:
-    """The `TRAINING_COLUMNS` of the distinct plays that have a column `win`, computed over these plays alone."""
+def with_training_features(plays: DataFrame, pitches: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """The `TRAINING_COLUMNS` of the distinct plays that have a column `win`, computed over these plays alone.
+
+    Any `further` columns of `with_form` follow them.
+    """
     form = {f"{role}_woba": trusted_form(role, f"{role}_woba") for role in ROLES}
-    formed = with_form(plays, pitches, **rest_frames())
-    return project(formed, TRAINING_COLUMNS, **form, woba_diff=denoised_difference(*form.values()), **REST_FEATURES)
+    formed, columns = with_form(plays, pitches, further, **rest_frames()), [*TRAINING_COLUMNS, *further]
+    return project(formed, columns, **form, woba_diff=denoised_difference(*form.values()), **REST_FEATURES)
 
 
 def leak_free_versions(feeds: Feeds, seasons: Sequence[int] = TRAINING_SEASONS) -> dict[str, DataFrame]:
@@ -86,12 +89,9 @@ def leak_free_versions(feeds: Feeds, seasons: Sequence[int] = TRAINING_SEASONS)
     Both are stored, and have the same plays, those without a null in either.
     """
     feeds = feeds.with_pitches(is_in("game_year", seasons))
-    plays = checkpoint(labelled_plays(feeds))
-    before = with_prior_form(with_league_form(plays.select(*FORM_INPUTS), include_current=False), feeds["pitches"])
-    prior = before.selectExpr(*PITCH_KEY, "avg_woba AS prior_avg", *[f"prior_{name}_woba" for name in (*ROLES, "game")])
     form = {f"{role}_woba": trusted_form(role, f"prior_{role}_woba", "prior_avg") for role in ROLES}
     difference = denoised_difference(*form.values())
     changed = {**form, "pitcher_game_woba": "prior_game_woba", "avg_woba": "prior_avg", "woba_diff": difference}
-    published = with_training_features(plays, feeds["pitches"]).dropna()
-    both = checkpoint(published.join(prior, list(PITCH_KEY)).where(f"{difference} IS NOT NULL"))
+    formed = with_training_features(labelled_plays(feeds, with_repeats=True), feeds["pitches"], PRIOR_FORM)
+    both = checkpoint(formed.dropna(subset=list(TRAINING_COLUMNS)).where(f"{difference} IS NOT NULL"))
     return {"published": both.select(*TRAINING_COLUMNS), "leak_free": project(both, TRAINING_COLUMNS, **changed)}
