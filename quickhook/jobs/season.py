@@ -44,7 +44,7 @@ def rescore_season(
     lanes_per_day = lanes_for(feeds["pitches"].where(f"game_year = {season} AND {ENDS_PLAY}"))
     made = derive(decisions(loaded.score(candidates), lanes_per_day), release_name=literal(loaded.release_name))
     days = days_from(date(season, 1, 1), date(season, 12, 31))
-    history.replace(made if all_decisions else free_choices(made), days, by_day=True)
+    history.replace(made if all_decisions else free_choices(made), days)
 
 
 def _candidates_and_models(feeds: Feeds, season: int, models: ModelSource) -> list:
